@@ -19,8 +19,15 @@ _MONDAY_TO_EPOCH = 3 * DAY
 def revenue_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Potential revenue of paid events by currency, category and month, with subtotals."""
     raw = RawTables(spark, raw_dir)
-    used = ("fee_amount", "fee_currency", "group_id", "maybe_rsvp_count", "event_time", "yes_rsvp_count")
-    paid = current_events(raw, *used).where("fee_amount > 0")
+    paid = current_events(
+        raw,
+        "fee_amount",
+        "fee_currency",
+        "group_id",
+        "maybe_rsvp_count",
+        "event_time",
+        "yes_rsvp_count",
+    ).where("fee_amount > 0")
     events = lookup(paid, current_groups(raw, "category_name"), ["group_id"])
     levels = ["fee_currency", "category_name", "event_month"]
     revenues = {

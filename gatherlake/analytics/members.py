@@ -76,9 +76,10 @@ def bio_length_vs_groups(
 
 def cohort_retention(spark: SparkSession, raw_dir: str, *, months: int = 12) -> DataFrame:
     """The share of each month's new memberships still visited up to ``months`` months later."""
+    lifetime = month_number("last_visit") - month_number("started")
     lifetimes = membership_spans(RawTables(spark, raw_dir)).select(
         month_start("started").alias("cohort_month"),
-        F.greatest(month_number("last_visit") - month_number("started"), F.lit(0)).alias("lifetime"),
+        F.greatest(lifetime, F.lit(0)).alias("lifetime"),
     )
     survivors = ", ".join(f"count_if(lifetime >= {month})" for month in range(months + 1))
     return (

@@ -68,7 +68,7 @@ def venue_nearest_city(spark: SparkSession, raw_dir: str) -> DataFrame:
         .where(F.isnotnull("city_id") & valid_position(*degrees))
         .select(F.col("city_id").alias("target"), point(*degrees).alias("point"))
     )
-    return nearest_target(sites, cities).select(
+    return nearest_target(sites, cities, "venue_id").select(
         "venue_id",
         F.col("target").alias("city_id"),
         surface_km(F.col("distance")).alias("distance_km"),
@@ -107,7 +107,8 @@ def venue_hot_zones(spark: SparkSession, raw_dir: str, *, cells_per_degree: int
 
     node = number(f"floor(lat * {cells_per_degree})", f"floor(lon * {cells_per_degree})")
     venues = last_positions(RawTables(spark, raw_dir)["venues"], "venue_id")
-    cells = materialize(set_sizes(venues.selectExpr(f"{node} AS node"), "node", "venue_count"), "cells")
+    cells = set_sizes(venues.selectExpr(f"{node} AS node"), "node", "venue_count")
+    cells = materialize(cells, "cells")
     hot = cells.where(F.col("venue_count") > cells.agg(F.avg("venue_count")).scalar())
     hot = hot.selectExpr("*", *coordinates("node", "cell"))
 

@@ -1,5 +1,7 @@
 WITH listed AS ({{unique_links}}), followed AS ({{followed_topics}}),
-audience AS (SELECT DISTINCT member_id, topic_id FROM ({{memberships}}) JOIN listed USING (group_id))
+audience AS (
+    SELECT DISTINCT member_id, topic_id FROM ({{memberships}}) JOIN listed USING (group_id)
+)
 SELECT topic_id,
        (SELECT count(*) FROM listed WHERE topic_id = t.topic_id) AS group_count,
        (SELECT count(*) FROM audience WHERE topic_id = t.topic_id) AS reached,

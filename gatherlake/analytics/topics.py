@@ -19,8 +19,8 @@ from gatherlake.sources.raw import RawTables
 def membership_interest_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many of its group's topics the person of each membership follows."""
     raw = RawTables(spark, raw_dir)
-    sizes = intersection_sizes(memberships(raw), followed_topics(raw), listed_topics(raw), "topic_id")
-    return sizes.selectExpr(
+    followed, listed = followed_topics(raw), listed_topics(raw)
+    return intersection_sizes(memberships(raw), followed, listed, "topic_id").selectExpr(
         "member_id",
         "group_id",
         "left_size AS member_topics",
@@ -41,7 +41,7 @@ def topic_reach(spark: SparkSession, raw_dir: str, *, few_topics: int = 50) -> D
     broad = large_sets(listed, "group_id", few_topics)
     narrow = listed if broad is None else lookup(listed, broad, ["group_id"], "left_anti")
 
-    reached = lookup(members, narrow, ["group_id"]).selectExpr("member_id", "topic_id", "1 AS reached")
+    reached = lookup(members, narrow, ["group_id"]).withColumn("reached", F.lit(1))
     follows = raw["members_topics"].selectExpr("member_id", "topic_id", "1 AS followers").dropna()
     people = (
         union_all([reached, follows])
@@ -50,7 +50,8 @@ def topic_reach(spark: SparkSession, raw_dir: str, *, few_topics: int = 50) -> D
         .withColumn("reached_followers", F.expr("reached * followers"))
     )
     if broad is not None:
-        people = _add_pooled_reach(people, lookup(members, broad, ["group_id"], "left_semi"), listed)
+        in_broad = lookup(members, broad, ["group_id"], "left_semi")
+        people = _add_pooled_reach(people, in_broad, listed)
     figures = ("group_count", "reached", "followers", "reached_followers")
     return (
         union_all([people, listed.selectExpr("topic_id", "1 AS group_count")])
@@ -110,8 +111,9 @@ def underserved_topics(spark: SparkSession, raw_dir: str, *, top: int = 10) -> D
         .selectExpr("*", "followers / (group_count + 1) AS demand")
     )
     order = latest("demand") + smallest("topic_id")
-    ranked = top_per_key(demand, ["city_name"], order, top, "topic_rank")
-    return ranked.select("city_name", "topic_rank", "topic_id", "followers", "group_count", "demand")
+    return top_per_key(demand, ["city_name"], order, top, "topic_rank").select(
+        "city_name", "topic_rank", "topic_id", "followers", "group_count", "demand"
+    )
 
 
 def frequent_topic_sets(

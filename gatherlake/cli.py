@@ -107,7 +107,8 @@ def _stream_load(spark: SparkSession, args: Arguments) -> None:
 def _stream_mart(spark: SparkSession, args: Arguments) -> None:
     """Keep one mart current as raw files arrive."""
     raw, mart = RawTables(spark, args.raw), _MART_STREAMS[args.name]
-    _await_all([MartStream(raw, args.state, mart, args.marts, export_dir=args.exports).start(args.drain)])
+    stream = MartStream(raw, args.state, mart, args.marts, export_dir=args.exports)
+    _await_all([stream.start(args.drain)])
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -35,7 +35,8 @@ def group_category_model(
     training = training.withColumn("category", F.col("category_id").cast("string"))
     classes = StringIndexer(inputCol="category", outputCol="label").fit(training)
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(training)
-    model = NaiveBayes(modelType="complement").fit(classes.transform(vocabulary.transform(training)))
+    examples = classes.transform(vocabulary.transform(training))
+    model = NaiveBayes(modelType="complement").fit(examples)
     categories = F.lit(classes.labels).cast("array<long>")
     return model.transform(vocabulary.transform(others)).select(
         "group_id",
@@ -45,7 +46,7 @@ def group_category_model(
 
 
 def _terms(raw: RawTables, cutoff: datetime) -> DataFrame:
-    """Each group's distinct words and topics, plus one term that all share so that none is empty."""
+    """Each group's distinct words and topics, plus a common term so that no list is empty."""
     topics = (
         raw["groups_topics"]
         .where("topic_id IS NOT NULL")

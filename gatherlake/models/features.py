@@ -1,4 +1,4 @@
-"""Turn named SQL expressions into the vector that Spark's estimators take."""
+"""Features of linear models, declared as named SQL expressions."""
 
 from collections.abc import Iterable, Mapping
 
@@ -14,7 +14,7 @@ def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return assembler.transform(rows.selectExpr("*", *values))
 
 
-def linear_score(features: Iterable[str], coefficients: Iterable[float], intercept: float) -> Column:
+def linear_score(features: Iterable[str], weights: Iterable[float], intercept: float) -> Column:
     """A fitted linear model as an ordinary expression, so that scoring needs no vectors."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, coefficients))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights))
     return sum(terms, F.lit(intercept))

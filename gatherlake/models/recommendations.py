@@ -82,4 +82,4 @@ def _popular_groups(members: DataFrame, picks: int) -> DataFrame:
     places = set_sizes(members, "member_id").selectExpr(
         "member_id", f"explode(sequence(1, size + {picks:d})) AS place"
     )
-    return lookup(places, ranking, ["place"]).selectExpr("member_id", "group_id", "1e-6 / place AS score")
+    return lookup(places, ranking, ["place"]).selectExpr(*MEMBERSHIP, "1e-6 / place AS score")

@@ -28,20 +28,20 @@ def member_interest_segments(
         F.collect_set(F.pmod(F.hash("topic_id"), F.lit(DIMENSIONS * 8))).alias("terms"),
     )
     if follows.isEmpty():
-        return people.selectExpr("member_id", "topic_count", "0 AS segment", "0D AS squared_distance")
+        return people.drop("terms").selectExpr("*", "0 AS segment", "0D AS squared_distance")
     hashing = HashingTF(inputCol="terms", outputCol="topics", numFeatures=DIMENSIONS, binary=True)
     vectors = Normalizer(inputCol="topics", outputCol="features").transform(
         hashing.transform(materialize(people, "people"))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=10, tol=0.01, predictionCol="segment").fit(vectors)
-    assigned = model.transform(vectors).select("member_id", "topic_count", "segment")
+    kmeans = KMeans(k=segments, seed=seed, maxIter=10, tol=0.01, predictionCol="segment")
+    assigned = kmeans.fit(vectors).transform(vectors).select("member_id", "topic_count", "segment")
     return _with_distances(materialize(assigned, "segments"), follows)
 
 
 def _with_distances(assigned: DataFrame, follows: DataFrame) -> DataFrame:
     """For a unit vector ``v`` and its segment's mean ``m``: ``1 - 2 v.m + m.m``."""
-    entries = lookup(follows, assigned, ["member_id"]).selectExpr("*", "1 / sqrt(topic_count) AS value")
-    sums = entries.groupBy("segment", "topic_id").agg(F.sum("value").alias("total"))
+    entries = lookup(follows, assigned, ["member_id"]).withColumn("v", 1 / F.sqrt("topic_count"))
+    sums = entries.groupBy("segment", "topic_id").agg(F.sum("v").alias("total"))
     means = lookup(sums, set_sizes(assigned, "segment"), ["segment"]).selectExpr(
         "segment", "topic_id", "total / size AS mean"
     )
@@ -49,7 +49,7 @@ def _with_distances(assigned: DataFrame, follows: DataFrame) -> DataFrame:
     products = (
         lookup(entries, means, ["segment", "topic_id"])
         .groupBy(*assigned.columns)
-        .agg(F.expr("sum(value * mean) AS product"))
+        .agg(F.expr("sum(v * mean) AS product"))
     )
     return lookup(products, norms, ["segment"]).selectExpr(
         *assigned.columns, "greatest(1 - 2 * product + norm, 0) AS squared_distance"

@@ -90,7 +90,8 @@ def membership_core(
         inside = lookup(members, core, ["group_id"], "left_semi")
         engaged = set_sizes(inside, "member_id").where(F.col("size") >= min_groups)
         counts = set_sizes(lookup(inside, engaged, ["member_id"], "left_semi"), "group_id")
-        core, seen = state.advance(counts.where(F.col("size") >= min_people), groups=F.count("size"))
+        large_enough = counts.where(F.col("size") >= min_people)
+        core, seen = state.advance(large_enough, groups=F.count("size"))
         if seen["groups"] in (0, remaining):
             return sizes.join(core, "group_id", "left").selectExpr(
                 "group_id",

@@ -90,9 +90,11 @@ def _move(ties: DataFrame, labels: DataFrame, unit: str, allowed: Column, total:
     others = "target_volume - IF(target = community, unit_volume, 0)"
     scored = options.selectExpr("*", f"weight - unit_volume / {total} * ({others}) AS surplus")
     present = scored.where("target = community").selectExpr("unit", "surplus AS present")
-    best = keep_first(scored, ["unit"], latest("surplus") + smallest("target")).join(present, "unit")
-    moves = best.where(allowed & F.expr("surplus > present")).selectExpr(
-        "unit", "target", "(surplus - present) / unit_volume AS gain_per_volume"
+    best = keep_first(scored, ["unit"], latest("surplus") + smallest("target"))
+    moves = (
+        best.join(present, "unit")
+        .where(allowed & F.expr("surplus > present"))
+        .selectExpr("unit", "target", "(surplus - present) / unit_volume AS gain_per_volume")
     )
     return lookup(labels, moves, ["unit"], "left").selectExpr(
         "group_id",
@@ -107,8 +109,9 @@ def _describe(members: DataFrame, labels: DataFrame) -> DataFrame:
     names = labels.groupBy("community").agg(
         F.min("group_id").alias("first_group"), F.count("*").alias("groups")
     )
-    audiences = lookup(members, labels, ["group_id"]).groupBy("community")
-    described = names.join(audiences.agg(F.count_distinct("member_id").alias("people")), "community")
+    people = F.count_distinct("member_id").alias("people")
+    audiences = lookup(members, labels, ["group_id"]).groupBy("community").agg(people)
+    described = names.join(audiences, "community")
     return (
         set_sizes(members, "group_id")
         .join(lookup(labels, described, ["community"]), "group_id", "left")

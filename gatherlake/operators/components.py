@@ -29,7 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         undecided = edges.groupBy("node").agg(F.expr("min(component) < max(component) AS split"))
         if undecided.where("split").isEmpty():
             return edges.distinct()
-        edges = _small_star(_large_star(edges.where("node != component")))
+        links = edges.where("node != component")
+        linked = links.selectExpr("explode(array(node, component)) AS node").distinct()
+        isolated = edges.where("node = component").join(linked, "node", "left_anti")
+        edges = _small_star(_large_star(links)).union(isolated)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 "node", "parent", "onward.target", "steps + onward.steps AS steps", "onward.rooted"
             )
         targets = nodes.selectExpr("target AS node", "true AS is_target").distinct()
-        nodes, seen = state.advance(nodes.join(targets, "node", "left"), targets=F.count("is_target"))
+        marked = nodes.join(targets, "node", "left")
+        nodes, seen = state.advance(marked, targets=F.count("is_target"))
         if seen["targets"] == targets_before:
             return nodes.selectExpr(
                 "node",

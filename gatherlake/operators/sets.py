@@ -29,7 +29,7 @@ def small_sets(links: DataFrame, owner: str, element: str, large: DataFrame | No
 
 def fingerprint(element: str) -> Column:
     """Aggregate: 128 bits that tell equal sets from different ones without collecting either."""
-    return F.expr(f"struct(bit_xor(xxhash64({element})) AS a, bit_xor(xxhash64({element}, 1)) AS b)")
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), element)).alias(half) for half in "ab"))
 
 
 def intersection_sizes(

@@ -31,10 +31,11 @@ _CHANGE_TIMES = (("members", MEMBERSHIP, "visited"), ("events", ["event_id"], "u
 def load_lateness(spark: SparkSession, raw_dir: str, *, late_after: int = HOUR) -> DataFrame:
     """Per table and month of loading: how late, and how often out of order, changes arrived."""
     raw = RawTables(spark, raw_dir)
+    month = month_start("loaded_at").alias("load_month")
     delays, superseded = [], []
     for dataset, keys, changed in _CHANGE_TIMES:
         rows = raw[dataset].selectExpr(*keys, "loaded_at", f"{changed} AS changed").dropna()
-        period = [F.lit(f"{dataset}_raw").alias("table_name"), month_start("loaded_at").alias("load_month")]
+        period = [F.lit(f"{dataset}_raw").alias("table_name"), month]
         delays.append(rows.select(*period, F.expr("bigint(loaded_at - changed) AS delay")))
         superseded.append(_superseded(rows, keys).select(*period))
 

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Recording a Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams clone the session, and with isolation every clone compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -65,6 +65,6 @@ def approx_hot_keys(spark: SparkSession, raw_dir: str, *, share: float = 0.01) -
     return (
         union_all(map(summaries, JOIN_KEYS))
         .selectExpr("key_column", "filled_rows", "inline(leaders) AS (key_value, estimated_rows)")
-        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("filled_rows") * (0.75 * share)))
+        .where(f"key_value IS NOT NULL AND estimated_rows >= filled_rows * {0.75 * share}D")
         .select("key_column", "key_value", "filled_rows", "estimated_rows")
     )

@@ -60,8 +60,7 @@ class KeyedTable:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._snapshot_every = snapshot_every
         self._files = FileSystem(spark, path)
-        summaries = self._files.glob(f"{path}/run=*/{_SUMMARY}")
-        self.last_run = Run(**json.loads(self._files.read_text(summaries[-1]))) if summaries else None
+        self.last_run = self._find_last_run()
 
     @property
     def next_run(self) -> int:
@@ -87,7 +86,7 @@ class KeyedTable:
         return rows.select(*self.schema.names)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``; the others are scanned but not shuffled."""
+        """The current rows whose key occurs in ``rows``; the others are not shuffled."""
         wanted = rows.select(*self.keys).distinct()
         return self.read(KeyFilter(rows, self.keys)).join(wanted, self.keys, "left_semi")
 
@@ -127,6 +126,12 @@ class KeyedTable:
         folders = self._files.glob(f"{self.path}/run=*")
         return [f for f in folders if int(f.rpartition("=")[2]) < self.last_run.snapshot]
 
+    def _find_last_run(self) -> Run | None:
+        for folder in reversed(self._files.glob(f"{self.path}/run=*")):
+            if self._files.exists(f"{folder}/{_SUMMARY}"):
+                return Run(**json.loads(self._files.read_text(f"{folder}/{_SUMMARY}")))
+        return None
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/run={number:08d}"
 

@@ -1,7 +1,9 @@
 """Type the text fields of CSV records and say why a record cannot be loaded.
 
 The checks are generated as SQL text because the widest dataset needs several hundred expressions,
-and building each as a ``Column`` would cost a call into the JVM.
+and building each as a ``Column`` would cost a call into the JVM. Parsing and checking each end in a
+one-row generator, because Spark would otherwise push a later filter through them and repeat the
+work in every one of its conditions.
 """
 
 from pyspark.sql import DataFrame
@@ -32,7 +34,6 @@ def split_records(
     fields = F.from_csv(
         "record_text", as_text(schema).simpleString(), {**dialect.record_options, **TOLERANT}
     )
-    # Behind a generator, a later filter cannot copy the parse into each of its conditions.
     return records.select("*", F.inline(F.array(fields)))
 
 
@@ -48,14 +49,14 @@ def check_fields(fields: DataFrame, schema: StructType, dialect: Dialect = INCOM
     faults = " ".join(f"WHEN {fault} THEN '{f.name}'" for f in schema if (fault := _fault(f)))
     parsed_names = ", ".join(f"'{field.name}'" for field in parsed)
     values = [f"_typed_{f.name} AS {f.name}" if f in parsed else f.name for f in schema]
-    offender = f"CASE WHEN {MALFORMED} IS NOT NULL THEN string(NULL) {faults} END AS column_name"
+    offender = f"CASE WHEN {MALFORMED} IS NOT NULL THEN string(NULL) {faults} END"
     reason = f"""CASE WHEN {MALFORMED} IS NOT NULL THEN 'field_count'
                       WHEN column_name IN ({parsed_names or 'NULL'}) THEN 'bad_value'
                       WHEN column_name IS NOT NULL THEN 'too_long' END AS reason"""
     return (
         fields.selectExpr(*others, *(f"{dialect.nullified(n)} AS {n}" for n in schema.names))
         .selectExpr("*", *(f"{_typed(field)} AS _typed_{field.name}" for field in parsed))
-        .selectExpr(*others, *values, offender)
+        .selectExpr(*others, *values, f"explode(array({offender})) AS column_name")
         .selectExpr("*", reason)
         .drop(MALFORMED)
     )

@@ -36,11 +36,13 @@ def cluster_nearby(points: DataFrame, step_km: float) -> DataFrame:
 
 def _summarise(points: DataFrame, *keys: str) -> DataFrame:
     sample = grid.per_axis("min_by(point.{axis}, id)").alias("sample")
-    return points.groupBy(*keys).agg(F.min("id").alias("first_id"), sample, *grid.bounding_box("point"))
+    box = grid.bounding_box("point")
+    return points.groupBy(*keys).agg(F.min("id").alias("first_id"), sample, *box)
 
 
 def _side(parts: DataFrame, side: str, *others: str) -> DataFrame:
-    return parts.selectExpr(f"node AS node_{side}", f"struct(cell, low, high, sample) AS {side}", *others)
+    summary = f"struct(cell, low, high, sample) AS {side}"
+    return parts.selectExpr(f"node AS node_{side}", summary, *others)
 
 
 def _links(points: DataFrame, cells: DataFrame, edge: float, reach: float) -> Iterator[DataFrame]:
@@ -48,9 +50,10 @@ def _links(points: DataFrame, cells: DataFrame, edge: float, reach: float) -> It
     # A block is a few cells wide, so geometry bounds the neighbours that a cell meets in it.
     block = 2.001 * (reach + edge)
     cells = cells.withColumnRenamed("first_id", "node")
-    seeking = _side(cells.withColumn("block", grid.cells_around("low", block)), "a", "label", "block")
-    resting = _side(cells.withColumn("block", grid.cell("low", block)), "b", "label", "block")
-    pairs = seeking.join(resting, ["label", "block"]).where("node_a < node_b")
+    place = ["label", "block"]
+    seeking = _side(cells.withColumn("block", grid.cells_around("low", block)), "a", *place)
+    resting = _side(cells.withColumn("block", grid.cell("low", block)), "b", *place)
+    pairs = seeking.join(resting, place).where("node_a < node_b")
     while True:
         pairs = pairs.where(grid.least_distance(("a.low", "a.high"), ("b.low", "b.high")) <= reach)
         is_close = (chord("a.sample", "b.sample") <= reach) | F.lit(edge < grid.FINEST_EDGE_KM)

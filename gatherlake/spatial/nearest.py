@@ -1,66 +1,60 @@
 """Find the nearest target of each site, however far away it is."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatherlake.functions.geo import AXES, chord
+from gatherlake.functions.geo import chord
+from gatherlake.functions.ordering import smallest
+from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.sets import large_sets
 from gatherlake.scratch import LoopState, materialize
 from gatherlake.spatial import grid
 
-FEW_TARGETS = 128
+FEW_TARGETS = 32
+
+# Longer than the earth's radius, so the eight cells around its centre hold every point.
 _WIDEST_EDGE_KM = 8192.0
 _SPLIT = 4
 
 
-def nearest_target(sites: DataFrame, targets: DataFrame, few: int = FEW_TARGETS) -> DataFrame:
-    """Add the nearest ``target`` and its straight-line ``distance`` to each row of ``sites``.
+def nearest_target(
+    sites: DataFrame, targets: DataFrame, key: str, few: int = FEW_TARGETS
+) -> DataFrame:
+    """For each unique ``key`` of ``sites``, the nearest ``target`` and its straight ``distance``.
 
-    ``sites`` has the position ``site``, and ``targets`` the long ``target`` at ``point``. Ties go
-    to the smallest target. No site is compared with more than about ``few`` targets: a list that
-    short becomes part of the expression, and a longer one is first narrowed down cell by cell.
+    ``sites`` has the position ``site``, which may be null, and ``targets`` has a ``target`` at each
+    ``point``. Ties go to the smallest target. Every cell keeps only the targets that no other beats
+    for all sites in it, and cells are split until none keeps more than ``few``.
     """
-    targets = targets.groupBy("point").agg(F.min("target").alias("target"))
-    listed = targets.take(few + 1)
-    if 0 < len(listed) <= few:
-        found = _compare_with_list(sites, listed)
-    else:
-        found = _compare_by_cell(materialize(sites, "sites"), targets, few)
-    return found.select(*sites.columns, "_nearest.target", "_nearest.distance")
-
-
-def _compare_with_list(sites: DataFrame, targets: list[Row]) -> DataFrame:
-    entries = F.arrays_zip(
-        F.expr(f"array({', '.join(f'{t.target}L' for t in targets)})").alias("target"),
-        *(
-            F.expr(f"array({', '.join(f'{t.point[axis]!r}D' for t in targets)})").alias(axis)
-            for axis in AXES
-        ),
-    )
-    squares = " + ".join(f"(site.{axis} - t.{axis}) * (site.{axis} - t.{axis})" for axis in AXES)
-    measured = f"transform(_targets, t -> struct(sqrt({squares}) AS distance, t.target AS target))"
-    nearest = F.expr(f"IF(site IS NULL, NULL, array_min({measured}))")
-    return sites.withColumn("_targets", entries).withColumn("_nearest", nearest)
-
-
-def _compare_by_cell(sites: DataFrame, targets: DataFrame, few: int) -> DataFrame:
-    """Keep for each cell the targets that no other beats everywhere in it, then split the cells."""
+    sites = materialize(sites, "sites")
     state = LoopState(sites.sparkSession, "nearest")
-    places = sites.select("site").where("site IS NOT NULL").distinct()
     edge = _WIDEST_EDGE_KM
-    origin = targets.withColumn("origin", grid.per_axis("0D"))
-    candidates = origin.select("target", "point", grid.cells_around("origin", edge).alias("cell"))
-    while edge > grid.FINEST_EDGE_KM and large_sets(candidates, "cell", few) is not None:
-        parent, edge = grid.cell("site", edge).alias("parent"), edge / _SPLIT
-        cells = places.groupBy(parent, grid.cell("site", edge).alias("cell"))
-        cells = cells.agg(*grid.bounding_box("site"))
-        met = lookup(candidates.withColumnRenamed("cell", "parent"), cells, ["parent"])
-        boxes = ("point", "point"), ("low", "high")
-        bounds = met.groupBy("cell").agg(F.min(grid.greatest_distance(*boxes)).alias("bound"))
-        unbeaten = lookup(met, bounds, ["cell"]).where(grid.least_distance(*boxes) <= F.col("bound"))
-        candidates, _ = state.advance(unbeaten.select("target", "point", "cell"))
-
-    pairs = lookup(places.withColumn("cell", grid.cell("site", edge)), candidates, ["cell"])
-    measured = F.struct(chord("site", "point").alias("distance"), "target")
-    return lookup(sites, pairs.groupBy("site").agg(F.min(measured).alias("_nearest")), ["site"], "left")
+    candidates = (
+        targets.groupBy("point")
+        .agg(F.min("target").alias("target"), grid.per_axis("0D").alias("centre"))
+        .select("target", "point", grid.cells_around("centre", edge).alias("cell"))
+    )
+    while True:
+        candidates, _ = state.advance(_narrowed(candidates, sites, edge))
+        edge /= _SPLIT
+        if edge < grid.FINEST_EDGE_KM or large_sets(candidates, "cell", few) is None:
+            break
+    pairs = lookup(sites.withColumn("cell", grid.cell("site", edge)), candidates, ["cell"], "left")
+    measured = pairs.select(key, "target", chord("site", "point").alias("distance"))
+    return keep_first(measured, [key], smallest("distance", "target"))
+
+
+def _narrowed(candidates: DataFrame, sites: DataFrame, edge: float) -> DataFrame:
+    """Hand each cell's candidates to its occupied parts, and drop those beaten there."""
+    parts = (
+        sites.where("site IS NOT NULL")
+        .withColumns({"parent": grid.cell("site", edge), "cell": grid.cell("site", edge / _SPLIT)})
+        .groupBy("parent", "cell")
+        .agg(*grid.bounding_box("site"))
+    )
+    boxes = ("point", "point"), ("low", "high")
+    met = lookup(candidates.selectExpr("target", "point", "cell AS parent"), parts, ["parent"])
+    bounds = met.groupBy("cell").agg(F.min(grid.greatest_distance(*boxes)).alias("bound"))
+    kept = lookup(met, bounds, ["cell"]).where(grid.least_distance(*boxes) <= F.col("bound"))
+    return kept.select("target", "point", "cell")

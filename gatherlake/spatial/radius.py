@@ -47,10 +47,11 @@ def _search(
     edge = 2.001 * max(reaches)
     probes = sites.select("site", grid.cells_around("site", edge).alias("cell"))
     spots = spots.withColumn("cell", grid.cell("point", edge))
+    box = grid.bounding_box("point")
     while True:
         full_cells = (
             spots.groupBy("cell")
-            .agg(F.count("*").alias("spots"), F.sum("weight").alias("weight"), *grid.bounding_box("point"))
+            .agg(F.count("*").alias("spots"), F.sum("weight").alias("weight"), *box)
             .where(F.col("spots") > crowded)
         )
         if edge < grid.FINEST_EDGE_KM or full_cells.isEmpty():

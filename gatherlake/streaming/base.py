@@ -17,11 +17,12 @@ FILES_PER_BATCH = 1000
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAMING_DEFAULTS = {
-    # Keeps state off the heap and uploads only its changes.
+    # Keep state off the heap, upload only its changes, and do not read before each write.
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # No result here waits for a watermark, so state can expire with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -91,7 +91,8 @@ class JoinSessions(_JoinStream):
 
     def _merged(self, sessions: KeyedTable, joins: DataFrame) -> DataFrame:
         # Joins in the same half hour share a session, so nobody has more than 48 pieces a day.
-        arrived = joins.groupBy("member_id", floor_to(F.col("second"), SESSION_GAP).alias("slot")).agg(
+        slot = floor_to(F.col("second"), SESSION_GAP).alias("slot")
+        arrived = joins.groupBy("member_id", slot).agg(
             F.min("second").alias("opens"),
             F.max("second").alias("closes"),
             F.count("*").alias("join_count"),
@@ -165,7 +166,8 @@ class JoinsAfterAnnouncement(_JoinStream):
         recent = timeline.where(F.col("second") > earliest - FOLLOW_UP)
         recent = KeyFilter(arrived, ["group_id"]).apply(recent)
 
-        announcements, joins = recent.where("event_id IS NOT NULL"), recent.where("event_id IS NULL")
+        announcements = recent.where("event_id IS NOT NULL")
+        joins = recent.where("event_id IS NULL")
         return count_following(announcements, joins, "group_id", FOLLOW_UP).select(
             "event_id",
             "group_id",

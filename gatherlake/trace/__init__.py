@@ -1 +1 @@
-"""The marts' rules one at a time, over whole tables, for explaining how a stored value came about."""
+"""The marts' rules one at a time, over whole tables, to explain how a value came about."""

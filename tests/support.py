@@ -33,7 +33,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def add_rows(root: Path, **tables: Sequence[Mapping]) -> str:
-    """Append a file to each named table; columns left out are null, and other tables start empty."""
+    """Append a file to each named table; columns left out are null, other tables start empty."""
     schemas = {f"{dataset}_raw": raw_schema(dataset) for dataset in DATASETS}
     for table, schema in {**schemas, "landed_records": LANDED_RECORDS}.items():
         folder, rows = root / f"{table}.parquet", tables.pop(table.removesuffix("_raw"), [])
@@ -47,7 +47,9 @@ def add_rows(root: Path, **tables: Sequence[Mapping]) -> str:
     return str(root)
 
 
-def land_file(path: Path, records: Sequence[str], at: datetime = FIRST_LOAD, end: str = "\n") -> None:
+def land_file(
+    path: Path, records: Sequence[str], at: datetime = FIRST_LOAD, end: str = "\n"
+) -> None:
     """Write a gzip Latin-1 file with a header, as if it had landed at the given time."""
     path.parent.mkdir(parents=True, exist_ok=True)
     text = "".join(f"{record}{end}" for record in ["some,header", *records])
@@ -85,10 +87,18 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def final_plan(rows: DataFrame) -> str:
-    """Run a frame and return the physical plan that adaptive execution ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_text(rows: DataFrame) -> str:
+    """A frame's physical plan; once the frame has run, including what adaptive execution did."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def components_of(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Each node of the edges with the smallest node that it is connected to."""
+    sets: dict[int, set[int]] = {}
+    for a, b in edges:
+        merged = sets.get(a, {a}) | sets.get(b, {b})
+        sets.update(dict.fromkeys(merged, merged))
+    return {node: min(connected) for node, connected in sets.items()}
 
 
 @contextmanager
@@ -105,10 +115,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
-    def key(row: tuple) -> list:
-        return [(v is None, v != v, round(v, 6) if isinstance(v, float) else v) for v in row]
+    def rank(value: object) -> tuple:
+        if isinstance(value, float):
+            return (1,) if math.isnan(value) else (0, round(value, 6))
+        return (2,) if value is None else (0, value)
 
-    return sorted(rows, key=lambda row: [(a, b, 0 if b else v) for a, b, v in key(row)])
+    return sorted(rows, key=lambda row: [rank(value) for value in row])
 
 
 def _same(a: object, b: object) -> bool:
