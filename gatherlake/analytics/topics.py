@@ -1,6 +1,7 @@
 """What people follow, what groups offer, and how the two meet."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from gatherlake.functions.ordering import latest, smallest
 from gatherlake.functions.text import upper_trimmed
 from gatherlake.operators.dedup import top_per_key
 from gatherlake.operators.frames import union_all
+from gatherlake.operators.itemsets import frequent_itemsets
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.overlaps import overlaps
-from gatherlake.operators.sets import fingerprint, intersection_sizes, large_sets, set_sizes
+from gatherlake.operators.sets import fingerprint, intersection_sizes, large_sets
 from gatherlake.scratch import materialize
 from gatherlake.sources.raw import RawTables
 
@@ -119,29 +121,13 @@ def underserved_topics(spark: SparkSession, raw_dir: str, *, top: int = 10) -> D
 def frequent_topic_sets(
     spark: SparkSession, raw_dir: str, *, min_followers: int = 5, one_in: int = 500
 ) -> DataFrame:
-    """The bundles of topics that at least ``min_followers`` and ``one_in`` people follow together.
-
-    Rare topics are removed before anyone's topics are gathered for FP-growth. That leaves at most
-    ``one_in`` times the average person's number of topics, whatever the busiest one follows.
-    """
+    """The bundles of topics followed by ``min_followers`` and by one in ``one_in`` people."""
     follows = materialize(followed_topics(RawTables(spark, raw_dir)), "followed-topics")
     people = follows.select("member_id").distinct().count()
-    needed = max(min_followers, -(-people // one_in))
-    frequent = set_sizes(follows, "topic_id").where(F.col("size") >= needed)
-    baskets = (
-        lookup(follows, frequent, ["topic_id"], "left")
-        .groupBy("member_id")
-        .agg(F.expr("collect_list(IF(size IS NULL, NULL, topic_id)) AS items"))
-    )
-    if needed > people:
-        bundles = baskets.selectExpr("items", "0L AS freq").limit(0)
-    else:
-        # Half a person less, so that rounding the share back up gives exactly the count needed.
-        miner = FPGrowth(minSupport=(needed - 0.5) / people)
-        bundles = miner.fit(baskets).freqItemsets
-    return bundles.where("size(items) > 1").selectExpr(
-        "array_join(CAST(sort_array(items) AS ARRAY<STRING>), ',') AS topic_ids",
+    needed = max(min_followers, math.ceil(people / one_in))
+    return frequent_itemsets(follows, "topic_id", "member_id", needed).selectExpr(
+        "array_join(CAST(items AS ARRAY<STRING>), ',') AS topic_ids",
         "size(items) AS set_size",
-        "freq AS followers",
-        f"freq / {people} AS support",
+        "baskets AS followers",
+        f"baskets / {people} AS support",
     )

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +15,10 @@ from gatherlake.periods import utc_now
 from gatherlake.plans.chain import run_chain
 from gatherlake.plans.export import export_stored, exported_files
 from gatherlake.plans.load import load_raw
-from gatherlake.plans.monitor import freshness, register_views
+from gatherlake.plans.monitor import freshness, misfits, register_views
 from gatherlake.plans.refresh import SAMPLE_PERCENTS, refresh, report_frame
 from gatherlake.reports import all_reports
-from gatherlake.session import build_session
+from gatherlake.session import build_session, size_shuffles
 from gatherlake.sources.dialect import INCOMING, Dialect
 from gatherlake.sources.inbox import Inbox
 from gatherlake.sources.raw import RawTables
@@ -65,8 +65,14 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the raw tables into the six marts and export the bridge."""
-    raw, percents = RawTables(spark, args.raw), SAMPLE_PERCENTS if args.sampled else None
-    reports = refresh(raw, args.marts, args.run_at, export_dir=args.exports, percents=percents)
+    reports = refresh(
+        RawTables(spark, args.raw),
+        args.marts,
+        args.run_at,
+        export_dir=args.exports,
+        percents=SAMPLE_PERCENTS if args.sampled else None,
+        lookback=None if args.full else timedelta(minutes=args.lookback),
+    )
     return report_frame(spark, reports)
 
 
@@ -86,6 +92,18 @@ def _freshness(spark: SparkSession, args: Arguments) -> DataFrame:
     return freshness(spark, args.marts)
 
 
+def _misfits(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the rows that the last run set aside for not fitting their mart's types."""
+    return misfits(spark, args.marts)
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the marts' folders that readers no longer need, for a retention job."""
+    for mart in ALL_MARTS:
+        for folder in mart.table(spark, args.marts).superseded_folders():
+            print(folder)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run Spark SQL over the raw tables and the marts."""
     register_views(spark, args.raw, args.marts)
@@ -146,10 +164,15 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--append", action="store_true", help="add to the tables, not replace them")
     load.add_argument("--quarantine", help="folder for the skipped records")
     merge = command("refresh", _refresh, "raw", "marts")
-    merge.add_argument("--sampled", action="store_true", help="merge a random share of each mart")
+    scope = merge.add_mutually_exclusive_group()
+    scope.add_argument("--sampled", action="store_true", help="merge a random share of each mart")
+    scope.add_argument("--full", action="store_true", help="merge every key")
+    scope.add_argument("--lookback", type=int, default=15, help="most minutes that a load takes")
     command("export", _export, "marts", "exports")
     chain = command("chain", _chain, "inbox", "lake", "exports")
     command("freshness", _freshness, "marts")
+    command("misfits", _misfits, "marts")
+    command("superseded", _superseded, "marts")
     command("sql", _sql, "raw", "marts").add_argument("statement")
     _add_reports(command("report", _report))
     stream_load = command("stream-load", _stream_load, "inbox", "raw", "state")
@@ -195,7 +218,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gatherlake").setLevel(logging.INFO)
-    result = args.run(build_session(args.master), args)
+    spark, given = build_session(args.master), vars(args)
+    size_shuffles(spark, given.get("inbox") or given.get("raw") or args.marts)
+    result = args.run(spark, args)
     if result is None:
         return
     if args.output:

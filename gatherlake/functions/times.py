@@ -32,6 +32,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return timestamp(_EPOCH) + seconds.cast("interval second")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp that has a zone as the zone-less UTC time, in whole seconds."""
+    return from_epoch_seconds(F.unix_seconds(instant))
+
+
 def week_of(time: str) -> Column:
     """A number shared by all times of a seven-day stretch, rising with time."""
     return floor_to(epoch_seconds(time), WEEK)

@@ -27,6 +27,8 @@ HALF_LIFE_DAYS = 120
 # Added to a group's size, so that a few shared members of a tiny group count for little.
 SHRINKAGE = 10
 
+_BLOCK = 10_000
+
 
 def group_recommendations(
     spark: SparkSession, raw_dir: str, *, cutoff: datetime = QUARTER_START, picks: int = 10
@@ -79,7 +81,12 @@ def _popular_groups(members: DataFrame, picks: int) -> DataFrame:
         {"order": F.struct(bucket.alias("bucket"), "group_id"), "one": F.lit(1)}
     )
     ranking = running_sums(groups, [], "order", bucket, place="one").select("group_id", "place")
-    places = set_sizes(members, "member_id").selectExpr(
-        "member_id", f"explode(sequence(1, size + {picks:d})) AS place"
+    # Spread in blocks, because one person may be in any number of groups.
+    places = (
+        set_sizes(members, "member_id")
+        .selectExpr("member_id", f"size + {picks:d} AS needed")
+        .selectExpr("*", f"explode(sequence(1, needed, {_BLOCK})) AS start")
+        .repartition("member_id", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_BLOCK - 1}, needed))) AS place")
     )
     return lookup(places, ranking, ["place"]).selectExpr(*MEMBERSHIP, "1e-6 / place AS score")

@@ -47,6 +47,7 @@ def load_raw(
     """
     inbox, raw = Inbox(spark, inbox_dir, dialect), RawTables(spark, raw_dir)
     mode = "append" if append else "overwrite"
+    stamp = timestamp(loaded_at) if loaded_at else F.col("landed_at")
     if append:
         _refuse_streamed_tables(raw, datasets)
 
@@ -62,7 +63,7 @@ def load_raw(
             F.expr("count(reason) AS rejected"),
             or_zero(F.sum(F.when(F.isnull("reason"), null_fields(dataset)))).alias("null_fields"),
         )
-        accepted_rows(observed, dataset, loaded_at).write.mode(mode).parquet(raw.path(dataset))
+        accepted_rows(observed, dataset, stamp).write.mode(mode).parquet(raw.path(dataset))
         report = {"dataset": dataset, **counts.get}
         log.info("%(dataset)s: loaded %(loaded)d records and rejected %(rejected)d", report)
         return report
@@ -78,10 +79,9 @@ def quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.schema(extend(_REJECTS, dataset=TEXT)).parquet(quarantine_dir)
 
 
-def accepted_rows(checked: DataFrame, dataset: str, loaded_at: datetime | None = None) -> DataFrame:
+def accepted_rows(checked: DataFrame, dataset: str, loaded_at: Column) -> DataFrame:
     """The good records in the shape of the raw table, each with the name of its file."""
-    stamp = timestamp(loaded_at) if loaded_at else F.col("landed_at")
-    accepted = checked.where("reason IS NULL").withColumn("loaded_at", stamp)
+    accepted = checked.where("reason IS NULL").withColumn("loaded_at", loaded_at)
     return accepted.selectExpr(*raw_schema(dataset).names, "file_name")
 
 

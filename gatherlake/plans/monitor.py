@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherlake.marts import ALL_MARTS, Mart
+from gatherlake.operators.conform import MISFIT
 from gatherlake.operators.frames import union_all
 from gatherlake.operators.upsert import STAMP
 from gatherlake.sources.files import FileSystem
@@ -33,6 +34,16 @@ def freshness(spark: SparkSession, marts_dir: str) -> DataFrame:
     return counted.orderBy(F.desc_nulls_first(STAMP), "tabla")
 
 
+def misfits(spark: SparkSession, marts_dir: str) -> DataFrame:
+    """The keys that each mart's last run set aside, with the value that did not fit."""
+    return union_all(
+        mart.table(spark, marts_dir)
+        .last_misfits()
+        .select(F.lit(mart.name).alias("mart"), F.concat_ws("/", *mart.keys).alias("key"), MISFIT)
+        for mart in ALL_MARTS
+    )
+
+
 def control_totals(mart: Mart, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and ``control_total`` of a copy of a mart, to reconcile it with another."""
     totals = rows.groupBy(*by).agg(

@@ -8,7 +8,7 @@ and writes only what is due. A sampled run instead merges a random share of ever
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +52,18 @@ def refresh(
     export_dir: str | None = None,
     marts: Sequence[Mart] = ALL_MARTS,
     percents: Mapping[str, float] | None = None,
+    lookback: timedelta | None = timedelta(0),
     concurrent: bool = True,
 ) -> list[MergeReport]:
     """Run one refresh: merge into every mart, creating missing ones, then export the bridge.
 
-    ``percents`` names the marts to sample and their shares. Only one run or stream at a time may
-    write to a mart. After a failure, call again with the same ``run_at``: the marts that this run
-    has finished are left alone, and the others are merged from their last complete state.
+    ``percents`` names the marts to sample and their shares. ``lookback`` reaches back before the
+    previous run, for loads that were stamped by then but not yet finished; set it to the longest
+    that a load takes if loads and refreshes can overlap, or to None to merge every key.
+
+    Only one run or stream at a time may write to a mart. After a failure, call again with the same
+    ``run_at``: the marts that this run has finished are left alone, and the others are merged from
+    their last complete state.
     """
     percents = percents or {}
     unknown = set(percents) - {mart.name for mart in (*ALL_MARTS, *marts)}
@@ -66,7 +71,7 @@ def refresh(
         raise ValueError(f"No marts named {sorted(unknown)}")
 
     def merge(mart: Mart) -> MergeReport:
-        return _refresh_mart(mart, raw, marts_dir, run_at, percents.get(mart.name))
+        return _refresh_mart(mart, raw, marts_dir, run_at, percents.get(mart.name), lookback)
 
     with exclusive(raw.spark, marts_dir, [mart.name for mart in marts]):
         reports = run_each(raw.spark, merge, marts, concurrent)
@@ -92,7 +97,12 @@ def row_count(table: KeyedTable) -> int:
 
 
 def _refresh_mart(
-    mart: Mart, raw: RawTables, marts_dir: str, run_at: datetime, percent: float | None
+    mart: Mart,
+    raw: RawTables,
+    marts_dir: str,
+    run_at: datetime,
+    percent: float | None,
+    lookback: timedelta | None,
 ) -> MergeReport:
     table = mart.table(raw.spark, marts_dir)
     previous = datetime.fromisoformat(table.note("run_at")) if table.last_run else None
@@ -103,7 +113,8 @@ def _refresh_mart(
             changes = _sampled_changes(mart, raw, table, run_at, percent)
         else:
             # After a sampled run or a stream, older raw rows may still be unmerged.
-            since = previous if table.note("caught_up") else None
+            incremental = table.note("caught_up") and lookback is not None
+            since = previous - lookback if incremental else None
             changes = _due_changes(mart, raw, table, run_at, since)
         table.write(
             changes.select(*mart.schema.names, MISFIT, ACTION),

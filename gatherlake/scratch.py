@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Measures = dict[str, Any]
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach."""
@@ -31,12 +33,17 @@ def _shared_root(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows that are needed several times, and read them back."""
-    return _write_and_read(rows, scratch_dir(rows.sparkSession, label))
+    return write_measured(rows, scratch_dir(rows.sparkSession, label))[0]
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, Measures]:
+    """Write rows and read them back; the aggregates in ``measures`` are taken during the write."""
+    observation = Observation()
+    if measures:
+        rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored, observation.get if measures else {}
 
 
 class LoopState:
@@ -50,11 +57,7 @@ class LoopState:
         self._root = scratch_dir(spark, label)
         self._steps = 0
 
-    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Store the next state; the aggregates in ``measures`` are taken during the same write."""
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
-        stored = _write_and_read(rows, f"{self._root}/{self._steps % 2}")
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, Measures]:
+        """Store the next state, as :func:`write_measured` does."""
         self._steps += 1
-        return stored, observation.get if measures else {}
+        return write_measured(rows, f"{self._root}/{self._steps % 2}", **measures)

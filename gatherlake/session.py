@@ -4,21 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from gatherlake.sources.files import FileSystem
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Keep stream state off the heap, upload only its changes, and do not read before each write.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams clone the session, and with isolation every clone compiles its code anew.
+    # Compile generated code once for all jobs; a refresh needs more than the default cache holds.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Iterative jobs repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +39,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_dir: str) -> None:
+    """Derive the shuffle partitions from the input's size, unless the session states them.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    files = FileSystem(spark, input_dir)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and files.exists(input_dir):
+        by_size = min(files.size(input_dir) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(by_size, spark.sparkContext.defaultParallelism))

@@ -10,11 +10,10 @@ from gatherlake.sources.files import FileSystem, list_files
 from gatherlake.sources.schemas import DATASETS
 from gatherlake.sources.validation import TOLERANT, as_text
 
-_ORIGIN = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-    "TIMESTAMP_NTZ '1970-01-01'"
-    " + CAST(unix_seconds(_metadata.file_modification_time) AS INTERVAL SECOND) AS landed_at",
-)
+
+def _with_origin(fields: DataFrame) -> DataFrame:
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    return fields.select("*", name, in_utc("_metadata.file_modification_time").alias("landed_at"))
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,12 @@ class Inbox:
         ``bytes_per_task``, its records are spread over the cluster for all further work.
         """
         files = FileSystem(self.spark, self.root)
+        if not files.exists(self.root):
+            raise FileNotFoundError(f"There is no inbox at {self.root}")
         paths = files.glob(self._pattern(dataset))
         reader = self.spark.read.schema(as_text(DATASETS[dataset])).options(**self._options())
-        fields = reader.csv(paths).selectExpr(
-            "*", *_ORIGIN, "monotonically_increasing_id() AS position"
-        )
+        fields = _with_origin(reader.csv(paths))
+        fields = fields.withColumn("position", F.monotonically_increasing_id())
         total = sum(map(files.size, paths))
         if total > self.bytes_per_task and self._largest(paths) > self.bytes_per_task:
             cores = self.spark.sparkContext.defaultParallelism
@@ -51,7 +51,7 @@ class Inbox:
         """A stream of the dataset's records, file by file in order of landing."""
         reader = self.spark.readStream.schema(as_text(DATASETS[dataset]))
         reader = reader.options(**self._options(), maxFilesPerTrigger=max_files)
-        return reader.csv(self._pattern(dataset)).selectExpr("*", *_ORIGIN)
+        return _with_origin(reader.csv(self._pattern(dataset)))
 
     def _pattern(self, dataset: str) -> str:
         return f"{self.root}/{{{dataset},{dataset}.csv.gz,{dataset}_[0-9]*.csv.gz}}"

@@ -1,7 +1,9 @@
 """What the streams have in common: triggers, saved progress and replay-safe writes."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,29 +17,27 @@ from gatherlake.sources.raw import RawTables
 INTERVAL = "15 minutes"
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAMING_DEFAULTS = {
-    # Keep state off the heap, upload only its changes, and do not read before each write.
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+# A stream copies the session's settings as it starts; these apply unless the session has its own.
+_STREAM_DEFAULTS = {
     # No result here waits for a watermark, so state can expire with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # No stream here runs user classes, and with isolation each start compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+_starting = threading.Lock()
 
 
 def start_stream(
     spark: SparkSession, writer: DataStreamWriter, progress_dir: str, drain: bool
 ) -> StreamingQuery:
     """Start or resume a stream that runs every 15 minutes or, with ``drain``, until it is done."""
-    configured = spark.conf.getAll
-    for name, value in _STREAMING_DEFAULTS.items():
-        if name not in configured:
-            spark.conf.set(name, value)
     timed = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=INTERVAL)
-    return timed.option("checkpointLocation", progress_dir).start()
+    with _starting, ExitStack() as restore:
+        for name, value in _STREAM_DEFAULTS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        return timed.option("checkpointLocation", progress_dir).start()
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatherlake.functions.times import in_utc
 from gatherlake.operators.frames import union_all
 from gatherlake.plans.concurrency import run_each
 from gatherlake.plans.load import accepted_rows, null_fields
@@ -27,14 +28,15 @@ def start_loading(
 ) -> list[StreamingQuery]:
     """Start one stream per dataset that appends each landed file's good records exactly once.
 
-    Rows carry their file's name, and its landing time as ``loaded_at``. Each batch's number of
+    Rows carry their file's name, and their batch's time as ``loaded_at``. Each batch's number of
     skipped records appears in the stream's progress as the metric ``load.rejected``.
     """
     spark = inbox.spark
 
     def start(dataset: str) -> StreamingQuery:
         checked = check_fields(inbox.watch(dataset, max_files), DATASETS[dataset], inbox.dialect)
-        rows = accepted_rows(checked.observe("load", F.count("reason").alias("rejected")), dataset)
+        observed = checked.observe("load", F.count("reason").alias("rejected"))
+        rows = accepted_rows(observed, dataset, in_utc(F.current_timestamp()))
         writer = rows.writeStream.format("parquet")
         writer = writer.option("path", RawTables(spark, raw_dir).path(dataset))
         return start_stream(spark, writer, f"{state_dir}/{dataset}", drain)

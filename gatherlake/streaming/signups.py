@@ -1,18 +1,18 @@
 """Streams over people joining groups.
 
-A join, or an event's announcement, counts if one of its rows was loaded within a week of the time
-it states. Files must arrive in the order of ``loaded_at``. The watermark that bounds Spark's state
-then never passes a row that counts, and the results do not depend on batching.
+A join, or an event's announcement, counts once if any of its rows was loaded within a week of the
+time it states.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatherlake.functions.numbers import floor_to
-from gatherlake.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
+from gatherlake.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, in_utc
 from gatherlake.operators.frames import union_all
 from gatherlake.operators.intervals import count_following
 from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.scratch import write_measured
 from gatherlake.sources.keyed_table import ACTION, REMOVE, UPDATE, KeyedTable
 from gatherlake.sources.schemas import LONG, TEXT, TIME, declare
 from gatherlake.streaming.base import Batch, TableStream
@@ -22,25 +22,30 @@ SESSION_GAP = 30 * MINUTE
 FOLLOW_UP = 48 * HOUR
 
 
-def _first_sightings(rows: DataFrame, subject: str, time: str) -> DataFrame:
-    """Each timely ``subject``, ``group_id`` and ``time``, once; the time as ``happened``."""
-    timely = rows.dropna(subset=[subject, "group_id"]).where(
-        f"loaded_at BETWEEN {time} AND {time} + INTERVAL {LATENESS_DAYS} DAYS"
-    )
-    # Watermarks need a timestamp with a zone; going by seconds keeps the session's out of it.
-    happened = F.timestamp_seconds(epoch_seconds(time)).alias("happened")
-    return (
-        timely.select(subject, "group_id", happened)
-        .withWatermark("happened", f"{LATENESS_DAYS + 1} days")
-        .dropDuplicates()
-    )
+def _timely(rows: DataFrame, subject: str, time: str) -> DataFrame:
+    """``subject``, ``group_id`` and the ``second`` of ``time`` for the rows that count."""
+    in_time = f"loaded_at BETWEEN {time} AND {time} + INTERVAL {LATENESS_DAYS} DAYS"
+    complete = rows.dropna(subset=[subject, "group_id"]).where(in_time)
+    return complete.select(subject, "group_id", epoch_seconds(time).alias("second"))
 
 
 class _JoinStream(TableStream):
+    """A stream that sees each join once. Its files must arrive in the order of ``loaded_at``.
+
+    The watermark that bounds Spark's state then never passes a join that counts, so the results
+    do not depend on batching.
+    """
+
     stateful = True
 
     def _joins(self) -> DataFrame:
-        return _first_sightings(self._watch("members"), "member_id", "joined")
+        # Watermarks need a timestamp with a zone; going by seconds keeps the session's out of it.
+        return (
+            _timely(self._watch("members"), "member_id", "joined")
+            .select("member_id", "group_id", F.timestamp_seconds("second").alias("happened"))
+            .withWatermark("happened", f"{LATENESS_DAYS + 1} days")
+            .dropDuplicates()
+        )
 
 
 class JoinWindows(_JoinStream):
@@ -52,8 +57,8 @@ class JoinWindows(_JoinStream):
     def arrivals(self) -> DataFrame:
         counts = self._joins().groupBy(F.window("happened", "1 hour", "15 minutes")).count()
         return counts.select(
-            from_epoch_seconds(F.unix_seconds("window.start")).alias("window_start"),
-            from_epoch_seconds(F.unix_seconds("window.end")).alias("window_end"),
+            in_utc("window.start").alias("window_start"),
+            in_utc("window.end").alias("window_end"),
             F.col("count").alias("join_count"),
         )
 
@@ -132,7 +137,7 @@ class JoinSessions(_JoinStream):
         )
 
 
-class JoinsAfterAnnouncement(_JoinStream):
+class JoinsAfterAnnouncement(TableStream):
     """Per announcement of an event, the joins of its group in the two days that follow.
 
     Joining the two streams would give all of a large group to one task and emit every pair of its
@@ -143,9 +148,8 @@ class JoinsAfterAnnouncement(_JoinStream):
     _COUNTS = declare(event_id=TEXT, group_id=LONG, created=TIME, join_count=LONG, first_join=TIME)
 
     def arrivals(self) -> DataFrame:
-        announcements = _first_sightings(self._watch("events"), "event_id", "created")
-        both = union_all([announcements, self._joins()])
-        return both.select("event_id", "group_id", F.unix_seconds("happened").alias("second"))
+        announcements = _timely(self._watch("events"), "event_id", "created")
+        return union_all([announcements, _timely(self._watch("members"), "member_id", "joined")])
 
     def apply(self, batch: Batch) -> None:
         counts = self._counts()
@@ -159,12 +163,12 @@ class JoinsAfterAnnouncement(_JoinStream):
 
     def _recount(self, counts: KeyedTable, arrived: DataFrame) -> DataFrame:
         # Named after the run that it feeds, so a repeated batch replaces its own first attempt.
-        folder = f"{self._state_dir}/timeline"
-        arrived.write.mode("overwrite").parquet(f"{folder}/run={counts.next_run}")
-        earliest = arrived.agg(F.min("second")).first()[0]
-        timeline = self.spark.read.schema(arrived.schema).parquet(folder)
-        recent = timeline.where(F.col("second") > earliest - FOLLOW_UP)
-        recent = KeyFilter(arrived, ["group_id"]).apply(recent)
+        timeline = f"{self._state_dir}/timeline"
+        addition = f"{timeline}/run={counts.next_run}"
+        arrived, seen = write_measured(arrived, addition, earliest=F.min("second"))
+        recent = self.spark.read.schema(arrived.schema).parquet(timeline).drop("run")
+        recent = recent.where(F.col("second") > (seen["earliest"] or 0) - FOLLOW_UP)
+        recent = KeyFilter(arrived, ["group_id"]).apply(recent).distinct()
 
         announcements = recent.where("event_id IS NOT NULL")
         joins = recent.where("event_id IS NULL")
