@@ -53,7 +53,7 @@ def venue_catchment(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     venues = last_positions(raw["venues"], "venue_id").select("venue_id", point().alias("site"))
     homes = last_positions(raw["members"], "member_id").select(point().alias("point"))
-    return count_within(venues, homes, WALKING_RADII_KM).drop("site")
+    return count_within(venues, homes, "venue_id", WALKING_RADII_KM)
 
 
 def venue_nearest_city(spark: SparkSession, raw_dir: str) -> DataFrame:

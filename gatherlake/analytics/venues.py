@@ -9,7 +9,6 @@ from gatherlake.functions.text import upper_trimmed
 from gatherlake.functions.times import epoch_seconds
 from gatherlake.operators.dedup import top_per_key
 from gatherlake.operators.intervals import count_overlaps
-from gatherlake.operators.joins import lookup
 from gatherlake.sources.raw import RawTables
 
 # Longer than any two timestamps are apart, and short enough to be added to one.

@@ -34,7 +34,7 @@ def point(lat: str = "lat", lon: str = "lon") -> Column:
 
 def chord(a: str, b: str) -> Column:
     """The straight-line distance between two points."""
-    squares = (f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in AXES)
+    squares = (f"pow({a}.{axis} - {b}.{axis}, 2)" for axis in AXES)
     return F.expr(f"sqrt({' + '.join(squares)})")
 
 

@@ -5,7 +5,8 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,26 @@ def with_labels(rows: DataFrame, column: str, labels: Iterable[str | int]) -> Da
     return union_all([rows, rows.sparkSession.range(0, 1, 1, 1).selectExpr(listed)])
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters will use.
+
+    Spark pushes a filter through an ordinary column by copying its expression into every condition
+    that names it. It cannot do so through a generator, here one that yields a single row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use the whole cluster for rows that are few in bytes but each a lot of work.
+
+    Adaptive execution goes by bytes and would merge them into a few tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few labels or job counters as a local relation, which needs no Python workers to read."""
     schema = StructType.fromDDL(ddl)

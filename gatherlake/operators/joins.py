@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatherlake.operators.frames import spread
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join (inner, left, semi or anti) whose hot keys Spark is always able to split.
@@ -33,14 +35,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 100
     def tile_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
 
-    grid = tile_counts(left, "_left_tile").join(tile_counts(right, "_right_tile"), key)
+    tiles = ["_left_tile", "_right_tile"]
+    grid = tile_counts(left, tiles[0]).join(tile_counts(right, tiles[1]), key)
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, grid, [key]).select(
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        copies = lookup(side, grid, [key]).select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
             F.explode(F.expr(f"sequence(0, {other}s - 1)")).alias(other),
         )
+        return spread(copies, key, *tiles)
 
-    tiles = ["_left_tile", "_right_tile"]
-    return spread(left, *tiles).join(spread(right, *reversed(tiles)), [key, *tiles]).drop(*tiles)
+    return tiled(left, *tiles).join(tiled(right, *reversed(tiles)), [key, *tiles]).drop(*tiles)

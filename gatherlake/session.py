@@ -22,6 +22,8 @@ SETTINGS = {
     # Compile generated code once for all jobs; a refresh needs more than the default cache holds.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, such as the fused checks of the widest CSV datasets.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }

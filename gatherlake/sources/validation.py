@@ -1,15 +1,14 @@
 """Type the text fields of CSV records and say why a record cannot be loaded.
 
 The checks are generated as SQL text because the widest dataset needs several hundred expressions,
-and building each as a ``Column`` would cost a call into the JVM. Parsing and checking each end in a
-one-row generator, because Spark would otherwise push a later filter through them and repeat the
-work in every one of its conditions.
+and building each as a ``Column`` would cost a call into the JVM.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gatherlake.operators.frames import compute_once
 from gatherlake.sources.dialect import INCOMING, Dialect
 from gatherlake.sources.schemas import DOUBLE, LONG, TEXT, TIME, declare, text_limit
 
@@ -34,7 +33,7 @@ def split_records(
     fields = F.from_csv(
         "record_text", as_text(schema).simpleString(), {**dialect.record_options, **TOLERANT}
     )
-    return records.select("*", F.inline(F.array(fields)))
+    return compute_once(records, _fields=fields).select(*records.columns, "_fields.*")
 
 
 def check_fields(fields: DataFrame, schema: StructType, dialect: Dialect = INCOMING) -> DataFrame:
@@ -53,13 +52,10 @@ def check_fields(fields: DataFrame, schema: StructType, dialect: Dialect = INCOM
     reason = f"""CASE WHEN {MALFORMED} IS NOT NULL THEN 'field_count'
                       WHEN column_name IN ({parsed_names or 'NULL'}) THEN 'bad_value'
                       WHEN column_name IS NOT NULL THEN 'too_long' END AS reason"""
-    return (
-        fields.selectExpr(*others, *(f"{dialect.nullified(n)} AS {n}" for n in schema.names))
-        .selectExpr("*", *(f"{_typed(field)} AS _typed_{field.name}" for field in parsed))
-        .selectExpr(*others, *values, f"explode(array({offender})) AS column_name")
-        .selectExpr("*", reason)
-        .drop(MALFORMED)
-    )
+    texts = fields.selectExpr(*others, *(f"{dialect.nullified(n)} AS {n}" for n in schema.names))
+    typed = texts.selectExpr("*", *(f"{_typed(field)} AS _typed_{field.name}" for field in parsed))
+    checked = compute_once(typed, column_name=F.expr(offender))
+    return checked.selectExpr(*others, *values, reason, "column_name").drop(MALFORMED)
 
 
 def _typed(field: StructField) -> str:

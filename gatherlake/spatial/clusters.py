@@ -10,7 +10,7 @@ from gatherlake.functions.geo import chord, chord_for
 from gatherlake.operators.components import connected_components
 from gatherlake.operators.frames import union_all
 from gatherlake.operators.joins import lookup
-from gatherlake.scratch import materialize
+from gatherlake.scratch import materialize, scratch_dir, write_measured
 from gatherlake.spatial import grid
 
 _LINK = ["node_a", "node_b"]
@@ -58,16 +58,20 @@ def _links(points: DataFrame, cells: DataFrame, edge: float, reach: float) -> It
         pairs = pairs.where(grid.least_distance(("a.low", "a.high"), ("b.low", "b.high")) <= reach)
         is_close = (chord("a.sample", "b.sample") <= reach) | F.lit(edge < grid.FINEST_EDGE_KM)
         parents = [F.col(f"{side}.cell").alias(f"parent_{side}") for side in "ab"]
-        pairs = materialize(pairs.select(*_LINK, *parents, is_close.alias("close")), "cell-pairs")
-        linked = pairs.where("close").select(*_LINK).distinct()
+        pairs, seen = write_measured(
+            pairs.select(*_LINK, *parents, is_close.alias("close")),
+            scratch_dir(pairs.sparkSession, "cell-pairs"),
+            doubts=F.expr("count_if(NOT close)"),
+        )
+        linked = pairs.where("close").select(*_LINK)
         yield linked
 
         pairs = lookup(pairs.where("NOT close"), linked, _LINK, "left_anti")
-        if pairs.isEmpty():
+        if not seen["doubts"] or pairs.isEmpty():
             return
-        halves = {"parent": grid.cell("point", edge), "cell": grid.cell("point", edge / 2)}
-        parts = _summarise(points.withColumns(halves), "node", "parent", "cell")
-        edge /= 2
+        split = points.withColumns(grid.parent_and_part("point", edge))
+        parts = _summarise(split, "node", "parent", "cell")
+        edge /= grid.SPLIT
         for side in "ab":
             own_parts = _side(parts, side, f"parent AS parent_{side}")
             pairs = lookup(pairs, own_parts, [f"node_{side}", f"parent_{side}"])

@@ -1,5 +1,6 @@
 """Cubic cells around the points of :mod:`gatherlake.functions.geo`, and the boxes within them."""
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from gatherlake.functions.geo import AXES
 
+# A cell that needs a closer look is cut into this many parts along each axis.
+SPLIT = 4
+
 # Below a micrometre, coordinates differ by rounding alone and splitting cells gains nothing.
 FINEST_EDGE_KM = 1e-9
 
@@ -21,6 +25,11 @@ def cell(point: str, edge: float) -> Column:
     return per_axis(f"floor({point}.{{axis}} / {edge!r}D)")
 
 
+def parent_and_part(point: str, edge: float) -> dict[str, Column]:
+    """A point's cell as ``parent``, and as ``cell`` the part that holds it after a split."""
+    return {"parent": cell(point, edge), "cell": cell(point, edge / SPLIT)}
+
+
 def cells_around(point: str, edge: float) -> Column:
     """One row for each of the eight cells that hold everything within half an edge of a point."""
     corners = (
@@ -51,5 +60,5 @@ def greatest_distance(a: tuple[str, str], b: tuple[str, str]) -> Column:
     return _length(f"greatest({a[1]}.{i} - {b[0]}.{i}, {b[1]}.{i} - {a[0]}.{i})" for i in AXES)
 
 
-def _length(sides) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'{side} * {side}' for side in sides)})")
+def _length(sides: Iterable[str]) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow({side}, 2)' for side in sides)})")

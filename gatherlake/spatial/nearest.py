@@ -15,7 +15,6 @@ FEW_TARGETS = 32
 
 # Longer than the earth's radius, so the eight cells around its centre hold every point.
 _WIDEST_EDGE_KM = 8192.0
-_SPLIT = 4
 
 
 def nearest_target(
@@ -37,7 +36,7 @@ def nearest_target(
     )
     while True:
         candidates, _ = state.advance(_narrowed(candidates, sites, edge))
-        edge /= _SPLIT
+        edge /= grid.SPLIT
         if edge < grid.FINEST_EDGE_KM or large_sets(candidates, "cell", few) is None:
             break
     pairs = lookup(sites.withColumn("cell", grid.cell("site", edge)), candidates, ["cell"], "left")
@@ -49,7 +48,7 @@ def _narrowed(candidates: DataFrame, sites: DataFrame, edge: float) -> DataFrame
     """Hand each cell's candidates to its occupied parts, and drop those beaten there."""
     parts = (
         sites.where("site IS NOT NULL")
-        .withColumns({"parent": grid.cell("site", edge), "cell": grid.cell("site", edge / _SPLIT)})
+        .withColumns(grid.parent_and_part("site", edge))
         .groupBy("parent", "cell")
         .agg(*grid.bounding_box("site"))
     )

@@ -6,76 +6,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherlake.functions.geo import chord, chord_for
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import compute_once, spread, union_all
 from gatherlake.operators.joins import lookup
-from gatherlake.scratch import materialize
+from gatherlake.scratch import materialize, scratch_dir, write_measured
 from gatherlake.spatial import grid
 
 CROWDED = 48
-_SPLIT = 4
 
 
 def count_within(
-    sites: DataFrame, points: DataFrame, radii_km: Mapping[str, float], crowded: int = CROWDED
+    sites: DataFrame,
+    points: DataFrame,
+    key: str,
+    radii_km: Mapping[str, float],
+    crowded: int = CROWDED,
 ) -> DataFrame:
-    """Add to the rows of ``sites`` one count of ``points`` for each named radius.
+    """For each unique ``key`` of ``sites``, one count of ``points`` for each named radius.
 
-    The positions are the columns ``site`` and ``point``. Equal positions are handled once. A site
-    is compared with single points only in cells of at most ``crowded`` positions. A fuller cell is
-    counted or dismissed as a whole, unless a circle runs through it, in which case it is split.
+    The positions are the columns ``site`` and ``point``, and equal ones are handled once. A cell
+    is counted or dismissed as a whole unless one of a site's circles runs through it. It is then
+    split if it holds more than ``crowded`` positions, and else these are measured one by one.
     """
     reaches = {name: chord_for(radius) for name, radius in radii_km.items()}
-    spots = materialize(points.groupBy("point").agg(F.count("*").alias("weight")), "spots")
-    found = union_all(_search(sites.select("site").distinct(), spots, [*reaches.values()], crowded))
-    counts = (
-        found.where(F.col("distance") <= max(reaches.values()))
-        .groupBy("site")
-        .agg(
-            *(
-                F.sum(F.when(F.col("distance") <= reach, F.col("weight"))).alias(name)
-                for name, reach in reaches.items()
-            )
-        )
+    places = sites.groupBy("site").agg(F.min(key).alias("place"))
+    spots = points.groupBy("point").agg(F.count("*").alias("weight"))
+    found = union_all(_search(spread(places, "place"), spots, list(reaches.values()), crowded))
+    counts = found.groupBy("place").agg(
+        *(F.expr(f"sum(IF(distance <= {r!r}D, weight, 0)) AS {n}") for n, r in reaches.items())
     )
-    return lookup(sites, counts, ["site"], "left").fillna(0, list(reaches))
+    counted = lookup(sites, places.join(counts, "place"), ["site"], "left")
+    return counted.select(key, *reaches).fillna(0, list(reaches))
 
 
 def _search(
-    sites: DataFrame, spots: DataFrame, reaches: Sequence[float], crowded: int
+    places: DataFrame, spots: DataFrame, reaches: Sequence[float], crowded: int
 ) -> Iterator[DataFrame]:
-    """Yield rows of ``site``, ``weight`` and a ``distance`` on the same side of every radius."""
+    """Yield rows of ``place``, ``weight`` and a ``distance`` on the right side of every radius."""
     edge = 2.001 * max(reaches)
-    probes = sites.select("site", grid.cells_around("site", edge).alias("cell"))
-    spots = spots.withColumn("cell", grid.cell("point", edge))
-    box = grid.bounding_box("point")
+    boxes = ("site", "site"), ("low", "high")
+    extent = {"nearest": grid.least_distance(*boxes), "farthest": grid.greatest_distance(*boxes)}
+    is_cut = F.expr(" OR ".join(f"(nearest <= {r!r}D AND farthest > {r!r}D)" for r in reaches))
+    probes = places.withColumn("parent", grid.cells_around("site", edge))
+    spots = spots.withColumn("parent", grid.cell("point", edge))
     while True:
-        full_cells = (
-            spots.groupBy("cell")
-            .agg(F.count("*").alias("spots"), F.sum("weight").alias("weight"), *box)
-            .where(F.col("spots") > crowded)
+        spots = materialize(spots.withColumn("cell", grid.cell("point", edge)), "spots")
+        summaries = spots.groupBy("parent", "cell").agg(
+            ((F.count("*") > crowded) & F.lit(edge > grid.FINEST_EDGE_KM)).alias("crowded"),
+            F.sum("weight").alias("cell_weight"),
+            *grid.bounding_box("point"),
         )
-        if edge < grid.FINEST_EDGE_KM or full_cells.isEmpty():
-            yield _measure(probes, spots)
-            return
-        full_cells = materialize(full_cells, "full-cells")
-        yield _measure(probes, lookup(spots, full_cells, ["cell"], "left_anti"))
+        folder = scratch_dir(spots.sparkSession, "cells")
+        cells, seen = write_measured(summaries, folder, crowds=F.count_if("crowded"))
 
-        boxes = ("site", "site"), ("low", "high")
-        met = lookup(probes, full_cells, ["cell"]).withColumns(
-            {"nearest": grid.least_distance(*boxes), "distance": grid.greatest_distance(*boxes)}
+        met = compute_once(lookup(probes, cells, ["parent"]), **extent)
+        met = met.where(F.col("nearest") <= max(reaches)).withColumn("cut", is_cut)
+        settled = met.where("NOT (cut AND crowded)").selectExpr(
+            "place", "site", "cell_weight", "farthest", "IF(cut, cell, NULL) AS cell"
         )
-        is_cut = F.expr(" OR ".join(f"(nearest <= {r!r}D AND distance > {r!r}D)" for r in reaches))
-        yield met.where(~is_cut).select("site", "weight", "distance")
-
-        edge /= _SPLIT
-        spots = lookup(spots, full_cells, ["cell"], "left_semi").select(
-            "point", "weight", F.col("cell").alias("parent"), grid.cell("point", edge).alias("cell")
+        yield lookup(settled, spots, ["cell"], "left").select(
+            "place",
+            F.coalesce("weight", "cell_weight").alias("weight"),
+            F.coalesce(chord("site", "point"), "farthest").alias("distance"),
         )
-        spots = materialize(spots, "spots")
-        cut = materialize(met.where(is_cut).selectExpr("site", "cell AS parent"), "probes")
-        probes = lookup(cut, spots.select("parent", "cell").distinct(), ["parent"]).drop("parent")
-
-
-def _measure(probes: DataFrame, spots: DataFrame) -> DataFrame:
-    pairs = lookup(probes, spots, ["cell"])
-    return pairs.select("site", "weight", chord("site", "point").alias("distance"))
+        if not seen["crowds"]:
+            return
+        edge /= grid.SPLIT
+        probes = met.where("cut AND crowded").selectExpr("place", "site", "cell AS parent")
+        in_crowds = lookup(spots, cells.where("crowded"), ["cell"], "left_semi")
+        spots = in_crowds.selectExpr("point", "weight", "cell AS parent")

@@ -1,6 +1,7 @@
 """The shared session and the folders of tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -49,3 +50,19 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Tables without rows."""
     return add_rows(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The module's ``check`` for each selected ``name`` and ``tables``, as futures.
+
+    They are started side by side, because each alone would leave most cores idle.
+    """
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "checks" in item.fixturenames and item.module is request.module
+    ]
+    check, folder, pool = request.module.check, request.getfixturevalue, ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, spark, case[0], folder(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)

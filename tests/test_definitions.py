@@ -1,7 +1,5 @@
 """Every job with a SQL definition returns what it states, by a plan that can scale."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from gatherlake.analytics.topics import topic_reach
@@ -49,22 +47,6 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, definition(name), data_dir)
 
 
-@pytest.fixture(scope="module")
-def checks(request, spark):
-    """The selected cases, started side by side because each alone leaves most cores idle."""
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "checks" in item.fixturenames and item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
-        for name, tables in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_job_matches_its_definition(checks, name, tables):
     checks[name, tables].result()

@@ -32,7 +32,8 @@ def crowded_dir(tmp_path_factory):
     ]
     groups = [{"group_id": n, "city_id": n % 2, "category_id": n // 2 or None} for n in range(1, 5)]
     events = [{"group_id": 1, "venue_id": None}]
-    return add_rows(tmp_path_factory.mktemp("crowded"), members=members, groups=groups, events=events)
+    folder = tmp_path_factory.mktemp("crowded")
+    return add_rows(folder, members=members, groups=groups, events=events)
 
 
 def assert_close_counts(estimates, exact):
@@ -135,6 +136,6 @@ def test_communities_of_realistic_tables_have_high_modularity(spark, sample_dir)
         joined[member][community[group]] += 1
     connectors = [counts for counts in joined.values() if counts.total() > 1]
     volumes = sum(connectors, Counter())
-    inside = sum(n * (n - 1) / (counts.total() - 1) for counts in connectors for n in counts.values())
+    inside = sum(n * (n - 1) / (own.total() - 1) for own in connectors for n in own.values())
     expected = sum(volume**2 for volume in volumes.values()) / volumes.total()
     assert (inside - expected) / volumes.total() > 0.4

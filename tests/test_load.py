@@ -42,9 +42,9 @@ def venue(venue_id="1", name="Hall", rating="4.995"):
 def test_bad_records_are_counted_and_quarantined_without_affecting_others(spark, tmp_path):
     records = [record for pair in zip(GOOD, [*BAD, "7,short"]) for record in pair]
     land_file(tmp_path / "in/categories/a b+c.csv.gz", records)
-    raw, quarantine = str(tmp_path / "raw"), str(tmp_path / "quarantine")
+    inbox, raw, quarantine = (str(tmp_path / name) for name in ("in", "raw", "quarantine"))
 
-    report = load_raw(spark, f"{tmp_path}/in", raw, datasets=["categories"], quarantine_dir=quarantine)
+    report = load_raw(spark, inbox, raw, datasets=["categories"], quarantine_dir=quarantine)
 
     assert tuples(report) == [("categories", 6, 6, 7)]
     assert tuples(RawTables(spark, raw)["categories"]) == list(GOOD.values())
@@ -91,6 +91,12 @@ def test_a_dataset_without_files_becomes_an_empty_table(spark, tmp_path):
     assert RawTables(spark, str(tmp_path))["topics"].count() == 0
 
 
+def test_a_mistyped_inbox_does_not_empty_the_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_raw(spark, str(tmp_path / "nowhere"), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_line_ends_and_null_tokens_can_be_changed(spark, tmp_path):
     land_file(tmp_path / "categories.csv.gz", ['1,NA,it\'s,"z"', "2,a,b,c"], end="\r\n")
     dialect = replace(INCOMING, line_end="\r\n", null_tokens=("it's",))

@@ -50,7 +50,8 @@ def test_rsvp_forecast_never_sees_the_outcome_of_the_events_it_predicts(spark, t
         return {"event_id": str(number), "group_id": number % 3, "event_time": time, **outcome}
 
     def predictions(replies):
-        events = [event(n, 1, 5 + n % 7) for n in range(30)] + [event(n, 8, replies) for n in (31, 34)]
+        events = [event(n, 1, 5 + n % 7) for n in range(30)]
+        events += [event(n, 8, replies) for n in (31, 34)]
         folder = add_rows(tmp_path / str(replies), events=events)
         return [value for (value,) in tuples(rsvp_forecast(spark, folder), "predicted_yes")]
 

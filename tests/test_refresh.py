@@ -70,7 +70,7 @@ def test_a_match_updates_some_columns_and_repeating_the_run_changes_nothing(lake
 
 def test_old_events_enter_once_their_group_arrives_or_has_grown_enough(lake):
     event = {"event_name": "", "maybe_rsvp_count": 50}
-    events = [event | {"event_id": "big", "group_id": 1}, event | {"event_id": "new", "group_id": 2}]
+    events = [event | {"event_id": name, "group_id": n} for name, n in (("big", 1), ("new", 2))]
     (first,) = lake.run(0, [EVENTS], {"events": events, "groups": [{"group_id": 1, "members": 1}]})
     lake.run(1, [EVENTS])
     misfits = tuples(EVENTS.table(lake.spark, lake.marts_dir).last_misfits())

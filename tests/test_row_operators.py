@@ -76,7 +76,8 @@ def test_repeated_rows_give_a_membership_no_extra_chance(spark, sample_dir):
     sample = set(tuples(sample_memberships(spark, sample_dir)))
 
     assert sample <= everyone
-    repeated, in_largest = {m for m in everyone if m[2] > 1}, {m for m in everyone if m[1] == largest}
+    repeated = {membership for membership in everyone if membership[2] > 1}
+    in_largest = {membership for membership in everyone if membership[1] == largest}
     for part in (everyone, repeated, in_largest):
         assert abs(len(sample & part) - len(part) / 10) <= 1 + 1.5 * math.sqrt(len(part))
 
@@ -97,7 +98,8 @@ def test_a_deduplicated_venue_is_one_of_its_rows(spark, awkward_dir):
 
 
 def test_newest_first_puts_undated_versions_on_top(spark, awkward_dir):
-    times = [row.updated or datetime.max for row in newest_event_versions(spark, awkward_dir).collect()]
+    versions = newest_event_versions(spark, awkward_dir).collect()
+    times = [version.updated or datetime.max for version in versions]
     assert times == sorted(times, reverse=True) and times[0] == datetime.max
 
 

@@ -30,7 +30,8 @@ def crowds(seed, count, degrees):
 
 
 def placed(spark, positions, key, column):
-    rows = frame(spark, f"{key} long, lat double, lon double", [(n, *p) for n, p in enumerate(positions)])
+    numbered = [(number, *position) for number, position in enumerate(positions)]
+    rows = frame(spark, f"{key} long, lat double, lon double", numbered)
     return rows.select(key, point().alias(column))
 
 
@@ -39,6 +40,7 @@ def test_counts_within_a_radius_stay_exact_when_cells_are_split(spark):
     result = count_within(
         placed(spark, sites, "id", "site"),
         placed(spark, homes, "id", "point"),
+        "id",
         {"near": 1.0, "far": 2.0},
         crowded=6,
     )

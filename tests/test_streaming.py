@@ -78,9 +78,10 @@ def test_a_late_older_member_row_does_not_win_and_frozen_columns_stay(replay):
 
 
 def test_memberships_merge_on_both_key_columns(replay):
+    groups = [{"group_id": 1}, {"group_id": 2}]
     result = replay(
         mart_stream(MEMBERSHIPS, as_of=at(9 * DAY)),
-        {"groups": [{"group_id": 1}, {"group_id": 2}], "members": [join(1, 0), join(1, 0, group=2)]},
+        {"groups": groups, "members": [join(1, 0), join(1, 0, group=2)]},
         {"members": [join(1, 4 * DAY, group=2), join(1, 0, group=404)]},
     )
     assert tuples(result, "group_id", "days_since_joined") == [(1, 9), (2, 5)]
@@ -121,11 +122,9 @@ def test_an_event_that_moves_is_withdrawn_from_its_old_venue(replay):
         return version | {"venue_id": venue, "maybe_rsvp_count": replies}
 
     venues = [{"venue_id": number} for number in (1, 1, 2, 3, None)]
-    result = replay(
-        VenueTotals,
-        {"venues": venues, "events": [event("a", 1, 1, 5), event("b", 5, 1, 7), event("c", 1, 3, 1)]},
-        {"events": [event("a", 2, 2, None), event("b", 4, 2, 9), event("c", 2, None, 1)] * 2},
-    )
+    first = [event("a", 1, 1, 5), event("b", 5, 1, 7), event("c", 1, 3, 1)]
+    second = [event("a", 2, 2, None), event("b", 4, 2, 9), event("c", 2, None, 1)] * 2
+    result = replay(VenueTotals, {"venues": venues, "events": first}, {"events": second})
     assert tuples(result) == [(1, 1, 7), (2, 1, 0), (3, 0, 0)]
 
 
