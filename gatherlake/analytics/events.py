@@ -73,6 +73,38 @@ def occupancy_by_price(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def attendance_by_replies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many people came for each "yes" and each "maybe", by month and for free and paid events.
+
+    This tells how to read the event mart's revenue and occupancy, which assume one guest for each
+    "maybe". Only past events with a headcount and both reply counts take part.
+    """
+    events = current_events(
+        RawTables(spark, raw_dir),
+        "fee_amount",
+        "headcount",
+        "maybe_rsvp_count",
+        "event_status",
+        "event_time",
+        "yes_rsvp_count",
+    )
+    attendees = F.sum("headcount")
+    return (
+        events.where("lower(event_status) = 'past' AND headcount > 0")
+        .dropna(subset=["maybe_rsvp_count", "yes_rsvp_count"])
+        .groupBy(
+            month_start("event_time").alias("event_month"),
+            flag(F.col("fee_amount") > 0).alias("is_premium_event"),
+        )
+        .agg(
+            F.count("*").alias("counted_events"),
+            attendees.alias("attendees"),
+            F.try_divide(attendees, F.sum("yes_rsvp_count")).alias("attendees_per_yes"),
+            F.try_divide(attendees, F.sum("maybe_rsvp_count")).alias("attendees_per_maybe"),
+        )
+    )
+
+
 def event_time_slots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Events and their mean "yes" replies in each local hour of the week, empty hours included."""
     events = current_events(RawTables(spark, raw_dir), "event_time", "utc_offset", "yes_rsvp_count")

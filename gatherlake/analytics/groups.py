@@ -7,10 +7,12 @@ however large the group is.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatherlake.entities import current_events, membership_spans
+from gatherlake.entities import current_events, current_groups, membership_spans, memberships
 from gatherlake.functions.ordering import smallest
 from gatherlake.functions.times import month_number, month_start
 from gatherlake.operators.dedup import keep_first
+from gatherlake.operators.joins import lookup
+from gatherlake.operators.sets import set_sizes
 from gatherlake.sources.raw import RawTables
 
 TRACKED = ("category_name", "city", "group_name", "organizer_name")
@@ -77,3 +79,15 @@ def group_event_cadence(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.max("gap").alias("max_gap_days"),
         F.max("streak").alias("longest_streak_months"),
     )
+
+
+def organizer_audiences(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The groups, memberships and distinct people that depend on each current organizer."""
+    raw, organizer = RawTables(spark, raw_dir), "organizer_member_id"
+    groups = current_groups(raw, organizer).where(F.isnotnull(organizer))
+    audiences = (
+        lookup(memberships(raw), groups, ["group_id"])
+        .groupBy(organizer)
+        .agg(F.count("*").alias("memberships"), F.count_distinct("member_id").alias("people"))
+    )
+    return set_sizes(groups, organizer, "group_count").join(audiences, organizer, "left").fillna(0)

@@ -45,6 +45,11 @@ def current_venues(raw: RawTables, *columns: str) -> DataFrame:
     return last_loaded(raw["venues"], "venue_id", *columns)
 
 
+def topic_names(raw: RawTables) -> DataFrame:
+    """Each catalogued topic with the smallest of its names."""
+    return raw["topics"].groupBy("topic_id").agg(F.min("topic_name").alias("topic_name"))
+
+
 def last_positions(rows: DataFrame, key: str) -> DataFrame:
     """The last valid ``lat`` and ``lon`` of each key that ever had one."""
     return last_loaded(rows.where(valid_position()), key, "lat", "lon")

@@ -20,8 +20,8 @@ from gatherlake.sources.schemas import TIME, extend
 class Mart(ABC):
     """A keyed table without history, staged in three steps: clean, choose, enrich.
 
-    The batch refresh and the streams share these steps. Lookups come after the choice, so versions
-    of a group or venue never multiply the rows being deduplicated.
+    The batch refresh and the streams share these steps. Groups and venues are reduced to their
+    current version before they are looked up, so they never multiply any rows.
     """
 
     name: str
@@ -48,7 +48,7 @@ class Mart(ABC):
         """The keys that a refresh merges although they are stored already; None for all."""
         return raw[self.source].where(F.col("loaded_at") > timestamp(since)).select(*self.keys)
 
-    def due_keys(self, raw: RawTables, since: datetime) -> DataFrame | None:
+    def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame | None:
         """The keys that are renewed or may have become insertable; None for all."""
         return self.renewed_keys(raw, since)
 
@@ -84,9 +84,12 @@ class Mart(ABC):
 class GroupBoundMart(Mart):
     """A mart whose rows have to wait until their group is known."""
 
-    def due_keys(self, raw: RawTables, since: datetime) -> DataFrame:
+    def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame:
         first_loads = raw["groups"].groupBy("group_id").agg(F.min("loaded_at").alias("first_load"))
         new_groups = first_loads.where(F.col("first_load") > timestamp(since))
-        rows = KeyFilter(new_groups, ["group_id"]).apply(raw[self.source])
-        waiting = lookup(rows, new_groups, ["group_id"], "left_semi")
-        return self.renewed_keys(raw, since).union(waiting.select(*self.keys))
+        return self.renewed_keys(raw, since).union(self._keys_with(raw, new_groups, "group_id"))
+
+    def _keys_with(self, raw: RawTables, values: DataFrame, column: str) -> DataFrame:
+        """The keys of the source rows whose ``column`` is among the distinct ``values``."""
+        rows = KeyFilter(values, [column]).apply(raw[self.source])
+        return lookup(rows, values, [column], "left_semi").select(*self.keys)

@@ -74,16 +74,13 @@ class EventMart(GroupBoundMart):
 
     def choose(self, candidates: DataFrame, raw: RawTables) -> DataFrame:
         # A newer version that names an unknown group must not hide an older, usable one.
-        known_groups = raw["groups"].select("group_id").distinct()
-        usable = lookup(candidates, known_groups, ["group_id"], "left_semi")
-        return last_updated(usable, *self._used)
+        groups = current_groups(raw, "category_name", "members", "group_name")
+        return last_updated(lookup(candidates, groups, ["group_id"]), *self._used)
 
     def enrich(self, chosen: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
-        groups = current_groups(raw, "category_name", "members", "group_name")
         venues = current_venues(raw, "city", "venue_name", "state")
         venues = venues.withColumnsRenamed({"city": "venue_city", "state": "venue_state"})
-        placed = lookup(lookup(chosen, groups, ["group_id"]), venues, ["venue_id"], "left")
-        return placed.withColumns(
+        return lookup(chosen, venues, ["venue_id"], "left").withColumns(
             {
                 **event_metrics(self._replies),
                 "duration_minutes": rounded_quotient(F.col("duration"), F.lit(MINUTE)),

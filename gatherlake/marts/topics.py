@@ -3,17 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
-from gatherlake.entities import current_groups
-from gatherlake.marts.base import Mart
+from gatherlake.entities import current_groups, topic_names
+from gatherlake.marts.base import GroupBoundMart
 from gatherlake.operators.joins import lookup
+from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.raw import RawTables
 from gatherlake.sources.schemas import LONG, declare
 
 
-class TopicBridge(Mart):
+class TopicBridge(GroupBoundMart):
     """One row per known group and catalogued topic that it lists; a match only re-stamps it."""
 
     name = "dim_topics_bridge"
@@ -38,9 +38,10 @@ class TopicBridge(Mart):
 
     def enrich(self, chosen: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
         groups = current_groups(raw, "group_name", "category_name")
-        topics = raw["topics"].groupBy("topic_id").agg(F.min("topic_name").alias("topic_name"))
-        return lookup(lookup(chosen, groups, ["group_id"]), topics, ["topic_id"])
+        return lookup(lookup(chosen, groups, ["group_id"]), topic_names(raw), ["topic_id"])
 
-    def due_keys(self, raw: RawTables, since: datetime) -> None:
-        """The catalogue has no load times, so any old link may have just gained its topic."""
-        return None
+    def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame:
+        # The catalogue has no load times, so any topic that the bridge lacks may be new in it.
+        bridged = stored.read().select("topic_id").distinct()
+        unused = raw["topics"].select("topic_id").subtract(bridged)
+        return super().due_keys(raw, since, stored).union(self._keys_with(raw, unused, "topic_id"))

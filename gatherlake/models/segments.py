@@ -1,7 +1,7 @@
 """Cluster people by the topics they follow."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +29,12 @@ def member_interest_segments(
     )
     if follows.isEmpty():
         return people.drop("terms").selectExpr("*", "0 AS segment", "0D AS squared_distance")
-    hashing = HashingTF(inputCol="terms", outputCol="topics", numFeatures=DIMENSIONS, binary=True)
-    vectors = Normalizer(inputCol="topics", outputCol="features").transform(
-        hashing.transform(materialize(people, "people"))
-    )
-    kmeans = KMeans(k=segments, seed=seed, maxIter=10, tol=0.01, predictionCol="segment")
-    assigned = kmeans.fit(vectors).transform(vectors).select("member_id", "topic_count", "segment")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS, binary=True)
+    vectors = hashing.transform(materialize(people, "people"))
+    # By angle, because Euclidean k-means puts half of such sparse vectors in one catch-all segment.
+    kmeans = KMeans(k=segments, distanceMeasure="cosine", tol=1e-3, seed=seed)
+    clustered = kmeans.fit(vectors).transform(vectors)
+    assigned = clustered.selectExpr("member_id", "topic_count", "prediction AS segment")
     return _with_distances(materialize(assigned, "segments"), follows)
 
 

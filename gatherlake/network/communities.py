@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherlake.entities import stored_memberships
-from gatherlake.functions.ordering import latest, smallest
-from gatherlake.operators.dedup import keep_first, top_per_key
+from gatherlake.functions.ordering import latest
+from gatherlake.operators.dedup import top_per_key
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.sampling import is_sampled
 from gatherlake.operators.sets import set_sizes
@@ -44,7 +44,7 @@ def group_communities(
     total = seen["total"]
 
     # Merging only towards the larger community keeps two of them from swapping names.
-    towards_larger = F.expr("(target_volume, community) > (own_volume, target)")
+    towards_larger = F.expr("(best.volume, best.target) > (own.volume, own.target)")
     for cycle in range(max_cycles if total else 0):
         labels, _ = state.advance(_move(ties, labels, "community", towards_larger, total))
         may_move = is_sampled(["unit"], MOVING_PERCENT, seed=cycle)
@@ -79,28 +79,24 @@ def _move(ties: DataFrame, labels: DataFrame, unit: str, allowed: Column, total:
     )
     options = leaving.union(staying).groupBy("unit", "community", "target")
     options = options.agg(F.round(F.sum("weight"), 9).alias("weight"))
-    for column, key, name in (
-        ("unit", "unit", "unit_volume"),
-        ("community", "community", "own_volume"),
-        ("community", "target", "target_volume"),
-    ):
-        volumes = labels.groupBy(F.col(column).alias(key)).agg(F.sum("volume").alias(name))
-        options = lookup(options, volumes, [key])
+    for column, key in (("unit", "unit"), ("community", "target")):
+        volume = F.sum("volume").alias(f"{key}_volume")
+        options = lookup(options, labels.groupBy(F.col(column).alias(key)).agg(volume), [key])
 
     others = "target_volume - IF(target = community, unit_volume, 0)"
-    scored = options.selectExpr("*", f"weight - unit_volume / {total} * ({others}) AS surplus")
-    present = scored.where("target = community").selectExpr("unit", "surplus AS present")
-    best = keep_first(scored, ["unit"], latest("surplus") + smallest("target"))
+    surplus = f"weight - unit_volume / {total} * ({others}) AS surplus"
     moves = (
-        best.join(present, "unit")
-        .where(allowed & F.expr("surplus > present"))
-        .selectExpr("unit", "target", "(surplus - present) / unit_volume AS gain_per_volume")
+        options.withColumn("option", F.expr(f"struct({surplus}, target, target_volume AS volume)"))
+        .groupBy("unit", "unit_volume")
+        .agg(F.expr("max(option) AS best"), F.expr("max_by(option, target = community) AS own"))
+        .where(allowed & F.expr("best.surplus > own.surplus"))
+        .selectExpr("unit", "best.target", "(best.surplus - own.surplus) / unit_volume AS rate")
     )
     return lookup(labels, moves, ["unit"], "left").selectExpr(
         "group_id",
         "volume",
         "coalesce(target, community) AS community",
-        "gain_per_volume * volume AS gain",
+        "rate * volume AS gain",
     )
 
 

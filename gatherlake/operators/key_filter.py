@@ -1,4 +1,4 @@
-"""Narrow a large table to the keys of a batch without shuffling the table."""
+"""Keep the rows of a large table that a batch cannot concern out of the shuffle."""
 
 from collections.abc import Sequence
 
@@ -7,27 +7,46 @@ from pyspark.sql import functions as F
 
 MAX_WORDS = 2**21
 
+# A table of fewer bytes is shuffled sooner than a filter for it is built.
+MIN_BYTES_SETTING = "spark.gatherlake.keyFilter.minBytes"
+_MIN_BYTES = 128 * 2**20
+
 
 class KeyFilter:
     """A blocked Bloom filter over the keys of ``wanted``.
 
-    It passes every row of a wanted key and all rows of a few other keys (about 5% of them at
-    twenty million wanted keys), so it belongs in front of an exact join, not in place of one.
-    The filter is a table of at most ``words`` pairs of longs, however many keys there are, which
-    is what makes it safe to broadcast.
+    It passes every row of a wanted key and all rows of some other keys (about 5% of them at twenty
+    million wanted keys), so it belongs in front of an exact join, not in place of one. The filter
+    is a table of at most ``words`` pairs of longs, however many keys there are, which is what
+    makes it safe to broadcast.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str], words: int = MAX_WORDS):
-        hashed = f"xxhash64({', '.join(keys)})"
-        self._word = f"pmod({hashed}, {words:d})"
-        self._bits = " | ".join(
+        self._wanted, self._keys, self._words = wanted, list(keys), words
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be wanted."""
+        return self._probe(rows, "left_semi") if _is_large(rows) else rows
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is not wanted; only the doubtful ones are shuffled."""
+        doubtful = self.apply(rows).join(self._wanted, self._keys, "left_anti")
+        return doubtful.unionByName(self._probe(rows, "left_anti")) if _is_large(rows) else doubtful
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = f"xxhash64({', '.join(self._keys)})"
+        word = f"pmod({hashed}, {self._words:d})"
+        bits = " | ".join(
             f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (40, 46, 52)
         )
-        self._words = wanted.groupBy(F.expr(f"{self._word} AS _word")).agg(
-            F.expr(f"bit_or({self._bits}) AS _bits")
+        words = self._wanted.groupBy(F.expr(f"{word} AS _word")).agg(
+            F.expr(f"bit_or({bits}) AS _bits")
         )
+        may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+        return rows.join(F.broadcast(words), may_match, how)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key may be wanted."""
-        may_match = F.expr(f"{self._word} = _word AND (({self._bits}) & ~_bits) = 0")
-        return rows.join(F.broadcast(self._words), may_match, "left_semi")
+
+def _is_large(rows: DataFrame) -> bool:
+    """Goes by the planner's estimate, which for a scan is the size of its files."""
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return estimate >= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))

@@ -14,7 +14,7 @@ from gatherlake.operators.joins import lookup
 from gatherlake.plans.concurrency import run_each
 from gatherlake.scratch import materialize, scratch_dir
 from gatherlake.sources.dialect import INCOMING, Dialect
-from gatherlake.sources.files import FileSystem
+from gatherlake.sources.files import write_table
 from gatherlake.sources.inbox import Inbox
 from gatherlake.sources.raw import RawTables, landed_records
 from gatherlake.sources.schemas import DATASETS, LONG, TEXT, declare, extend, raw_schema
@@ -46,14 +46,11 @@ def load_raw(
     among the loaded ones.
     """
     inbox, raw = Inbox(spark, inbox_dir, dialect), RawTables(spark, raw_dir)
-    mode = "append" if append else "overwrite"
     stamp = timestamp(loaded_at) if loaded_at else F.col("landed_at")
-    if append:
-        _refuse_streamed_tables(raw, datasets)
 
     def load(dataset: str) -> dict:
         if quarantine_dir:
-            checked = _check_with_quarantine(inbox, dataset, quarantine_dir, mode)
+            checked = _check_with_quarantine(inbox, dataset, quarantine_dir, append)
         else:
             checked = check_fields(inbox.read(dataset), DATASETS[dataset], dialect)
         counts = Observation()
@@ -63,7 +60,7 @@ def load_raw(
             F.expr("count(reason) AS rejected"),
             or_zero(F.sum(F.when(F.isnull("reason"), null_fields(dataset)))).alias("null_fields"),
         )
-        accepted_rows(observed, dataset, stamp).write.mode(mode).parquet(raw.path(dataset))
+        write_table(accepted_rows(observed, dataset, stamp), raw.path(dataset), append)
         report = {"dataset": dataset, **counts.get}
         log.info("%(dataset)s: loaded %(loaded)d records and rejected %(rejected)d", report)
         return report
@@ -90,7 +87,7 @@ def null_fields(dataset: str) -> Column:
     return F.expr(" + ".join(f"int({name} IS NULL)" for name in DATASETS[dataset].names))
 
 
-def _check_with_quarantine(inbox: Inbox, dataset: str, folder: str, mode: str) -> DataFrame:
+def _check_with_quarantine(inbox: Inbox, dataset: str, folder: str, append: bool) -> DataFrame:
     """Check the records in one pass over the files and set the bad ones aside.
 
     Spark's reader keeps a record's own text only if the field count is wrong; other rejects are
@@ -104,17 +101,10 @@ def _check_with_quarantine(inbox: Inbox, dataset: str, folder: str, mode: str) -
     starts = checked.groupBy("file_name").agg(F.min("position").alias("first_position"))
     rejects = lookup(checked.where("reason IS NOT NULL"), starts, ["file_name"])
     rejects = rejects.withColumn("record_no", F.expr("position - first_position + 1"))
-    rejects.select(*_REJECTS.names).write.mode(mode).parquet(f"{folder}/dataset={dataset}")
+    write_table(rejects.select(*_REJECTS.names), f"{folder}/dataset={dataset}", append)
     return checked
 
 
-def _refuse_streamed_tables(raw: RawTables, datasets: Sequence[str]) -> None:
-    files = FileSystem(raw.spark, raw.root)
-    for path in map(raw.path, datasets):
-        if files.exists(f"{path}/_spark_metadata"):
-            raise ValueError(f"{path} is fed by a stream; readers would not see appended files")
-
-
 def checked_records(records: DataFrame, dataset: str) -> DataFrame:
     """A dataset's rows of a table of landed records, typed and checked as a load would."""
     schema = DATASETS[dataset]
@@ -134,5 +124,5 @@ def raw_load_rejects(
         for dataset in DATASETS
     )
     table = f"{quarantine_dir or scratch_dir(spark, 'quarantine')}/rejected_records.parquet"
-    rejects.write.mode("overwrite").parquet(table)
+    write_table(rejects, table)
     return spark.read.schema(rejects.schema).parquet(table)

@@ -131,7 +131,7 @@ def _refresh_mart(
 def _due_changes(
     mart: Mart, raw: RawTables, table: KeyedTable, run_at: datetime, since: datetime | None
 ) -> DataFrame:
-    due = mart.due_keys(raw, since) if since else None
+    due = mart.due_keys(raw, since, table) if since else None
     renewed = mart.renewed_keys(raw, since) if since else None
     near = None
     if due is not None:

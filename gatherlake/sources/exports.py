@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gatherlake.sources.dialect import EXPORTED, Dialect
+from gatherlake.sources.files import replacing_writer
 from gatherlake.sources.schemas import TEXT, declare
 
 # Gzip cannot be split, so the size of a file limits how parallel its readers can be.
@@ -12,7 +13,7 @@ ROWS_PER_FILE = 2_000_000
 
 def export_csv(rows: DataFrame, folder: str, dialect: Dialect = EXPORTED) -> None:
     """Write ``rows`` as files with a header each, in place of the folder's earlier export."""
-    rows.write.mode("overwrite").options(
+    replacing_writer(rows, folder, ".csv.gz").options(
         **dialect.file_options,
         compression="gzip",
         nullValue=dialect.null_tokens[0],

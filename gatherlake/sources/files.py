@@ -1,6 +1,6 @@
 """The few file operations that DataFrames do not offer, on Spark's own Hadoop file systems."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class FileSystem:
@@ -20,6 +20,14 @@ class FileSystem:
         statuses = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in statuses)
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a pattern."""
+        return len(self._fs.globStatus(self._path(pattern)) or [])
+
+    def is_file(self, path: str) -> bool:
+        """Whether a single file is there."""
+        return self._fs.isFile(self._path(path))
+
     def modification_times(self, folder: str) -> dict[str, float]:
         """The names in a folder, each with its last change in seconds since 1970."""
         return {
@@ -59,6 +67,26 @@ class FileSystem:
         self._fs.delete(self._path(path), False)
 
 
+def replacing_writer(rows: DataFrame, folder: str, suffix: str) -> DataFrameWriter:
+    """A writer that replaces an earlier Spark output of ``suffix`` files, and nothing else.
+
+    Spark's overwrite mode clears whatever the path holds, so a mistaken path is refused here.
+    """
+    files = FileSystem(rows.sparkSession, folder)
+    output = f"{folder}/{{part-*{suffix},_SUCCESS,_temporary}}"
+    if files.is_file(folder) or files.count(f"{folder}/*") != files.count(output):
+        raise FileExistsError(f"{folder} holds something other than an earlier {suffix} output")
+    return rows.write.mode("overwrite")
+
+
+def write_table(rows: DataFrame, folder: str, append: bool = False) -> None:
+    """Create or replace a plain Parquet table, or add to it."""
+    if FileSystem(rows.sparkSession, folder).exists(f"{folder}/_spark_metadata"):
+        raise ValueError(f"{folder} is fed by a stream, and readers see only what that wrote")
+    writer = rows.write.mode("append") if append else replacing_writer(rows, folder, ".parquet")
+    writer.parquet(folder)
+
+
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``path``, ``length`` and ``modified`` of every data file under ``paths``; opens none."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

@@ -82,7 +82,11 @@ class KeyedTable:
             changes = self._scan(later, near).where(_IS_CHANGE)
             if len(later) > 1:
                 changes = keep_first(changes, self.keys, latest("run"))
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(changes.where(_IS_STORED))
+            if near:
+                unchanged = rows.join(changes, self.keys, "left_anti")
+            else:
+                unchanged = KeyFilter(changes, self.keys).exclude(rows)
+            rows = unchanged.unionByName(changes.where(_IS_STORED))
         return rows.select(*self.schema.names)
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ class KeyedTable:
         previous, number = self.last_run, self.next_run
         is_snapshot = previous is None or number - previous.snapshot >= self._snapshot_every
         if previous and is_snapshot:
-            untouched = self.read().join(changes.where(_IS_CHANGE), self.keys, "left_anti")
+            untouched = KeyFilter(changes.where(_IS_CHANGE), self.keys).exclude(self.read())
             changes = union_all([changes, untouched.withColumn(ACTION, F.lit(_CARRY))])
 
         # Observed in the writing stage, where Spark counts a retried task only once.

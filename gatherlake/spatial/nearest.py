@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherlake.functions.geo import chord
-from gatherlake.functions.ordering import smallest
 from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.sets import large_sets
@@ -16,6 +15,9 @@ FEW_TARGETS = 32
 # Longer than the earth's radius, so the eight cells around its centre hold every point.
 _WIDEST_EDGE_KM = 8192.0
 
+# Distances are compared in steps of a tenth of a millimetre, so rounding noise decides no tie.
+_RESOLUTION_KM = 1e-7
+
 
 def nearest_target(
     sites: DataFrame, targets: DataFrame, key: str, few: int = FEW_TARGETS
@@ -41,7 +43,8 @@ def nearest_target(
             break
     pairs = lookup(sites.withColumn("cell", grid.cell("site", edge)), candidates, ["cell"], "left")
     measured = pairs.select(key, "target", chord("site", "point").alias("distance"))
-    return keep_first(measured, [key], smallest("distance", "target"))
+    order = [F.rint(F.col("distance") / _RESOLUTION_KM), F.col("target")]
+    return keep_first(measured, [key], order)
 
 
 def _narrowed(candidates: DataFrame, sites: DataFrame, edge: float) -> DataFrame:
@@ -54,6 +57,7 @@ def _narrowed(candidates: DataFrame, sites: DataFrame, edge: float) -> DataFrame
     )
     boxes = ("point", "point"), ("low", "high")
     met = lookup(candidates.selectExpr("target", "point", "cell AS parent"), parts, ["parent"])
-    bounds = met.groupBy("cell").agg(F.min(grid.greatest_distance(*boxes)).alias("bound"))
+    bound = F.min(grid.greatest_distance(*boxes)) + _RESOLUTION_KM
+    bounds = met.groupBy("cell").agg(bound.alias("bound"))
     kept = lookup(met, bounds, ["cell"]).where(grid.least_distance(*boxes) <= F.col("bound"))
     return kept.select("target", "point", "cell")

@@ -78,12 +78,13 @@ class MartStream(TableStream):
     def _winners(self, batch: Batch) -> DataFrame:
         """The best row so far of every key in the batch."""
         mart, rows = self._mart, batch.rows
+        best_in_batch = mart.choose(rows, self.raw)
         if set(rows.columns) == set(mart.keys):
-            return mart.choose(rows, self.raw)
-        table = self._table("winners", rows.schema, *mart.keys)
+            return best_in_batch
+        table = self._table("winners", best_in_batch.schema, *mart.keys)
 
         def contest() -> DataFrame:
-            rivals = table.matching(rows).unionByName(rows)
+            rivals = table.matching(rows).select(*rows.columns).unionByName(rows)
             return mart.choose(rivals, self.raw).withColumn(ACTION, F.lit(UPDATE))
 
         batch.write_once(table, contest)

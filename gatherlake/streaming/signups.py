@@ -108,6 +108,7 @@ class JoinSessions(_JoinStream):
             epoch_seconds("session_end").alias("closes"),
             "join_count",
         )
+        stored = stored.where(F.col("closes") + SESSION_GAP >= joins.agg(F.min("second")).scalar())
         in_order = Window.partitionBy("member_id").orderBy("opens", "slot")
         closed = F.max("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pieces = (

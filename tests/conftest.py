@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from gatherlake.operators.key_filter import MIN_BYTES_SETTING
 from gatherlake.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import add_rows
@@ -27,6 +28,8 @@ def spark():
             "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             # A zone with daylight saving shows up any job that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Take the paths that large tables take.
+            MIN_BYTES_SETTING: "0",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -11,8 +11,15 @@ import pytest
 from gatherlake.definitions import definition
 from gatherlake.network.centrality import group_influence
 from gatherlake.network.communities import group_communities
-from gatherlake.sketches.audience import approx_audience_cube, approx_rolling_visitors
+from gatherlake.periods import QUARTER_START
+from gatherlake.sketches.audience import (
+    approx_audience_cube,
+    approx_rolling_visitors,
+    rolling_visitors,
+    store_daily_visitors,
+)
 from gatherlake.sketches.distributions import JOIN_KEYS, approx_hot_keys, approx_tenure_quantiles
+from gatherlake.sources.raw import RawTables
 from tests.support import FIRST_LOAD, add_rows, run_sql, tuples
 
 
@@ -63,6 +70,14 @@ def test_rolling_visitors_are_close_in_every_window(spark, crowded_dir):
         assert_close_counts(row[2:], exact[2:])
 
 
+def test_daily_summaries_can_be_appended_load_by_load(spark, awkward_dir, tmp_path):
+    table = str(tmp_path / "visitors")
+    for span in ({"loaded_through": QUARTER_START}, {"loaded_after": QUARTER_START}):
+        store_daily_visitors(RawTables(spark, awkward_dir, **span), table, append=True)
+    at_once = approx_rolling_visitors(spark, awkward_dir)
+    assert tuples(rolling_visitors(spark, table)) == tuples(at_once)
+
+
 @pytest.mark.parametrize("tables", ["crowded_dir", "awkward_dir"])
 def test_tenure_quantiles_stand_near_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -127,3 +127,11 @@ def test_export_replaces_earlier_files_and_survives_any_csv_reader(spark, tmp_pa
         header, *records = csv.reader(lines)
     assert header == ["name", "id", "at"]
     assert records == [[text or "NULL", str(number), str(at)] for text, number, at in rows]
+
+
+def test_an_export_never_replaces_files_that_are_not_an_export(spark, tmp_path):
+    land_file(tmp_path / "venues.csv.gz", [venue()])
+    for mistaken in (tmp_path, tmp_path / "venues.csv.gz"):
+        with pytest.raises(FileExistsError):
+            export_csv(spark.range(1), str(mistaken))
+    assert (tmp_path / "venues.csv.gz").is_file()

@@ -5,19 +5,19 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import hypothesis
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gatherlake.operators.conform import conform_or_fail
-from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.operators.key_filter import MIN_BYTES_SETTING, KeyFilter
 from gatherlake.operators.sampling import sample_rows
 from gatherlake.operators.upsert import upsert
 from gatherlake.quality.raw_tables import dedup_venues, sample_memberships
 from gatherlake.sources.schemas import LONG, RATING, declare
 from gatherlake.trace.rows import sampled_groups, staged_groups
 from gatherlake.trace.storage import newest_event_versions
-from tests.support import frame, run_sql, tuples
+from tests.support import frame, plan_text, run_sql, settings, tuples
 
 BEFORE, NOW = datetime(2026, 1, 1), datetime(2026, 1, 2)
 SOURCE = "id long, updated long, frozen long"
@@ -27,8 +27,8 @@ values = st.none() | st.integers(0, 2)
 tables = st.dictionaries(st.integers(0, 8), st.tuples(values, values))
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(stored=tables, batch=tables)
+@hypothesis.settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@hypothesis.given(stored=tables, batch=tables)
 def test_upsert_keeps_frozen_values_and_is_idempotent(spark, stored, batch):
     target = frame(spark, TARGET, [(key, *row, BEFORE) for key, row in stored.items()])
     source = frame(spark, SOURCE, [(key, *row) for key, row in batch.items()] + [(None, 1, 1)] * 2)
@@ -109,3 +109,11 @@ def test_a_key_filter_never_loses_a_wanted_key(spark, words, most_others):
     passed = {key for (key,) in tuples(wanted.apply(spark.range(-10_000, 10_000)))}
     assert passed >= set(range(-500, 500))
     assert len(passed) - 1000 <= most_others
+
+
+@pytest.mark.parametrize("min_bytes", ["0", "1000000"])
+def test_excluding_keys_is_exact_with_or_without_the_filter(spark, min_bytes):
+    with settings(spark, {MIN_BYTES_SETTING: min_bytes}):
+        rest = KeyFilter(spark.range(100), ["id"], words=4).exclude(spark.range(1000))
+    assert tuples(rest) == [(key,) for key in range(100, 1000)]
+    assert ("bit_or" in plan_text(rest)) == (min_bytes == "0")
