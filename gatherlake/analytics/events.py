@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatherlake.entities import current_events, current_groups
 from gatherlake.functions.numbers import flag, if_positive
 from gatherlake.functions.times import DAY, HOUR, WEEK, epoch_seconds, month_start
-from gatherlake.operators.frames import with_labels
+from gatherlake.operators.frames import not_null, with_labels
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.quantiles import cumulate, quantile
 from gatherlake.operators.running import as_of_join
@@ -90,8 +90,8 @@ def attendance_by_replies(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     attendees = F.sum("headcount")
     return (
-        events.where("lower(event_status) = 'past' AND headcount > 0")
-        .dropna(subset=["maybe_rsvp_count", "yes_rsvp_count"])
+        not_null(events, "maybe_rsvp_count", "yes_rsvp_count")
+        .where("lower(event_status) = 'past' AND headcount > 0")
         .groupBy(
             month_start("event_time").alias("event_month"),
             flag(F.col("fee_amount") > 0).alias("is_premium_event"),
@@ -108,10 +108,11 @@ def attendance_by_replies(spark: SparkSession, raw_dir: str) -> DataFrame:
 def event_time_slots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Events and their mean "yes" replies in each local hour of the week, empty hours included."""
     events = current_events(RawTables(spark, raw_dir), "event_time", "utc_offset", "yes_rsvp_count")
+    shift = F.col("utc_offset") % WEEK + _MONDAY_TO_EPOCH
     slots = (
         events.where("event_time IS NOT NULL AND utc_offset IS NOT NULL")
-        .withColumn("second", epoch_seconds("event_time") + _MONDAY_TO_EPOCH)
-        .selectExpr(f"int(pmod(second + utc_offset, {WEEK}) DIV {HOUR}) AS slot", "yes_rsvp_count")
+        .withColumn("second", epoch_seconds("event_time") + shift)
+        .selectExpr(f"int(pmod(second, {WEEK}) DIV {HOUR}) AS slot", "yes_rsvp_count")
         .groupBy("slot")
         .agg(F.count("*").alias("events"), F.avg("yes_rsvp_count").alias("mean_yes"))
     )

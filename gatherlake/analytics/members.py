@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatherlake.entities import MEMBERSHIP, membership_spans
+from gatherlake.entities import MEMBERSHIP, known_ids, membership_spans
 from gatherlake.functions.numbers import flag, or_zero
 from gatherlake.functions.ordering import latest_membership, smallest
 from gatherlake.functions.text import trimmed_length, upper_trimmed
 from gatherlake.functions.times import month_number, month_start
 from gatherlake.operators.dedup import keep_first
+from gatherlake.operators.frames import not_null
 from gatherlake.operators.joins import lookup
 from gatherlake.scratch import materialize
 from gatherlake.sources.raw import RawTables
@@ -29,8 +30,8 @@ def city_activity_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
         "loaded_at",
     )
     order = latest_membership() + smallest("city_name", "active")
-    current = keep_first(rows.dropna(subset=MEMBERSHIP), MEMBERSHIP, order)
-    known_groups = raw["groups"].select("group_id").distinct()
+    current = keep_first(not_null(rows, *MEMBERSHIP), MEMBERSHIP, order)
+    known_groups = known_ids(raw, "groups", "group_id")
     cities = (
         lookup(current, known_groups, ["group_id"], "left_semi")
         .groupBy("city_name", "member_id")

@@ -9,7 +9,7 @@ from gatherlake.entities import followed_topics, last_loaded, listed_topics, mem
 from gatherlake.functions.ordering import latest, smallest
 from gatherlake.functions.text import upper_trimmed
 from gatherlake.operators.dedup import top_per_key
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.itemsets import frequent_itemsets
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.overlaps import overlaps
@@ -44,7 +44,7 @@ def topic_reach(spark: SparkSession, raw_dir: str, *, few_topics: int = 50) -> D
     narrow = listed if broad is None else lookup(listed, broad, ["group_id"], "left_anti")
 
     reached = lookup(members, narrow, ["group_id"]).withColumn("reached", F.lit(1))
-    follows = raw["members_topics"].selectExpr("member_id", "topic_id", "1 AS followers").dropna()
+    follows = not_null(raw["members_topics"].selectExpr("member_id", "topic_id", "1 AS followers"))
     people = (
         union_all([reached, follows])
         .groupBy("member_id", "topic_id")

@@ -11,6 +11,7 @@ from gatherlake.functions.geo import valid_position
 from gatherlake.functions.numbers import or_zero
 from gatherlake.functions.ordering import latest, smallest
 from gatherlake.operators.dedup import keep_first
+from gatherlake.operators.frames import not_null
 from gatherlake.scratch import materialize
 from gatherlake.sources.raw import RawTables
 
@@ -45,6 +46,11 @@ def current_venues(raw: RawTables, *columns: str) -> DataFrame:
     return last_loaded(raw["venues"], "venue_id", *columns)
 
 
+def known_ids(raw: RawTables, dataset: str, key: str) -> DataFrame:
+    """The distinct non-null values of ``key``."""
+    return not_null(raw[dataset].select(key)).distinct()
+
+
 def topic_names(raw: RawTables) -> DataFrame:
     """Each catalogued topic with the smallest of its names."""
     return raw["topics"].groupBy("topic_id").agg(F.min("topic_name").alias("topic_name"))
@@ -57,7 +63,7 @@ def last_positions(rows: DataFrame, key: str) -> DataFrame:
 
 def memberships(raw: RawTables) -> DataFrame:
     """Who is in which group, whatever the status."""
-    return raw["members"].select(*MEMBERSHIP).dropna().distinct()
+    return not_null(raw["members"].select(*MEMBERSHIP)).distinct()
 
 
 def stored_memberships(raw: RawTables) -> DataFrame:
@@ -68,8 +74,7 @@ def stored_memberships(raw: RawTables) -> DataFrame:
 def membership_spans(raw: RawTables) -> DataFrame:
     """Memberships with a known start: ``started`` is the first join, ``last_visit`` may be null."""
     return (
-        raw["members"]
-        .dropna(subset=MEMBERSHIP)
+        not_null(raw["members"], *MEMBERSHIP)
         .groupBy(*MEMBERSHIP)
         .agg(F.min("joined").alias("started"), F.max("visited").alias("last_visit"))
         .where("started IS NOT NULL")
@@ -78,12 +83,12 @@ def membership_spans(raw: RawTables) -> DataFrame:
 
 def followed_topics(raw: RawTables) -> DataFrame:
     """Who follows which topic."""
-    return raw["members_topics"].select("member_id", "topic_id").dropna().distinct()
+    return not_null(raw["members_topics"].select("member_id", "topic_id")).distinct()
 
 
 def listed_topics(raw: RawTables) -> DataFrame:
     """Which group lists which topic."""
-    return raw["groups_topics"].select("group_id", "topic_id").dropna().distinct()
+    return not_null(raw["groups_topics"].select("group_id", "topic_id")).distinct()
 
 
 def venue_activity(raw: RawTables) -> DataFrame:

@@ -11,6 +11,7 @@ from gatherlake.functions.numbers import flag
 from gatherlake.functions.text import lower_trimmed, upper_trimmed
 from gatherlake.functions.times import timestamp
 from gatherlake.models.features import linear_score, with_features
+from gatherlake.operators.frames import not_null
 from gatherlake.operators.joins import lookup
 from gatherlake.scratch import materialize
 from gatherlake.sources.raw import RawTables
@@ -46,8 +47,7 @@ def member_return_model(
     )
     came_back = F.expr(f"max(visited) - min(joined) >= INTERVAL {RETURN_AFTER_HOURS} HOURS")
     started = (
-        raw["members"]
-        .dropna(subset=MEMBERSHIP)
+        not_null(raw["members"], *MEMBERSHIP)
         .select(*MEMBERSHIP, "joined", "visited", profile.alias("profile"))
         .groupBy(*MEMBERSHIP)
         .agg(

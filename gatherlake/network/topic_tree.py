@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.hierarchy import ancestors, find_roots
 from gatherlake.operators.joins import lookup
 from gatherlake.sources.raw import RawTables
@@ -41,7 +41,7 @@ def topic_subtree_audience(spark: SparkSession, raw_dir: str) -> DataFrame:
         for kind, (dataset, column) in enumerate(counted.values())
     )
     return (
-        lookup(links.dropna(), ancestors(_parents(raw)), ["node"])
+        lookup(not_null(links), ancestors(_parents(raw)), ["node"])
         .selectExpr("ancestor AS topic_id", "kind", "id")
         .distinct()
         .groupBy("topic_id")

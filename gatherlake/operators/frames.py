@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows with a null in ``columns``, or anywhere. Unlike ``dropna``, this is pushed down."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns or rows.columns))
+
+
 def with_labels(rows: DataFrame, column: str, labels: Iterable[str | int]) -> DataFrame:
     """Add an otherwise null row per label, so that grouping by ``column`` yields every label."""
     listed = f"explode(array({', '.join(map(repr, labels))})) AS {column}"
@@ -42,6 +47,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a way that lets the planner remove joins and unions with them."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few labels or job counters as a local relation, which needs no Python workers to read."""
     schema = StructType.fromDDL(ddl)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatherlake.functions.numbers import or_zero
 from gatherlake.functions.times import week_of
+from gatherlake.operators.frames import not_null
 from gatherlake.operators.joins import lookup
 
 
@@ -64,7 +65,7 @@ def as_of_join(
     starts = versions.select(
         *keys, F.col(valid_from).alias(at), F.struct(*attributes).alias("_version")
     )
-    timeline = rows.select(*moment).distinct().join(starts, moment, "full").dropna(subset=moment)
+    timeline = not_null(rows.select(*moment).distinct().join(starts, moment, "full"), *moment)
     known = last_known(
         timeline, keys, at, week_of(at), value="_version", name="_known", inclusive=True
     )

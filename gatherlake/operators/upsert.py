@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from gatherlake.functions.times import timestamp
 from gatherlake.operators.dedup import keep_any
+from gatherlake.operators.frames import not_null
 
 STAMP = "processed_at"
 MATCHED = "matched"
@@ -50,7 +51,7 @@ def upsert(
     Source rows with a null key could never be matched again and are left out. A key that occurs
     twice in the source fails the job, since either row might be meant.
     """
-    keyed = keep_any(source.dropna(subset=list(keys)), keys, "_copies")
+    keyed = keep_any(not_null(source, *keys), keys, "_copies")
     message = f"concat('Duplicate source key ', to_json(struct({', '.join(keys)})))"
     unique = keyed.where(f"assert_true(_copies = 1, {message}) IS NULL").drop("_copies")
     merged = merged_rows(target, unique, keys, update_columns, stamp).select(*target.columns)

@@ -13,7 +13,7 @@ from gatherlake.functions.times import (
     from_epoch_seconds,
     month_start,
 )
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.quantiles import cumulate, quantile
 from gatherlake.operators.running import last_known
@@ -34,7 +34,7 @@ def load_lateness(spark: SparkSession, raw_dir: str, *, late_after: int = HOUR)
     month = month_start("loaded_at").alias("load_month")
     delays, superseded = [], []
     for dataset, keys, changed in _CHANGE_TIMES:
-        rows = raw[dataset].selectExpr(*keys, "loaded_at", f"{changed} AS changed").dropna()
+        rows = not_null(raw[dataset].selectExpr(*keys, "loaded_at", f"{changed} AS changed"))
         period = [F.lit(f"{dataset}_raw").alias("table_name"), month]
         delays.append(rows.select(*period, F.expr("bigint(loaded_at - changed) AS delay")))
         superseded.append(_superseded(rows, keys).select(*period))

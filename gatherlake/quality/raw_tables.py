@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatherlake.entities import MEMBERSHIP
 from gatherlake.functions.text import lower_trimmed
 from gatherlake.operators.dedup import keep_any
-from gatherlake.operators.frames import union_all, with_labels
+from gatherlake.operators.frames import not_null, union_all, with_labels
 from gatherlake.operators.sampling import sample_rows
 from gatherlake.sources.raw import RawTables
 from gatherlake.sources.schemas import DATASETS, TEXT
@@ -156,7 +156,7 @@ def sample_memberships(
     spark: SparkSession, raw_dir: str, *, percent: float = 10, seed: int = 42
 ) -> DataFrame:
     """A reproducible sample of memberships in which repeated rows give no extra chance."""
-    rows = RawTables(spark, raw_dir)["members"].select(*MEMBERSHIP).dropna()
+    rows = not_null(RawTables(spark, raw_dir)["members"].select(*MEMBERSHIP))
     # The draw depends on the key alone, so Spark makes it before the shuffle.
     counted = rows.groupBy(*MEMBERSHIP).agg(F.count("*").alias("raw_rows"))
     return sample_rows(counted, MEMBERSHIP, percent, seed)

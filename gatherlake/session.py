@@ -6,7 +6,20 @@ from pyspark.sql import SparkSession
 
 from gatherlake.sources.files import FileSystem
 
-SETTINGS = {
+Settings = Mapping[str, str]
+
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
+    # Recording a Python call site costs a dozen JVM calls for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile generated code once for all jobs; a refresh needs more than the default cache holds.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+# Used unless the cluster or the caller sets them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,15 +30,9 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Recording a Python call site costs a dozen JVM calls for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Compile generated code once for all jobs; a refresh needs more than the default cache holds.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, such as the fused checks of the widest CSV datasets.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.ui.enabled": "false",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -33,14 +40,22 @@ INPUT_BYTES_PER_PARTITION = 256 * 2**20
 MAX_PARTITIONS = 200_000
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """Start a session, leaving the master and cluster sizing to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName("gatherlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Settings = DEFAULT_SETTINGS) -> list[str]:
+    """Set those of ``defaults`` that the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def size_shuffles(spark: SparkSession, input_dir: str) -> None:

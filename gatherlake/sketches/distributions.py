@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatherlake.entities import MEMBERSHIP
 from gatherlake.functions.times import days_until
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import not_null, union_all
 from gatherlake.periods import AS_OF
 from gatherlake.sources.raw import RawTables
 
@@ -26,8 +26,7 @@ def approx_tenure_quantiles(
 ) -> DataFrame:
     """The median, 90th and 99th percentile of the days since people last joined each group."""
     tenures = (
-        RawTables(spark, raw_dir)["members"]
-        .dropna(subset=[*MEMBERSHIP, "joined"])
+        not_null(RawTables(spark, raw_dir)["members"], *MEMBERSHIP, "joined")
         .groupBy(*MEMBERSHIP)
         .agg(F.min(days_until("joined", as_of)).alias("days"))
     )

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from gatherlake.functions.ordering import latest
 from gatherlake.operators.conform import MISFIT
 from gatherlake.operators.dedup import keep_first
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import empty_frame, union_all
 from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.scratch import materialize
 from gatherlake.sources.files import FileSystem
 from gatherlake.sources.schemas import LONG, TEXT, extend
 
@@ -108,6 +109,7 @@ class KeyedTable:
         previous, number = self.last_run, self.next_run
         is_snapshot = previous is None or number - previous.snapshot >= self._snapshot_every
         if previous and is_snapshot:
+            changes = materialize(changes, "changes")
             untouched = KeyFilter(changes.where(_IS_CHANGE), self.keys).exclude(self.read())
             changes = union_all([changes, untouched.withColumn(ACTION, F.lit(_CARRY))])
 
@@ -143,8 +145,9 @@ class KeyedTable:
         return self._scan([self.last_run.number] if self.last_run else [])
 
     def _scan(self, numbers: Sequence[int], near: KeyFilter | None = None) -> DataFrame:
-        reader = self.spark.read.schema(extend(self.schema, action=TEXT, misfit=TEXT, run=LONG))
+        schema = extend(self.schema, action=TEXT, misfit=TEXT, run=LONG)
         if not numbers:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, numbers))
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, numbers))
         return near.apply(rows) if near else rows

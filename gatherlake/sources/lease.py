@@ -1,8 +1,10 @@
 """Let one job at a time write to a table."""
 
+import random
 import threading
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,9 +20,14 @@ class TableBusy(RuntimeError):
 
 @contextmanager
 def exclusive(
-    spark: SparkSession, location: str, tables: Sequence[str], seconds: float = LEASE_SECONDS
+    spark: SparkSession,
+    location: str,
+    tables: Sequence[str],
+    *,
+    patience: float = 0,
+    seconds: float = LEASE_SECONDS,
 ) -> Iterator[None]:
-    """Hold the named tables under ``location`` for the block, or raise :class:`TableBusy`.
+    """Hold the named tables under ``location``, or raise :class:`TableBusy` after ``patience``.
 
     A job writes a claim of its own and then looks for others, which needs no atomic create and so
     works on object stores. It renews the claim while it works. The claim of a job that was killed
@@ -28,8 +35,16 @@ def exclusive(
     """
     files = FileSystem(spark, location)
     folder, name = f"{location}/_claims", "-".join([uuid.uuid4().hex, *tables])
-    claim = f"{folder}/{name}"
-    holder = spark.sparkContext.applicationId
+    claim, holder = f"{folder}/{name}", spark.sparkContext.applicationId
+    deadline = time.monotonic() + patience
+    files.write_text(claim, holder)
+    while rival := _live_rival(files.modification_times(folder), name, seconds):
+        files.remove_file(claim)
+        if time.monotonic() >= deadline:
+            raise TableBusy(f"Another job is writing; see {folder}/{rival}")
+        time.sleep(random.uniform(0, seconds / 6))
+        files.write_text(claim, holder)
+
     released = threading.Event()
 
     def renew() -> None:
@@ -37,17 +52,19 @@ def exclusive(
             files.write_text(claim, holder)
 
     renewal = threading.Thread(target=renew, name="lease-renewal", daemon=True)
-    files.write_text(claim, holder)
     renewal.start()
     try:
-        claims = files.modification_times(folder)
-        now = claims.pop(name)
-        for other, renewed in claims.items():
-            contested = sorted(set(other.split("-")) & set(tables))
-            if contested and now - renewed < seconds:
-                raise TableBusy(f"Another job holds {contested}; see {folder}/{other}")
         yield
     finally:
         released.set()
         renewal.join()
         files.remove_file(claim)
+
+
+def _live_rival(renewed: Mapping[str, float], own: str, seconds: float) -> str | None:
+    """Another claim that names one of the same tables, by the file system's clock alone."""
+    for other, moment in renewed.items():
+        contested = set(other.split("-")) & set(own.split("-"))
+        if other != own and contested and renewed[own] - moment < seconds:
+            return other
+    return None

@@ -3,7 +3,6 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gatherlake.operators.frames import empty_frame
+from gatherlake.session import apply_defaults
 from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.raw import RawTables
 
-INTERVAL = "15 minutes"
+INTERVAL_SECONDS = 15 * 60
 FILES_PER_BATCH = 1000
 
 # A stream copies the session's settings as it starts; these apply unless the session has its own.
@@ -31,13 +32,14 @@ def start_stream(
     spark: SparkSession, writer: DataStreamWriter, progress_dir: str, drain: bool
 ) -> StreamingQuery:
     """Start or resume a stream that runs every 15 minutes or, with ``drain``, until it is done."""
-    timed = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=INTERVAL)
-    with _starting, ExitStack() as restore:
-        for name, value in _STREAM_DEFAULTS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
-        return timed.option("checkpointLocation", progress_dir).start()
+    trigger = {"availableNow": True} if drain else {"processingTime": f"{INTERVAL_SECONDS} seconds"}
+    with _starting:
+        lent = apply_defaults(spark, _STREAM_DEFAULTS)
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", progress_dir).start()
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,9 @@ class TableStream(ABC):
 
     def _deliver(self, rows: DataFrame, number: int) -> None:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(rows, f"{stream_id or self._state_dir}/{number}")
+        # The stream's own session has no adaptive execution, so move the rows to the caller's.
+        adaptive = empty_frame(self.spark, rows.schema).union(rows)
+        batch = Batch(adaptive, f"{stream_id or self._state_dir}/{number}")
         if not self.stateful:
             self.apply(batch)
             return

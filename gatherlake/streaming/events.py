@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatherlake.entities import last_updated
+from gatherlake.entities import known_ids, last_updated
 from gatherlake.functions.times import week_of
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.key_filter import KeyFilter
 from gatherlake.operators.running import last_known
 from gatherlake.sources.keyed_table import ACTION, UPDATE, KeyedTable
@@ -42,7 +42,7 @@ class VenueTotals(TableStream):
 
     def result(self) -> DataFrame:
         """Totals are kept for unknown venues too, and show once the venue is loaded."""
-        venues = self.raw["venues"].select("venue_id").dropna().distinct()
+        venues = known_ids(self.raw, "venues", "venue_id")
         return venues.join(self._totals().read(), "venue_id", "left").fillna(0)
 
     def _totals(self) -> KeyedTable:
@@ -84,7 +84,7 @@ class StatusLog(TableStream):
 
     def arrivals(self) -> DataFrame:
         columns = ("event_id", "updated AS changed_at", "lower(event_status) AS to_status")
-        return self._watch("events").selectExpr(*columns).dropna()
+        return not_null(self._watch("events").selectExpr(*columns))
 
     def apply(self, batch: Batch) -> None:
         versions = self._versions()

@@ -16,7 +16,7 @@ from gatherlake.plans.refresh import row_count
 from gatherlake.sources.keyed_table import ACTION, INSERT, REJECT, REMOVE, UPDATE, KeyedTable
 from gatherlake.sources.lease import exclusive
 from gatherlake.sources.raw import RawTables
-from gatherlake.streaming.base import FILES_PER_BATCH, Batch, TableStream
+from gatherlake.streaming.base import FILES_PER_BATCH, INTERVAL_SECONDS, Batch, TableStream
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +57,9 @@ class MartStream(TableStream):
         return self._mart.clean(self._watch(self._mart.source))
 
     def apply(self, batch: Batch) -> None:
-        winners, now = self._winners(batch), utc_now()
-        with exclusive(self.spark, self._marts_dir, [self._mart.name]):
-            table = self._mart.table(self.spark, self._marts_dir)
+        winners = self._winners(batch)
+        with exclusive(self.spark, self._marts_dir, [self._mart.name], patience=INTERVAL_SECONDS):
+            table, now = self._mart.table(self.spark, self._marts_dir), utc_now()
             batch.write_once(
                 table,
                 lambda: self._changes(table, winners, now),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatherlake.functions.numbers import floor_to
 from gatherlake.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, in_utc
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.intervals import count_following
 from gatherlake.operators.key_filter import KeyFilter
 from gatherlake.scratch import write_measured
@@ -25,7 +25,7 @@ FOLLOW_UP = 48 * HOUR
 def _timely(rows: DataFrame, subject: str, time: str) -> DataFrame:
     """``subject``, ``group_id`` and the ``second`` of ``time`` for the rows that count."""
     in_time = f"loaded_at BETWEEN {time} AND {time} + INTERVAL {LATENESS_DAYS} DAYS"
-    complete = rows.dropna(subset=[subject, "group_id"]).where(in_time)
+    complete = not_null(rows, subject, "group_id").where(in_time)
     return complete.select(subject, "group_id", epoch_seconds(time).alias("second"))
 
 

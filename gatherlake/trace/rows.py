@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherlake.entities import current_groups, current_venues
+from gatherlake.entities import current_groups, current_venues, known_ids
 from gatherlake.marts import BRIDGE, EVENTS, GROUPS, MEMBERSHIPS, VENUES
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.sampling import sample_rows
@@ -62,7 +62,7 @@ def events_with_venues(spark: SparkSession, raw_dir: str) -> DataFrame:
 def venues_with_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each known venue with each of its event rows, or with nulls if it has none."""
     raw = RawTables(spark, raw_dir)
-    venues = raw["venues"].select("venue_id").dropna().distinct()
+    venues = known_ids(raw, "venues", "venue_id")
     events = raw["events"].select("venue_id", "event_id", "maybe_rsvp_count")
     # Spark cannot split the right side of a left join, where a busy venue's events would be.
     unused = venues.join(events.select("venue_id").distinct(), "venue_id", "left_anti")

@@ -64,6 +64,14 @@ def test_the_claim_of_a_killed_job_lapses_and_is_left_in_place(spark, tmp_path):
         assert claim.exists()
 
 
+def test_a_patient_job_waits_for_its_turn(spark, tmp_path):
+    (tmp_path / "_claims").mkdir()
+    (tmp_path / "_claims/killed-a").touch()
+    started = time.monotonic()
+    with exclusive(spark, str(tmp_path), ["a"], patience=60, seconds=2):
+        assert time.monotonic() - started > 1
+
+
 def test_a_working_job_keeps_its_claim_beyond_the_lease(spark, tmp_path):
     with exclusive(spark, str(tmp_path), ["a"], seconds=3):
         time.sleep(3.5)
