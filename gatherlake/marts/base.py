@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gatherlake.functions.times import timestamp
 from gatherlake.operators.conform import MISFIT, conform
 from gatherlake.operators.joins import lookup
-from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.operators.key_filter import KeyFilter, narrowed
 from gatherlake.operators.upsert import STAMP
 from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.raw import RawTables
@@ -49,7 +49,7 @@ class Mart(ABC):
         return raw[self.source].where(F.col("loaded_at") > timestamp(since)).select(*self.keys)
 
     def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame | None:
-        """The keys that are renewed or may have become insertable; None for all."""
+        """The renewed keys and those that may have become insertable without a new row."""
         return self.renewed_keys(raw, since)
 
     @property
@@ -68,7 +68,7 @@ class Mart(ABC):
 
     def stage(self, raw: RawTables, as_of: datetime, near: KeyFilter | None = None) -> DataFrame:
         """One row per key, or per key that passes ``near``, typed and checked for ``misfit``."""
-        rows = near.apply(raw[self.source]) if near else raw[self.source]
+        rows = near.passed(raw[self.source]) if near else raw[self.source]
         return self.finish(self.choose(self.clean(rows), raw), raw, as_of)
 
     def finish(self, chosen: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
@@ -91,5 +91,5 @@ class GroupBoundMart(Mart):
 
     def _keys_with(self, raw: RawTables, values: DataFrame, column: str) -> DataFrame:
         """The keys of the source rows whose ``column`` is among the distinct ``values``."""
-        rows = KeyFilter(values, [column]).apply(raw[self.source])
+        rows = narrowed(raw[self.source], values, [column])
         return lookup(rows, values, [column], "left_semi").select(*self.keys)

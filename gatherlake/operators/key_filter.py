@@ -15,38 +15,45 @@ _MIN_BYTES = 128 * 2**20
 class KeyFilter:
     """A blocked Bloom filter over the keys of ``wanted``.
 
-    It passes every row of a wanted key and all rows of some other keys (about 5% of them at twenty
-    million wanted keys), so it belongs in front of an exact join, not in place of one. The filter
-    is a table of at most ``words`` pairs of longs, however many keys there are, which is what
-    makes it safe to broadcast.
+    It passes every wanted key and some others (about 5% of them at twenty million wanted keys),
+    the same ones in every table it is applied to. The filter is a table of at most ``words`` pairs
+    of longs, however many keys there are, which is what makes it safe to broadcast.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str], words: int = MAX_WORDS):
-        self._wanted, self._keys, self._words = wanted, list(keys), words
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key may be wanted."""
-        return self._probe(rows, "left_semi") if _is_large(rows) else rows
-
-    def exclude(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows whose key is not wanted; only the doubtful ones are shuffled."""
-        doubtful = self.apply(rows).join(self._wanted, self._keys, "left_anti")
-        return doubtful.unionByName(self._probe(rows, "left_anti")) if _is_large(rows) else doubtful
-
-    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        hashed = f"xxhash64({', '.join(self._keys)})"
-        word = f"pmod({hashed}, {self._words:d})"
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = f"pmod({hashed}, {words:d})"
         bits = " | ".join(
             f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (40, 46, 52)
         )
-        words = self._wanted.groupBy(F.expr(f"{word} AS _word")).agg(
-            F.expr(f"bit_or({bits}) AS _bits")
-        )
-        may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-        return rows.join(F.broadcast(words), may_match, how)
+        table = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        self._table = F.broadcast(table)
+        self._may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be wanted."""
+        return rows.join(self._table, self._may_match, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """The other rows, whose key is certainly not wanted."""
+        return rows.join(self._table, self._may_match, "left_anti")
 
 
-def _is_large(rows: DataFrame) -> bool:
-    """Goes by the planner's estimate, which for a scan is the size of its files."""
+def is_large(rows: DataFrame) -> bool:
+    """Whether a filter pays off, by the planner's estimate: for a scan, the size of its files."""
     estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     return estimate >= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the wanted keys, and of any other key either all rows or none."""
+    return KeyFilter(wanted, keys).passed(rows) if is_large(rows) else rows
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only those rows of a large table which may have a match."""
+    if not is_large(rows):
+        return rows.join(unwanted, list(keys), "left_anti")
+    suspects = KeyFilter(unwanted, keys)
+    cleared = suspects.passed(rows).join(unwanted, list(keys), "left_anti")
+    return cleared.unionByName(suspects.stopped(rows))

@@ -94,10 +94,11 @@ def _check_with_quarantine(inbox: Inbox, dataset: str, folder: str, append: bool
     written out again from their fields.
     """
     schema, dialect = DATASETS[dataset], inbox.dialect
-    text = F.coalesce(F.col(MALFORMED), F.to_csv(F.struct(*schema.names), dialect.record_options))
-    checked = check_fields(inbox.read(dataset).withColumn("record_text", text), schema, dialect)
-    checked = checked.withColumn("record_text", F.expr("IF(reason IS NULL, NULL, record_text)"))
-    checked = materialize(checked, f"checked-{dataset}")
+    as_read = {"malformed_text": F.col(MALFORMED), "fields": F.struct(*schema.names)}
+    checked = check_fields(inbox.read(dataset).withColumns(as_read), schema, dialect)
+    text = F.coalesce("malformed_text", F.to_csv("fields", dialect.record_options))
+    checked = checked.withColumn("record_text", F.when(F.isnotnull("reason"), text))
+    checked = materialize(checked.drop(*as_read), f"checked-{dataset}")
     starts = checked.groupBy("file_name").agg(F.min("position").alias("first_position"))
     rejects = lookup(checked.where("reason IS NOT NULL"), starts, ["file_name"])
     rejects = rejects.withColumn("record_no", F.expr("position - first_position + 1"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gatherlake.marts import ALL_MARTS, BRIDGE, Mart
 from gatherlake.operators.conform import MISFIT
 from gatherlake.operators.frames import small_frame
-from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.operators.key_filter import KeyFilter, is_large
 from gatherlake.operators.sampling import is_sampled
 from gatherlake.operators.upsert import MATCHED, merged_rows
 from gatherlake.plans.concurrency import run_each
@@ -131,12 +131,13 @@ def _refresh_mart(
 def _due_changes(
     mart: Mart, raw: RawTables, table: KeyedTable, run_at: datetime, since: datetime | None
 ) -> DataFrame:
-    due = mart.due_keys(raw, since, table) if since else None
     renewed = mart.renewed_keys(raw, since) if since else None
     near = None
-    if due is not None:
+    if renewed is not None and is_large(raw[mart.source]):
         # A row that was refused may fit now, for instance because its group has grown.
-        near = KeyFilter(due.union(table.last_misfits().drop(MISFIT)), mart.keys)
+        due = mart.due_keys(raw, since, table).union(table.last_misfits().drop(MISFIT))
+        near = KeyFilter(due, mart.keys)
+    # One filter for both sides, or a staged row could miss its stored match.
     staged = mart.stage(raw, run_at, near)
     merged = merged_rows(table.read(near), staged, mart.keys, mart.updated, run_at)
     if renewed is None:

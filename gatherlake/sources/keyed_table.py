@@ -19,7 +19,7 @@ from gatherlake.functions.ordering import latest
 from gatherlake.operators.conform import MISFIT
 from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.frames import empty_frame, union_all
-from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.operators.key_filter import KeyFilter, is_large, without_keys
 from gatherlake.scratch import materialize
 from gatherlake.sources.files import FileSystem
 from gatherlake.sources.schemas import LONG, TEXT, extend
@@ -86,14 +86,21 @@ class KeyedTable:
             if near:
                 unchanged = rows.join(changes, self.keys, "left_anti")
             else:
-                unchanged = KeyFilter(changes, self.keys).exclude(rows)
+                unchanged = without_keys(rows, changes, self.keys)
             rows = unchanged.unionByName(changes.where(_IS_STORED))
         return rows.select(*self.schema.names)
 
+    def around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows with the ``keys`` of ``rows``, and of other values all rows or none."""
+        run = self.last_run
+        if run and is_large(self._scan(range(run.snapshot, run.number + 1))):
+            return self.read(KeyFilter(rows, keys))
+        return self.read()
+
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``; the others are not shuffled."""
+        """Exactly the current rows whose key occurs in ``rows``."""
         wanted = rows.select(*self.keys).distinct()
-        return self.read(KeyFilter(rows, self.keys)).join(wanted, self.keys, "left_semi")
+        return self.around(rows, self.keys).join(wanted, self.keys, "left_semi")
 
     def last_written(self) -> DataFrame:
         """The rows that the last run inserted or updated."""
@@ -110,7 +117,7 @@ class KeyedTable:
         is_snapshot = previous is None or number - previous.snapshot >= self._snapshot_every
         if previous and is_snapshot:
             changes = materialize(changes, "changes")
-            untouched = KeyFilter(changes.where(_IS_CHANGE), self.keys).exclude(self.read())
+            untouched = without_keys(self.read(), changes.where(_IS_CHANGE), self.keys)
             changes = union_all([changes, untouched.withColumn(ACTION, F.lit(_CARRY))])
 
         # Observed in the writing stage, where Spark counts a retried task only once.
@@ -150,4 +157,4 @@ class KeyedTable:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*map(self._folder, numbers))
-        return near.apply(rows) if near else rows
+        return near.passed(rows) if near else rows

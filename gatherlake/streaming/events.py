@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gatherlake.entities import known_ids, last_updated
 from gatherlake.functions.times import week_of
 from gatherlake.operators.frames import not_null, union_all
-from gatherlake.operators.key_filter import KeyFilter
 from gatherlake.operators.running import last_known
 from gatherlake.sources.keyed_table import ACTION, UPDATE, KeyedTable
 from gatherlake.sources.schemas import LONG, TEXT, TIME, declare
@@ -98,7 +97,7 @@ class StatusLog(TableStream):
 
     def _corrections(self, versions: KeyedTable, arrived: DataFrame) -> DataFrame:
         entry = F.struct("from_status", "to_status")
-        stored = versions.read(KeyFilter(arrived, ["event_id"])).withColumn("stored", entry)
+        stored = versions.around(arrived, ["event_id"]).withColumn("stored", entry)
         statuses = (
             union_all([stored, arrived])
             .groupBy(*self._KEY)

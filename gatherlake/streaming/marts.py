@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gatherlake.marts import BRIDGE, EVENTS, GROUPS, MEMBERSHIPS, Mart, MemberDimension
 from gatherlake.operators.conform import MISFIT
-from gatherlake.operators.key_filter import KeyFilter
 from gatherlake.operators.upsert import MATCHED, merged_rows
 from gatherlake.periods import utc_now
 from gatherlake.plans.export import export_stored
@@ -93,7 +92,7 @@ class MartStream(TableStream):
     def _changes(self, table: KeyedTable, winners: DataFrame, now: datetime) -> DataFrame:
         """A winner that does not fit withdraws the stored row, or batching would show."""
         mart = self._mart
-        stored = table.read(KeyFilter(winners, mart.keys))
+        stored = table.around(winners, mart.keys)
         staged = mart.finish(winners, self.raw, self._as_of or now)
         merged = merged_rows(stored, staged, mart.keys, mart.updated, now)
         fits = F.isnull(MISFIT)

@@ -11,7 +11,7 @@ from gatherlake.functions.numbers import floor_to
 from gatherlake.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, in_utc
 from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.intervals import count_following
-from gatherlake.operators.key_filter import KeyFilter
+from gatherlake.operators.key_filter import narrowed
 from gatherlake.scratch import write_measured
 from gatherlake.sources.keyed_table import ACTION, REMOVE, UPDATE, KeyedTable
 from gatherlake.sources.schemas import LONG, TEXT, TIME, declare
@@ -102,7 +102,7 @@ class JoinSessions(_JoinStream):
             F.max("second").alias("closes"),
             F.count("*").alias("join_count"),
         )
-        stored = sessions.read(KeyFilter(joins, ["member_id"])).select(
+        stored = sessions.around(joins, ["member_id"]).select(
             "member_id",
             epoch_seconds("session_start").alias("opens"),
             epoch_seconds("session_end").alias("closes"),
@@ -169,7 +169,7 @@ class JoinsAfterAnnouncement(TableStream):
         arrived, seen = write_measured(arrived, addition, earliest=F.min("second"))
         recent = self.spark.read.schema(arrived.schema).parquet(timeline).drop("run")
         recent = recent.where(F.col("second") > (seen["earliest"] or 0) - FOLLOW_UP)
-        recent = KeyFilter(arrived, ["group_id"]).apply(recent).distinct()
+        recent = narrowed(recent, arrived, ["group_id"]).distinct()
 
         announcements = recent.where("event_id IS NOT NULL")
         joins = recent.where("event_id IS NULL")

@@ -29,6 +29,7 @@ GOOD = {
 BAD = {
     "7,short": "field_count",
     "8,a,b,c,": "field_count",
+    f'9,"{"long " * 2000}\n"': "field_count",
     "ten,a,b,c": "bad_value",
     "1e3,a,b,c": "bad_value",
     "9223372036854775808,a,b,c": "bad_value",
@@ -40,7 +41,7 @@ def venue(venue_id="1", name="Hall", rating="4.995"):
 
 
 def test_bad_records_are_counted_and_quarantined_without_affecting_others(spark, tmp_path):
-    records = [record for pair in zip(GOOD, [*BAD, "7,short"]) for record in pair]
+    records = [record for pair in zip(GOOD, BAD, strict=True) for record in pair]
     land_file(tmp_path / "in/categories/a b+c.csv.gz", records)
     inbox, raw, quarantine = (str(tmp_path / name) for name in ("in", "raw", "quarantine"))
 

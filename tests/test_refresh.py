@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gatherlake.definitions import definition
 from gatherlake.marts import ALL_MARTS, BRIDGE, EVENTS, GROUPS, MEMBERSHIPS, MembershipFact
+from gatherlake.operators.key_filter import MIN_BYTES_SETTING
 from gatherlake.plans.backfill import QUARTER_HOURLY, refresh_sampled
 from gatherlake.plans.builds import export_marts
 from gatherlake.plans.export import export_stored
@@ -15,7 +16,7 @@ from gatherlake.plans.monitor import freshness
 from gatherlake.plans.refresh import SAMPLE_PERCENTS, refresh
 from gatherlake.sources.lease import TableBusy, exclusive
 from gatherlake.sources.raw import RawTables
-from tests.support import add_rows, run_sql, tuples
+from tests.support import add_rows, run_sql, settings, tuples
 
 RUNS = [datetime(2026, 2, 1) + timedelta(minutes=15 * step) for step in range(4)]
 
@@ -68,6 +69,24 @@ def test_a_match_updates_some_columns_and_repeating_the_run_changes_nothing(lake
         lake.run(0, [GROUPS])
 
 
+def test_a_mart_larger_than_its_source_gets_no_key_twice(lake):
+    groups = [{"group_id": number, "group_name": str(3**400 * number)} for number in range(500)]
+    links = [{"group_id": number, "topic_id": 7} for number in range(500)]
+    lake.run(0, [BRIDGE], {"groups": groups, "groups_topics": links, "topics": [{"topic_id": 7}]})
+
+    with settings(lake.spark, {MIN_BYTES_SETTING: "20000"}):
+        (report,) = lake.run(1, [BRIDGE], {"groups_topics": links[:1]})
+
+    assert (report.inserted, report.matched, report.untouched) == (0, 1, 499)
+
+
+def test_looking_back_finds_a_load_that_finished_after_the_previous_run(lake):
+    lake.run(1, [GROUPS], {"groups": [{"group_id": 1}]})
+    add_rows(lake.folder, groups=[{"group_id": 2, "loaded_at": RUNS[1] - timedelta(minutes=1)}])
+    lake.run(2, [GROUPS], lookback=timedelta(minutes=5))
+    assert lake.rows(GROUPS, "group_id") == [(1,), (2,)]
+
+
 def test_old_events_enter_once_their_group_arrives_or_has_grown_enough(lake):
     event = {"event_name": "", "maybe_rsvp_count": 50}
     events = [event | {"event_id": name, "group_id": n} for name, n in (("big", 1), ("new", 2))]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import strategies as st
 
 from gatherlake.operators.conform import conform_or_fail
-from gatherlake.operators.key_filter import MIN_BYTES_SETTING, KeyFilter
+from gatherlake.operators.key_filter import MIN_BYTES_SETTING, KeyFilter, without_keys
 from gatherlake.operators.sampling import sample_rows
 from gatherlake.operators.upsert import upsert
 from gatherlake.quality.raw_tables import dedup_venues, sample_memberships
@@ -106,14 +106,15 @@ def test_newest_first_puts_undated_versions_on_top(spark, awkward_dir):
 @pytest.mark.parametrize(("words", "most_others"), [(4, 20_000), (1000, 100)])
 def test_a_key_filter_never_loses_a_wanted_key(spark, words, most_others):
     wanted = KeyFilter(spark.range(-500, 500), ["id"], words)
-    passed = {key for (key,) in tuples(wanted.apply(spark.range(-10_000, 10_000)))}
+    passed = {key for (key,) in tuples(wanted.passed(spark.range(-10_000, 10_000)))}
     assert passed >= set(range(-500, 500))
     assert len(passed) - 1000 <= most_others
+    assert wanted.stopped(spark.range(-10_000, 10_000)).count() == 20_000 - len(passed)
 
 
 @pytest.mark.parametrize("min_bytes", ["0", "1000000"])
 def test_excluding_keys_is_exact_with_or_without_the_filter(spark, min_bytes):
     with settings(spark, {MIN_BYTES_SETTING: min_bytes}):
-        rest = KeyFilter(spark.range(100), ["id"], words=4).exclude(spark.range(1000))
+        rest = without_keys(spark.range(1000), spark.range(100), ["id"])
     assert tuples(rest) == [(key,) for key in range(100, 1000)]
     assert ("bit_or" in plan_text(rest)) == (min_bytes == "0")

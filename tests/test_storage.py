@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from gatherlake.operators.key_filter import MIN_BYTES_SETTING
 from gatherlake.scratch import scratch_dir
 from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.lease import TableBusy, exclusive
 from gatherlake.sources.schemas import LONG, TEXT, declare
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 CHANGES = "id long, value string, action string"
 
@@ -35,6 +36,18 @@ def test_runs_add_up_across_snapshots(spark, tmp_path):
     assert [int(folder[-8:]) for folder in superseded] == [0, 1, 2]
 
 
+def test_a_large_snapshot_and_small_changes_are_filtered_alike(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), declare(id=LONG, value=TEXT), ["id", "value"])
+    first = spark.range(5000).selectExpr("id", "md5(string(id)) AS value", "'insert' AS action")
+    table.write(first)
+    table.write(frame(spark, CHANGES, [(1, "later", "insert"), (2, "later", "insert")]))
+
+    with settings(spark, {MIN_BYTES_SETTING: "20000"}):
+        rows = table.around(spark.range(1, 2), ["id"])
+
+    assert tuples(rows, "id") == [(1,), (1,)]
+
+
 def test_files_of_an_unfinished_run_are_ignored_and_then_replaced(spark, tmp_path):
     open_table(spark, tmp_path).write(frame(spark, CHANGES, [(1, "a", "insert")]))
     frame(spark, CHANGES, [(2, "half", "insert")]).write.parquet(f"{tmp_path}/run=00000001")
