@@ -1,102 +1,94 @@
-"""Communities of groups, found by raising modularity.
+"""Communities of groups, found by raising the modularity of the network of people and groups.
 
-Two groups are tied by ``1 / (n - 1)`` for each person in both of them who is in ``n`` groups in
-all. That graph is never built: people pass the ties on by telling their groups which communities
-they are in. As in the Louvain method (Blondel et al., 2008), moves of whole communities alternate
-with moves of single groups.
+People and groups both belong to a community. Modularity is the share of memberships that stay
+inside one, less the share expected by chance (Barber, 2007). Given the groups' communities, each
+person's best one is known, and the other way round, so groups are never compared in pairs. As in
+the Louvain method, merges of whole communities alternate with moves of single groups.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherlake.entities import stored_memberships
-from gatherlake.functions.ordering import latest
-from gatherlake.operators.dedup import top_per_key
+from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.joins import lookup
-from gatherlake.operators.sampling import is_sampled
 from gatherlake.operators.sets import set_sizes
 from gatherlake.scratch import LoopState, materialize
 from gatherlake.sources.raw import RawTables
 
-# In one pass a person proposes this many of their communities as places to move to, drawn anew
-# among equals. Their ties to a group's present community always count in full.
-PROPOSALS = 8
-
-# Neighbouring groups that all moved at once could swap places for ever.
-MOVING_PERCENT = 75
+# While merges still move more than this share of the groups, moving single ones gains little.
+_COARSENING = 0.5
 
 
 def group_communities(
-    spark: SparkSession, raw_dir: str, *, min_gain: float = 0.02, max_cycles: int = 10
+    spark: SparkSession, raw_dir: str, *, settled: float = 0.05, max_merges: int = 30
 ) -> DataFrame:
     """Split the groups into communities whose members overlap more than chance would have it.
 
     One row per group with a membership: ``community_id`` is the community's smallest group, and
     ``community_groups`` and ``community_members`` count its groups and distinct people. The search
-    stops once the moves of single groups add less than ``min_gain`` to the modularity.
+    stops once merging moves no more than the share ``settled`` of the groups.
     """
     members = stored_memberships(RawTables(spark, raw_dir))
+    # Someone in a single group simply follows it, and would only hold it back.
     connectors = set_sizes(members, "member_id", "degree").where("degree > 1")
     ties = materialize(lookup(members, connectors, ["member_id"]), "ties")
     state = LoopState(spark, "communities")
     alone = set_sizes(ties, "group_id", "volume").withColumn("community", F.col("group_id"))
     labels, seen = state.advance(alone, total=F.sum("volume"))
     total = seen["total"]
-
-    # Merging only towards the larger community keeps two of them from swapping names.
-    towards_larger = F.expr("(best.volume, best.target) > (own.volume, own.target)")
-    for cycle in range(max_cycles if total else 0):
-        labels, _ = state.advance(_move(ties, labels, "community", towards_larger, total))
-        may_move = is_sampled(["unit"], MOVING_PERCENT, seed=cycle)
-        labels, seen = state.advance(
-            _move(ties, labels, "group_id", may_move, total), gain=F.sum("gain")
-        )
-        if 2 * (seen["gain"] or 0) / total < min_gain:
+    for _ in range(max_merges if total else 0):
+        labels, seen = state.advance(_merge(ties, labels, total), moved=F.avg("moved"))
+        if seen["moved"] <= _COARSENING:
+            labels, _ = state.advance(_move_groups(ties, labels, total))
+        if seen["moved"] <= settled:
             break
     return _describe(members, labels)
 
 
-def _move(ties: DataFrame, labels: DataFrame, unit: str, allowed: Column, total: int) -> DataFrame:
-    """Move each ``unit`` to the community to which it has the most ties beyond those expected."""
-    labels = labels.selectExpr("group_id", "volume", "community", f"{unit} AS unit")
-    presence = (
-        lookup(ties, labels, ["group_id"])
-        .groupBy("member_id", "degree", "unit", "community")
-        .agg(F.count("*").alias("in_unit"))
-    )
-    spread = presence.groupBy("member_id", "community").agg(F.sum("in_unit").alias("in_target"))
-    order = [*latest("in_target"), F.xxhash64("member_id", "community")]
-    proposed = top_per_key(spread, ["member_id"], order, PROPOSALS, "rank")
-    leaving = lookup(presence, proposed.withColumnRenamed("community", "target"), ["member_id"])
-    leaving = leaving.where("target != community").selectExpr(
-        "unit", "community", "target", "in_unit * in_target / (degree - 1) AS weight"
-    )
-    staying = lookup(presence, spread, ["member_id", "community"]).selectExpr(
-        "unit",
-        "community",
-        "community AS target",
-        "in_unit * (in_target - in_unit) / (degree - 1) AS weight",
-    )
-    options = leaving.union(staying).groupBy("unit", "community", "target")
-    options = options.agg(F.round(F.sum("weight"), 9).alias("weight"))
-    for column, key in (("unit", "unit"), ("community", "target")):
-        volume = F.sum("volume").alias(f"{key}_volume")
-        options = lookup(options, labels.groupBy(F.col(column).alias(key)).agg(volume), [key])
+def _with_homes(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Each membership with its group's ``community`` and its person's best one, the ``home``."""
+    weights = labels.groupBy("community").agg((F.sum("volume") / total).alias("weight"))
+    labelled = lookup(ties, lookup(labels, weights, ["community"]), ["group_id"])
+    options = labelled.groupBy("member_id", "degree", "community", "weight").count()
+    order = [F.expr("count - degree * weight").desc(), F.xxhash64("member_id", "community")]
+    homes = keep_first(options, ["member_id"], order).selectExpr("member_id", "community AS home")
+    return lookup(labelled, homes, ["member_id"])
+
+
+def _move_groups(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Move each group to where most of its people are at home, beyond those expected."""
+    options = _with_homes(ties, labels, total).groupBy("group_id", "volume", "home").count()
+    weights = options.groupBy("home").agg((F.sum("count") / total).alias("weight"))
+    order = [F.expr("count - volume * weight").desc(), F.col("home")]
+    best = keep_first(lookup(options, weights, ["home"]), ["group_id"], order)
+    return best.selectExpr("group_id", "volume", "home AS community")
 
-    others = "target_volume - IF(target = community, unit_volume, 0)"
-    surplus = f"weight - unit_volume / {total} * ({others}) AS surplus"
-    moves = (
-        options.withColumn("option", F.expr(f"struct({surplus}, target, target_volume AS volume)"))
-        .groupBy("unit", "unit_volume")
-        .agg(F.expr("max(option) AS best"), F.expr("max_by(option, target = community) AS own"))
-        .where(allowed & F.expr("best.surplus > own.surplus"))
-        .selectExpr("unit", "best.target", "(best.surplus - own.surplus) / unit_volume AS rate")
+
+def _merge(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Merge each community into its best partner if that is larger, so that no two swap names."""
+    flows = _with_homes(ties, labels, total).groupBy("community", "home").count()
+    both_ways = flows.selectExpr(
+        "stack(2, community, home, count, 0L, home, community, 0L, count)"
+        " AS (community, partner, of_groups, of_people)"
+    )
+    sums = F.struct(F.sum("of_groups").alias("groups"), F.sum("of_people").alias("people"))
+    volumes = both_ways.groupBy("community").agg(sums.alias("own"))
+    borders = (
+        both_ways.groupBy("community", "partner")
+        .agg(F.expr("sum(IF(community = partner, 0, of_groups + of_people)) AS crossing"))
+        .transform(lookup, volumes, ["community"])
+        .transform(lookup, volumes.toDF("partner", "other"), ["partner"])
     )
-    return lookup(labels, moves, ["unit"], "left").selectExpr(
+    expected = f"own.groups / {total} * other.people + own.people / {total} * other.groups"
+    gain = F.expr(f"crossing - ({expected})")
+    best = keep_first(borders, ["community"], [gain.desc(), F.col("partner")])
+    merges = best.where((gain > 0) & F.expr("(other.groups, partner) > (own.groups, community)"))
+    return lookup(labels, merges, ["community"], "left").selectExpr(
         "group_id",
         "volume",
-        "coalesce(target, community) AS community",
-        "rate * volume AS gain",
+        "coalesce(partner, community) AS community",
+        "int(partner IS NOT NULL) AS moved",
     )
 
 
