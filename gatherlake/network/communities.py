@@ -33,14 +33,19 @@ def group_communities(
     # Someone in a single group simply follows it, and would only hold it back.
     connectors = set_sizes(members, "member_id", "degree").where("degree > 1")
     ties = materialize(lookup(members, connectors, ["member_id"]), "ties")
-    state = LoopState(spark, "communities")
+    state, counts = LoopState(spark, "communities"), LoopState(spark, "homes")
     alone = set_sizes(ties, "group_id", "volume").withColumn("community", F.col("group_id"))
     labels, seen = state.advance(alone, total=F.sum("volume"))
     total = seen["total"]
+
+    def homes_by(*columns: str) -> DataFrame:
+        return counts.advance(_with_homes(ties, labels, total).groupBy(*columns, "home").count())[0]
+
     for _ in range(max_merges if total else 0):
-        labels, seen = state.advance(_merge(ties, labels, total), moved=F.avg("moved"))
+        merged = _merge(homes_by("community"), labels, total)
+        labels, seen = state.advance(merged, moved=F.avg("moved"))
         if seen["moved"] <= _COARSENING:
-            labels, _ = state.advance(_move_groups(ties, labels, total))
+            labels, _ = state.advance(_move_groups(homes_by("group_id", "volume"), total))
         if seen["moved"] <= settled:
             break
     return _describe(members, labels)
@@ -56,18 +61,16 @@ def _with_homes(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     return lookup(labelled, homes, ["member_id"])
 
 
-def _move_groups(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+def _move_groups(options: DataFrame, total: int) -> DataFrame:
     """Move each group to where most of its people are at home, beyond those expected."""
-    options = _with_homes(ties, labels, total).groupBy("group_id", "volume", "home").count()
     weights = options.groupBy("home").agg((F.sum("count") / total).alias("weight"))
     order = [F.expr("count - volume * weight").desc(), F.col("home")]
     best = keep_first(lookup(options, weights, ["home"]), ["group_id"], order)
     return best.selectExpr("group_id", "volume", "home AS community")
 
 
-def _merge(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+def _merge(flows: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """Merge each community into its best partner if that is larger, so that no two swap names."""
-    flows = _with_homes(ties, labels, total).groupBy("community", "home").count()
     both_ways = flows.selectExpr(
         "stack(2, community, home, count, 0L, home, community, 0L, count)"
         " AS (community, partner, of_groups, of_people)"

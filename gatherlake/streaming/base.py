@@ -58,7 +58,7 @@ class Batch:
 class TableStream(ABC):
     """A stream over raw tables that keeps its progress and its own tables in ``state_dir``."""
 
-    output_mode = "append"
+    # Whether the arrivals are the updated rows of a streaming aggregation.
     stateful = False
 
     def __init__(self, raw: RawTables, state_dir: str, max_files: int = FILES_PER_BATCH):
@@ -79,7 +79,7 @@ class TableStream(ABC):
 
     def start(self, drain: bool = False) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
-        writer = self.arrivals().writeStream.outputMode(self.output_mode)
+        writer = self.arrivals().writeStream.outputMode("update" if self.stateful else "append")
         writer = writer.foreachBatch(self._deliver)
         return start_stream(self.spark, writer, f"{self._state_dir}/progress", drain)
 

@@ -38,32 +38,33 @@ class _JoinStream(TableStream):
 
     stateful = True
 
-    def _joins(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
+        """``member_id`` and ``second`` of the joins that no earlier batch held.
+
+        An aggregation merges the copies of a row before the shuffle, whereas ``dropDuplicates``
+        would send them all to one task.
+        """
         # Watermarks need a timestamp with a zone; going by seconds keeps the session's out of it.
+        times = {"happened": F.timestamp_seconds("second"), "batch_time": F.current_timestamp()}
         return (
             _timely(self._watch("members"), "member_id", "joined")
-            .select("member_id", "group_id", F.timestamp_seconds("second").alias("happened"))
+            .withColumns(times)
             .withWatermark("happened", f"{LATENESS_DAYS + 1} days")
-            .dropDuplicates()
+            .groupBy("member_id", "group_id", "happened")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+            .select("member_id", F.unix_seconds("happened").alias("second"))
         )
 
 
 class JoinWindows(_JoinStream):
     """Joins in windows of an hour that start every quarter hour, open windows included."""
 
-    output_mode = "update"
     _WINDOWS = declare(window_start=TIME, window_end=TIME, join_count=LONG)
 
-    def arrivals(self) -> DataFrame:
-        counts = self._joins().groupBy(F.window("happened", "1 hour", "15 minutes")).count()
-        return counts.select(
-            in_utc("window.start").alias("window_start"),
-            in_utc("window.end").alias("window_end"),
-            F.col("count").alias("join_count"),
-        )
-
     def apply(self, batch: Batch) -> None:
-        batch.write_once(self._windows(), lambda: batch.rows.withColumn(ACTION, F.lit(UPDATE)))
+        windows = self._windows()
+        batch.write_once(windows, lambda: self._raised_counts(windows, batch.rows))
 
     def result(self) -> DataFrame:
         return self._windows().read()
@@ -71,6 +72,21 @@ class JoinWindows(_JoinStream):
     def _windows(self) -> KeyedTable:
         return self._table("windows", self._WINDOWS, "window_start")
 
+    def _raised_counts(self, windows: KeyedTable, joins: DataFrame) -> DataFrame:
+        sliding = F.window(F.timestamp_seconds("second"), "1 hour", "15 minutes")
+        additions = (
+            joins.groupBy(sliding)
+            .count()
+            .select(in_utc("window.start"), in_utc("window.end"), "count")
+            .toDF(*self._WINDOWS.names)
+        )
+        return (
+            windows.matching(additions)
+            .unionByName(additions)
+            .groupBy("window_start", "window_end")
+            .agg(F.sum("join_count").alias("join_count"), F.lit(UPDATE).alias(ACTION))
+        )
+
 
 class JoinSessions(_JoinStream):
     """Bursts in which a person's joins are at most half an hour apart, open ones included.
@@ -81,9 +97,6 @@ class JoinSessions(_JoinStream):
 
     _SESSIONS = declare(member_id=LONG, session_start=TIME, session_end=TIME, join_count=LONG)
 
-    def arrivals(self) -> DataFrame:
-        return self._joins().select("member_id", F.unix_seconds("happened").alias("second"))
-
     def apply(self, batch: Batch) -> None:
         sessions = self._sessions()
         batch.write_once(sessions, lambda: self._merged(sessions, batch.rows))
