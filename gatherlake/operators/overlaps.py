@@ -99,14 +99,18 @@ def _candidates(
     rows = lookup(in_large, eligible, ["item"], "left_semi")
     largest = top_per_key(rows, ["item"], latest("size", "basket"), min_shared - 1, "rank")
     prefixes = rows.join(largest, ["item", "basket"], "left_anti").select("item", "basket")
-    partners = prefixes = materialize(prefixes, "prefixes")
-    if best_partners is not None:
+    if best_partners is None:
+        prefixes = prefixes.withColumn("leads", F.lit(True))
+    else:
         # Among items in the same large baskets, the smallest are the most similar to anyone.
         order = smallest("size", "item")
-        best = top_per_key(eligible, ["profile"], order, best_partners + 1, "rank")
-        partners = lookup(prefixes, best, ["item"], "left_semi")
+        leaders = top_per_key(eligible, ["profile"], order, best_partners + 1, "rank")
+        marked = lookup(prefixes, leaders, ["item"], "left")
+        prefixes = marked.selectExpr("item", "basket", "rank IS NOT NULL AS leads")
+    prefixes = materialize(prefixes, "prefixes")
+    partners = prefixes.where("leads").selectExpr("item AS partner", "basket")
     return (
-        tiled_join(prefixes, partners.withColumnRenamed("item", "partner"), "basket")
-        .where("item != partner")
+        tiled_join(prefixes, partners, "basket")
+        .where("item < partner OR NOT leads")
         .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b")
     )
