@@ -1,4 +1,4 @@
-"""How groups grow, change and meet.
+"""How groups grow, change and meet, and who runs them.
 
 Each window here runs over one row per group and month, day or load, so the calendar bounds its size
 however large the group is.

@@ -11,7 +11,10 @@ from gatherlake.operators.sets import set_sizes
 from gatherlake.scratch import materialize
 from gatherlake.sources.raw import RawTables
 
-# Clustering sees topics hashed into this many dimensions, which bounds vectors and centres alike.
+# Topics are hashed into this many terms, which bounds what is gathered for one person.
+TOPIC_TERMS = 2**16
+
+# The terms are folded into this many dimensions, which bounds the segments' centres.
 DIMENSIONS = 2**13
 
 
@@ -25,7 +28,7 @@ def member_interest_segments(
     follows = materialize(followed_topics(RawTables(spark, raw_dir)), "followed-topics")
     people = follows.groupBy("member_id").agg(
         F.count("*").alias("topic_count"),
-        F.collect_set(F.pmod(F.hash("topic_id"), F.lit(DIMENSIONS * 8))).alias("terms"),
+        F.collect_set(F.pmod(F.hash("topic_id"), F.lit(TOPIC_TERMS))).alias("terms"),
     )
     if follows.isEmpty():
         return people.drop("terms").selectExpr("*", "0 AS segment", "0D AS squared_distance")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherlake.functions.times import timestamp
+from gatherlake.sources.files import FileSystem
 from gatherlake.sources.schemas import CATALOGUES, LANDED_RECORDS, raw_schema
 
 
@@ -35,8 +36,11 @@ class RawTables:
 
     def watch(self, dataset: str, max_files: int) -> DataFrame:
         """A stream of the table's files, oldest first and at most ``max_files`` to a batch."""
+        path = self.path(dataset)
+        # Spark streams from a folder or a pattern, so a table of one file becomes a pattern.
+        source = f"{path}*" if FileSystem(self.spark, path).is_file(path) else path
         reader = self.spark.readStream.schema(raw_schema(dataset))
-        return reader.option("maxFilesPerTrigger", max_files).parquet(self.path(dataset))
+        return reader.option("maxFilesPerTrigger", max_files).parquet(source)
 
 
 def landed_records(spark: SparkSession, root: str) -> DataFrame:

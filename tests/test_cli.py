@@ -3,8 +3,9 @@
 import pytest
 
 from gatherlake import cli
+from gatherlake.definitions import expand
 from gatherlake.sources.schemas import DATASETS
-from tests.support import land_file, tuples
+from tests.support import add_rows, land_file, run_sql, tuples
 
 
 def record(dataset, **values):
@@ -61,6 +62,24 @@ def test_a_report_takes_its_parameters_as_options(run, sample_dir):
     assert set(tuples(result, "venue_rank")) == {(1,), (2,)}
 
 
+def test_a_stream_drains_tables_that_are_single_files(run, sample_dir, tmp_path):
+    totals = run("stream", "venue_totals", "--raw", sample_dir, "--state", tmp_path, "--drain")
+    sql = expand("SELECT venue_id, true_events, true_rsvps FROM ({{venue_total_reconciliation}})")
+    assert tuples(totals) == sorted(run_sql(sql, sample_dir)[1])
+
+
+def test_an_overflowing_event_shows_up_among_the_misfits(run, tmp_path):
+    event = {"event_id": "e", "event_name": "", "group_id": 1, "maybe_rsvp_count": 10}
+    raw = add_rows(tmp_path, events=[event], groups=[{"group_id": 1, "members": 1}])
+
+    report = run("refresh", "--raw", raw, "--marts", tmp_path / "marts")
+
+    assert tuples(report.where("rejected > 0"), "mart", "row_count") == [("events_analytics", 0)]
+    assert tuples(run("misfits", "--marts", tmp_path / "marts")) == [
+        ("events_analytics", "e", "group_engagement_rate=1000.00")
+    ]
+
+
 @pytest.mark.parametrize("words", [[], ["report"], ["stream-mart"]])
 def test_help_is_available(words, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -136,3 +136,20 @@ def test_recommendations_are_new_full_and_better_than_popularity(spark, folder,
             hits[name] += sum((member, g) in later for g in chosen if g != popular[0])
     if folder == sample_dir:
         assert hits["model"] >= 2.5 * hits["popularity"]
+
+
+def test_models_cope_with_a_single_example(spark, tmp_path):
+    old, new = datetime(2024, 1, 1), datetime(2026, 8, 1)
+    past_event = {"event_id": "a", "event_time": old, "event_status": "past", "yes_rsvp_count": 4}
+    folder = add_rows(
+        tmp_path,
+        events=[past_event, {"event_id": "b", "event_time": new}],
+        groups=[{"group_id": 1, "category_id": 2**40, "created": old}, {"group_id": 2}],
+        members=[{"member_id": 1, "group_id": g, "joined": t} for g, t in ((1, old), (2, new))],
+        members_topics=[{"member_id": 1, "topic_id": 1}],
+    )
+    assert tuples(rsvp_forecast(spark, folder)) == [("b", None, pytest.approx(4))]
+    assert tuples(group_category_model(spark, folder)) == [(2, None, 2**40)]
+    assert tuples(member_return_model(spark, folder)) == [(1, 2, False, 0)]
+    assert tuples(member_interest_segments(spark, folder)) == [(1, 1, 0, 0)]
+    assert tuples(group_recommendations(spark, folder)) == []
