@@ -1,6 +1,7 @@
 """The Spark session used by the command line and the tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,17 @@ def apply_defaults(spark: SparkSession, defaults: Settings = DEFAULT_SETTINGS) -
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Settings) -> Iterator[None]:
+    """Apply ``defaults`` for a block, and leave the session as it was afterwards."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def size_shuffles(spark: SparkSession, input_dir: str) -> None:
     """Derive the shuffle partitions from the input's size, unless the session states them.
 

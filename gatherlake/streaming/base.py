@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gatherlake.operators.frames import empty_frame
-from gatherlake.session import apply_defaults
+from gatherlake.session import temporary_defaults
 from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.raw import RawTables
 
@@ -33,13 +33,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a stream that runs every 15 minutes or, with ``drain``, until it is done."""
     trigger = {"availableNow": True} if drain else {"processingTime": f"{INTERVAL_SECONDS} seconds"}
-    with _starting:
-        lent = apply_defaults(spark, _STREAM_DEFAULTS)
-        try:
-            return writer.trigger(**trigger).option("checkpointLocation", progress_dir).start()
-        finally:
-            for name in lent:
-                spark.conf.unset(name)
+    with _starting, temporary_defaults(spark, _STREAM_DEFAULTS):
+        return writer.trigger(**trigger).option("checkpointLocation", progress_dir).start()
 
 
 @dataclass(frozen=True)
