@@ -142,7 +142,9 @@ class _PageReader(HTMLParser):
 
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
         _, element, block_depth, silent, linked = self._stack[-1]
-        names = _names(tag, attrs) if attrs and not self._innermost(("pre", "code")) else frozenset()
+        # In highlighted source code, a class such as "comment" means something else.
+        named = attrs and not self._innermost(("pre", "code"))
+        names = _names(tag, attrs) if named else frozenset()
         silent = silent or tag in _SILENT_TAGS or bool(attrs) and _is_hidden(attrs)
         if tag in _BLOCK_TAGS:
             self.end_block()

@@ -96,8 +96,8 @@ def assign_shards(
         F.struct(position, key).alias("position"),
     )
     so_far = Window.partitionBy("shard").orderBy("run")
-    sizes = placed.groupBy("shard", "run").count()
-    starts = sizes.select("shard", "run", (F.sum("count").over(so_far) - sizes["count"]).alias("at"))
+    before = F.sum("count").over(so_far) - F.col("count")
+    starts = placed.groupBy("shard", "run").count().select("shard", "run", before.alias("at"))
     in_run = Window.partitionBy("shard", "run").orderBy("position")
     numbered = placed.withColumn("place", F.row_number().over(in_run) - 1)
     located = store_sized(starts, "shard-runs", 32).join_to(numbered, ["shard", "run"])

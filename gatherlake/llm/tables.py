@@ -1,6 +1,7 @@
 """The tables of a corpus folder, read with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -15,3 +16,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """``<corpus_dir>/<name>.parquet``; a declared column that the files lack is null."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
+
+
+def identity() -> Column:
+    """Tells documents apart even where ids are null or shared. It sorts by id, nulls last."""
+    return F.expr("struct(doc_id IS NULL AS nameless, doc_id, xxhash64(text) AS text) AS identity")

@@ -16,16 +16,19 @@ Batches = Iterator[pa.RecordBatch]
 
 # Small enough for the arrays made from a chunk to stay in the processor's cache.
 CHUNK_BYTES = 2**18
-_FAN_IN = 8
+FAN_IN = 8
 
 
-def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[str]]:
-    """Runs of whole texts of about ``size`` bytes together, in order. Null reads as empty."""
-    lengths = pc.binary_length(column).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths + 1, dtype=np.int64) // size)) + 1
-    for start, stop in pairwise([0, *cuts, len(column)]):
-        if stop > start:
-            yield [text or "" for text in column[start:stop].to_pylist()]
+def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut a run of items into slices that exceed ``limit`` by one item's size at most."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1, dtype=np.int64) // limit)) + 1
+    return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(sizes)]) if b > a]
+
+
+def text_chunks(column: pa.Array) -> Iterator[list[str]]:
+    """Runs of whole texts of about ``CHUNK_BYTES`` together, in order. Null reads as empty."""
+    for part in bounded_slices(pc.binary_length(column).fill_null(0).to_numpy(), CHUNK_BYTES):
+        yield [text or "" for text in column[part].to_pylist()]
 
 
 def annotate(
@@ -53,23 +56,27 @@ def annotate(
 
 
 def sum_over_tasks(
-    rows: DataFrame, summarise: Callable[[Batches], np.ndarray], shape: int | tuple[int, ...]
+    rows: DataFrame,
+    summarise: Callable[[Batches], np.ndarray],
+    shape: int | tuple[int, ...],
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """Add up one array per task in a tree, so that no machine receives more than a few."""
 
     def as_row(total: np.ndarray) -> Batches:
-        yield pa.record_batch({"total": [np.asarray(total, np.float64).tobytes()]})
+        yield pa.record_batch({"total": [total.astype(dtype, copy=False).tobytes()]})
 
     def add(parts: Iterable[bytes]) -> np.ndarray:
-        return sum((np.frombuffer(part).reshape(shape) for part in parts), np.zeros(shape))
+        arrays = (np.frombuffer(part, dtype).reshape(shape) for part in parts)
+        return sum(arrays, np.zeros(shape, dtype))
 
     def merge(batches: Batches) -> Batches:
         return as_row(add(part.as_py() for batch in batches for part in batch["total"]))
 
     totals = rows.mapInArrow(lambda batches: as_row(summarise(batches)), "total binary")
     tasks = rows.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
         totals = totals.repartition(tasks).mapInArrow(merge, "total binary")
     return add(row.total for row in totals.collect())
 
