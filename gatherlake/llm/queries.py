@@ -1,13 +1,21 @@
 """Each operator applied to its table in a corpus folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatherlake.llm.decontamination import find_leaks
 from gatherlake.llm.extraction import extract_main_text
 from gatherlake.llm.mixing import repetition_rates, replicate
+from gatherlake.llm.packing import pack_documents, write_packed
+from gatherlake.llm.quality import fit_ranking, preference_pairs, score_quality
 from gatherlake.llm.search import is_usable, top_k
 from gatherlake.llm.sharding import assign_shards, draw_shard, even_layout
+from gatherlake.llm.simhash import near_duplicate_classes
 from gatherlake.llm.tables import read_table
+from gatherlake.llm.toxicity import fit_toxicity, score_toxicity, span_examples
+from gatherlake.llm.training import fold
+from gatherlake.operators.joins import lookup
+from gatherlake.scratch import scratch_dir
 
 # What nearest_vectors returns, in DuckDB's dialect and without regard for scale.
 NEAREST_VECTORS_SQL = """
@@ -27,6 +35,49 @@ QUALIFY rank <= 5
 """
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans; a fifth of the labels is held out."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), fold(5) == 0
+    labels = _labels(spark, corpus_dir, "toxic", held_out)
+    model = fit_toxicity(span_examples(docs, labels))
+    return score_toxicity(docs, model).select(*_verdict(held_out), "spans")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's quality; a third of the labels is held out."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), fold(3) == 1
+    labels = _labels(spark, corpus_dir, "quality", held_out)
+    weights = fit_ranking(preference_pairs(docs, labels))
+    return score_quality(docs, weights, reject=labels).select(*_verdict(held_out), "strength")
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's fingerprint, in hexadecimal, and its class of near copies."""
+    classes = near_duplicate_classes(read_table(spark, corpus_dir, "documents"), 3, radius=2)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every document, whether it gives benchmark items away, which, and how completely."""
+    docs = read_table(spark, corpus_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, corpus_dir, "benchmark"))
+    summaries = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")
+    )
+    return lookup(docs.select("doc_id"), summaries, ["doc_id"], "left").selectExpr(
+        "doc_id",
+        "overlap IS NOT NULL AS contaminated",
+        "coalesce(overlap, 0D) AS overlap",
+        "coalesce(item_ids, array()) AS item_ids",
+    )
+
+
+def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """All documents as packed sequences of 2,048 token ids, read back from their files."""
+    sequences = pack_documents(read_table(spark, corpus_dir, "documents"))
+    return write_packed(sequences, scratch_dir(spark, "packed"))
+
+
 def page_articles(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, corpus_dir, "pages")).drop("html")
@@ -58,3 +109,13 @@ def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 16) -> D
     )
     grown = draw_shard("doc_id", even_layout(shards + 1))
     return assign_shards(digests, even_layout(shards)).withColumn("grown_shard", grown)
+
+
+def _labels(spark: SparkSession, corpus_dir: str, name: str, held_out: Column) -> DataFrame:
+    """The labels of one kind that may be learnt from."""
+    labels = read_table(spark, corpus_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _verdict(held_out: Column) -> list[Column | str]:
+    return ["doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")]
