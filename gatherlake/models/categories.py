@@ -2,21 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherlake.entities import current_groups
+from gatherlake.entities import current_groups, listed_topics
 from gatherlake.functions.numbers import flag
 from gatherlake.functions.times import timestamp
-from gatherlake.scratch import materialize
+from gatherlake.operators.dedup import keep_first
+from gatherlake.operators.joins import lookup
+from gatherlake.scratch import materialize, scratch_dir, write_measured
 from gatherlake.sources.raw import RawTables
 
 TRAINED_BEFORE = datetime(2025, 7, 1)
 
-# Topics are hashed into this many terms, which bounds what is gathered for one group.
-TOPIC_TERMS = 2**17
+# Every group has this term, so every category is considered even for a group without any other.
+_COMMON_TERM = "#"
 
 
 def group_category_model(
@@ -25,44 +25,44 @@ def group_category_model(
     """Suggest a category for the groups created from ``cutoff`` on and for those that lack one.
 
     Complement naive Bayes (Rennie et al., 2003) keeps the few large categories from drawing in the
-    groups of the many small ones.
+    groups of the many small ones. The model is a table of counts per term and category, and scoring
+    is a join with it, so every word and every topic counts however many there are.
     """
-    groups = materialize(_terms(RawTables(spark, raw_dir), cutoff), "group-terms")
-    training, others = groups.where("known"), groups.where("NOT known")
-    if training.isEmpty():
-        return others.selectExpr("group_id", "category_id", "bigint(NULL) AS predicted_category_id")
+    terms = materialize(_terms(RawTables(spark, raw_dir), cutoff), "group-terms")
+    counts = terms.where("known").groupBy("term", F.col("category_id").alias("guess")).count()
+    counts = materialize(counts, "term-counts")
+    totals, seen = write_measured(
+        counts.groupBy("term").agg(F.sum("count").alias("total")),
+        scratch_dir(spark, "term-totals"),
+        smoothed=F.expr("coalesce(sum(total + 1), 0)"),
+    )
+    # What a term costs is the same for all categories that lack it, so only the gains are listed.
+    gains = lookup(counts, totals, ["term"]).selectExpr(
+        "term", "guess", "ln((total + 1) / (total + 1 - count)) AS gain"
+    )
+    rests = counts.groupBy("guess").agg(F.log(seen["smoothed"] - F.sum("count")).alias("rest"))
 
-    training = training.withColumn("category", F.col("category_id").cast("string"))
-    classes = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(training)
-    examples = classes.transform(vocabulary.transform(training))
-    model = NaiveBayes(modelType="complement").fit(examples)
-    categories = F.lit(classes.labels).cast("array<long>")
-    return model.transform(vocabulary.transform(others)).select(
-        "group_id",
-        "category_id",
-        F.get(categories, F.col("prediction").cast("int")).alias("predicted_category_id"),
+    asked = terms.where("NOT known")
+    lengths = lookup(asked, totals, ["term"], "left_semi").groupBy("group_id").count()
+    matches = lookup(asked, gains, ["term"])
+    sums = matches.groupBy("group_id", "guess").agg(F.sum("gain").alias("gain"))
+    scored = lookup(lookup(sums, rests, ["guess"]), lengths, ["group_id"])
+    order = [F.expr("round(gain + count * rest, 9)").desc(), F.col("guess")]
+    return (
+        asked.where(F.col("term") == _COMMON_TERM)
+        .join(keep_first(scored, ["group_id"], order), "group_id", "left")
+        .selectExpr("group_id", "category_id", "guess AS predicted_category_id")
     )
 
 
 def _terms(raw: RawTables, cutoff: datetime) -> DataFrame:
-    """Each group's distinct words and topics, plus a common term so that no list is empty."""
-    topics = (
-        raw["groups_topics"]
-        .where("topic_id IS NOT NULL")
-        .groupBy("group_id")
-        .agg(F.expr(f"collect_set(concat('#', pmod(xxhash64(topic_id), {TOPIC_TERMS}))) AS topics"))
-    )
+    """One row per group and distinct ``term``: its words, its topics and the common term."""
+    known = flag(F.isnotnull("category_id") & (F.col("created") < timestamp(cutoff)))
+    groups = current_groups(raw, "category_id", "created", "group_name", "description")
+    described = ["group_id", "category_id", known.alias("known")]
     text = F.lower(F.concat_ws(" ", "group_name", "description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
-    known = flag(F.isnotnull("category_id") & (F.col("created") < timestamp(cutoff)))
-    return (
-        current_groups(raw, "category_id", "created", "group_name", "description")
-        .join(topics, "group_id", "left")
-        .select(
-            "group_id",
-            "category_id",
-            known.alias("known"),
-            F.concat(words, F.coalesce("topics", F.array()), F.lit(["#"])).alias("terms"),
-        )
+    topics = lookup(listed_topics(raw), groups, ["group_id"])
+    return topics.select(*described, F.expr("concat('#', topic_id) AS term")).union(
+        groups.select(*described, F.explode(F.array_append(words, _COMMON_TERM)))
     )

@@ -1,12 +1,13 @@
 """Recommend groups from who joined what.
 
-The model is a short list of follow-on groups for each group. Scoring thus takes a fixed amount of
-work per membership, where a factor model would have to score every member against every group.
+The model is a ranked list of follow-on groups for each group, and a person's score for a group is
+the best that any of their own groups gives it. Their picks thus lie near the top of those lists,
+whereas a factor model would have to score every member against every group.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatherlake.entities import MEMBERSHIP, membership_spans
@@ -17,7 +18,7 @@ from gatherlake.operators.frames import union_all
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.overlaps import overlaps
 from gatherlake.operators.running import running_sums
-from gatherlake.operators.sets import set_sizes
+from gatherlake.operators.sets import SMALL_SET, set_sizes
 from gatherlake.periods import QUARTER_START
 from gatherlake.scratch import materialize
 from gatherlake.sources.raw import RawTables
@@ -28,17 +29,26 @@ HALF_LIFE_DAYS = 120
 SHRINKAGE = 10
 
 _BLOCK = 10_000
+_PAGE = 16
 
 
 def group_recommendations(
-    spark: SparkSession, raw_dir: str, *, cutoff: datetime = QUARTER_START, picks: int = 10
+    spark: SparkSession,
+    raw_dir: str,
+    *,
+    cutoff: datetime = QUARTER_START,
+    picks: int = 10,
+    small_basket: int = SMALL_SET,
 ) -> DataFrame:
-    """Recommend ``picks`` new groups to everyone with a membership that began before ``cutoff``."""
+    """Recommend ``picks`` new groups to everyone with a membership that began before ``cutoff``.
+
+    The groups of people in more than ``small_basket`` are not paired up, which changes no result.
+    """
     spans = membership_spans(RawTables(spark, raw_dir)).where(F.col("started") < timestamp(cutoff))
     recency = F.pow(0.5, days_until("started", cutoff) / HALF_LIFE_DAYS).alias("recency")
     members = materialize(spans.select(*MEMBERSHIP, recency), "memberships")
 
-    suggested = lookup(members, _follow_on_groups(members, picks), ["group_id"])
+    suggested = _list_tops(members, _follow_on_groups(members, picks, small_basket), picks)
     candidates = union_all(
         [
             suggested.selectExpr("member_id", "next_group AS group_id", "score"),
@@ -48,7 +58,7 @@ def group_recommendations(
     )
     scored = (
         candidates.groupBy(*MEMBERSHIP)
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.max("joined").alias("joined"))
+        .agg(F.max("score").alias("score"), F.max("joined").alias("joined"))
         .where("joined IS NULL")
     )
     order = latest("score") + smallest("group_id")
@@ -56,21 +66,45 @@ def group_recommendations(
     return ranked.select("member_id", "pick_rank", "group_id", "score")
 
 
-def _follow_on_groups(members: DataFrame, count: int) -> DataFrame:
-    """Score a group by the share of another's members who are in it, and by how recent its are."""
-    pairs = overlaps(members, "group_id", "member_id", min_shared=2, best_partners=count)
+def _follow_on_groups(members: DataFrame, picks: int, small_basket: int) -> DataFrame:
+    """Score a group by the share of another's members who are in it, and by how recent its are.
+
+    Of groups that share just the same very active people, only the most recent can be picked.
+    Such a person is in all of them or none, and anyone else in ``small_basket`` at most.
+    """
+    momentum = members.groupBy(F.col("group_id").alias("next_group")).agg(
+        F.round(F.avg("recency"), 9).alias("momentum")
+    )
+    pairs = overlaps(
+        members,
+        "group_id",
+        "member_id",
+        min_shared=2,
+        best_partners=picks + small_basket,
+        costs=momentum.selectExpr("next_group AS item", "-momentum AS cost"),
+        small_basket=small_basket,
+    )
     directed = pairs.selectExpr(
         "stack(2, item_a, size_a, item_b, item_b, size_b, item_a) AS (group_id, size, next_group)",
         "shared",
     )
-    momentum = members.groupBy(F.col("group_id").alias("next_group")).agg(
-        F.round(F.avg("recency"), 9).alias("momentum")
-    )
     scored = lookup(directed, momentum, ["next_group"]).selectExpr(
         "group_id", "next_group", f"shared / (size + {SHRINKAGE}) * momentum AS score"
     )
-    order = latest("score") + smallest("next_group")
-    return top_per_key(scored, ["group_id"], order, count, "rank").drop("rank")
+    order = Window.partitionBy("group_id").orderBy(*latest("score"), *smallest("next_group"))
+    page = F.floor((F.row_number().over(order) - 1) / _PAGE)
+    return materialize(scored.withColumn("page", page), "follow-on-groups")
+
+
+def _list_tops(members: DataFrame, lists: DataFrame, picks: int) -> DataFrame:
+    """For each membership, enough of its group's list to hold ``picks`` that are new."""
+    lengths = lists.groupBy("group_id").agg(F.max("page").alias("last_page"))
+    sized = lookup(members, set_sizes(members, "member_id"), ["member_id"])
+    needed = f"least(last_page, (size + {picks:d} - 1) DIV {_PAGE})"
+    pages = lookup(sized, lengths, ["group_id"]).selectExpr(
+        *MEMBERSHIP, f"explode(sequence(0L, {needed})) AS page"
+    )
+    return lookup(pages, lists, ["group_id", "page"])
 
 
 def _popular_groups(members: DataFrame, picks: int) -> DataFrame:

@@ -1,51 +1,76 @@
 """Cluster people by the topics they follow."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatherlake.entities import followed_topics
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.sets import set_sizes
-from gatherlake.scratch import materialize
+from gatherlake.scratch import LoopState, materialize
 from gatherlake.sources.raw import RawTables
 
-# Topics are hashed into this many terms, which bounds what is gathered for one person.
-TOPIC_TERMS = 2**16
-
-# The terms are folded into this many dimensions, which bounds the segments' centres.
-DIMENSIONS = 2**13
+# Centres are held in whole steps of this size, so that sums do not depend on the order of rows.
+_STEP = 1e-9
 
 
 def member_interest_segments(
-    spark: SparkSession, raw_dir: str, *, segments: int = 20, seed: int = 42
+    spark: SparkSession, raw_dir: str, *, segments: int = 20, min_gain: float = 0.005
 ) -> DataFrame:
     """Put everyone who follows a topic in a segment, by k-means on their unit topic vectors.
 
-    ``squared_distance`` to the segment's mean is computed afterwards from the topics themselves.
+    Vectors and centres are rows per topic, so each topic is a dimension of its own however many
+    there are. People go by angle, because Euclidean k-means puts half of such sparse vectors in one
+    catch-all segment. Passes end once the mean cosine rises by less than the share ``min_gain``.
     """
     follows = materialize(followed_topics(RawTables(spark, raw_dir)), "followed-topics")
-    people = follows.groupBy("member_id").agg(
+    order = [F.desc("size"), F.col("topic_id")]
+    centres = set_sizes(follows, "topic_id").orderBy(*order).limit(segments)
+    centres = centres.withColumns(
+        {"segment": F.row_number().over(Window.orderBy(*order)) - 1, "weight": F.lit(1.0)}
+    )
+    state, fit = LoopState(spark, "segments"), 0.0
+    while True:
+        assigned, seen = state.advance(_nearest(follows, centres, segments), fit=F.avg("cosine"))
+        if (seen["fit"] or 0) <= fit * (1 + min_gain):
+            return _with_distances(assigned.drop("cosine"), follows)
+        sums, fit = materialize(_sums(_entries(assigned, follows)), "segment-sums"), seen["fit"]
+        norms = sums.groupBy("segment").agg(F.expr("sqrt(sum(total * total)) AS norm"))
+        centres = lookup(sums, norms, ["segment"]).selectExpr("*", "total / norm AS weight")
+
+
+def _nearest(follows: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
+    """Each person's closest ``segment``; their topics pick one by hash if none is close at all."""
+    names = [f"towards_{segment}" for segment in range(segments)]
+    steps = (F.col("weight") / _STEP).cast("long")
+    by_topic = centres.groupBy("topic_id").agg(
+        *(F.sum(F.when(F.col("segment") == n, steps)).alias(name) for n, name in enumerate(names))
+    )
+    people = lookup(follows, by_topic, ["topic_id"], "left").groupBy("member_id")
+    closest = "array_position(products, array_max(products)) - 1"
+    return people.agg(
         F.count("*").alias("topic_count"),
-        F.collect_set(F.pmod(F.hash("topic_id"), F.lit(TOPIC_TERMS))).alias("terms"),
+        F.array(*map(F.sum, names)).alias("products"),
+        F.pmod(F.min(F.xxhash64("topic_id")), F.lit(segments)).alias("lot"),
+    ).selectExpr(
+        "member_id",
+        "topic_count",
+        f"int(coalesce({closest}, lot)) AS segment",
+        f"coalesce(array_max(products), 0) * {_STEP}D / sqrt(topic_count) AS cosine",
     )
-    if follows.isEmpty():
-        return people.drop("terms").selectExpr("*", "0 AS segment", "0D AS squared_distance")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS, binary=True)
-    vectors = hashing.transform(materialize(people, "people"))
-    # By angle, because Euclidean k-means puts half of such sparse vectors in one catch-all segment.
-    kmeans = KMeans(k=segments, distanceMeasure="cosine", tol=1e-3, seed=seed)
-    clustered = kmeans.fit(vectors).transform(vectors)
-    assigned = clustered.selectExpr("member_id", "topic_count", "prediction AS segment")
-    return _with_distances(materialize(assigned, "segments"), follows)
+
+
+def _entries(assigned: DataFrame, follows: DataFrame) -> DataFrame:
+    return lookup(follows, assigned, ["member_id"]).withColumn("v", 1 / F.sqrt("topic_count"))
+
+
+def _sums(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("segment", "topic_id").agg(F.sum("v").alias("total"))
 
 
 def _with_distances(assigned: DataFrame, follows: DataFrame) -> DataFrame:
     """For a unit vector ``v`` and its segment's mean ``m``: ``1 - 2 v.m + m.m``."""
-    entries = lookup(follows, assigned, ["member_id"]).withColumn("v", 1 / F.sqrt("topic_count"))
-    sums = entries.groupBy("segment", "topic_id").agg(F.sum("v").alias("total"))
-    means = lookup(sums, set_sizes(assigned, "segment"), ["segment"]).selectExpr(
+    entries = _entries(assigned, follows)
+    means = lookup(_sums(entries), set_sizes(assigned, "segment"), ["segment"]).selectExpr(
         "segment", "topic_id", "total / size AS mean"
     )
     norms = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm"))

@@ -21,34 +21,48 @@ _COARSENING = 0.5
 
 
 def group_communities(
-    spark: SparkSession, raw_dir: str, *, settled: float = 0.05, max_merges: int = 30
+    spark: SparkSession, raw_dir: str, *, min_gain: float = 0.001, max_passes: int = 200
 ) -> DataFrame:
     """Split the groups into communities whose members overlap more than chance would have it.
 
     One row per group with a membership: ``community_id`` is the community's smallest group, and
     ``community_groups`` and ``community_members`` count its groups and distinct people. The search
-    stops once merging moves no more than the share ``settled`` of the groups.
+    ends once a pass raises the modularity by no more than ``min_gain``, and raises an error if that
+    takes more than ``max_passes``.
     """
     members = stored_memberships(RawTables(spark, raw_dir))
     # Someone in a single group simply follows it, and would only hold it back.
     connectors = set_sizes(members, "member_id", "degree").where("degree > 1")
     ties = materialize(lookup(members, connectors, ["member_id"]), "ties")
-    state, counts = LoopState(spark, "communities"), LoopState(spark, "homes")
+    merges, counts = LoopState(spark, "merges"), LoopState(spark, "homes")
     alone = set_sizes(ties, "group_id", "volume").withColumn("community", F.col("group_id"))
-    labels, seen = state.advance(alone, total=F.sum("volume"))
-    total = seen["total"]
+    labels, total = materialize(alone, "communities"), ties.count()
+    if not total:
+        return _describe(members, labels)
 
-    def homes_by(*columns: str) -> DataFrame:
+    def homes_by(labels: DataFrame, *columns: str) -> DataFrame:
         return counts.advance(_with_homes(ties, labels, total).groupBy(*columns, "home").count())[0]
 
-    for _ in range(max_merges if total else 0):
-        merged = _merge(homes_by("community"), labels, total)
-        labels, seen = state.advance(merged, moved=F.avg("moved"))
+    before, reached = labels, -1.0
+    for _ in range(max_passes):
+        flows = homes_by(labels, "community")
+        if (modularity := _modularity(flows, total)) <= reached + min_gain:
+            return _describe(members, labels if modularity > reached else before)
+        before, reached = labels, modularity
+        labels, seen = merges.advance(_merge(flows, labels, total), moved=F.avg("moved"))
         if seen["moved"] <= _COARSENING:
-            labels, _ = state.advance(_move_groups(homes_by("group_id", "volume"), total))
-        if seen["moved"] <= settled:
-            break
-    return _describe(members, labels)
+            labels = _move_groups(homes_by(labels, "group_id", "volume"), total)
+        labels = materialize(labels, "communities")
+    raise RuntimeError(f"The modularity still rises after {max_passes} passes")
+
+
+def _modularity(flows: DataFrame, total: int) -> float:
+    sides = flows.selectExpr(
+        "stack(2, community, count, 0L, IF(community = home, count, 0), home, 0L, count, 0L)"
+        " AS (community, of_groups, of_people, inside)"
+    )
+    excess = f"sum(inside) - sum(of_groups) / {total} * sum(of_people) AS excess"
+    return sides.groupBy("community").agg(F.expr(excess)).agg(F.sum("excess")).first()[0] / total
 
 
 def _with_homes(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:

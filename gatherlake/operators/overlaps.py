@@ -35,6 +35,7 @@ def overlaps(
     min_shared: int,
     min_similarity: float = 0.0,
     best_partners: int | None = None,
+    costs: DataFrame | None = None,
     small_basket: int = SMALL_SET,
 ) -> DataFrame:
     """Pairs ``item_a < item_b`` with ``shared``, ``size_a``, ``size_b`` and Jaccard ``similarity``.
@@ -44,6 +45,8 @@ def overlaps(
     A caller that needs only each item's ``best_partners`` most similar partners (smallest id first
     among equals), or only which items are connected, can say so. Pairs that provably change neither
     may then be absent, which keeps the result linear when many items share the same large baskets.
+    A caller that ranks partners of equal ``shared`` by something other than their size passes
+    ``costs``: each ``item`` with its ``cost``, of which the least is best.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2, or every basket yields all its pairs")
@@ -61,7 +64,9 @@ def overlaps(
         pairs = _total(pairs)
     else:
         in_large = materialize(lookup(links, large, ["basket"]), "large-baskets")
-        unseen = _candidates(in_large, sizes, min_shared, min_similarity, best_partners)
+        by_size = sizes.withColumn("cost", F.col("size"))
+        priced = by_size if costs is None else sizes.join(costs, "item")
+        unseen = _candidates(in_large, priced, min_shared, min_similarity, best_partners)
         pairs = intersection_sizes(
             _total(pairs.unionByName(unseen.withColumn("shared", F.lit(0)))),
             in_large.selectExpr("item AS item_a", "basket"),
@@ -96,21 +101,22 @@ def _candidates(
         .where(F.col("large") >= min_shared)
         .where(F.col("large") / F.col("size") >= min_similarity)
     )
-    rows = lookup(in_large, eligible, ["item"], "left_semi")
+    rows = lookup(in_large, eligible.selectExpr("item", "size AS own"), ["item"])
     largest = top_per_key(rows, ["item"], latest("size", "basket"), min_shared - 1, "rank")
-    prefixes = rows.join(largest, ["item", "basket"], "left_anti").select("item", "basket")
+    prefixes = rows.join(largest, ["item", "basket"], "left_anti").select("item", "basket", "own")
     if best_partners is None:
         prefixes = prefixes.withColumn("leads", F.lit(True))
     else:
-        # Among items in the same large baskets, the smallest are the most similar to anyone.
-        order = smallest("size", "item")
+        # Among items in the same large baskets, the cheapest are the best partners of anyone.
+        order = smallest("cost", "item")
         leaders = top_per_key(eligible, ["profile"], order, best_partners + 1, "rank")
         marked = lookup(prefixes, leaders, ["item"], "left")
-        prefixes = marked.selectExpr("item", "basket", "rank IS NOT NULL AS leads")
+        prefixes = marked.selectExpr("item", "basket", "own", "rank IS NOT NULL AS leads")
     prefixes = materialize(prefixes, "prefixes")
-    partners = prefixes.where("leads").selectExpr("item AS partner", "basket")
+    partners = prefixes.where("leads").selectExpr("item AS partner", "basket", "own AS other")
     return (
         tiled_join(prefixes, partners, "basket")
         .where("item < partner OR NOT leads")
+        .where(F.least("own", "other") / F.greatest("own", "other") >= min_similarity)
         .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b")
     )

@@ -142,6 +142,8 @@ def test_planted_communities_are_recovered_despite_people_who_are_everywhere(spa
 
     planted = [(100 * c + group, 100 * c, 10, 101) for c in range(4) for group in range(10)]
     assert result == [*planted, (900, 900, 1, 1)]
+    with pytest.raises(RuntimeError, match="still rises"):
+        group_communities(spark, str(tmp_path), max_passes=1)
 
 
 def test_communities_of_realistic_tables_have_high_modularity(spark, sample_dir):

@@ -1,7 +1,9 @@
 """Held-out accuracy of the models, and their behaviour when there is little to learn from."""
 
+import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 
 from gatherlake.definitions import definition
 from gatherlake.models.categories import group_category_model
-from gatherlake.models.recommendations import group_recommendations
+from gatherlake.models.recommendations import HALF_LIFE_DAYS, SHRINKAGE, group_recommendations
 from gatherlake.models.returns import member_return_model
 from gatherlake.models.rsvp import rsvp_forecast
 from gatherlake.models.segments import member_interest_segments
@@ -153,3 +155,48 @@ def test_models_cope_with_a_single_example(spark, tmp_path):
     assert tuples(member_return_model(spark, folder)) == [(1, 2, False, 0)]
     assert tuples(member_interest_segments(spark, folder)) == [(1, 1, 0, 0)]
     assert tuples(group_recommendations(spark, folder)) == []
+
+
+def test_recommendations_equal_brute_force_whoever_counts_as_very_active(spark, tmp_path):
+    draw = random.Random(5)
+    groups_of = {1: range(40), 2: range(40), 3: range(30, 46), 4: range(30, 46)}
+    groups_of |= {member: draw.sample(range(46), member % 4 + 1) for member in range(5, 30)}
+    members = [
+        {"member_id": member, "group_id": group, "joined": QUARTER_START - timedelta(50 - group)}
+        for member, groups in groups_of.items()
+        for group in groups
+    ]
+    people = {g: {m for m, groups in groups_of.items() if g in groups} for g in range(46)}
+
+    def score(member, group):
+        shared = [(len(people[own] & people[group]), len(people[own])) for own in groups_of[member]]
+        best = max((count / (size + SHRINKAGE) for count, size in shared if count > 1), default=0)
+        return best * 0.5 ** ((50 - group) / HALF_LIFE_DAYS)
+
+    expected = []
+    for member, own in groups_of.items():
+        ranked = sorted((-score(member, group), group) for group in set(people) - set(own))
+        expected += [(member, rank, group) for rank, (_, group) in enumerate(ranked[:3], start=1)]
+    folder = add_rows(tmp_path, members=members)
+    for small_basket in (4, 100):
+        picks = group_recommendations(spark, folder, picks=3, small_basket=small_basket)
+        assert tuples(picks.drop("score")) == expected
+
+
+def test_the_category_model_keeps_a_rare_term_among_very_many_others(spark, tmp_path):
+    old = datetime(2024, 1, 1)
+    words = " ".join(map("".join, product("abcdefghijklmnopqrstuvw", repeat=4)))
+    groups = [
+        {"group_id": category, "category_id": category, "created": old, "description": words}
+        for category in (1, 2)
+    ]
+    links = [{"group_id": group, "topic_id": group % 2} for group in (1, 2, 3, 4)]
+    groups += [{"group_id": 3}, {"group_id": 4}]
+    folder = add_rows(tmp_path, groups=groups, groups_topics=links)
+    assert tuples(group_category_model(spark, folder)) == [(3, None, 1), (4, None, 2)]
+
+
+def test_segments_never_take_two_topics_for_one(spark, tmp_path):
+    links = [{"member_id": member, "topic_id": (member % 20) << 32} for member in range(60)]
+    result = member_interest_segments(spark, add_rows(tmp_path, members_topics=links))
+    assert tuples(result.groupBy("segment").max("squared_distance")) == [(n, 0) for n in range(20)]
