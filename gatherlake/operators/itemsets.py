@@ -7,10 +7,10 @@ and ships them recursively.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import spread, union_all
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.sets import set_sizes
-from gatherlake.scratch import scratch_dir, write_measured
+from gatherlake.scratch import LoopState, scratch_dir, write_measured
 
 
 def frequent_itemsets(links: DataFrame, item: str, basket: str, min_baskets: int) -> DataFrame:
@@ -20,31 +20,36 @@ def frequent_itemsets(links: DataFrame, item: str, basket: str, min_baskets: int
     gathered. At most ``len(links) / min_baskets`` items remain, so for a threshold that is a share
     of all baskets, not even the largest basket grows with the data.
     """
-    folder = scratch_dir(links.sparkSession, "itemsets")
-    is_frequent = F.col("baskets") >= min_baskets
+    spark, is_frequent = links.sparkSession, F.col("baskets") >= min_baskets
     common_items = set_sizes(links, item, "baskets").where(is_frequent)
-    holdings = _extended(
+    holdings = (
         lookup(links, common_items, [item], "left_semi")
-        .groupBy(basket)
+        .groupBy(F.col(basket).alias("basket"))
         .agg(F.sort_array(F.collect_list(item)).alias("rest"))
-        .selectExpr("slice(rest, 1, 0) AS items", "rest")
+        .selectExpr("basket", "slice(rest, 1, 0) AS items", "rest")
     )
-    levels = []
+    state, levels = LoopState(spark, "holdings"), []
     while True:
-        candidates = _extended(holdings)
-        frequent = set_sizes(candidates, "items", "baskets").where(is_frequent)
-        holdings, seen = write_measured(
-            lookup(candidates, frequent, ["items"]),
-            f"{folder}/{len(levels)}",
-            extensible=F.count_if(F.size("rest") > 0),
+        # Each first item of a basket is a row of its own by now, so a large one is shared out.
+        holdings, _ = state.advance(spread(_extended(holdings), "basket", "items"))
+        extensions = holdings.selectExpr("items", "explode(rest) AS next").groupBy("items", "next")
+        frequent = extensions.agg(F.count("*").alias("baskets")).where(is_frequent)
+        frequent, seen = write_measured(frequent, scratch_dir(spark, "itemsets"), sets=F.count("*"))
+        levels.append(frequent.selectExpr("concat(items, array(next)) AS items", "baskets"))
+        if seen["sets"] < 2:
+            return union_all(levels)
+        # An item can only extend a larger set if it frequently extends this one.
+        usable = frequent.groupBy("items").agg(F.collect_list("next").alias("usable"))
+        holdings = lookup(holdings.where("size(rest) > 1"), usable, ["items"]).selectExpr(
+            "basket", "items", "array_intersect(rest, usable) AS rest"
         )
-        levels.append(holdings.drop("rest"))
-        if seen["extensible"] < min_baskets:
-            return union_all(levels).distinct()
 
 
 def _extended(holdings: DataFrame) -> DataFrame:
-    """Grow a basket's set of ``items`` by each one of the greater ones in its ``rest``."""
-    return holdings.selectExpr("*", "posexplode(rest) AS (position, next)").selectExpr(
-        "concat(items, array(next)) AS items", "slice(rest, position + 2, size(rest)) AS rest"
+    """Grow a basket's ``items`` by each greater one in its ``rest`` that leaves a rest in turn."""
+    grown = holdings.selectExpr("*", "posexplode(rest) AS (position, next)").selectExpr(
+        "basket",
+        "concat(items, array(next)) AS items",
+        "slice(rest, position + 2, size(rest)) AS rest",
     )
+    return grown.where("size(rest) > 0")

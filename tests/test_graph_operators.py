@@ -8,6 +8,7 @@ import pytest
 
 from gatherlake.operators.components import connected_components
 from gatherlake.operators.hierarchy import ancestors, find_roots
+from gatherlake.operators.itemsets import frequent_itemsets
 from gatherlake.operators.joins import tiled_join
 from gatherlake.operators.overlaps import overlaps
 from gatherlake.operators.sets import intersection_sizes
@@ -125,3 +126,15 @@ def test_ancestors_include_the_node_and_all_of_a_loop(spark):
             above = PARENTS[above]
     result = ancestors(frame(spark, "node long, parent long", PARENTS.items()))
     assert tuples(result) == sorted(expected)
+
+
+def test_frequent_itemsets_are_exact_beside_several_very_large_baskets(spark):
+    bundles = [(1, 2, 3, 4), (3, 4, 5), (7, 599)]
+    baskets = [range(600)] * 3 + [(item,) for item in range(600)] * 2 + bundles * 2 + [(8, 9)]
+    links = [(item, basket) for basket, items in enumerate(baskets) for item in items]
+
+    found = frequent_itemsets(frame(spark, "item long, basket long", links), "item", "basket", 5)
+
+    subsets = {s for bundle in bundles for size in (2, 3, 4) for s in combinations(bundle, size)}
+    counted = [(list(s), sum(set(s) <= set(basket) for basket in baskets)) for s in subsets]
+    assert tuples(found) == sorted(counted)
