@@ -81,14 +81,17 @@ def variant_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def venue_event_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The event rows with an id at each venue, repeats included."""
-    venues = venues_with_events(spark, raw_dir).groupBy("venue_id")
-    return venues.agg(F.count("event_id").alias("event_rows"))
+    return _per_venue(RawTables(spark, raw_dir), "count(event_id) AS event_rows")
 
 
 def venue_replies(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The "maybe" replies in all event rows of each venue, null counting as 0."""
-    venues = venues_with_events(spark, raw_dir).groupBy("venue_id")
-    return venues.agg(F.expr("coalesce(sum(maybe_rsvp_count), 0) AS replies"))
+    return _per_venue(RawTables(spark, raw_dir), "sum(maybe_rsvp_count) AS replies")
+
+
+def _per_venue(raw: RawTables, aggregate: str) -> DataFrame:
+    totals = raw["events"].groupBy("venue_id").agg(F.expr(aggregate))
+    return known_ids(raw, "venues", "venue_id").join(totals, "venue_id", "left").fillna(0)
 
 
 def conformed_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
