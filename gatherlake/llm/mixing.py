@@ -68,8 +68,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     tables = store_sized(_poisson_tables(rates), "poisson", 64 + 8 * F.size("cumulative"))
     identity = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
-    keyed = docs.select(
-        F.struct(*docs.drop("copy_no", "shuffle_key")).alias("row"),
+    keyed = docs.drop("copy_no", "shuffle_key").select(
+        F.struct("*").alias("row"),
         _source_key(),
         seeded_hash(seed, identity).alias("identity"),
         uniform(seed, F.lit("count"), identity).alias("draw"),

@@ -89,8 +89,8 @@ def assign_shards(
     """
     runs = math.ceil(max(docs.count() / run_rows, _MIN_RUNS) / max(len(layout), 1))
     position = seeded_hash(seed, F.lit("slot"), key)
-    placed = docs.select(
-        F.struct(*docs.drop("shard", "slot")).alias("row"),
+    placed = docs.drop("shard", "slot").select(
+        F.struct("*").alias("row"),
         draw_shard(key, layout, seed).alias("shard"),
         F.pmod(position, F.lit(runs)).alias("run"),
         F.struct(position, key).alias("position"),
