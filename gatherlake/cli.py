@@ -4,25 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from gatherlake.marts import ALL_MARTS
-from gatherlake.periods import utc_now
+from gatherlake.periods import AS_OF, utc_now
 from gatherlake.plans.chain import run_chain
+from gatherlake.plans.cycle import run_cycle
 from gatherlake.plans.export import export_stored, exported_files
 from gatherlake.plans.load import load_raw
 from gatherlake.plans.monitor import freshness, misfits, register_views
+from gatherlake.plans.publish import publish, published_columns
 from gatherlake.plans.refresh import SAMPLE_PERCENTS, refresh, report_frame
 from gatherlake.reports import all_reports
 from gatherlake.session import build_session, size_shuffles
-from gatherlake.sources.dialect import INCOMING, Dialect
 from gatherlake.sources.inbox import Inbox
 from gatherlake.sources.raw import RawTables
 from gatherlake.sources.schemas import DATASETS
+from gatherlake.streaming.base import await_all
 from gatherlake.streaming.events import StatusLog, VenueTotals
 from gatherlake.streaming.load import start_loading
 from gatherlake.streaming.marts import STREAMABLE, MartStream
@@ -44,6 +44,7 @@ _FOLDERS = {
     "marts": "folder of the stored marts",
     "lake": "folder for both raw tables and marts",
     "exports": "folder for the exported CSV files",
+    "tables": "folder for the published Parquet tables",
     "state": "folder for the stream's progress and its own tables",
 }
 _ROWS_SHOWN = 100
@@ -59,7 +60,6 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
         append=args.append,
         loaded_at=utc_now(),
         quarantine_dir=args.quarantine,
-        dialect=_dialect(args),
     )
 
 
@@ -71,7 +71,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         args.run_at,
         export_dir=args.exports,
         percents=SAMPLE_PERCENTS if args.sampled else None,
-        lookback=None if args.full else timedelta(minutes=args.lookback),
+        full=args.full,
     )
     return report_frame(spark, reports)
 
@@ -87,6 +87,17 @@ def _chain(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_chain(spark, args.inbox, args.lake, args.exports, args.run_at)
 
 
+def _cycle(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the newly delivered files, merge them into the marts and export the bridge."""
+    return run_cycle(spark, args.inbox, args.lake, args.exports, args.run_at)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the six marts as plain Parquet tables and reconcile their columns."""
+    publish(spark, args.marts, args.tables)
+    return published_columns(spark, args.tables)
+
+
 def _freshness(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the run stamps that survive in each mart."""
     return freshness(spark, args.marts)
@@ -117,35 +128,25 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV files as they land."""
-    inbox = Inbox(spark, args.inbox, _dialect(args))
+    inbox = Inbox(spark, args.inbox)
     queries = start_loading(inbox, args.raw, args.state, datasets=args.datasets, drain=args.drain)
-    _await_all(queries)
+    await_all(queries)
 
 
 def _stream_mart(spark: SparkSession, args: Arguments) -> None:
     """Keep one mart current as raw files arrive."""
     raw, mart = RawTables(spark, args.raw), _MART_STREAMS[args.name]
     stream = MartStream(raw, args.state, mart, args.marts, export_dir=args.exports)
-    _await_all([stream.start(args.drain)])
+    await_all([stream.start(args.drain)])
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table of totals, status changes or sign-up traffic current."""
     stream = _TABLE_STREAMS[args.name](RawTables(spark, args.raw), args.state)
-    _await_all([stream.start(args.drain)])
+    await_all([stream.start(args.drain)])
     return stream.result()
 
 
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for all streams, and raise as soon as any of them fails."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(1)]
-
-
-def _dialect(args: Arguments) -> Dialect:
-    return replace(INCOMING, line_end="\r\n") if args.crlf else INCOMING
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="gatherlake")
@@ -167,9 +168,10 @@ def build_parser() -> argparse.ArgumentParser:
     scope = merge.add_mutually_exclusive_group()
     scope.add_argument("--sampled", action="store_true", help="merge a random share of each mart")
     scope.add_argument("--full", action="store_true", help="merge every key")
-    scope.add_argument("--lookback", type=int, default=15, help="most minutes that a load takes")
     command("export", _export, "marts", "exports")
     chain = command("chain", _chain, "inbox", "lake", "exports")
+    cycle = command("cycle", _cycle, "inbox", "lake", "exports")
+    command("publish", _publish, "marts", "tables")
     command("freshness", _freshness, "marts")
     command("misfits", _misfits, "marts")
     command("superseded", _superseded, "marts")
@@ -183,8 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for sub in (load, stream_load):
         sub.add_argument("--datasets", nargs="+", choices=DATASETS, default=list(DATASETS))
-        sub.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
-    for sub in (merge, chain):
+    for sub in (merge, chain, cycle):
         sub.add_argument("--run-at", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
     for sub in (merge, stream_mart):
         sub.add_argument("--exports", help=_FOLDERS["exports"])
@@ -194,7 +195,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_reports(parser: argparse.ArgumentParser) -> None:
-    """Give each report a subcommand, with an option for each of its simple parameters."""
+    """Give each report a subcommand, with an option for each of its simple parameters.
+
+    Default dates are moved along so that the reporting period ends now.
+    """
+    elapsed = utc_now() - AS_OF
     parsers = {int: int, float: float, str: str, str | None: str, datetime: datetime.fromisoformat}
     names = parser.add_subparsers(required=True, metavar="name")
     for name, report in all_reports().items():
@@ -204,10 +209,11 @@ def _add_reports(parser: argparse.ArgumentParser) -> None:
         parameters = inspect.signature(report).parameters.values()
         options = [p for p in parameters if p.kind is p.KEYWORD_ONLY and p.annotation in parsers]
         for option in options:
+            is_date = option.annotation is datetime
             sub.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=parsers[option.annotation],
-                default=option.default,
+                default=option.default + elapsed if is_date else option.default,
                 help="default: %(default)s",
             )
         sub.set_defaults(report=report, options=[option.name for option in options])

@@ -1,6 +1,7 @@
 """What all marts have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatherlake.functions.times import timestamp
+from gatherlake.marts.stored import READY, WINNER, StoredMart
 from gatherlake.operators.conform import MISFIT, conform
-from gatherlake.operators.joins import lookup
-from gatherlake.operators.key_filter import KeyFilter, narrowed
+from gatherlake.operators.frames import empty_frame
 from gatherlake.operators.upsert import STAMP
-from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.raw import RawTables
-from gatherlake.sources.schemas import TIME, extend
+from gatherlake.sources.schemas import TIME, extend, raw_schema
 
 
 class Mart(ABC):
@@ -26,12 +26,17 @@ class Mart(ABC):
 
     name: str
     source: str  # the dataset whose rows become the mart's rows
+    lookups: tuple[str, ...] = ()  # the other datasets that it reads
     columns: StructType  # without the stamp
     keys: tuple[str, ...]
     updated: tuple[str, ...]  # overwritten on a match; the others keep their inserted value
+    ready = "true"  # SQL that tells whether an enriched row has found all that it needs
+    incremental = True  # whether a key's row follows from one winning source row
     sample_percent: float  # the share that a sampled refresh merges by default
     control_total: str  # SQL aggregate with which two copies of the mart are reconciled
 
+    _candidate_schema: StructType | None = None
+
     @abstractmethod
     def clean(self, rows: DataFrame) -> DataFrame:
         """Turn source rows into candidates, of which a key may have several."""
@@ -44,13 +49,9 @@ class Mart(ABC):
         """Add the columns that come from other tables or from the date."""
         return chosen
 
-    def renewed_keys(self, raw: RawTables, since: datetime) -> DataFrame | None:
-        """The keys that a refresh merges although they are stored already; None for all."""
-        return raw[self.source].where(F.col("loaded_at") > timestamp(since)).select(*self.keys)
-
-    def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame | None:
-        """The renewed keys and those that may have become insertable without a new row."""
-        return self.renewed_keys(raw, since)
+    def revived(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame | None:
+        """Old candidates that :meth:`choose` left out until the rows in ``added`` came."""
+        return None
 
     @property
     def schema(self) -> StructType:
@@ -62,34 +63,40 @@ class Mart(ABC):
         """The columns that no merge updates."""
         return tuple(c for c in self.columns.names if c not in self.keys + self.updated)
 
-    def table(self, spark: SparkSession, marts_dir: str) -> KeyedTable:
+    @property
+    def datasets(self) -> tuple[str, ...]:
+        """All the datasets that the mart reads."""
+        return (self.source, *self.lookups)
+
+    def candidate_schema(self, spark: SparkSession) -> StructType:
+        """The columns that :meth:`clean` returns."""
+        if self._candidate_schema is None:
+            nothing = empty_frame(spark, raw_schema(self.source))
+            self._candidate_schema = self.clean(nothing).schema.toNullable()
+        return self._candidate_schema
+
+    def table(
+        self, spark: SparkSession, marts_dir: str, guard: Callable[[], None] | None = None
+    ) -> StoredMart:
         """Open the stored mart."""
-        return KeyedTable(spark, f"{marts_dir}/{self.name}", self.schema, self.keys)
+        return StoredMart(spark, self, marts_dir, guard)
 
-    def stage(self, raw: RawTables, as_of: datetime, near: KeyFilter | None = None) -> DataFrame:
-        """One row per key, or per key that passes ``near``, typed and checked for ``misfit``."""
-        rows = near.passed(raw[self.source]) if near else raw[self.source]
-        return self.finish(self.choose(self.clean(rows), raw), raw, as_of)
+    def contest(self, candidates: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
+        """Each key's typed row, with its ``misfit``, its ``winner`` and whether it is ``ready``."""
+        winner = f"struct({', '.join(candidates.columns)}) AS {WINNER}"
+        enriched = self.enrich(self.choose(candidates, raw).selectExpr("*", winner), raw, as_of)
+        return conform(enriched, self.columns, WINNER, f"{self.ready} AS {READY}")
 
-    def finish(self, chosen: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
-        """The last part of :meth:`stage`, for rows that are chosen already."""
-        return conform(self.enrich(chosen, raw, as_of), self.columns)
+    def stage(self, raw: RawTables, as_of: datetime, rows: DataFrame | None = None) -> DataFrame:
+        """One row per key of the source table or just its ``rows``, checked for ``misfit``."""
+        staged = self.contest(self.clean(raw[self.source] if rows is None else rows), raw, as_of)
+        return staged.where(READY).drop(READY, WINNER)
 
     def rebuilt(self, raw: RawTables, run_at: datetime) -> DataFrame:
         """The rows that a first run at ``run_at`` would store; writes nothing."""
-        fitting = self.stage(raw, run_at).where(F.isnull(MISFIT)).drop(MISFIT)
-        return fitting.withColumn(STAMP, timestamp(run_at))
-
-
-class GroupBoundMart(Mart):
-    """A mart whose rows have to wait until their group is known."""
+        return stamped(self.stage(raw, run_at), run_at)
 
-    def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame:
-        first_loads = raw["groups"].groupBy("group_id").agg(F.min("loaded_at").alias("first_load"))
-        new_groups = first_loads.where(F.col("first_load") > timestamp(since))
-        return self.renewed_keys(raw, since).union(self._keys_with(raw, new_groups, "group_id"))
 
-    def _keys_with(self, raw: RawTables, values: DataFrame, column: str) -> DataFrame:
-        """The keys of the source rows whose ``column`` is among the distinct ``values``."""
-        rows = narrowed(raw[self.source], values, [column])
-        return lookup(rows, values, [column], "left_semi").select(*self.keys)
+def stamped(staged: DataFrame, run_at: datetime) -> DataFrame:
+    """The staged rows that fit, as a run at ``run_at`` would insert them."""
+    return staged.where(F.isnull(MISFIT)).drop(MISFIT).withColumn(STAMP, timestamp(run_at))

@@ -1,5 +1,6 @@
 """The event mart."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql.types import VarcharType
 from gatherlake.entities import current_groups, current_venues, last_updated
 from gatherlake.functions.numbers import flag, if_positive, percentage, rounded_quotient
 from gatherlake.functions.times import MINUTE
-from gatherlake.marts.base import GroupBoundMart
+from gatherlake.marts.base import Mart
 from gatherlake.operators.joins import lookup
+from gatherlake.operators.key_filter import narrowed
 from gatherlake.sources.raw import RawTables
 from gatherlake.sources.schemas import BOOLEAN, LONG, MONEY, PERCENT, declare
 
@@ -37,11 +39,12 @@ def event_metrics(replies: str) -> dict[str, Column]:
     }
 
 
-class EventMart(GroupBoundMart):
+class EventMart(Mart):
     """Each named event of a known group, with its venue and metrics based on ``replies``."""
 
     name = "events_analytics"
     source = "events"
+    lookups = ("groups", "venues")
     columns = declare(
         event_id=VarcharType(50),
         event_name=VarcharType(255),
@@ -87,3 +90,14 @@ class EventMart(GroupBoundMart):
                 "is_premium_event": flag(F.col("fee_amount") > 0),
             }
         )
+
+    def revived(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame | None:
+        """The versions that name a group which has only now arrived."""
+        if "groups" not in added:
+            return None
+        versions = [rows.groupBy("group_id").count() for rows in (added["groups"], raw["groups"])]
+        new_groups = versions[0].join(versions[1], ["group_id", "count"], "left_semi")
+        if new_groups.isEmpty():
+            return None
+        suspects = self.clean(narrowed(raw[self.source], new_groups, ["group_id"]))
+        return lookup(suspects, new_groups, ["group_id"], "left_semi")

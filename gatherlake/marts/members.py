@@ -12,7 +12,7 @@ from gatherlake.functions.numbers import flag
 from gatherlake.functions.ordering import latest_membership, smallest
 from gatherlake.functions.text import lower_trimmed, or_default, upper_trimmed
 from gatherlake.functions.times import days_until
-from gatherlake.marts.base import GroupBoundMart, Mart
+from gatherlake.marts.base import Mart
 from gatherlake.marts.placeholders import NAMELESS_MEMBER, NAMELESS_PARTICIPANT, UNKNOWN_STATUS
 from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.joins import lookup
@@ -65,11 +65,12 @@ class MemberDimension(Mart):
         return keep_first(candidates, self.keys, latest_membership() + smallest(*self._ties))
 
 
-class MembershipFact(GroupBoundMart):
+class MembershipFact(Mart):
     """Tenure and activity of each person in each known group. Text is not trimmed here."""
 
     name = "fact_membership_engagement"
     source = "members"
+    lookups = ("groups",)
     columns = declare(
         member_id=LONG,
         group_id=LONG,
@@ -81,6 +82,7 @@ class MembershipFact(GroupBoundMart):
     )
     keys = ("member_id", "group_id")
     updated = ("member_name", "group_name", "days_since_joined", "is_active_member")
+    ready = "known_group IS NOT NULL"
     sample_percent = 10
     control_total = "sum(days_since_joined)"
 
@@ -99,5 +101,6 @@ class MembershipFact(GroupBoundMart):
         return keep_first(candidates, self.keys, latest_membership() + ties)
 
     def enrich(self, chosen: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
-        named = lookup(chosen, current_groups(raw, "group_name"), ["group_id"])
+        groups = current_groups(raw, "group_name").selectExpr("*", "true AS known_group")
+        named = lookup(chosen, groups, ["group_id"], "left")
         return named.withColumn("days_since_joined", days_until("joined", as_of))

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import VarcharType
 
 from gatherlake.entities import current_groups, topic_names
-from gatherlake.marts.base import GroupBoundMart
+from gatherlake.marts.base import Mart
 from gatherlake.operators.joins import lookup
-from gatherlake.sources.keyed_table import KeyedTable
 from gatherlake.sources.raw import RawTables
 from gatherlake.sources.schemas import LONG, declare
 
 
-class TopicBridge(GroupBoundMart):
+class TopicBridge(Mart):
     """One row per known group and catalogued topic that it lists; a match only re-stamps it."""
 
     name = "dim_topics_bridge"
     source = "groups_topics"
+    lookups = ("groups", "topics")
     columns = declare(
         group_id=LONG,
         topic_id=LONG,
@@ -27,6 +27,7 @@ class TopicBridge(GroupBoundMart):
     )
     keys = ("group_id", "topic_id")
     updated = ()
+    ready = "known_group IS NOT NULL AND known_topic IS NOT NULL"
     sample_percent = 20
     control_total = "count(DISTINCT topic_id)"
 
@@ -38,10 +39,6 @@ class TopicBridge(GroupBoundMart):
 
     def enrich(self, chosen: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
         groups = current_groups(raw, "group_name", "category_name")
-        return lookup(lookup(chosen, groups, ["group_id"]), topic_names(raw), ["topic_id"])
-
-    def due_keys(self, raw: RawTables, since: datetime, stored: KeyedTable) -> DataFrame:
-        # The catalogue has no load times, so any topic that the bridge lacks may be new in it.
-        bridged = stored.read().select("topic_id").distinct()
-        unused = raw["topics"].select("topic_id").subtract(bridged)
-        return super().due_keys(raw, since, stored).union(self._keys_with(raw, unused, "topic_id"))
+        named = lookup(chosen, groups.selectExpr("*", "true AS known_group"), ["group_id"], "left")
+        topics = topic_names(raw).selectExpr("*", "true AS known_topic")
+        return lookup(named, topics, ["topic_id"], "left")

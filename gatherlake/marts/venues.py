@@ -12,6 +12,7 @@ from gatherlake.functions.ordering import latest, smallest
 from gatherlake.functions.text import or_default
 from gatherlake.marts.base import Mart
 from gatherlake.marts.placeholders import NAMELESS_VENUE
+from gatherlake.marts.stored import WINNER
 from gatherlake.operators.dedup import keep_first
 from gatherlake.sources.raw import RawTables
 from gatherlake.sources.schemas import LONG, RATING, declare
@@ -29,6 +30,7 @@ class VenueSummary(Mart):
 
     name = "agg_venue_geomarketing"
     source = "venues"
+    lookups = ("events",)
     columns = declare(
         venue_id=LONG,
         venue_name=VarcharType(255),
@@ -40,6 +42,7 @@ class VenueSummary(Mart):
     )
     keys = ("venue_id",)
     updated = ("total_events_held", "avg_venue_rating", "total_rsvps_hosted")
+    incremental = False
     sample_percent = 100
     control_total = "sum(total_rsvps_hosted)"
 
@@ -78,8 +81,5 @@ class VenueSummary(Mart):
             (or_zero("events") * F.col("venue_rows")).alias("total_events_held"),
             "avg_venue_rating",
             (or_zero("replies") * F.col("venue_rows")).alias("total_rsvps_hosted"),
+            WINNER,
         )
-
-    def renewed_keys(self, raw: RawTables, since: datetime) -> None:
-        """Totals are recomputed and merged for every venue on every run."""
-        return None

@@ -8,8 +8,8 @@ from gatherlake.sources.schemas import text_limit
 MISFIT = "misfit"
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Cast to ``schema``, rounding fractions, and add the column ``misfit``.
+def conform(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+    """Cast to ``schema``, rounding fractions, and add ``misfit`` and the ``extra`` expressions.
 
     ``misfit`` is null if the row fits, and otherwise reads ``<column>=<value>`` for the first
     value that overflows its type or its text limit.
@@ -25,13 +25,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         if text_limit(field):
             checks.append(f"WHEN length({name}) > {text_limit(field)} THEN {report}")
     misfit = f"CASE {' '.join(checks)} END" if checks else "CAST(NULL AS STRING)"
-    return rows.selectExpr(*values, f"{misfit} AS {MISFIT}")
-
-
-def conform_or_fail(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Cast to ``schema`` and fail the job at the first value that does not fit."""
-    check = f"assert_true({MISFIT} IS NULL, concat('Value does not fit: ', {MISFIT})) IS NULL"
-    return conform(rows, schema).where(check).drop(MISFIT)
+    return rows.selectExpr(*values, f"{misfit} AS {MISFIT}", *extra)
 
 
 def _cast(field: StructField, source: DataType) -> str:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatherlake.sources.files import estimated_bytes
+
 MAX_WORDS = 2**21
 
 # A table of fewer bytes is shuffled sooner than a filter for it is built.
@@ -40,9 +42,9 @@ class KeyFilter:
 
 
 def is_large(rows: DataFrame) -> bool:
-    """Whether a filter pays off, by the planner's estimate: for a scan, the size of its files."""
-    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return estimate >= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
+    """Whether a filter pays off, by the planner's estimate. This never changes a result."""
+    least = int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
+    return estimated_bytes(rows) >= least
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

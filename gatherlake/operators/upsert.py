@@ -10,7 +10,6 @@ from gatherlake.operators.dedup import keep_any
 from gatherlake.operators.frames import not_null
 
 STAMP = "processed_at"
-MATCHED = "matched"
 
 
 def merged_rows(
@@ -20,7 +19,7 @@ def merged_rows(
     update_columns: Sequence[str],
     stamp: datetime,
 ) -> DataFrame:
-    """Each source row as it would be stored, stamped and flagged ``matched`` if its key exists.
+    """Each source row as it would be stored, with its stamp.
 
     A matched row takes ``update_columns`` from the source, nulls included, and keeps the target's
     other values. Both sides must have unique keys. Only the target's keys and frozen columns are
@@ -34,7 +33,7 @@ def merged_rows(
     values = [f"IF(_stored, _stored_{c}, {c}) AS {c}" if c in frozen else c for c in source.columns]
     return (
         source.join(stored, list(keys), "left")
-        .selectExpr(*values, f"_stored IS NOT NULL AS {MATCHED}")
+        .selectExpr(*values)
         .withColumn(STAMP, timestamp(stamp))
     )
 

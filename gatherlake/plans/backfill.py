@@ -23,6 +23,11 @@ QUARTERLY = (QUARTER_START, AS_OF)
 QUARTER_HOURLY = tuple(AS_OF + timedelta(minutes=minutes) for minutes in (0, 15, 30))
 
 
+def raw_as_of(spark: SparkSession, raw_dir: str, run_at: datetime, runs: RunTimes) -> RawTables:
+    """The raw tables as one of ``runs`` sees them."""
+    return RawTables(spark, raw_dir, loaded_through=None if run_at == runs[-1] else run_at)
+
+
 def backfill(
     spark: SparkSession,
     raw_dir: str,
@@ -35,7 +40,7 @@ def backfill(
     """Refresh ``marts`` once for each of the ascending times in ``runs``."""
     reports = []
     for run_at in runs:
-        raw = RawTables(spark, raw_dir, loaded_through=None if run_at == runs[-1] else run_at)
+        raw = raw_as_of(spark, raw_dir, run_at, runs)
         reports += refresh(raw, marts_dir, run_at, marts=marts, export_dir=export_dir)
     return reports
 

@@ -4,12 +4,16 @@ Each function needs only the raw folder and works in a new folder of the shared
 them to rebuild a mart for comparison, or to try out a change on real data.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gatherlake.marts import ALL_MARTS, BRIDGE, EVENTS, GROUPS, MEMBERS, MEMBERSHIPS, VENUES, Mart
+from gatherlake.marts.base import stamped
+from gatherlake.operators.conform import MISFIT
 from gatherlake.periods import AS_OF
 from gatherlake.plans.concurrency import run_each
 from gatherlake.plans.export import export_summary, exported_rows
@@ -18,6 +22,8 @@ from gatherlake.scratch import scratch_dir
 from gatherlake.sources.exports import export_csv
 from gatherlake.sources.raw import RawTables
 
+log = logging.getLogger(__name__)
+
 
 def build(spark: SparkSession, raw_dir: str, mart: Mart, run_at: datetime) -> DataFrame:
     """Create ``mart`` from all raw rows and return it."""
@@ -37,7 +43,11 @@ def build_exports(
     raw, folder = RawTables(spark, raw_dir), export_dir or scratch_dir(spark, "exports")
 
     def export(mart: Mart) -> None:
-        export_csv(mart.rebuilt(raw, run_at), f"{folder}/{mart.name}")
+        counts = Observation()
+        staged = mart.stage(raw, run_at).observe(counts, F.count(MISFIT).alias("misfits"))
+        export_csv(stamped(staged, run_at), f"{folder}/{mart.name}")
+        if misfits := counts.get["misfits"]:
+            log.warning("%s: %d rows do not fit and were left out", mart.name, misfits)
 
     run_each(spark, export, marts)
     return folder

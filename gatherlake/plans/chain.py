@@ -22,7 +22,7 @@ def run_chain(
     """
     raw_dir, marts_dir = f"{lake_dir}/raw", f"{lake_dir}/marts"
     load_raw(spark, inbox_dir, raw_dir)
-    refresh(RawTables(spark, raw_dir), marts_dir, run_at, lookback=None)
+    refresh(RawTables(spark, raw_dir), marts_dir, run_at, full=True)
     export_stored(spark, marts_dir, export_dir)
     return union_all(
         control_totals(mart, exported_rows(spark, export_dir, mart)) for mart in ALL_MARTS

@@ -1,6 +1,6 @@
 """Publish the stored marts as CSV and confirm what arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +13,26 @@ from gatherlake.sources.exports import export_csv, read_export
 from gatherlake.sources.files import list_files
 
 
+def stored_rows(spark: SparkSession, marts_dir: str, mart: Mart) -> DataFrame:
+    """A mart's current rows. A missing mart raises, lest it be handed on as an empty one."""
+    table = mart.table(spark, marts_dir)
+    if not table.exists:
+        raise FileNotFoundError(f"There is no mart {mart.name} in {marts_dir}")
+    return table.read()
+
+
 def export_stored(
     spark: SparkSession,
     marts_dir: str,
     export_dir: str,
     marts: Sequence[Mart] = ALL_MARTS,
     dialect: Dialect = EXPORTED,
+    guard: Callable[[], None] | None = None,
 ) -> None:
     """Export each mart to ``<export_dir>/<mart>``, replacing only that mart's earlier export."""
 
     def export(mart: Mart) -> None:
-        table = mart.table(spark, marts_dir)
-        if table.last_run is None:
-            raise FileNotFoundError(f"There is no mart at {table.path}")
-        export_csv(table.read(), f"{export_dir}/{mart.name}", dialect)
+        export_csv(stored_rows(spark, marts_dir, mart), f"{export_dir}/{mart.name}", dialect, guard)
 
     run_each(spark, export, marts)
 

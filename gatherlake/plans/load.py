@@ -1,8 +1,10 @@
 """Load CSV files into the raw tables, skipping bad records."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,14 @@ from pyspark.sql import functions as F
 from gatherlake.functions.numbers import or_zero
 from gatherlake.functions.times import timestamp
 from gatherlake.operators.frames import small_frame, union_all
-from gatherlake.operators.joins import lookup
 from gatherlake.plans.concurrency import run_each
-from gatherlake.scratch import materialize, scratch_dir
+from gatherlake.scratch import scratch_dir
 from gatherlake.sources.dialect import INCOMING, Dialect
-from gatherlake.sources.files import write_table
+from gatherlake.sources.files import FileSystem, write_table
 from gatherlake.sources.inbox import Inbox
-from gatherlake.sources.raw import RawTables, landed_records
+from gatherlake.sources.raw import LOAD_PREFIX, RawTables, landed_records
 from gatherlake.sources.schemas import DATASETS, LONG, TEXT, declare, extend, raw_schema
-from gatherlake.sources.validation import MALFORMED, check_fields, split_records
+from gatherlake.sources.validation import check_fields, split_records
 
 log = logging.getLogger(__name__)
 
@@ -40,70 +41,118 @@ def load_raw(
 
     With ``append`` the rows are added instead, even those of files loaded before. Rows are stamped
     with ``loaded_at`` or else with the time their file landed. Skipped records are always counted,
-    and kept under ``quarantine_dir`` if that is given.
+    and kept under ``quarantine_dir`` if that is given. A table whose load fails stays as it was.
 
     Returns one row per dataset: ``loaded`` and ``rejected`` records, and the ``null_fields``
     among the loaded ones.
     """
-    inbox, raw = Inbox(spark, inbox_dir, dialect), RawTables(spark, raw_dir)
-    stamp = timestamp(loaded_at) if loaded_at else F.col("landed_at")
-
-    def load(dataset: str) -> dict:
-        if quarantine_dir:
-            checked = _check_with_quarantine(inbox, dataset, quarantine_dir, append)
-        else:
-            checked = check_fields(inbox.read(dataset), DATASETS[dataset], dialect)
-        counts = Observation()
-        observed = checked.observe(
-            counts,
-            F.expr("count_if(reason IS NULL) AS loaded"),
-            F.expr("count(reason) AS rejected"),
-            or_zero(F.sum(F.when(F.isnull("reason"), null_fields(dataset)))).alias("null_fields"),
-        )
-        write_table(accepted_rows(observed, dataset, stamp), raw.path(dataset), append)
-        report = {"dataset": dataset, **counts.get}
-        log.info("%(dataset)s: loaded %(loaded)d records and rejected %(rejected)d", report)
-        return report
-
-    reports = run_each(spark, load, datasets)
+    inbox = Inbox(spark, inbox_dir, dialect)
+    options = {"append": append, "loaded_at": loaded_at, "quarantine_dir": quarantine_dir}
+    reports = run_each(spark, lambda name: load_dataset(inbox, name, raw_dir, **options), datasets)
     return small_frame(
         spark, reports, "dataset string, loaded bigint, rejected bigint, null_fields bigint"
     )
 
 
+def load_dataset(
+    inbox: Inbox,
+    dataset: str,
+    raw_dir: str,
+    *,
+    paths: Sequence[str] | None = None,
+    name: str | None = None,
+    append: bool = True,
+    loaded_at: datetime | None = None,
+    quarantine_dir: str | None = None,
+) -> dict[str, Any] | None:
+    """Load a dataset's files, or just ``paths``, in one pass and as one load; return its counts.
+
+    The load is written aside and then moved into its table. One whose ``name`` is there already is
+    not repeated, and has no counts.
+    """
+    spark, table = inbox.spark, RawTables(inbox.spark, raw_dir).path(dataset)
+    files, load = FileSystem(spark, table), LOAD_PREFIX + (name or uuid.uuid4().hex)
+    if files.exists(f"{table}/{load}"):
+        return None
+    counts, columns = Observation(), [*raw_schema(dataset).names, "file_name"]
+    checked = check_fields(inbox.read(dataset, paths), DATASETS[dataset], inbox.dialect).observe(
+        counts,
+        F.expr("count_if(reason IS NULL) AS loaded"),
+        F.expr("count(reason) AS rejected"),
+        or_zero(F.sum(F.when(F.isnull("reason"), _null_fields(dataset)))).alias("null_fields"),
+    )
+    stamp = timestamp(loaded_at) if loaded_at else F.col("landed_at")
+    rows = checked.withColumn("loaded_at", stamp)
+    with files.draft(table) as draft:
+        good, bad = f"{draft}/good=true", f"{draft}/good=false"
+        if quarantine_dir:
+            reject = f"IF(reason IS NULL, NULL, struct({', '.join(_REJECTS.names)})) AS reject"
+            sorted_out = rows.selectExpr(*columns, reject, "reason IS NULL AS good")
+            sorted_out.write.partitionBy("good").parquet(draft)
+            for folder in (good, bad):
+                files.make_folder(folder)
+            rejects = spark.read.schema(declare(reject=_REJECTS)).parquet(bad).select("reject.*")
+            write_table(rejects, f"{quarantine_dir}/dataset={dataset}", append)
+        else:
+            rows.where("reason IS NULL").selectExpr(*columns).write.parquet(good)
+        if append:
+            files.move(good, f"{table}/{load}")
+        else:
+            files.move(good, f"{draft}/table/{load}")
+            files.replace(table, f"{draft}/table", f"{LOAD_PREFIX}.*")
+    report = {"dataset": dataset, **counts.get}
+    log.info("%(dataset)s: loaded %(loaded)d records and rejected %(rejected)d", report)
+    return report
+
+
 def quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """The records that loads have set aside, with their dataset, place and reason."""
     return spark.read.schema(extend(_REJECTS, dataset=TEXT)).parquet(quarantine_dir)
 
 
-def accepted_rows(checked: DataFrame, dataset: str, loaded_at: Column) -> DataFrame:
-    """The good records in the shape of the raw table, each with the name of its file."""
-    accepted = checked.where("reason IS NULL").withColumn("loaded_at", loaded_at)
-    return accepted.selectExpr(*raw_schema(dataset).names, "file_name")
-
+def loaded_files(
+    spark: SparkSession, raw_dir: str, datasets: Sequence[str] = tuple(DATASETS)
+) -> DataFrame:
+    """Per file, the rows that the raw tables hold from it, their null fields and their text."""
+
+    def rows(dataset: str) -> DataFrame:
+        schema = DATASETS[dataset]
+        lengths = [f"coalesce(length({f.name}), 0L)" for f in schema if f.dataType == TEXT]
+        reader = spark.read.schema(extend(schema, file_name=TEXT))
+        stored = reader.parquet(RawTables(spark, raw_dir).path(dataset), recursiveFileLookup=True)
+        return stored.select(
+            "file_name",
+            F.lit(dataset).alias("dataset"),
+            _null_fields(dataset).alias("nulls"),
+            F.expr(" + ".join(lengths)).alias("chars"),
+        )
 
-def null_fields(dataset: str) -> Column:
-    """How many of a row's fields are null."""
-    return F.expr(" + ".join(f"int({name} IS NULL)" for name in DATASETS[dataset].names))
+    totals = ("count(*) AS loaded", "sum(nulls) AS null_fields", "sum(chars) AS text_chars")
+    return union_all(map(rows, datasets)).groupBy("file_name", "dataset").agg(*map(F.expr, totals))
 
 
-def _check_with_quarantine(inbox: Inbox, dataset: str, folder: str, append: bool) -> DataFrame:
-    """Check the records in one pass over the files and set the bad ones aside.
+def load_inbox(spark: SparkSession, inbox_dir: str, lake_dir: str) -> DataFrame:
+    """Load all files into ``<lake_dir>/raw`` and ``<lake_dir>/quarantine``, and account for each.
 
-    Spark's reader keeps a record's own text only if the field count is wrong; other rejects are
-    written out again from their fields.
+    One row per file, even if it holds only a header. ``loaded`` and ``rejected`` add up to its
+    records, and all figures are read back from what was written.
     """
-    schema, dialect = DATASETS[dataset], inbox.dialect
-    as_read = {"malformed_text": F.col(MALFORMED), "fields": F.struct(*schema.names)}
-    checked = check_fields(inbox.read(dataset).withColumns(as_read), schema, dialect)
-    text = F.coalesce("malformed_text", F.to_csv("fields", dialect.record_options))
-    checked = checked.withColumn("record_text", F.when(F.isnotnull("reason"), text))
-    checked = materialize(checked.drop(*as_read), f"checked-{dataset}")
-    starts = checked.groupBy("file_name").agg(F.min("position").alias("first_position"))
-    rejects = lookup(checked.where("reason IS NOT NULL"), starts, ["file_name"])
-    rejects = rejects.withColumn("record_no", F.expr("position - first_position + 1"))
-    write_table(rejects.select(*_REJECTS.names), f"{folder}/dataset={dataset}", append)
-    return checked
+    raw_dir, quarantine_dir = f"{lake_dir}/raw", f"{lake_dir}/quarantine"
+    load_raw(spark, inbox_dir, raw_dir, quarantine_dir=quarantine_dir)
+    file = ["file_name", "dataset"]
+    rejected = quarantined(spark, quarantine_dir).groupBy(*file).agg(F.count("*").alias("rejected"))
+    return (
+        union_all(map(Inbox(spark, inbox_dir).files, DATASETS))
+        .distinct()
+        .join(loaded_files(spark, raw_dir), file, "left")
+        .join(rejected, file, "left")
+        .select(*file, "loaded", "rejected", "null_fields", "text_chars")
+        .fillna(0)
+    )
+
+
+def _null_fields(dataset: str) -> Column:
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in DATASETS[dataset].names))
 
 
 def checked_records(records: DataFrame, dataset: str) -> DataFrame:

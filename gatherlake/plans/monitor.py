@@ -35,10 +35,10 @@ def freshness(spark: SparkSession, marts_dir: str) -> DataFrame:
 
 
 def misfits(spark: SparkSession, marts_dir: str) -> DataFrame:
-    """The keys that each mart's last run set aside, with the value that did not fit."""
+    """The keys that each mart has set aside, with the value that did not fit."""
     return union_all(
         mart.table(spark, marts_dir)
-        .last_misfits()
+        .misfits()
         .select(F.lit(mart.name).alias("mart"), F.concat_ws("/", *mart.keys).alias("key"), MISFIT)
         for mart in ALL_MARTS
     )

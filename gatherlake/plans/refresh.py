@@ -1,27 +1,23 @@
 """Bring the stored marts up to date with the raw tables.
 
-The first run inserts everything. A later run inserts new keys and merges into the stored rows whose
-key has raw rows loaded since the run before. It scans the few raw columns it needs, but shuffles
-and writes only what is due. A sampled run instead merges a random share of everything staged.
+Every run records which loads it has consumed. The next one reads just the others, inserts new keys
+and merges into the stored rows whose key occurs in them. No clock is involved, so a load is never
+missed for being late or slow. A sampled run instead merges a random share of everything staged.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gatherlake.marts import ALL_MARTS, BRIDGE, Mart
-from gatherlake.operators.conform import MISFIT
-from gatherlake.operators.frames import small_frame
-from gatherlake.operators.key_filter import KeyFilter, is_large
+from gatherlake.marts.stored import StoredMart
+from gatherlake.operators.frames import small_frame, union_all
 from gatherlake.operators.sampling import is_sampled
-from gatherlake.operators.upsert import MATCHED, merged_rows
 from gatherlake.plans.concurrency import run_each
 from gatherlake.plans.export import export_stored
-from gatherlake.sources.keyed_table import ACTION, INSERT, REJECT, REMOVE, SKIP, UPDATE, KeyedTable
 from gatherlake.sources.lease import exclusive
 from gatherlake.sources.raw import RawTables
 
@@ -40,7 +36,7 @@ class MergeReport:
     inserted: int
     matched: int
     untouched: int
-    rejected: int  # rows that did not fit the mart's types; see KeyedTable.last_misfits
+    rejected: int  # rows that did not fit the mart's types; see StoredMart.misfits
     row_count: int
 
 
@@ -52,14 +48,13 @@ def refresh(
     export_dir: str | None = None,
     marts: Sequence[Mart] = ALL_MARTS,
     percents: Mapping[str, float] | None = None,
-    lookback: timedelta | None = timedelta(0),
+    full: bool = False,
     concurrent: bool = True,
 ) -> list[MergeReport]:
     """Run one refresh: merge into every mart, creating missing ones, then export the bridge.
 
-    ``percents`` names the marts to sample and their shares. ``lookback`` reaches back before the
-    previous run, for loads that were stamped by then but not yet finished; set it to the longest
-    that a load takes if loads and refreshes can overlap, or to None to merge every key.
+    ``percents`` names the marts to sample and their shares. With ``full`` every key is merged, as
+    it is in any case after a raw table has been replaced.
 
     Only one run or stream at a time may write to a mart. After a failure, call again with the same
     ``run_at``: the marts that this run has finished are left alone, and the others are merged from
@@ -70,13 +65,21 @@ def refresh(
     if unknown:
         raise ValueError(f"No marts named {sorted(unknown)}")
 
-    def merge(mart: Mart) -> MergeReport:
-        return _refresh_mart(mart, raw, marts_dir, run_at, percents.get(mart.name), lookback)
+    with exclusive(raw.spark, marts_dir, [mart.name for mart in marts]) as confirm_lease:
+        pinned = raw.pinned({dataset for mart in marts for dataset in mart.datasets})
+
+        def merge(mart: Mart) -> MergeReport:
+            table = mart.table(raw.spark, marts_dir, confirm_lease)
+            previous = datetime.fromisoformat(table.note("run_at")) if table.exists else None
+            if previous and previous > run_at:
+                raise ValueError(f"{mart.name} was merged at {previous}, which is after {run_at}")
+            if previous != run_at:
+                _refresh_mart(mart, table, pinned, run_at, percents.get(mart.name), full)
+            return _report(mart, table, run_at)
 
-    with exclusive(raw.spark, marts_dir, [mart.name for mart in marts]):
         reports = run_each(raw.spark, merge, marts, concurrent)
         if export_dir:
-            export_stored(raw.spark, marts_dir, export_dir, [BRIDGE])
+            export_stored(raw.spark, marts_dir, export_dir, [BRIDGE], guard=confirm_lease)
     log.info("The refresh of %s succeeded", run_at)
     return reports
 
@@ -90,87 +93,40 @@ def report_frame(spark: SparkSession, reports: Sequence[MergeReport]) -> DataFra
     return small_frame(spark, [asdict(report) for report in reports], ddl)
 
 
-def row_count(table: KeyedTable) -> int:
-    """A mart's size, from the counts that its last run kept."""
-    run = table.last_run
-    return run.notes["rows_before"] + run.counts[INSERT] - run.counts[REMOVE] if run else 0
-
-
 def _refresh_mart(
     mart: Mart,
+    table: StoredMart,
     raw: RawTables,
-    marts_dir: str,
     run_at: datetime,
     percent: float | None,
-    lookback: timedelta | None,
-) -> MergeReport:
-    table = mart.table(raw.spark, marts_dir)
-    previous = datetime.fromisoformat(table.note("run_at")) if table.last_run else None
-    if previous and previous > run_at:
-        raise ValueError(f"{mart.name} was refreshed at {previous}, which is after {run_at}")
-    if previous != run_at:
-        if percent is not None:
-            changes = _sampled_changes(mart, raw, table, run_at, percent)
-        else:
-            # After a sampled run or a stream, older raw rows may still be unmerged.
-            incremental = table.note("caught_up") and lookback is not None
-            since = previous - lookback if incremental else None
-            changes = _due_changes(mart, raw, table, run_at, since)
-        table.write(
-            changes.select(*mart.schema.names, MISFIT, ACTION),
-            run_at=run_at.isoformat(),
-            caught_up=percent is None,
-            rows_before=row_count(table),
-        )
-    report = _report(mart, table, run_at)
-    if report.rejected:
-        log.warning("%s: %d rows do not fit and were set aside", mart.name, report.rejected)
-    return report
-
-
-def _due_changes(
-    mart: Mart, raw: RawTables, table: KeyedTable, run_at: datetime, since: datetime | None
-) -> DataFrame:
-    renewed = mart.renewed_keys(raw, since) if since else None
-    near = None
-    if renewed is not None and is_large(raw[mart.source]):
-        # A row that was refused may fit now, for instance because its group has grown.
-        due = mart.due_keys(raw, since, table).union(table.last_misfits().drop(MISFIT))
-        near = KeyFilter(due, mart.keys)
-    # One filter for both sides, or a staged row could miss its stored match.
-    staged = mart.stage(raw, run_at, near)
-    merged = merged_rows(table.read(near), staged, mart.keys, mart.updated, run_at)
-    if renewed is None:
-        return merged.withColumn(ACTION, _merge_action())
-    renewed = renewed.distinct().withColumn("renewed", F.lit(True))
-    unchanged = F.col(MATCHED) & F.isnull("renewed")
-    action = F.when(unchanged, SKIP).otherwise(_merge_action())
-    return merged.join(renewed, list(mart.keys), "left").withColumn(ACTION, action)
-
-
-def _sampled_changes(
-    mart: Mart, raw: RawTables, table: KeyedTable, run_at: datetime, percent: float
-) -> DataFrame:
-    drawn = is_sampled(mart.keys, percent, seed=f"{mart.name}@{run_at.isoformat()}")
-    stored = table.read().where(drawn)
-    merged = merged_rows(stored, mart.stage(raw, run_at), mart.keys, mart.updated, run_at)
-    passed_over = ~drawn & F.isnull(MISFIT)
-    return merged.withColumn(ACTION, F.when(passed_over, SKIP).otherwise(_merge_action()))
-
-
-def _merge_action() -> Column:
-    return F.when(F.isnotnull(MISFIT), REJECT).when(F.col(MATCHED), UPDATE).otherwise(INSERT)
-
-
-def _report(mart: Mart, table: KeyedTable, run_at: datetime) -> MergeReport:
-    counts = table.last_run.counts
+    full: bool,
+) -> None:
+    if percent is not None:
+        drawn = is_sampled(mart.keys, percent, seed=f"{mart.name}@{run_at.isoformat()}")
+        table.merge_all(raw, run_at, drawn, consumed=None)
+        return
+    before, consumed = table.note("consumed"), raw.position(mart.datasets)
+    added = raw.added_since(before) if before and mart.incremental and not full else None
+    if added is None:
+        table.merge_all(raw, run_at, consumed=consumed)
+        return
+    retried = None
+    if added.keys() & set(mart.lookups):
+        waiting = (table.held_candidates(), mart.revived(raw, added))
+        retried = union_all(rows for rows in waiting if rows is not None)
+    arrived = added[mart.source] if mart.source in added else raw[mart.source].limit(0)
+    table.merge_arrivals(raw, arrived, run_at, retried=retried, consumed=consumed)
+
+
+def _report(mart: Mart, table: StoredMart, run_at: datetime) -> MergeReport:
+    counts = table.counts
     return MergeReport(
         run_at=run_at,
         mart=mart.name,
-        staged=counts[INSERT] + counts[UPDATE] + counts[SKIP],
-        inserted=counts[INSERT],
-        matched=counts[UPDATE],
-        untouched=table.note("rows_before") - counts[UPDATE],
-        rejected=counts[REJECT],
-        row_count=row_count(table),
+        staged=counts["inserted"] + counts["matched"] + counts["passed_over"],
+        inserted=counts["inserted"],
+        matched=counts["matched"],
+        untouched=table.note("rows_before") - counts["matched"],
+        rejected=counts["rejected"],
+        row_count=table.row_count,
     )

@@ -8,7 +8,10 @@ NULL_TOKENS = ("NULL", "null", "NA", "")
 
 @dataclass(frozen=True)
 class Dialect:
-    """Files with one header line and optional double quotes, inner quotes doubled."""
+    """Files with one header line and optional double quotes, inner quotes doubled.
+
+    The encoding must extend ASCII. ``line_end`` is that of exports; loads accept LF and CRLF alike.
+    """
 
     encoding: str
     separator: str = ","

@@ -1,25 +1,38 @@
 """Gzip CSV exports for tools outside Spark."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gatherlake.sources.dialect import EXPORTED, Dialect
-from gatherlake.sources.files import replacing_writer
+from gatherlake.sources.files import replacing
 from gatherlake.sources.schemas import TEXT, declare
 
 # Gzip cannot be split, so the size of a file limits how parallel its readers can be.
 ROWS_PER_FILE = 2_000_000
 
 
-def export_csv(rows: DataFrame, folder: str, dialect: Dialect = EXPORTED) -> None:
-    """Write ``rows`` as files with a header each, in place of the folder's earlier export."""
-    replacing_writer(rows, folder, ".csv.gz").options(
-        **dialect.file_options,
-        compression="gzip",
-        nullValue=dialect.null_tokens[0],
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(folder)
+def export_csv(
+    rows: DataFrame,
+    folder: str,
+    dialect: Dialect = EXPORTED,
+    guard: Callable[[], None] | None = None,
+) -> None:
+    """Write ``rows`` as files with a header each, in place of the folder's earlier export.
+
+    That one stays if the write fails, or if ``guard`` raises once the files are written.
+    """
+    with replacing(rows.sparkSession, folder, ".csv.gz") as draft:
+        rows.write.options(
+            **dialect.file_options,
+            compression="gzip",
+            nullValue=dialect.null_tokens[0],
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+            maxRecordsPerFile=ROWS_PER_FILE,
+        ).csv(draft)
+        if guard:
+            guard()
 
 
 def read_export(

@@ -1,6 +1,14 @@
 """The few file operations that DataFrames do not offer, on Spark's own Hadoop file systems."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark and most other readers pass over folders whose names start with an underscore.
+DRAFTS, SUPERSEDED = "_drafts", "_superseded"
 
 
 class FileSystem:
@@ -20,9 +28,11 @@ class FileSystem:
         statuses = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in statuses)
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a pattern."""
-        return len(self._fs.globStatus(self._path(pattern)) or [])
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder that readers do not pass over, sorted; none if it is missing."""
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def is_file(self, path: str) -> bool:
         """Whether a single file is there."""
@@ -35,6 +45,11 @@ class FileSystem:
             for status in self._fs.listStatus(self._path(folder))
         }
 
+    def version(self, path: str) -> str:
+        """A mark that changes when a file is rewritten."""
+        status = self._fs.getFileStatus(self._path(path))
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
     def size(self, path: str) -> int:
         """The bytes in a file or under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -57,34 +72,84 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = f"{path}.draft"
+        draft = f"{path}.{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        if not self._fs.rename(self._path(draft), self._path(path)):
-            raise OSError(f"Could not publish {path}")
+        self.move(draft, path)
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is still free."""
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
 
     def remove_file(self, path: str) -> None:
         """Remove a single file; never anything under a folder."""
         self._fs.delete(self._path(path), False)
 
+    @contextmanager
+    def draft(self, folder: str) -> Iterator[str]:
+        """A new, hidden place beside ``folder``. Whatever is left in it afterwards is removed."""
+        draft = self._beside(folder, DRAFTS)
+        try:
+            yield draft
+        finally:
+            self._fs.delete(self._path(draft), True)
+
+    def replace(self, folder: str, draft: str, own: str) -> None:
+        """Put a finished ``draft`` in the place of ``folder``, which is kept under ``_superseded``.
+
+        All names in the folder must match the pattern ``own``, so that a mistaken path is refused.
+        """
+        if not self.exists(folder):
+            self.move(draft, folder)
+            return
+        if self.is_file(folder) or not all(re.fullmatch(own, name) for name in self.names(folder)):
+            raise FileExistsError(f"{folder} holds something other than an earlier output")
+        kept = self._beside(folder, SUPERSEDED)
+        self.move(folder, kept)
+        try:
+            self.move(draft, folder)
+        except Exception:
+            self.move(kept, folder)
+            raise
+
+    def _beside(self, folder: str, area: str) -> str:
+        path = self._fs.makeQualified(self._path(folder))
+        name = f"{area}/{path.getName()}-{uuid.uuid4().hex}"
+        return self._path(path.getParent(), name).toString()
+
 
-def replacing_writer(rows: DataFrame, folder: str, suffix: str) -> DataFrameWriter:
-    """A writer that replaces an earlier Spark output of ``suffix`` files, and nothing else.
+def literal(path: str) -> str:
+    """A pattern that matches just this path; Spark takes every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-    Spark's overwrite mode clears whatever the path holds, so a mistaken path is refused here.
-    """
-    files = FileSystem(rows.sparkSession, folder)
-    output = f"{folder}/{{part-*{suffix},_SUCCESS,_temporary}}"
-    if files.is_file(folder) or files.count(f"{folder}/*") != files.count(output):
-        raise FileExistsError(f"{folder} holds something other than an earlier {suffix} output")
-    return rows.write.mode("overwrite")
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
+    """Where to write ``suffix`` files that replace those in ``folder`` if the block succeeds."""
+    files = FileSystem(spark, folder)
+    with files.draft(folder) as draft:
+        yield draft
+        files.replace(folder, draft, f"part-.*{re.escape(suffix)}")
 
 
 def write_table(rows: DataFrame, folder: str, append: bool = False) -> None:
-    """Create or replace a plain Parquet table, or add to it."""
-    if FileSystem(rows.sparkSession, folder).exists(f"{folder}/_spark_metadata"):
-        raise ValueError(f"{folder} is fed by a stream, and readers see only what that wrote")
-    writer = rows.write.mode("append") if append else replacing_writer(rows, folder, ".parquet")
-    writer.parquet(folder)
+    """Create or replace a plain Parquet table, or add to it. A failure leaves it as it was."""
+    if append:
+        rows.write.mode("append").parquet(folder)
+        return
+    with replacing(rows.sparkSession, folder, ".parquet") as draft:
+        rows.write.parquet(draft)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a frame's size: for a scan, the size of its files."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

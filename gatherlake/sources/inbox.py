@@ -1,64 +1,98 @@
 """The folder in which gzip CSV files land."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherlake.functions.times import in_utc
+from gatherlake.functions.times import from_epoch_seconds
 from gatherlake.sources.dialect import INCOMING, Dialect
-from gatherlake.sources.files import FileSystem, list_files
+from gatherlake.sources.files import FileSystem, estimated_bytes, list_files, literal
+from gatherlake.sources.raw import ANY_AGE
+from gatherlake.sources.records import join_lines
 from gatherlake.sources.schemas import DATASETS
-from gatherlake.sources.validation import TOLERANT, as_text
+from gatherlake.sources.validation import MALFORMED, split_records
 
-
-def _with_origin(fields: DataFrame) -> DataFrame:
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-    return fields.select("*", name, in_utc("_metadata.file_modification_time").alias("landed_at"))
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+_PLAIN_NAME = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Files named ``<dataset>.csv.gz`` or ``<dataset>_<number>.csv.gz``, or in ``<dataset>/``.
-
-    Records are read as text fields, with their file's ``file_name`` and ``landed_at``.
-    """
+    """Files named ``<dataset>.csv.gz`` or ``<dataset>_<number>.csv.gz``, or in ``<dataset>/``."""
 
     spark: SparkSession
     root: str
     dialect: Dialect = INCOMING
     bytes_per_task: int = 32 * 2**20
 
-    def read(self, dataset: str) -> DataFrame:
-        """The dataset's records; ``position`` rises by one from record to record of a file.
+    def __post_init__(self):
+        if not FileSystem(self.spark, self.root).exists(self.root):
+            raise FileNotFoundError(f"There is no inbox at {self.root}")
+
+    def read(self, dataset: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """Every record after the header of the dataset's files, or of just ``paths``.
+
+        A record has its ``file_name``, ``landed_at``, ``record_no``, ``record_text`` and text
+        fields. Lines may end in LF or CRLF, and a blank one is a record too.
 
         Gzip cannot be split, so one task has to decode each file. If a file is larger than
         ``bytes_per_task``, its records are spread over the cluster for all further work.
         """
-        files = FileSystem(self.spark, self.root)
-        if not files.exists(self.root):
-            raise FileNotFoundError(f"There is no inbox at {self.root}")
-        paths = files.glob(self._pattern(dataset))
-        reader = self.spark.read.schema(as_text(DATASETS[dataset])).options(**self._options())
-        fields = _with_origin(reader.csv(paths))
-        fields = fields.withColumn("position", F.monotonically_increasing_id())
-        total = sum(map(files.size, paths))
-        if total > self.bytes_per_task and self._largest(paths) > self.bytes_per_task:
-            cores = self.spark.sparkContext.defaultParallelism
-            return fields.repartition(max(cores, total // self.bytes_per_task), "position")
-        return fields
+        patterns = [literal(path) for path in (self._paths(dataset) if paths is None else paths)]
+        scan = self.spark.read.text(patterns, lineSep="\n")
+        whole = "assert_true(_metadata.file_block_start = 0, 'A file this large must be gzipped')"
+        lines = scan.selectExpr(
+            f"xxhash64(_metadata.file_path, {whole}) AS file",
+            "_metadata.file_name",
+            "unix_seconds(_metadata.file_modification_time) AS landed",
+            "binary(value) AS content",
+        )
+        records = join_lines(lines, self.dialect.separator).where("record_no > 0")
+        total = estimated_bytes(scan)
+        if total > self.bytes_per_task and self._largest(patterns) > self.bytes_per_task:
+            tasks = max(self.spark.sparkContext.defaultParallelism, total // self.bytes_per_task)
+            records = records.repartition(tasks, "file", "record_no")
+        texts = records.select(
+            F.expr(_PLAIN_NAME),
+            from_epoch_seconds(F.col("landed")).alias("landed_at"),
+            "record_no",
+            F.decode("content", self.dialect.encoding).alias("record_text"),
+        )
+        return split_records(texts, DATASETS[dataset], self.dialect)
+
+    def files(self, dataset: str) -> DataFrame:
+        """The ``file_name`` and ``dataset`` of each of the dataset's files."""
+        patterns = [literal(path) for path in self._paths(dataset)]
+        names = self.spark.read.format("binaryFile").load(patterns).select("_metadata.file_name")
+        return names.selectExpr(_PLAIN_NAME, f"'{dataset}' AS dataset")
+
+    def text_fields(self, dataset: str) -> DataFrame:
+        """The fields as the files spell them, before null tokens and types are applied.
+
+        A record with too few or too many has none; it is ``malformed`` and keeps its own text.
+        """
+        malformed = f"{MALFORMED} IS NOT NULL"
+        return self.read(dataset).selectExpr(
+            "file_name",
+            "record_no",
+            f"{malformed} AS malformed",
+            f"IF({malformed}, record_text, NULL) AS record_text",
+            *(f"IF({malformed}, NULL, coalesce({n}, '')) AS {n}" for n in DATASETS[dataset].names),
+        )
 
     def watch(self, dataset: str, max_files: int) -> DataFrame:
-        """A stream of the dataset's records, file by file in order of landing."""
-        reader = self.spark.readStream.schema(as_text(DATASETS[dataset]))
-        reader = reader.options(**self._options(), maxFilesPerTrigger=max_files)
-        return _with_origin(reader.csv(self._pattern(dataset)))
+        """A stream of the ``path`` of each of the dataset's files, in order of landing."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILES)
+        reader = reader.options(**ANY_AGE, maxFilesPerTrigger=max_files)
+        return reader.load(self._pattern(dataset)).select("path")
+
+    def _paths(self, dataset: str) -> list[str]:
+        return FileSystem(self.spark, self.root).glob(self._pattern(dataset))
 
     def _pattern(self, dataset: str) -> str:
         return f"{self.root}/{{{dataset},{dataset}.csv.gz,{dataset}_[0-9]*.csv.gz}}"
 
-    def _options(self) -> dict[str, str]:
-        return {**self.dialect.file_options, **TOLERANT}
-
-    def _largest(self, paths: list[str]) -> int:
-        return list_files(self.spark, paths).agg(F.max("length")).first()[0] or 0
+    def _largest(self, patterns: list[str]) -> int:
+        return list_files(self.spark, patterns).agg(F.max("length")).first()[0] or 0

@@ -1,13 +1,14 @@
 """A keyed table on plain Parquet, written by one run at a time.
 
-Parquet cannot be updated in place, so every run adds a folder ``run=<n>`` with the rows it touched
-and an ``action`` for each. The folder counts once its ``_run.json`` is there, so a run that dies
-leaves the previous state readable. Every ``snapshot_every`` runs the untouched rows are copied
-too, which bounds the folders that a reader has to combine.
+Parquet cannot be updated in place, so every run adds a folder under ``run=<n>`` with the rows it
+touched. The folder counts once that run's ``_run.json`` names it, so a run that dies leaves the
+previous state readable, and no attempt ever overwrites another. Every ``snapshot_every`` runs the
+untouched rows are copied too, which bounds the folders that a reader has to combine.
 """
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatherlake.functions.ordering import latest
-from gatherlake.operators.conform import MISFIT
 from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.frames import empty_frame, union_all
 from gatherlake.operators.key_filter import KeyFilter, is_large, without_keys
@@ -25,24 +25,18 @@ from gatherlake.sources.files import FileSystem
 from gatherlake.sources.schemas import LONG, TEXT, extend
 
 ACTION = "action"
-INSERT = "insert"
-UPDATE = "update"
+UPDATE = "update"  # stores the row, whether or not its key is there already
 REMOVE = "remove"
-REJECT = "reject"  # written for the record only; a stored row of the same key stays
-SKIP = "skip"  # counted, but not written
-_CARRY = "carry"  # copied untouched into a snapshot
 
-_IS_STORED = f"{ACTION} IN ('{INSERT}', '{UPDATE}', '{_CARRY}')"
-_IS_CHANGE = f"{ACTION} IN ('{INSERT}', '{UPDATE}', '{REMOVE}')"
 _SUMMARY = "_run.json"
 
 
 @dataclass(frozen=True)
 class Run:
-    """A completed run: the snapshot it builds on, its rows by action and the writer's notes."""
+    """A completed run: the folders that hold its state, snapshot first, and what it recorded."""
 
     number: int
-    snapshot: int
+    folders: list[str]
     counts: dict[str, int]
     notes: dict[str, Any]
 
@@ -74,26 +68,24 @@ class KeyedTable:
 
     def read(self, near: KeyFilter | None = None) -> DataFrame:
         """The current rows, or just those that pass ``near``. A missing table is empty."""
-        run = self.last_run
-        if run is None:
-            return self._scan([]).select(*self.schema.names)
-        rows = self._scan([run.snapshot], near).where(_IS_STORED)
-        later = range(run.snapshot + 1, run.number + 1)
+        if self.last_run is None:
+            return empty_frame(self.spark, self.schema)
+        snapshot, *later = self.last_run.folders
+        rows = self._scan([snapshot], near)
         if later:
-            changes = self._scan(later, near).where(_IS_CHANGE)
+            changes = self._scan(later, near)
             if len(later) > 1:
                 changes = keep_first(changes, self.keys, latest("run"))
             if near:
                 unchanged = rows.join(changes, self.keys, "left_anti")
             else:
                 unchanged = without_keys(rows, changes, self.keys)
-            rows = unchanged.unionByName(changes.where(_IS_STORED))
-        return rows.select(*self.schema.names)
+            rows = unchanged.unionByName(changes)
+        return rows.where(F.col(ACTION) != REMOVE).select(*self.schema.names)
 
     def around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows with the ``keys`` of ``rows``, and of other values all rows or none."""
-        run = self.last_run
-        if run and is_large(self._scan(range(run.snapshot, run.number + 1))):
+        if self.last_run and is_large(self._scan(self.last_run.folders)):
             return self.read(KeyFilter(rows, keys))
         return self.read()
 
@@ -103,58 +95,51 @@ class KeyedTable:
         return self.around(rows, self.keys).join(wanted, self.keys, "left_semi")
 
     def last_written(self) -> DataFrame:
-        """The rows that the last run inserted or updated."""
-        written = self._scan_last().where(f"{ACTION} IN ('{INSERT}', '{UPDATE}')")
+        """The rows that the last run stored."""
+        written = self._scan(self.last_run.folders[-1:]).where(F.col(ACTION) == UPDATE)
         return written.select(*self.schema.names)
 
-    def last_misfits(self) -> DataFrame:
-        """The keys that the last run refused, each with the value that did not fit."""
-        return self._scan_last().where(f"{MISFIT} IS NOT NULL").select(*self.keys, MISFIT)
-
-    def write(self, changes: DataFrame, **notes: Any) -> Run:
-        """Apply at most one row per key, each with an ``action``, as the next run."""
-        previous, number = self.last_run, self.next_run
-        is_snapshot = previous is None or number - previous.snapshot >= self._snapshot_every
-        if previous and is_snapshot:
-            changes = materialize(changes, "changes")
-            untouched = without_keys(self.read(), changes.where(_IS_CHANGE), self.keys)
-            changes = union_all([changes, untouched.withColumn(ACTION, F.lit(_CARRY))])
-
-        # Observed in the writing stage, where Spark counts a retried task only once.
-        counts = Observation()
-        actions = (INSERT, UPDATE, REMOVE, REJECT, SKIP)
-        counters = [F.expr(f"count_if({ACTION} = '{action}') AS `{action}`") for action in actions]
-        written = changes.observe(counts, *counters).where(f"{ACTION} != '{SKIP}'")
-        written.write.mode("overwrite").parquet(self._folder(number))
-
-        run = Run(number, number if is_snapshot else previous.snapshot, counts.get, notes)
-        self._files.publish_text(f"{self._folder(number)}/{_SUMMARY}", json.dumps(asdict(run)))
+    def write(
+        self,
+        changes: DataFrame,
+        counts: Observation | None = None,
+        guard: Callable[[], None] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Apply at most one row per key, each with an ``action``, as the next run.
+
+        The run records the ``counts`` observed on the changes. ``guard`` is called once they are
+        written, and can keep the run from counting by raising.
+        """
+        earlier = self.last_run.folders if self.last_run else []
+        if len(earlier) >= self._snapshot_every:
+            changes, earlier = materialize(changes, "changes"), []
+            untouched = without_keys(self.read(), changes, self.keys)
+            changes = union_all([changes, untouched.withColumn(ACTION, F.lit("carry"))])
+        name = f"run={self.next_run:08d}"
+        folder = f"{name}/attempt=a{uuid.uuid4().hex}"
+        changes.write.parquet(f"{self.path}/{folder}")
+        run = Run(self.next_run, [*earlier, folder], counts.get if counts else {}, notes)
+        if guard:
+            guard()
+        self._files.publish_text(f"{self.path}/{name}/{_SUMMARY}", json.dumps(asdict(run)))
         self.last_run = run
-        return run
 
     def superseded_folders(self) -> list[str]:
         """The folders before the current snapshot, which a retention job may expire."""
-        if self.last_run is None:
-            return []
-        folders = self._files.glob(f"{self.path}/run=*")
-        return [f for f in folders if int(f.rpartition("=")[2]) < self.last_run.snapshot]
+        snapshot = self.last_run.folders[0].partition("/")[0] if self.last_run else ""
+        return [f"{self.path}/{name}" for name in self._runs() if name < snapshot]
+
+    def _runs(self) -> list[str]:
+        return [name for name in self._files.names(self.path) if name.startswith("run=")]
 
     def _find_last_run(self) -> Run | None:
-        for folder in reversed(self._files.glob(f"{self.path}/run=*")):
-            if self._files.exists(f"{folder}/{_SUMMARY}"):
-                return Run(**json.loads(self._files.read_text(f"{folder}/{_SUMMARY}")))
+        for name in reversed(self._runs()):
+            if self._files.exists(summary := f"{self.path}/{name}/{_SUMMARY}"):
+                return Run(**json.loads(self._files.read_text(summary)))
         return None
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/run={number:08d}"
-
-    def _scan_last(self) -> DataFrame:
-        return self._scan([self.last_run.number] if self.last_run else [])
-
-    def _scan(self, numbers: Sequence[int], near: KeyFilter | None = None) -> DataFrame:
-        schema = extend(self.schema, action=TEXT, misfit=TEXT, run=LONG)
-        if not numbers:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, numbers))
+    def _scan(self, folders: Sequence[str], near: KeyFilter | None = None) -> DataFrame:
+        reader = self.spark.read.schema(extend(self.schema, action=TEXT, run=LONG, attempt=TEXT))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
         return near.passed(rows) if near else rows

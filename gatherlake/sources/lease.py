@@ -4,7 +4,7 @@ import random
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,10 @@ class TableBusy(RuntimeError):
     """Another job is writing to one of the tables."""
 
 
+class LeaseLost(RuntimeError):
+    """The job's claim has lapsed, so another job may be writing by now."""
+
+
 @contextmanager
 def exclusive(
     spark: SparkSession,
@@ -26,12 +30,15 @@ def exclusive(
     *,
     patience: float = 0,
     seconds: float = LEASE_SECONDS,
-) -> Iterator[None]:
+) -> Iterator[Callable[[], None]]:
     """Hold the named tables under ``location``, or raise :class:`TableBusy` after ``patience``.
 
     A job writes a claim of its own and then looks for others, which needs no atomic create and so
     works on object stores. It renews the claim while it works. The claim of a job that was killed
     lapses after ``seconds``, so a retry needs no manual clean-up.
+
+    Call the function that this yields just before publishing anything. It raises
+    :class:`LeaseLost` if the claim has lapsed at any time or is gone.
     """
     files = FileSystem(spark, location)
     folder, name = f"{location}/_claims", "-".join([uuid.uuid4().hex, *tables])
@@ -45,16 +52,30 @@ def exclusive(
         time.sleep(random.uniform(0, seconds / 6))
         files.write_text(claim, holder)
 
-    released = threading.Event()
+    released, renewed_at, failure = threading.Event(), time.monotonic(), None
+
+    def lapsed() -> bool:
+        return time.monotonic() - renewed_at >= seconds
 
     def renew() -> None:
-        while not released.wait(seconds / 6):
-            files.write_text(claim, holder)
+        nonlocal renewed_at, failure
+        while not released.wait(seconds / 6) and not lapsed():
+            started = time.monotonic()
+            try:
+                files.write_text(claim, holder)
+            except Exception as error:
+                failure = error
+            else:
+                renewed_at = renewed_at if lapsed() else started
+
+    def confirm() -> None:
+        if lapsed() or not files.exists(claim):
+            raise LeaseLost(f"The claim {claim} is no longer valid") from failure
 
     renewal = threading.Thread(target=renew, name="lease-renewal", daemon=True)
     renewal.start()
     try:
-        yield
+        yield confirm
     finally:
         released.set()
         renewal.join()

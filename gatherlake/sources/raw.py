@@ -1,31 +1,52 @@
-"""The raw layer: typed, append-only Parquet tables that enforce no key."""
+"""The raw layer: typed, append-only Parquet tables that enforce no key.
 
-from dataclasses import dataclass
+Each load adds one folder ``load=<name>`` to a table, which appears whole or not at all and never
+changes. Files that other tools put into a table count as one load each. A job can thus tell what is
+new to it by the loads that it has consumed, whatever times their rows carry.
+"""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherlake.functions.times import timestamp
-from gatherlake.sources.files import FileSystem
+from gatherlake.operators.frames import empty_frame, union_all
+from gatherlake.sources.files import FileSystem, literal
 from gatherlake.sources.schemas import CATALOGUES, LANDED_RECORDS, raw_schema
 
+LOAD_PREFIX = "load="
+
+# Spark would otherwise pass over a file that is a week older than the newest that it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+# The loads of a table by their path in it, each with a mark that changes if it is rewritten.
+Loads = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class RawTables:
-    """The tables ``<root>/<dataset>_raw.parquet``, optionally limited to a span of loads."""
+    """The tables ``<root>/<dataset>_raw.parquet``, optionally limited by time or to some loads."""
 
     spark: SparkSession
     root: str
     loaded_through: datetime | None = None
     loaded_after: datetime | None = None
+    loads: Mapping[str, Loads] | None = None
 
     def path(self, dataset: str) -> str:
         """Where a dataset's table lies."""
         return f"{self.root}/{dataset}_raw.parquet"
 
     def __getitem__(self, dataset: str) -> DataFrame:
-        rows = self.spark.read.schema(raw_schema(dataset)).parquet(self.path(dataset))
+        names = [""] if self.loads is None else self.loads[dataset]
+        if not names:
+            return empty_frame(self.spark, raw_schema(dataset))
+        reader = self.spark.read.schema(raw_schema(dataset)).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(self.path(dataset) + literal(name) for name in names))
         if dataset in CATALOGUES:
             return rows
         if self.loaded_through:
@@ -34,15 +55,52 @@ class RawTables:
             rows = rows.where(F.col("loaded_at") > timestamp(self.loaded_after))
         return rows
 
+    def pinned(self, datasets: Iterable[str]) -> "RawTables":
+        """These tables as they are now, blind to the loads that finish later."""
+        files = FileSystem(self.spark, self.root)
+        if missing := [name for name in datasets if not files.exists(self.path(name))]:
+            raise FileNotFoundError(f"There are no raw tables of {missing} in {self.root}")
+        return replace(self, loads={name: _list_loads(files, self.path(name)) for name in datasets})
+
+    def position(self, datasets: Iterable[str]) -> dict[str, Any]:
+        """What a job that reads these pinned tables has consumed, in a form to keep as JSON."""
+        through = self.loaded_through and self.loaded_through.isoformat()
+        return {"through": through, "loads": {name: self.loads[name] for name in datasets}}
+
+    def added_since(self, position: Mapping[str, Any]) -> dict[str, DataFrame] | None:
+        """The rows after ``position``, for each dataset that has any; None if a load is gone."""
+        through = position["through"] and datetime.fromisoformat(position["through"])
+        added = {}
+        for dataset, consumed in position["loads"].items():
+            if not consumed.items() <= self.loads[dataset].items():
+                return None
+            new = {name: mark for name, mark in self.loads[dataset].items() if name not in consumed}
+            parts = [replace(self, loads={dataset: new})] if new else []
+            if through and dataset not in CATALOGUES:
+                parts.append(replace(self, loads={dataset: consumed}, loaded_after=through))
+            if parts:
+                added[dataset] = union_all(part[dataset] for part in parts)
+        return added
+
     def watch(self, dataset: str, max_files: int) -> DataFrame:
         """A stream of the table's files, oldest first and at most ``max_files`` to a batch."""
         path = self.path(dataset)
         # Spark streams from a folder or a pattern, so a table of one file becomes a pattern.
         source = f"{path}*" if FileSystem(self.spark, path).is_file(path) else path
         reader = self.spark.readStream.schema(raw_schema(dataset))
-        return reader.option("maxFilesPerTrigger", max_files).parquet(source)
+        reader = reader.options(**ANY_AGE, maxFilesPerTrigger=max_files, recursiveFileLookup=True)
+        return reader.parquet(source)
 
 
 def landed_records(spark: SparkSession, root: str) -> DataFrame:
     """The table of CSV records that have landed but are not loaded yet."""
     return spark.read.schema(LANDED_RECORDS).parquet(f"{root}/landed_records.parquet")
+
+
+def _list_loads(files: FileSystem, table: str, name: str = "") -> dict[str, str]:
+    if name.startswith(f"/{LOAD_PREFIX}"):
+        return {name: ""}
+    if files.is_file(table + name):
+        return {name: files.version(table + name)}
+    inside = (_list_loads(files, table, f"{name}/{child}") for child in files.names(table + name))
+    return {path: mark for loads in inside for path, mark in loads.items()}

@@ -14,7 +14,7 @@ from gatherlake.sources.schemas import DOUBLE, LONG, TEXT, TIME, declare, text_l
 
 # Spark's reader puts a record's text here if it has too few or too many fields.
 MALFORMED = "_malformed"
-TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+_TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
 # Spark's casts alone would also take padding, exponents, "NaN" and partial times.
 _NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
@@ -31,9 +31,13 @@ def split_records(
 ) -> DataFrame:
     """Add the fields of ``record_text`` as text columns."""
     fields = F.from_csv(
-        "record_text", as_text(schema).simpleString(), {**dialect.record_options, **TOLERANT}
+        "record_text", as_text(schema).simpleString(), {**dialect.record_options, **_TOLERANT}
     )
-    return compute_once(records, _fields=fields).select(*records.columns, "_fields.*")
+    split = compute_once(records, _fields=fields).select(*records.columns, "_fields.*")
+    # Spark would take an empty record for one whose fields are all null.
+    text = F.col("record_text")
+    single = F.when(~text.contains(dialect.separator) & F.lit(len(schema) > 1), text)
+    return split.withColumn(MALFORMED, F.coalesce(MALFORMED, single))
 
 
 def check_fields(fields: DataFrame, schema: StructType, dialect: Dialect = INCOMING) -> DataFrame:

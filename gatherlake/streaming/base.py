@@ -20,8 +20,6 @@ FILES_PER_BATCH = 1000
 
 # A stream copies the session's settings as it starts; these apply unless the session has its own.
 _STREAM_DEFAULTS = {
-    # No result here waits for a watermark, so state can expire with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # No stream here runs user classes, and with isolation each start compiles its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -37,6 +35,21 @@ def start_stream(
         return writer.trigger(**trigger).option("checkpointLocation", progress_dir).start()
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for all streams. As soon as one fails, stop the others and raise."""
+    try:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def batch_name(spark: SparkSession, number: int) -> str:
+    """Name the running stream's batch, the same way if Spark delivers it again."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch, with a name that stays the same if Spark delivers it again."""
@@ -53,16 +66,13 @@ class Batch:
 class TableStream(ABC):
     """A stream over raw tables that keeps its progress and its own tables in ``state_dir``."""
 
-    # Whether the arrivals are the updated rows of a streaming aggregation.
-    stateful = False
-
     def __init__(self, raw: RawTables, state_dir: str, max_files: int = FILES_PER_BATCH):
         self.raw, self.spark = raw, raw.spark
         self._state_dir, self._max_files = state_dir, max_files
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
-        """The streaming rows, already narrowed to what :meth:`apply` needs."""
+        """The streaming rows that :meth:`apply` takes."""
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:
@@ -74,8 +84,7 @@ class TableStream(ABC):
 
     def start(self, drain: bool = False) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
-        writer = self.arrivals().writeStream.outputMode("update" if self.stateful else "append")
-        writer = writer.foreachBatch(self._deliver)
+        writer = self.arrivals().writeStream.foreachBatch(self._deliver)
         return start_stream(self.spark, writer, f"{self._state_dir}/progress", drain)
 
     def drain(self) -> None:
@@ -89,17 +98,6 @@ class TableStream(ABC):
         return KeyedTable(self.spark, f"{self._state_dir}/{name}", schema, keys)
 
     def _deliver(self, rows: DataFrame, number: int) -> None:
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # The stream's own session has no adaptive execution, so move the rows to the caller's.
         adaptive = empty_frame(self.spark, rows.schema).union(rows)
-        batch = Batch(adaptive, f"{stream_id or self._state_dir}/{number}")
-        if not self.stateful:
-            self.apply(batch)
-            return
-        # Reading a stateful batch commits its state, so it is read whole, and only once.
-        rows.persist()
-        try:
-            if rows.count():
-                self.apply(batch)
-        finally:
-            rows.unpersist()
+        self.apply(Batch(adaptive, batch_name(self.spark, number)))

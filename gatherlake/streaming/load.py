@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gatherlake.functions.times import in_utc
-from gatherlake.operators.frames import union_all
 from gatherlake.plans.concurrency import run_each
-from gatherlake.plans.load import accepted_rows, null_fields
+from gatherlake.plans.load import load_dataset
+from gatherlake.sources.files import FileSystem
 from gatherlake.sources.inbox import Inbox
 from gatherlake.sources.raw import RawTables
-from gatherlake.sources.schemas import DATASETS, TEXT, extend
-from gatherlake.sources.validation import check_fields
-from gatherlake.streaming.base import FILES_PER_BATCH, start_stream
+from gatherlake.sources.schemas import DATASETS
+from gatherlake.streaming.base import FILES_PER_BATCH, batch_name, start_stream
 
 
 def start_loading(
@@ -28,35 +25,18 @@ def start_loading(
 ) -> list[StreamingQuery]:
     """Start one stream per dataset that appends each landed file's good records exactly once.
 
-    Rows carry their file's name, and their batch's time as ``loaded_at``. Each batch's number of
-    skipped records appears in the stream's progress as the metric ``load.rejected``.
+    The streams only find the files, at most ``max_files`` to a batch. Each batch is an ordinary
+    load, so it can share its table with others. Rows carry their file's name and time of landing.
     """
     spark = inbox.spark
 
     def start(dataset: str) -> StreamingQuery:
-        checked = check_fields(inbox.watch(dataset, max_files), DATASETS[dataset], inbox.dialect)
-        observed = checked.observe("load", F.count("reason").alias("rejected"))
-        rows = accepted_rows(observed, dataset, in_utc(F.current_timestamp()))
-        writer = rows.writeStream.format("parquet")
-        writer = writer.option("path", RawTables(spark, raw_dir).path(dataset))
+        def load(landed: DataFrame, number: int) -> None:
+            paths = [file.path for file in landed.take(max_files)]
+            load_dataset(inbox, dataset, raw_dir, paths=paths, name=batch_name(spark, number))
+
+        FileSystem(spark, raw_dir).make_folder(RawTables(spark, raw_dir).path(dataset))
+        writer = inbox.watch(dataset, max_files).writeStream.foreachBatch(load)
         return start_stream(spark, writer, f"{state_dir}/{dataset}", drain)
 
     return run_each(spark, start, datasets)
-
-
-def loaded_files(
-    spark: SparkSession, raw_dir: str, datasets: Sequence[str] = tuple(DATASETS)
-) -> DataFrame:
-    """Per file, the rows that the raw tables hold from it and the null fields among them."""
-
-    def rows(dataset: str) -> DataFrame:
-        reader = spark.read.schema(extend(DATASETS[dataset], file_name=TEXT))
-        return reader.parquet(RawTables(spark, raw_dir).path(dataset)).select(
-            "file_name", F.lit(dataset).alias("dataset"), null_fields(dataset).alias("nulls")
-        )
-
-    return (
-        union_all(map(rows, datasets))
-        .groupBy("file_name", "dataset")
-        .agg(F.count("*").alias("loaded"), F.sum("nulls").alias("null_fields"))
-    )

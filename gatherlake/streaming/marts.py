@@ -1,24 +1,16 @@
 """Keep a mart current as the rows of its source table arrive."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatherlake.marts import BRIDGE, EVENTS, GROUPS, MEMBERSHIPS, Mart, MemberDimension
-from gatherlake.operators.conform import MISFIT
-from gatherlake.operators.upsert import MATCHED, merged_rows
 from gatherlake.periods import utc_now
 from gatherlake.plans.export import export_stored
-from gatherlake.plans.refresh import row_count
-from gatherlake.sources.keyed_table import ACTION, INSERT, REJECT, REMOVE, UPDATE, KeyedTable
 from gatherlake.sources.lease import exclusive
 from gatherlake.sources.raw import RawTables
 from gatherlake.streaming.base import FILES_PER_BATCH, INTERVAL_SECONDS, Batch, TableStream
 
-log = logging.getLogger(__name__)
-
 # Frozen values depend on batching, so here they have no say in which updated values win a tie.
 STREAMED_MEMBERS = MemberDimension(ties_first=MemberDimension.updated)
 
@@ -29,9 +21,9 @@ STREAMABLE = (GROUPS, STREAMED_MEMBERS, EVENTS, MEMBERSHIPS, BRIDGE)
 class MartStream(TableStream):
     """Merge each batch into the stored mart, so that a late, older row never wins.
 
-    The stream keeps each key's winning source row in a table of its own. A batch competes with
-    those alone, and no raw history is read again. Lookup tables are read as they are at each
-    batch; a change in them reaches a mart row with that row's next arrival.
+    A batch competes with the winners that the mart keeps, in one scan and one write of it. A winner
+    that does not fit withdraws its key's row, or batching would show. Lookup tables are read as
+    they are at each batch; a change in them reaches a mart row with that row's next arrival.
     """
 
     def __init__(
@@ -46,57 +38,24 @@ class MartStream(TableStream):
         max_files: int = FILES_PER_BATCH,
     ):
         """``as_of`` fixes the day to which tenure counts; ``export_dir`` is renewed per batch."""
-        if mart.name not in {streamable.name for streamable in STREAMABLE}:
+        if not mart.incremental:
             raise ValueError(f"{mart.name} cannot be merged batch by batch")
         super().__init__(raw, state_dir, max_files)
         self._mart, self._marts_dir = mart, marts_dir
         self._as_of, self._export_dir = as_of, export_dir
 
     def arrivals(self) -> DataFrame:
-        return self._mart.clean(self._watch(self._mart.source))
+        return self._watch(self._mart.source)
 
     def apply(self, batch: Batch) -> None:
-        winners = self._winners(batch)
-        with exclusive(self.spark, self._marts_dir, [self._mart.name], patience=INTERVAL_SECONDS):
-            table, now = self._mart.table(self.spark, self._marts_dir), utc_now()
-            batch.write_once(
-                table,
-                lambda: self._changes(table, winners, now),
-                run_at=now.isoformat(),
-                rows_before=row_count(table),
-            )
+        mart, marts_dir = self._mart, self._marts_dir
+        with exclusive(self.spark, marts_dir, [mart.name], patience=INTERVAL_SECONDS) as confirm:
+            table = mart.table(self.spark, marts_dir, confirm)
+            if table.note("batch") != batch.name:
+                options = {"as_of": self._as_of, "withdraw": True, "batch": batch.name}
+                table.merge_arrivals(self.raw, batch.rows, utc_now(), **options)
             if self._export_dir:
-                export_stored(self.spark, self._marts_dir, self._export_dir, [self._mart])
-        misfits = table.last_run.counts[REJECT] + table.last_run.counts[REMOVE]
-        if misfits:
-            log.warning("%s: %d rows do not fit and were set aside", self._mart.name, misfits)
+                export_stored(self.spark, marts_dir, self._export_dir, [mart], guard=confirm)
 
     def result(self) -> DataFrame:
         return self._mart.table(self.spark, self._marts_dir).read()
-
-    def _winners(self, batch: Batch) -> DataFrame:
-        """The best row so far of every key in the batch."""
-        mart, rows = self._mart, batch.rows
-        best_in_batch = mart.choose(rows, self.raw)
-        if set(rows.columns) == set(mart.keys):
-            return best_in_batch
-        table = self._table("winners", best_in_batch.schema, *mart.keys)
-
-        def contest() -> DataFrame:
-            rivals = table.matching(rows).select(*rows.columns).unionByName(rows)
-            return mart.choose(rivals, self.raw).withColumn(ACTION, F.lit(UPDATE))
-
-        batch.write_once(table, contest)
-        return table.last_written()
-
-    def _changes(self, table: KeyedTable, winners: DataFrame, now: datetime) -> DataFrame:
-        """A winner that does not fit withdraws the stored row, or batching would show."""
-        mart = self._mart
-        stored = table.around(winners, mart.keys)
-        staged = mart.finish(winners, self.raw, self._as_of or now)
-        merged = merged_rows(stored, staged, mart.keys, mart.updated, now)
-        fits = F.isnull(MISFIT)
-        action = F.when(F.col(MATCHED), F.when(fits, UPDATE).otherwise(REMOVE)).otherwise(
-            F.when(fits, INSERT).otherwise(REJECT)
-        )
-        return merged.select(*mart.schema.names, MISFIT, action.alias(ACTION))

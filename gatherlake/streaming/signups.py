@@ -1,7 +1,8 @@
 """Streams over people joining groups.
 
 A join, or an event's announcement, counts once if any of its rows was loaded within a week of the
-time it states.
+time it states. Repeats are recognised on a stored timeline rather than behind a watermark, so files
+may arrive in any order and in any batches, and no row is ever dropped for coming late.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,10 +13,10 @@ from gatherlake.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_s
 from gatherlake.operators.frames import not_null, union_all
 from gatherlake.operators.intervals import count_following
 from gatherlake.operators.key_filter import narrowed
-from gatherlake.scratch import write_measured
 from gatherlake.sources.keyed_table import ACTION, REMOVE, UPDATE, KeyedTable
 from gatherlake.sources.schemas import LONG, TEXT, TIME, declare
 from gatherlake.streaming.base import Batch, TableStream
+from gatherlake.streaming.timeline import extend_timeline
 
 LATENESS_DAYS = 7
 SESSION_GAP = 30 * MINUTE
@@ -30,31 +31,17 @@ def _timely(rows: DataFrame, subject: str, time: str) -> DataFrame:
 
 
 class _JoinStream(TableStream):
-    """A stream that sees each join once. Its files must arrive in the order of ``loaded_at``.
-
-    The watermark that bounds Spark's state then never passes a join that counts, so the results
-    do not depend on batching.
-    """
-
-    stateful = True
+    """A stream that sees each join once."""
 
     def arrivals(self) -> DataFrame:
-        """``member_id`` and ``second`` of the joins that no earlier batch held.
+        return _timely(self._watch("members"), "member_id", "joined")
 
-        An aggregation merges the copies of a row before the shuffle, whereas ``dropDuplicates``
-        would send them all to one task.
-        """
-        # Watermarks need a timestamp with a zone; going by seconds keeps the session's out of it.
-        times = {"happened": F.timestamp_seconds("second"), "batch_time": F.current_timestamp()}
-        return (
-            _timely(self._watch("members"), "member_id", "joined")
-            .withColumns(times)
-            .withWatermark("happened", f"{LATENESS_DAYS + 1} days")
-            .groupBy("member_id", "group_id", "happened")
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .select("member_id", F.unix_seconds("happened").alias("second"))
-        )
+    def _unseen(self, batch: Batch, table: KeyedTable) -> DataFrame:
+        """The joins of a batch that no earlier run of ``table`` has had."""
+        join, run = batch.rows.columns, table.next_run
+        recent = extend_timeline(f"{self._state_dir}/timeline", batch.rows, run)
+        firsts = narrowed(recent, batch.rows, join).groupBy(*join).agg(F.min("run").alias("run"))
+        return firsts.where(F.col("run") == run).drop("run")
 
 
 class JoinWindows(_JoinStream):
@@ -64,7 +51,7 @@ class JoinWindows(_JoinStream):
 
     def apply(self, batch: Batch) -> None:
         windows = self._windows()
-        batch.write_once(windows, lambda: self._raised_counts(windows, batch.rows))
+        batch.write_once(windows, lambda: self._raised(windows, self._unseen(batch, windows)))
 
     def result(self) -> DataFrame:
         return self._windows().read()
@@ -72,7 +59,7 @@ class JoinWindows(_JoinStream):
     def _windows(self) -> KeyedTable:
         return self._table("windows", self._WINDOWS, "window_start")
 
-    def _raised_counts(self, windows: KeyedTable, joins: DataFrame) -> DataFrame:
+    def _raised(self, windows: KeyedTable, joins: DataFrame) -> DataFrame:
         sliding = F.window(F.timestamp_seconds("second"), "1 hour", "15 minutes")
         additions = (
             joins.groupBy(sliding)
@@ -99,7 +86,7 @@ class JoinSessions(_JoinStream):
 
     def apply(self, batch: Batch) -> None:
         sessions = self._sessions()
-        batch.write_once(sessions, lambda: self._merged(sessions, batch.rows))
+        batch.write_once(sessions, lambda: self._merged(sessions, self._unseen(batch, sessions)))
 
     def result(self) -> DataFrame:
         return self._sessions().read()
@@ -176,13 +163,9 @@ class JoinsAfterAnnouncement(TableStream):
         return self._table("counts", self._COUNTS, "event_id", "group_id", "created")
 
     def _recount(self, counts: KeyedTable, arrived: DataFrame) -> DataFrame:
-        # Named after the run that it feeds, so a repeated batch replaces its own first attempt.
         timeline = f"{self._state_dir}/timeline"
-        addition = f"{timeline}/run={counts.next_run}"
-        arrived, seen = write_measured(arrived, addition, earliest=F.min("second"))
-        recent = self.spark.read.schema(arrived.schema).parquet(timeline).drop("run")
-        recent = recent.where(F.col("second") > (seen["earliest"] or 0) - FOLLOW_UP)
-        recent = narrowed(recent, arrived, ["group_id"]).distinct()
+        recent = extend_timeline(timeline, arrived, counts.next_run, reach=FOLLOW_UP)
+        recent = narrowed(recent, arrived, ["group_id"]).drop("run").distinct()
 
         announcements = recent.where("event_id IS NOT NULL")
         joins = recent.where("event_id IS NULL")

@@ -21,7 +21,7 @@ def _sides(
 ) -> tuple[DataFrame, DataFrame]:
     stored = mart.rebuilt(RawTables(spark, raw_dir, loaded_through=last_run), last_run)
     raw, later = RawTables(spark, raw_dir), RawTables(spark, raw_dir, loaded_after=last_run)
-    batch = mart.finish(mart.choose(mart.clean(later[mart.source]), raw), raw, AS_OF)
+    batch = mart.stage(raw, AS_OF, later[mart.source])
     return stored, batch.where(F.isnull(MISFIT)).drop(MISFIT)
 
 

@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gatherlake.sources.schemas import DATASETS, LANDED_RECORDS, raw_schema
+from gatherlake.sources.schemas import DATASETS, LANDED_RECORDS, LONG, TEXT, declare, raw_schema
 
 FIRST_LOAD = datetime(2026, 1, 1)
 
+_FILE_TABLES = {
+    "landed_records": LANDED_RECORDS,
+    "inbox_lines": declare(
+        line_id=LONG, dataset=TEXT, file_name=TEXT, line_no=LONG, line_text=TEXT
+    ),
+}
+
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame of tuples."""
@@ -35,7 +42,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def add_rows(root: Path, **tables: Sequence[Mapping]) -> str:
     """Append a file to each named table; columns left out are null, other tables start empty."""
     schemas = {f"{dataset}_raw": raw_schema(dataset) for dataset in DATASETS}
-    for table, schema in {**schemas, "landed_records": LANDED_RECORDS}.items():
+    for table, schema in (schemas | _FILE_TABLES).items():
         folder, rows = root / f"{table}.parquet", tables.pop(table.removesuffix("_raw"), [])
         if rows or not folder.exists():
             assert all(set(row) <= set(schema.names) for row in rows), table
@@ -47,6 +54,11 @@ def add_rows(root: Path, **tables: Sequence[Mapping]) -> str:
     return str(root)
 
 
+def record(dataset: str, **values: object) -> str:
+    """A dataset's CSV record with the given fields and all others empty."""
+    return ",".join(str(values.get(name, "")) for name in DATASETS[dataset].names)
+
+
 def land_file(
     path: Path, records: Sequence[str], at: datetime = FIRST_LOAD, end: str = "\n"
 ) -> None:
@@ -62,10 +74,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB finds over the tables in a folder."""
     connection = duckdb.connect()
     try:
-        for table in [*(f"{dataset}_raw" for dataset in DATASETS), "landed_records"]:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
     finally:
@@ -104,14 +115,17 @@ def components_of(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

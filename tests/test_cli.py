@@ -4,12 +4,8 @@ import pytest
 
 from gatherlake import cli
 from gatherlake.definitions import expand
-from gatherlake.sources.schemas import DATASETS
-from tests.support import add_rows, land_file, run_sql, tuples
-
-
-def record(dataset, **values):
-    return ",".join(str(values.get(name, "")) for name in DATASETS[dataset].names)
+from gatherlake.periods import utc_now
+from tests.support import add_rows, land_file, record, run_sql, tuples
 
 
 @pytest.fixture
@@ -62,6 +58,12 @@ def test_a_report_takes_its_parameters_as_options(run, sample_dir):
     assert set(tuples(result, "venue_rank")) == {(1,), (2,)}
 
 
+def test_a_report_is_dated_now_unless_told_otherwise(run, tmp_path):
+    raw, started = add_rows(tmp_path, groups=[{"group_id": 1}]), utc_now()
+    ((stamp,),) = tuples(run("report", "dim_groups", "--raw", raw), "processed_at")
+    assert started <= stamp <= utc_now()
+
+
 def test_a_stream_drains_tables_that_are_single_files(run, sample_dir, tmp_path):
     totals = run("stream", "venue_totals", "--raw", sample_dir, "--state", tmp_path, "--drain")
     sql = expand("SELECT venue_id, true_events, true_rsvps FROM ({{venue_total_reconciliation}})")

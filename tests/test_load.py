@@ -2,18 +2,19 @@
 
 import csv
 import gzip
+import random
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from gatherlake.plans.load import load_raw, quarantined
+from gatherlake.plans.load import load_inbox, load_raw, quarantined
 from gatherlake.sources.dialect import INCOMING
 from gatherlake.sources.exports import export_csv, read_export
 from gatherlake.sources.inbox import Inbox
 from gatherlake.sources.raw import RawTables
-from tests.support import frame, land_file, tuples
+from tests.support import frame, land_file, settings, tuples
 
 # Made-up category records, each with the row it becomes.
 GOOD = {
@@ -98,12 +99,91 @@ def test_a_mistyped_inbox_does_not_empty_the_tables(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_line_ends_and_null_tokens_can_be_changed(spark, tmp_path):
-    land_file(tmp_path / "categories.csv.gz", ['1,NA,it\'s,"z"', "2,a,b,c"], end="\r\n")
-    dialect = replace(INCOMING, line_end="\r\n", null_tokens=("it's",))
+def test_null_tokens_can_be_changed(spark, tmp_path):
+    land_file(tmp_path / "categories.csv.gz", ['1,NA,it\'s,"z"'])
+    dialect = replace(INCOMING, null_tokens=("it's",))
     load_raw(spark, str(tmp_path), str(tmp_path), datasets=["categories"], dialect=dialect)
-    rows = RawTables(spark, str(tmp_path))["categories"]
-    assert tuples(rows) == [(1, "NA", None, "z"), (2, "a", "b", "c")]
+    assert tuples(RawTables(spark, str(tmp_path))["categories"]) == [(1, "NA", None, "z")]
+
+
+def test_one_inbox_takes_both_line_ends_and_accounts_for_every_record(spark, tmp_path):
+    # Made-up files, with blank lines put in on purpose.
+    files = {
+        "mixed[1]": 'h\r\n1,a,b,NULL\r\n\r\n2,"x\r\n\n9,y,z,z",b,"c\r"\r\n\n3,a,b,"c\r"\n4,é,b,c',
+        "header only": '"two\nlines"\r\n',
+        "blank end": "h\n5,a,b,c\n\n",
+    }
+    (tmp_path / "in/categories").mkdir(parents=True)
+    for name, text in files.items():
+        content = gzip.compress(text.encode("latin-1"))
+        (tmp_path / f"in/categories/{name}.csv.gz").write_bytes(content)
+
+    report = load_inbox(spark, str(tmp_path / "in"), str(tmp_path))
+
+    assert tuples(report) == [
+        ("blank end.csv.gz", "categories", 1, 1, 0, 3),
+        ("header only.csv.gz", "categories", 0, 0, 0, 0),
+        ("mixed[1].csv.gz", "categories", 4, 2, 1, 23),
+    ]
+    assert tuples(RawTables(spark, str(tmp_path / "raw"))["categories"]) == [
+        (1, "a", "b", None),
+        (2, "x\r\n\n9,y,z,z", "b", "c\r"),
+        (3, "a", "b", "c\r"),
+        (4, "é", "b", "c"),
+        (5, "a", "b", "c"),
+    ]
+    rejects = quarantined(spark, str(tmp_path / "quarantine"))
+    assert tuples(rejects, "file_name", "record_no", "reason", "record_text") == [
+        ("blank end.csv.gz", 2, "field_count", ""),
+        ("mixed[1].csv.gz", 2, "field_count", ""),
+        ("mixed[1].csv.gz", 4, "field_count", ""),
+    ]
+
+
+@pytest.mark.parametrize("lines_per_batch", ["1", "7", "10000"])
+def test_records_do_not_depend_on_where_batches_of_lines_end(spark, tmp_path, lines_per_batch):
+    draw = random.Random(3)
+    fields = ["", "a", '5" x', '""', '"\n"', '"a""\r\n"",\n\nb"', '",\n"""']
+    files = {
+        f"topics_{number}.csv.gz": [
+            ",".join(draw.choices(fields, k=draw.randrange(4))) for _ in range(20 * number)
+        ]
+        for number in range(4)
+    }
+    for name, records in files.items():
+        land_file(tmp_path / name, records, end=draw.choice(["\n", "\r\n"]))
+    options = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch,
+        "spark.sql.files.openCostInBytes": "0",
+    }
+
+    with settings(spark, options):
+        found = Inbox(spark, str(tmp_path)).read("topics")
+        assert tuples(found, "file_name", "record_no", "record_text") == [
+            (name, *numbered) for name in files for numbered in enumerate(files[name], start=1)
+        ]
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path, append):
+    file = tmp_path / "venues.csv.gz"
+    land_file(file, [venue(number) for number in range(200)])
+    load_raw(spark, str(tmp_path), str(tmp_path), datasets=["venues"])
+    # Cut off on purpose.
+    file.write_bytes(file.read_bytes()[:-20])
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load_raw(spark, str(tmp_path), str(tmp_path), datasets=["venues"], append=append)
+
+    assert RawTables(spark, str(tmp_path))["venues"].count() == 200
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    folder, rows = str(tmp_path / "export"), spark.range(3)
+    export_csv(rows, folder)
+    with pytest.raises(Exception, match="made-up outage"):
+        export_csv(rows.where("assert_true(id < 2, 'made-up outage') IS NULL"), folder)
+    assert tuples(read_export(spark, folder, rows.schema)) == [(0,), (1,), (2,)]
 
 
 def test_the_records_of_a_large_file_are_spread_over_tasks(spark, tmp_path):

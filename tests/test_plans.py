@@ -6,9 +6,10 @@ import pytest
 
 from gatherlake.marts import GROUPS, MEMBERS, MEMBERSHIPS
 from gatherlake.operators.joins import lookup
-from gatherlake.periods import AS_OF, QUARTER_START
+from gatherlake.periods import AS_OF
 from gatherlake.quality.raw_tables import sample_memberships
 from gatherlake.sources.raw import RawTables
+from gatherlake.trace.rows import venue_event_rows, venue_replies
 from tests.support import plan_text, settings
 
 # Make a few hundred thousand rows look like a table too large to broadcast.
@@ -49,9 +50,9 @@ def test_staging_reads_only_the_columns_it_uses(spark, sample_dir):
     ]
 
 
-def test_the_search_for_new_rows_reaches_the_files(spark, sample_dir):
-    renewed = MEMBERS.renewed_keys(RawTables(spark, sample_dir), QUARTER_START)
-    assert "GreaterThan(loaded_at" in plan_text(renewed)
+@pytest.mark.parametrize("job", [venue_event_rows, venue_replies])
+def test_venue_totals_scan_each_table_once(spark, sample_dir, job):
+    assert plan_text(job(spark, sample_dir)).count("FileScan") == 2
 
 
 def test_sampling_happens_before_the_shuffle(spark, sample_dir):

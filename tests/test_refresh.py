@@ -1,22 +1,26 @@
 """The refresh across runs: increments, retries, sampling and exports."""
 
 import math
+import os
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from gatherlake.definitions import definition
-from gatherlake.marts import ALL_MARTS, BRIDGE, EVENTS, GROUPS, MEMBERSHIPS, MembershipFact
+from gatherlake.marts import ALL_MARTS, BRIDGE, EVENTS, GROUPS, MEMBERS, MEMBERSHIPS, MembershipFact
+from gatherlake.marts.groups import GroupDimension
 from gatherlake.operators.key_filter import MIN_BYTES_SETTING
 from gatherlake.plans.backfill import QUARTER_HOURLY, refresh_sampled
 from gatherlake.plans.builds import export_marts
 from gatherlake.plans.export import export_stored
+from gatherlake.plans.load import load_raw
 from gatherlake.plans.monitor import freshness
 from gatherlake.plans.refresh import SAMPLE_PERCENTS, refresh
-from gatherlake.sources.lease import TableBusy, exclusive
+from gatherlake.sources.lease import LeaseLost, TableBusy, exclusive
 from gatherlake.sources.raw import RawTables
-from tests.support import add_rows, run_sql, settings, tuples
+from gatherlake.trace.storage import export_listing
+from tests.support import FIRST_LOAD, add_rows, land_file, record, run_sql, settings, tuples
 
 RUNS = [datetime(2026, 2, 1) + timedelta(minutes=15 * step) for step in range(4)]
 
@@ -80,11 +84,77 @@ def test_a_mart_larger_than_its_source_gets_no_key_twice(lake):
     assert (report.inserted, report.matched, report.untouched) == (0, 1, 499)
 
 
-def test_looking_back_finds_a_load_that_finished_after_the_previous_run(lake):
-    lake.run(1, [GROUPS], {"groups": [{"group_id": 1}]})
-    add_rows(lake.folder, groups=[{"group_id": 2, "loaded_at": RUNS[1] - timedelta(minutes=1)}])
-    lake.run(2, [GROUPS], lookback=timedelta(minutes=5))
-    assert lake.rows(GROUPS, "group_id") == [(1,), (2,)]
+@pytest.mark.parametrize("large_from", ["0", str(2**40)], ids=["large", "small"])
+def test_a_load_stamped_hours_before_the_previous_run_is_merged_at_any_size(lake, large_from):
+    stale = {"loaded_at": RUNS[0] - timedelta(hours=5), "group_name": "stale"}
+    with settings(lake.spark, {MIN_BYTES_SETTING: large_from}):
+        lake.run(0, [GROUPS], {"groups": [{"group_id": n, "group_name": "fresh"} for n in (1, 2)]})
+        add_rows(lake.folder, groups=[stale | {"group_id": n} for n in (2, 3)])
+        (report,) = lake.run(1, [GROUPS])
+
+    assert (report.staged, report.inserted, report.matched, report.untouched) == (2, 1, 1, 1)
+    assert lake.rows(GROUPS, "group_id", "group_name", "processed_at") == [
+        (1, "fresh", RUNS[0]),
+        (2, "fresh", RUNS[1]),
+        (3, "stale", RUNS[1]),
+    ]
+
+
+def test_a_run_without_new_rows_stamps_only_the_venues(lake):
+    arrived = {
+        "groups": [{"group_id": 1}],
+        "members": [{"member_id": 1, "group_id": 1}],
+        "events": [{"event_id": "e", "event_name": "", "group_id": 1}],
+        "groups_topics": [{"group_id": 1, "topic_id": 1}],
+        "topics": [{"topic_id": 1}],
+        "venues": [{"venue_id": 1}],
+    }
+    lake.run(0, ALL_MARTS, arrived)
+    reports = lake.run(1, ALL_MARTS)
+    assert [(r.inserted, r.matched, r.row_count) for r in reports] == [(0, 0, 1)] * 5 + [(0, 1, 1)]
+
+
+def test_memberships_are_merged_without_opening_the_files_of_earlier_runs(lake):
+    def member(group, day, name):
+        joined = datetime(2026, 1, day)
+        return {"member_id": 1, "group_id": group, "joined": joined, "member_name": name}
+
+    first = {"groups": [{"group_id": 1}], "members": [member(1, 9, "a"), member(2, 8, "b")]}
+    lake.run(0, [MEMBERS, MEMBERSHIPS], first)
+    (consumed,) = (lake.folder / "members_raw.parquet").iterdir()
+    status = consumed.stat()
+    # Corrupted on purpose, so that any read of it would fail.
+    consumed.write_bytes(bytes(status.st_size))
+    os.utime(consumed, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    second = {"groups": [{"group_id": 2}], "members": [member(1, 3, "late")]}
+    lake.run(1, [MEMBERS, MEMBERSHIPS], second)
+
+    assert lake.rows(MEMBERS, "member_name", "processed_at") == [("a", RUNS[1])]
+    assert lake.rows(MEMBERSHIPS, "group_id", "member_name") == [(1, "a"), (2, "b")]
+
+
+def test_a_replaced_raw_table_is_merged_in_full(lake):
+    raw = RawTables(lake.spark, str(lake.folder))
+    for run_at, name, landed in ((RUNS[0], "first", RUNS[0]), (RUNS[1], "redone", FIRST_LOAD)):
+        group = record("groups", group_id=1, group_name=name)
+        land_file(lake.folder / "groups.csv.gz", [group], landed)
+        load_raw(lake.spark, raw.root, raw.root, datasets=["groups"])
+        refresh(raw, lake.marts_dir, run_at, marts=[GROUPS])
+    assert lake.rows(GROUPS, "group_name") == [("redone",)]
+
+
+def test_a_writer_that_has_lost_its_lease_publishes_nothing(lake):
+    class Evicted(GroupDimension):
+        def enrich(self, chosen, raw, as_of):
+            for claim in (lake.folder / "marts/_claims").iterdir():
+                claim.unlink()
+            return chosen
+
+    lake.run(0, [GROUPS], {"groups": [{"group_id": 1}]})
+    with pytest.raises(LeaseLost):
+        lake.run(1, [Evicted()], {"groups": [{"group_id": 2}]})
+    assert lake.rows(GROUPS, "group_id") == [(1,)]
 
 
 def test_old_events_enter_once_their_group_arrives_or_has_grown_enough(lake):
@@ -92,7 +162,7 @@ def test_old_events_enter_once_their_group_arrives_or_has_grown_enough(lake):
     events = [event | {"event_id": name, "group_id": n} for name, n in (("big", 1), ("new", 2))]
     (first,) = lake.run(0, [EVENTS], {"events": events, "groups": [{"group_id": 1, "members": 1}]})
     lake.run(1, [EVENTS])
-    misfits = tuples(EVENTS.table(lake.spark, lake.marts_dir).last_misfits())
+    misfits = tuples(EVENTS.table(lake.spark, lake.marts_dir).misfits())
 
     lake.run(2, [EVENTS], {"groups": [{"group_id": 1, "members": 100}, {"group_id": 2}]})
 
@@ -179,3 +249,19 @@ def test_export_summary_describes_the_files_on_disk(spark, sample_dir, mart_size
         expected.append((mart.name, header, mart_sizes[mart.name], len(sizes), sum(sizes)))
     assert summary == sorted(expected)
     assert (tmp_path / "unrelated.txt").exists()
+
+
+def test_the_listing_of_an_export_gives_true_sizes_and_times_and_misfits_are_logged(
+    spark, tmp_path, caplog
+):
+    event = {"event_id": "e", "event_name": "", "group_id": 1, "maybe_rsvp_count": 10}
+    raw = add_rows(tmp_path, events=[event], groups=[{"group_id": 1, "members": 1}])
+
+    listing = export_listing(spark, raw).withColumn("modified", F.unix_millis("modified")).collect()
+
+    assert {file.mart for file in listing} == {mart.name for mart in ALL_MARTS}
+    for file in listing:
+        status = os.stat(file.path.removeprefix("file:"))
+        assert f"/{file.mart}/part-" in file.path
+        assert (file.length, file.modified) == (status.st_size, status.st_mtime_ns // 10**6)
+    assert caplog.messages == ["events_analytics: 1 rows do not fit and were left out"]

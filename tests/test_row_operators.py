@@ -9,7 +9,7 @@ import hypothesis
 import pytest
 from hypothesis import strategies as st
 
-from gatherlake.operators.conform import conform_or_fail
+from gatherlake.operators.conform import conform
 from gatherlake.operators.key_filter import MIN_BYTES_SETTING, KeyFilter, without_keys
 from gatherlake.operators.sampling import sample_rows
 from gatherlake.operators.upsert import upsert
@@ -48,12 +48,13 @@ def test_upsert_refuses_a_key_that_the_batch_has_twice(spark):
         upsert(frame(spark, TARGET, []), source, ["id"], [], NOW).collect()
 
 
-def test_strict_conforming_rounds_and_fails_on_overflow(spark):
-    schema, ddl = declare(minutes=LONG, rating=RATING), "minutes double, rating double"
-    fitting = conform_or_fail(frame(spark, ddl, [(1.5, 9.994), (-2.5, None)]), schema)
-    assert tuples(fitting) == [(-3, None), (2, Decimal("9.99"))]
-    with pytest.raises(Exception, match="does not fit: rating=10.0"):
-        conform_or_fail(frame(spark, ddl, [(1.0, 10.0)]), schema).collect()
+def test_conforming_rounds_and_reports_an_overflow(spark):
+    rows = frame(spark, "minutes double, rating double", [(1.5, 9.994), (-2.5, None), (1.0, 10.0)])
+    assert tuples(conform(rows, declare(minutes=LONG, rating=RATING))) == [
+        (-3, None, None),
+        (1, None, "rating=10.0"),
+        (2, Decimal("9.99"), None),
+    ]
 
 
 def test_samples_depend_on_key_and_seed_alone(spark):

@@ -8,8 +8,9 @@ import pytest
 
 from gatherlake.operators.key_filter import MIN_BYTES_SETTING
 from gatherlake.scratch import scratch_dir
+from gatherlake.sources.files import FileSystem
 from gatherlake.sources.keyed_table import KeyedTable
-from gatherlake.sources.lease import TableBusy, exclusive
+from gatherlake.sources.lease import LeaseLost, TableBusy, exclusive
 from gatherlake.sources.schemas import LONG, TEXT, declare
 from tests.support import frame, settings, tuples
 
@@ -22,11 +23,11 @@ def open_table(spark, path):
 
 def test_runs_add_up_across_snapshots(spark, tmp_path):
     runs = [
-        ([(1, "a", "insert"), (2, "a", "insert"), (3, "a", "skip")], {1: "a", 2: "a"}),
-        ([(1, "b", "update"), (2, "b", "reject")], {1: "b", 2: "a"}),
-        ([(1, None, "remove"), (3, "c", "insert")], {2: "a", 3: "c"}),
-        ([(2, None, "remove"), (3, "d", "reject"), (4, "d", "insert")], {3: "c", 4: "d"}),
-        ([(1, "e", "insert")], {1: "e", 3: "c", 4: "d"}),
+        ([(1, "a", "update"), (2, "a", "update")], {1: "a", 2: "a"}),
+        ([(1, "b", "update")], {1: "b", 2: "a"}),
+        ([(1, None, "remove"), (3, "c", "update")], {2: "a", 3: "c"}),
+        ([(2, None, "remove"), (4, "d", "update")], {3: "c", 4: "d"}),
+        ([(1, "e", "update")], {1: "e", 3: "c", 4: "d"}),
     ]
     assert tuples(open_table(spark, tmp_path).read()) == []
     for changes, expected in runs:
@@ -38,9 +39,9 @@ def test_runs_add_up_across_snapshots(spark, tmp_path):
 
 def test_a_large_snapshot_and_small_changes_are_filtered_alike(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), declare(id=LONG, value=TEXT), ["id", "value"])
-    first = spark.range(5000).selectExpr("id", "md5(string(id)) AS value", "'insert' AS action")
+    first = spark.range(5000).selectExpr("id", "md5(string(id)) AS value", "'update' AS action")
     table.write(first)
-    table.write(frame(spark, CHANGES, [(1, "later", "insert"), (2, "later", "insert")]))
+    table.write(frame(spark, CHANGES, [(1, "later", "update"), (2, "later", "update")]))
 
     with settings(spark, {MIN_BYTES_SETTING: "20000"}):
         rows = table.around(spark.range(1, 2), ["id"])
@@ -48,13 +49,14 @@ def test_a_large_snapshot_and_small_changes_are_filtered_alike(spark, tmp_path):
     assert tuples(rows, "id") == [(1,), (1,)]
 
 
-def test_files_of_an_unfinished_run_are_ignored_and_then_replaced(spark, tmp_path):
-    open_table(spark, tmp_path).write(frame(spark, CHANGES, [(1, "a", "insert")]))
-    frame(spark, CHANGES, [(2, "half", "insert")]).write.parquet(f"{tmp_path}/run=00000001")
+def test_files_of_an_unfinished_run_are_ignored(spark, tmp_path):
+    open_table(spark, tmp_path).write(frame(spark, CHANGES, [(1, "a", "update")]))
+    unfinished = f"{tmp_path}/run=00000001/attempt=a0"
+    frame(spark, CHANGES, [(2, "half", "update")]).write.parquet(unfinished)
 
     table = open_table(spark, tmp_path)
     assert tuples(table.read()) == [(1, "a")]
-    table.write(frame(spark, CHANGES, [(3, "b", "insert")]))
+    table.write(frame(spark, CHANGES, [(3, "b", "update")]))
     assert tuples(table.read()) == [(1, "a"), (3, "b")]
 
 
@@ -92,6 +94,27 @@ def test_a_working_job_keeps_its_claim_beyond_the_lease(spark, tmp_path):
             pass
 
 
+def test_a_job_learns_that_its_claim_could_not_be_renewed(spark, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("made-up outage")
+
+    with exclusive(spark, str(tmp_path), ["a"], seconds=2) as confirm:
+        confirm()
+        monkeypatch.setattr(FileSystem, "write_text", fail)
+        time.sleep(2.1)
+        with pytest.raises(LeaseLost) as lost:
+            confirm()
+    assert "made-up outage" in str(lost.value.__cause__)
+
+
+def test_of_two_writers_of_the_same_run_only_the_first_counts(spark, tmp_path):
+    first, second = open_table(spark, tmp_path), open_table(spark, tmp_path)
+    first.write(frame(spark, CHANGES, [(1, "first", "update")]))
+    with pytest.raises(OSError, match="Could not move"):
+        second.write(frame(spark, CHANGES, [(1, "second", "update")]))
+    assert tuples(open_table(spark, tmp_path).read()) == [(1, "first")]
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -4,16 +4,18 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from gatherlake.marts import BRIDGE, EVENTS, MEMBERSHIPS, VENUES
+from gatherlake.marts import BRIDGE, EVENTS, GROUPS, MEMBERSHIPS, VENUES
 from gatherlake.plans.export import exported_rows
-from gatherlake.plans.load import load_raw
+from gatherlake.plans.load import load_raw, loaded_files
 from gatherlake.sources.inbox import Inbox
 from gatherlake.sources.raw import RawTables
+from gatherlake.streaming.base import await_all
 from gatherlake.streaming.events import StatusLog, VenueTotals
-from gatherlake.streaming.load import loaded_files, start_loading
+from gatherlake.streaming.load import start_loading
 from gatherlake.streaming.marts import STREAMED_MEMBERS, MartStream
 from gatherlake.streaming.signups import JoinsAfterAnnouncement, JoinSessions, JoinWindows
-from tests.support import add_rows, land_file, tuples
+from gatherlake.streaming.timeline import extend_timeline
+from tests.support import add_rows, frame, land_file, tuples
 
 DAY = 24 * 60
 
@@ -62,7 +64,7 @@ def mart_stream(mart, **options):
     return lambda raw, state: MartStream(raw, state, mart, f"{state}/marts", **options)
 
 
-def test_a_late_older_member_row_does_not_win_and_frozen_columns_stay(replay):
+def test_a_late_older_member_row_does_not_win_and_frozen_columns_stay(replay, tmp_path):
     def member(number, minutes, name):
         return join(number, minutes, loaded=99) | {"member_name": name, "country": name}
 
@@ -75,6 +77,18 @@ def test_a_late_older_member_row_does_not_win_and_frozen_columns_stay(replay):
         (1, "newer", "newer"),
         (2, "newer", "older"),
     ]
+    written = {file.parents[2].name for file in (tmp_path / "state").rglob("*.parquet")}
+    assert written == {"dim_members"}
+
+
+def test_a_streamed_group_keeps_the_frozen_values_of_its_first_batch(replay):
+    def version(minutes, text):
+        names = ("group_name", "category_name", "city", "country", "organizer_name")
+        texts = dict.fromkeys(names, text)
+        return {"groups": [{"group_id": 1, "members": minutes, "loaded_at": at(minutes), **texts}]}
+
+    result = replay(mart_stream(GROUPS), version(1, "old"), version(2, "new"))
+    assert tuples(result.drop("processed_at")) == [(1, "new", "old", "old", "old", 2, None, "old")]
 
 
 def test_memberships_merge_on_both_key_columns(replay):
@@ -191,18 +205,54 @@ def test_joins_follow_an_announcement_whichever_arrives_first(replay):
     assert tuples(result) == [("early", 1, at(10), 3, at(10)), ("late", 1, at(0), 3, at(9))]
 
 
-def test_each_landed_file_is_loaded_once_across_restarts(spark, tmp_path):
+@pytest.mark.parametrize("stream", [JoinWindows, JoinSessions])
+def test_joins_count_alike_in_one_batch_and_file_by_file_out_of_order(spark, tmp_path, stream):
+    year = 365 * DAY
+    add_rows(tmp_path, members=[join(1, 2 * year), join(2, 0), join(2, 50)])
+    add_rows(tmp_path, members=[join(3, year), join(1, 2 * year + 5), join(2, 0)])
+    raw = RawTables(spark, add_rows(tmp_path, members=[join(2, 25), join(3, year), join(4, -year)]))
+
+    def result(max_files):
+        started = stream(raw, str(tmp_path / f"state-{max_files}"), max_files)
+        started.drain()
+        return tuples(started.result())
+
+    by_file = result(1)
+    assert by_file == result(1000)
+    assert sum(row[-1] for row in by_file) == 7 * (4 if stream is JoinWindows else 1)
+
+
+def test_a_batch_opens_only_the_days_of_the_timeline_that_are_in_reach(spark, tmp_path):
+    day = 60 * DAY
+    for run, second in enumerate([0, 6 * day, 7 * day + 5, 9 * day]):
+        arrived = frame(spark, "second long", [(second,)])
+        recent = extend_timeline(str(tmp_path), arrived, run, reach=2 * day)
+    assert tuples(recent) == [(7 * day + 5, 2), (9 * day, 3)]
+    assert {file.split("/")[-2] for file in recent.inputFiles()} == {"day=7", "day=9"}
+
+
+def test_each_landed_file_is_streamed_once_into_a_table_that_batch_loads_share(spark, tmp_path):
     inbox, raw, datasets = tmp_path / "in", str(tmp_path / "raw"), ["groups_topics", "topics"]
+    land_file(tmp_path / "batch/groups_topics.csv.gz", ["1,ab,c,2"])
     for number in (1, 2):
-        land_file(inbox / f"groups_topics_{number}.csv.gz", ["1,NA,,2", "bad"] * number, at(number))
-        state = str(tmp_path / "state")
-        source = Inbox(spark, str(inbox))
-        for query in start_loading(source, raw, state, datasets=datasets, drain=True):
-            query.awaitTermination()
+        load_raw(spark, str(tmp_path / "batch"), raw, datasets=datasets, append=number > 1)
+        # The second file is a month older than the first.
+        records, landed = ["1,NA,,2", "bad"] * number, at(-30 * DAY * number)
+        land_file(inbox / f"groups_topics_{number}.csv.gz", records, landed)
+        source, state = Inbox(spark, str(inbox)), str(tmp_path / "state")
+        await_all(start_loading(source, raw, state, datasets=datasets, drain=True))
 
     assert tuples(loaded_files(spark, raw, datasets)) == [
-        ("groups_topics_1.csv.gz", "groups_topics", 1, 2),
-        ("groups_topics_2.csv.gz", "groups_topics", 2, 4),
+        ("groups_topics.csv.gz", "groups_topics", 2, 0, 6),
+        ("groups_topics_1.csv.gz", "groups_topics", 1, 2, 0),
+        ("groups_topics_2.csv.gz", "groups_topics", 2, 4, 0),
     ]
-    with pytest.raises(ValueError, match="fed by a stream"):
-        load_raw(spark, str(inbox), raw, datasets=datasets, append=True)
+
+
+def test_a_large_streamed_file_is_checked_and_written_by_several_tasks(spark, tmp_path):
+    land_file(tmp_path / "in/groups_topics.csv.gz", [f"{n},a,b,{n * n}" for n in range(500)])
+    inbox, datasets = Inbox(spark, str(tmp_path / "in"), bytes_per_task=500), ["groups_topics"]
+    state = str(tmp_path / "state")
+    await_all(start_loading(inbox, str(tmp_path), state, datasets=datasets, drain=True))
+    stored = RawTables(spark, str(tmp_path))["groups_topics"]
+    assert stored.count() == 500 and len(stored.inputFiles()) > 1
