@@ -80,20 +80,21 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in that shard, gapless from 0 in hashed order.
 
-    No task sees a whole shard: rows are numbered in runs of about ``run_rows`` at most, and each
+    No task sees a whole shard: rows are numbered in runs of about ``run_rows``, and each
     run is offset by the sizes of those before it.
 
-    Only ``key`` decides the shard, so equal, empty, null or long texts make no difference. Null is
-    a key like any other. Rows that share a key all stay, in adjacent slots in no fixed order.
-    Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
+    Only ``key`` decides the shard, and only ``doc_id`` the order in it, so even the rows of one key
+    are numbered by many tasks. Empty, null and long texts make no difference, and null is a key
+    like any other. Rows that share an id all stay, in adjacent slots in no fixed order. Columns
+    named ``shard`` or ``slot`` are replaced, and no rows give no rows.
     """
     runs = math.ceil(max(docs.count() / run_rows, _MIN_RUNS) / max(len(layout), 1))
-    position = seeded_hash(seed, F.lit("slot"), key)
+    position = seeded_hash(seed, F.lit("slot"), "doc_id")
     placed = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         draw_shard(key, layout, seed).alias("shard"),
         F.pmod(position, F.lit(runs)).alias("run"),
-        F.struct(position, key).alias("position"),
+        F.struct(position, "doc_id").alias("position"),
     )
     so_far = Window.partitionBy("shard").orderBy("run")
     before = F.sum("count").over(so_far) - F.col("count")

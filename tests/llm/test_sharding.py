@@ -60,6 +60,13 @@ def test_slots_are_gapless_and_every_row_is_written(spark, tmp_path, broadcast_b
     assert written.where(written["shard"] != draw_shard("doc_id", even_layout(3))).isEmpty()
 
 
+def test_equal_texts_can_be_kept_together(spark):
+    docs = documents(spark, [(n, str(n) if n % 3 else "copy") for n in range(300)])
+    sharded = assign_shards(docs, even_layout(4), key="text")
+    assert len(set(tuples(sharded, "text", "shard"))) == 201
+    assert len(set(tuples(sharded, "shard", "slot"))) == 300
+
+
 def test_no_rows_give_no_rows(spark):
     assert tuples(assign_shards(documents(spark, []), even_layout(2))) == []
 
