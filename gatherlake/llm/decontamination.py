@@ -65,8 +65,8 @@ def find_leaks(
 
     Texts of any length are searched whole. Null and wordless texts match nothing, and an item of
     fewer than ``min_words`` words only a document of just those words. Repeated documents are
-    reported again, items that share an id once, and null ids as null. Other columns are ignored,
-    and an empty side gives no rows.
+    reported again, repeated items once, and null ids as null. Other columns are ignored, and an
+    empty side gives no rows.
     """
     return _leaks(docs, benchmark, settings).select("identity.doc_id", "*").drop("identity")
 
@@ -102,7 +102,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     batches = math.ceil(items.size / settings.batch_bytes)
     corpus = CorpusModel(docs, settings.sample_size) if batches else None
     for number in range(batches):
-        batch = items.rows.where(F.pmod(F.xxhash64("item_id"), F.lit(batches)) == number)
+        batch = items.rows.where(F.pmod(F.xxhash64(*items.rows.columns), F.lit(batches)) == number)
         table = batch.toArrow().sort_by([(name, "ascending") for name in batch.columns]).to_pydict()
         sought = Passages(table["text"])
         if len(sought.terms):
@@ -131,21 +131,21 @@ class _LeakFinder:
         stated = Words(answers)
         given = np.split(stated.hashes(), stated.bounds[1:-1])
         whole = np.split(sought.hashes, sought.words.bounds[1:-1])
-        closing = [(a if len(a) else w[-_CLOSING_WORDS:]).tobytes() for a, w in zip(given, whole)]
-        self._items = [(item_ids[owner], closing[owner]) for owner in sought.owners]
+        self._answers = [a if len(a) else w[-_CLOSING_WORDS:] for a, w in zip(given, whole)]
+        self._items, self._item_ids = sought.owners.tolist(), item_ids
 
     def describe(self, texts: list[str]) -> list[list]:
         """For each text, its best match with every item that it gives away."""
         passages, best = Passages(texts), [{} for _ in texts]
         for found, sought, cosine in self._index.search(passages.terms, self._least):
             if evidence := self._check(passages, found, sought):
-                match, item_id = (*evidence, min(cosine, 1.0), -found), self._items[sought][0]
+                match, item = (*evidence, min(cosine, 1.0), -found), self._items[sought]
                 matches = best[passages.owners[found]]
-                matches[item_id] = max(match, matches.get(item_id, match))
+                matches[item] = max(match, matches.get(item, match))
 
-        def leak(item_id: int | None, overlap: float, answered: bool, cosine: float, at: int):
+        def leak(item: int, overlap: float, answered: bool, cosine: float, at: int) -> tuple:
             start, end = passages.words.offsets(passages.starts[-at], passages.ends[-at] - 1)
-            return item_id, int(start), int(end), cosine, overlap, answered
+            return self._item_ids[item], int(start), int(end), cosine, overlap, answered
 
         return [[[leak(item, *match) for item, match in matches.items()] for matches in best]]
 
@@ -161,6 +161,6 @@ class _LeakFinder:
         shared = common_subsequence(wanted, around(_ITEM_REACH).tolist())
         if shared < settings.min_words and not shared == len(wanted) == last - first:
             return None
-        answered = self._items[sought][1] in around(_ANSWER_REACH).tobytes()
+        answered = self._answers[self._items[sought]].tobytes() in around(_ANSWER_REACH).tobytes()
         needed = settings.min_overlap_answered if answered else settings.min_overlap
         return (shared / len(wanted), answered) if shared / len(wanted) >= needed else None
