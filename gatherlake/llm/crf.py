@@ -115,7 +115,7 @@ def _messages(
     """What the words before each word say about it.
 
     The recursion runs at all positions at once, and again wherever the message before has changed.
-    A chain forgets quickly, so a few rounds give what a loop over the words would.
+    A chain forgets quickly, so a few sweeps give what a loop over the words would.
     """
 
     def passed_on(belief: np.ndarray) -> np.ndarray:

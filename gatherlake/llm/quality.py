@@ -79,25 +79,25 @@ def text_features(words: Words) -> np.ndarray:
 
 
 def preference_pairs(
-    docs: DataFrame, labels: DataFrame, per_class: int = 5000, rounds: int = 2
+    docs: DataFrame, labels: DataFrame, per_class: int = 5000, deals: int = 2
 ) -> DataFrame:
     """Pairs of a ``winner`` and a ``loser`` text, from a ``label`` of 1 or 0 per ``doc_id``.
 
-    At most ``per_class`` documents of either label are used. In each of the ``rounds`` they are
+    At most ``per_class`` documents of either label are used. In each of the ``deals`` they are
     hashed into small buckets, where each meets the first of the other label. Pairs thus grow with
     the labels and not with their square. Of rows that share an id one is used.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, per_class)
     sample = materialize(keep_first(sample, ["doc_id"], [F.col("text")]), "quality-sample")
     rarer = min(sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    draws = F.array(*(seeded_hash(number + 1, "doc_id") for number in range(rounds)))
-    drawn = sample.select("label", "text", F.posexplode(draws).alias("round", "draw")).withColumn(
+    draws = F.array(*(seeded_hash(number + 1, "doc_id") for number in range(deals)))
+    drawn = sample.select("label", "text", F.posexplode(draws).alias("deal", "draw")).withColumn(
         "bucket", F.pmod("draw", F.lit(max(rarer // _BUCKET_DOCUMENTS, 1)))
     )
-    rivals = keep_first(drawn, ["round", "bucket", "label"], [F.col("draw")]).selectExpr(
-        "round", "bucket", "1 - label AS label", "text AS rival"
+    rivals = keep_first(drawn, ["deal", "bucket", "label"], [F.col("draw")]).selectExpr(
+        "deal", "bucket", "1 - label AS label", "text AS rival"
     )
-    return lookup(drawn, rivals, ["round", "bucket", "label"]).selectExpr(
+    return lookup(drawn, rivals, ["deal", "bucket", "label"]).selectExpr(
         "IF(label = 1, text, rival) AS winner", "IF(label = 1, rival, text) AS loser"
     )
 

@@ -7,6 +7,8 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+# Kana and Chinese characters, which are written without spaces and count as a word each.
+_UNSPACED = range(0x3040, 0xA000)
 
 
 class Words:
@@ -21,8 +23,10 @@ class Words:
         self.points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
         self.text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         letters = map_characters(self.points, _folded, np.uint64)
-        edges = np.flatnonzero(np.diff(letters != 0, prepend=False))
-        self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
+        inside = letters != 0
+        links = inside & ((self.points < _UNSPACED.start) | (self.points >= _UNSPACED.stop))
+        self.starts = np.flatnonzero(inside & ~(links & np.roll(links, 1)))
+        self.ends = np.flatnonzero(inside & ~(links & np.roll(links, -1))) + 1
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
         self.owners = np.repeat(np.arange(len(texts)), self.counts)

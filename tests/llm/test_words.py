@@ -16,7 +16,7 @@ def test_words_are_found_and_hash_alike_exactly_if_they_are_alike(texts):
     expected = [
         (number, *match.span(), match[0].lower())
         for number, text in enumerate(texts)
-        for match in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)
+        for match in regex.finditer(r"中|(?:(?!中)[\p{L}\p{M}\p{N}])+", text)
     ]
     words = Words(texts)
     every = np.arange(len(words))
