@@ -1,4 +1,7 @@
-"""The reporting period that jobs use unless they are given other dates. All times are UTC."""
+"""The reporting period that jobs use unless they are given other dates. All times are UTC.
+
+It is fixed, so that results can be reproduced. The command line moves it along to end now.
+"""
 
 from datetime import datetime, timezone
 
