@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gatherlake.llm.tasks import Batches, text_chunks
+from gatherlake.llm.tasks import Batches, text_slices
 from gatherlake.llm.tokenizer import Tokenizer, read_ranks
 
 _SEQUENCES = (
@@ -25,6 +25,7 @@ _SEQUENCES = (
     " doc_offsets array<long>"
 )
 _TOKENS_PER_BATCH = 2**19
+_TEXT_BYTES_AT_A_TIME = 2**23
 
 
 class _Piece(NamedTuple):
@@ -137,8 +138,7 @@ def _piece_pools(
 ) -> Iterator[list[_Piece]]:
     """The pieces of consecutive documents, about ``matrix_tokens`` tokens at a time."""
     pool, tokens = [], 0
-    for number, (doc_id, text) in enumerate(_documents(batches)):
-        ids = tokenizer.encode(text)
+    for number, (doc_id, ids) in enumerate(_encoded(batches, tokenizer)):
         pool += [_Piece(doc_id, number, i, ids[i : i + length]) for i in range(0, len(ids), length)]
         if (tokens := tokens + len(ids)) >= matrix_tokens:
             yield pool
@@ -146,10 +146,10 @@ def _piece_pools(
     yield pool
 
 
-def _documents(batches: Batches) -> Iterator[tuple[int | None, str]]:
+def _encoded(batches: Batches, tokenizer: Tokenizer) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
-        texts = (text for chunk in text_chunks(batch["text"]) for text in chunk)
-        yield from zip(batch["doc_id"].to_pylist(), texts)
+        for part in text_slices(batch["text"], _TEXT_BYTES_AT_A_TIME):
+            yield from zip(batch["doc_id"][part].to_pylist(), tokenizer.encode(batch["text"][part]))
 
 
 def _sequence(pieces: list[_Piece], tokenizer: Tokenizer, length: int) -> dict:

@@ -25,9 +25,14 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(sizes)]) if b > a]
 
 
+def text_slices(column: pa.Array, limit: int) -> list[slice]:
+    """Cut a column into runs of whole texts of about ``limit`` bytes together."""
+    return bounded_slices(pc.binary_length(column).fill_null(0).to_numpy(), limit)
+
+
 def text_chunks(column: pa.Array) -> Iterator[list[str]]:
     """Runs of whole texts of about ``CHUNK_BYTES`` together, in order. Null reads as empty."""
-    for part in bounded_slices(pc.binary_length(column).fill_null(0).to_numpy(), CHUNK_BYTES):
+    for part in text_slices(column, CHUNK_BYTES):
         yield [text or "" for text in column[part].to_pylist()]
 
 

@@ -2,19 +2,21 @@
 
 import base64
 import os
-import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from gatherlake.llm.tasks import ranges
+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The split pattern that the published byte-level vocabularies were trained with.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# No match of that pattern runs across the start of such a space.
-_WORD_BREAK = re.compile(r" (?=\S)")
-_CACHED_WORDS, _CACHED_LENGTH = 250_000, 40
+# That pattern starts a new match at every space but one before white space or the end.
+_LOOSE_SPACE = r" ([\s\v\x85\p{Z}]|$)"
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -33,31 +35,37 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens={}
         )
-        self._words = _WordIds(self.encoding, self.dtype)
+        self._token_bytes = np.zeros(self.end_id, np.int64)
+        self._token_bytes[list(table.values())] = list(map(len, table))
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text, then ``end_id``. Null reads as empty.
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, then ``end_id``. Most words recur, so their ids are remembered."""
-        first, *others = _WORD_BREAK.split(text)
-        rest = np.frombuffer(b"".join(map(self._words.__getitem__, others)), self.dtype)
-        parts = [self.encoding.encode_ordinary(first), rest, [self.end_id]]
-        return np.concatenate(parts, dtype=self.dtype, casting="unsafe")
+        Most words recur, so each distinct one is encoded once. A text's first word has no space
+        before it and is encoded apart, as is all of a text with loose spaces.
+        """
+        texts = texts.fill_null("")
+        is_loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
+        words = pc.split_pattern(pc.if_else(is_loose, "", texts), " ")
+        heads = pc.if_else(is_loose, texts, pc.list_element(words, 0)).to_pylist()
+        others = pc.list_slice(words, 1)
+        ids, starts = self._encode_words(others.flatten().dictionary_encode())
+        tails = np.split(ids, starts[others.offsets.to_numpy()[1:-1]])
+        end = np.array([self.end_id], self.dtype)
+        return [np.concatenate([self._ids(head), tail, end]) for head, tail in zip(heads, tails)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that :meth:`encode` turned into these ids."""
         return self.encoding.decode(ids[ids != self.end_id].tolist(), errors="strict")
 
+    def _encode_words(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each follow a space, end to end, and where each word's start."""
+        distinct, uses = words.dictionary, words.indices.to_numpy()
+        ids = self._ids(" ".join(["", *distinct.to_numpy(zero_copy_only=False)]))
+        bounds = np.cumsum(np.r_[0, pc.binary_length(distinct).to_numpy() + 1])
+        starts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
+        counts = np.diff(starts)[uses]
+        return ids[ranges(starts[uses], counts)], np.cumsum(np.r_[0, counts])
 
-class _WordIds(dict):
-    """The ids, as bytes, of words that follow a space."""
-
-    def __init__(self, encoding: tiktoken.Encoding, dtype: np.dtype):
-        super().__init__()
-        self._encode, self._dtype = encoding.encode_ordinary, dtype
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encode(" " + word), self._dtype).tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_LENGTH:
-            self[word] = ids
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(self.dtype)
