@@ -3,7 +3,8 @@
 Beside its row in the mart, each key keeps the source row that currently wins for it. New rows
 compete with those winners alone, so no raw history is read again. A key that cannot enter the mart
 yet, because its group is unknown or a value does not fit, is held with its winner but no stamp, and
-is invisible until a later merge lets it in.
+is invisible until a later merge lets it in. A merge of all raw rows starts a new ``generation``,
+and winners of older ones no longer count, since their rows have left the raw table.
 """
 
 import logging
@@ -19,7 +20,7 @@ from gatherlake.operators.frames import union_all
 from gatherlake.operators.upsert import STAMP
 from gatherlake.sources.keyed_table import ACTION, UPDATE, KeyedTable
 from gatherlake.sources.raw import RawTables
-from gatherlake.sources.schemas import TEXT, extend
+from gatherlake.sources.schemas import LONG, TEXT, extend
 
 if TYPE_CHECKING:
     from gatherlake.marts.base import Mart
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 WINNER = "winner"
 READY = "ready"
+_BOOKKEEPING = (MISFIT, WINNER, "generation")
 
 # What a merge can do with a key. A key that waits for its group or topic is none of these.
 OUTCOMES = ("inserted", "matched", "passed_over", "rejected", "withdrawn")
@@ -44,7 +46,8 @@ class StoredMart:
         guard: Callable[[], None] | None = None,
     ):
         self._mart, self._keys, self._guard = mart, list(mart.keys), guard
-        schema = extend(mart.schema, **{MISFIT: TEXT, WINNER: mart.candidate_schema(spark)})
+        kept = dict(zip(_BOOKKEEPING, (TEXT, mart.candidate_schema(spark), LONG)))
+        schema = extend(mart.schema, **kept)
         self._table = KeyedTable(spark, f"{marts_dir}/{mart.name}", schema, mart.keys)
 
     @property
@@ -72,12 +75,13 @@ class StoredMart:
 
     def misfits(self) -> DataFrame:
         """The keys whose winning row is set aside, each with the value that does not fit."""
-        return self._table.read().where(F.isnotnull(MISFIT)).select(*self._keys, MISFIT)
+        misfits = self._table.read().where(self._is_current).where(F.isnotnull(MISFIT))
+        return misfits.select(*self._keys, MISFIT)
 
     def held_candidates(self) -> DataFrame:
         """The winners that a change in another table might let in."""
         held = self._table.read().where(F.isnull(STAMP) | F.isnotnull(MISFIT))
-        return held.select(f"{WINNER}.*")
+        return self._winners(held)
 
     def merge_all(
         self, raw: RawTables, run_at: datetime, drawn: Column | None = None, **notes: Any
@@ -86,6 +90,7 @@ class StoredMart:
         mart = self._mart
         staged = mart.contest(mart.clean(raw[mart.source]), raw, run_at)
         if drawn is None:
+            notes["generation"] = self._table.next_run
             self._merge(staged, self._table.read(), run_at, notes)
         else:
             staged = staged.withColumn("drawn", drawn)
@@ -115,7 +120,7 @@ class StoredMart:
         if self.exists:
             stored.persist()
         try:
-            rivals = union_all([stored.select(f"{WINNER}.*"), mart.clean(arrived), *others])
+            rivals = union_all([self._winners(stored), mart.clean(arrived), *others])
             staged, due = mart.contest(rivals, raw, as_of or run_at), "true"
             if others:
                 staged = staged.join(renewed.withColumn("renewed", F.lit(True)), keys, "left")
@@ -124,6 +129,13 @@ class StoredMart:
         finally:
             stored.unpersist()
 
+    @property
+    def _is_current(self) -> Column:
+        return F.col("generation") == (self.note("generation") or 0)
+
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self._is_current).select(f"{WINNER}.*")
+
     def _merge(
         self,
         staged: DataFrame,
@@ -137,6 +149,8 @@ class StoredMart:
     ) -> None:
         """Merge the ``due`` keys, and keep any new winner of those that are ``remembered``."""
         mart, keys, counts = self._mart, self._keys, Observation()
+        earlier = self._table.last_run.notes if self.exists else {"generation": 0}
+        notes = earlier | notes | {"run_at": run_at.isoformat(), "rows_before": self.row_count}
         rest = [name for name in self._table.schema.names if name not in keys]
         outcome = f"""CASE WHEN NOT {READY} THEN 'waiting'
                            WHEN {MISFIT} IS NOT NULL AND present AND {withdraw} THEN 'withdrawn'
@@ -148,22 +162,20 @@ class StoredMart:
         takes |= dict.fromkeys(mart.frozen, "outcome = 'inserted'")
         stamp = f"""CASE WHEN {merges} THEN TIMESTAMP_NTZ '{run_at.isoformat()}'
                          WHEN outcome != 'withdrawn' THEN old.{STAMP} END AS {STAMP}"""
-        as_before = f"{WINNER} <=> old.{WINNER} AND {MISFIT} <=> old.{MISFIT}"
+        as_before = " AND ".join(f"{name} <=> old.{name}" for name in _BOOKKEEPING)
         changes = (
             staged.join(stored.select(*keys, F.struct(*rest).alias("old")), keys, "left")
             .selectExpr("*", f"old.{STAMP} IS NOT NULL AS present")
-            .selectExpr("*", outcome)
+            .selectExpr("*", outcome, f"{notes['generation']}L AS generation")
             # Observed in the writing stage, where Spark counts a retried task only once.
             .observe(counts, *(F.expr(f"count_if(outcome = '{o}') AS `{o}`") for o in OUTCOMES))
             .where(f"{merges} OR outcome = 'withdrawn' OR {remembered} AND NOT ({as_before})")
             .selectExpr(
                 *keys,
                 *(f"IF({when}, {name}, old.{name}) AS {name}" for name, when in takes.items()),
-                *(stamp, MISFIT, WINNER, f"'{UPDATE}' AS {ACTION}"),
+                *(stamp, *_BOOKKEEPING, f"'{UPDATE}' AS {ACTION}"),
             )
         )
-        earlier = self._table.last_run.notes if self.exists else {}
-        notes = earlier | notes | {"run_at": run_at.isoformat(), "rows_before": self.row_count}
         self._table.write(changes, counts, self._guard, **notes)
         if misfits := self.counts["rejected"] + self.counts["withdrawn"]:
             log.warning("%s: %d rows do not fit and were set aside", mart.name, misfits)

@@ -99,7 +99,7 @@ def load_dataset(
             files.move(good, f"{table}/{load}")
         else:
             files.move(good, f"{draft}/table/{load}")
-            files.replace(table, f"{draft}/table", f"{LOAD_PREFIX}.*")
+            files.replace(table, f"{draft}/table", rf"{LOAD_PREFIX}.*|part-.*\.parquet")
     report = {"dataset": dataset, **counts.get}
     log.info("%(dataset)s: loaded %(loaded)d records and rejected %(rejected)d", report)
     return report

@@ -32,7 +32,7 @@ def start_loading(
 
     def start(dataset: str) -> StreamingQuery:
         def load(landed: DataFrame, number: int) -> None:
-            paths = [file.path for file in landed.take(max_files)]
+            paths = [file.path for file in landed.collect()]
             load_dataset(inbox, dataset, raw_dir, paths=paths, name=batch_name(spark, number))
 
         FileSystem(spark, raw_dir).make_folder(RawTables(spark, raw_dir).path(dataset))

@@ -3,6 +3,7 @@
 import math
 import os
 from datetime import datetime, timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,17 @@ from gatherlake.plans.refresh import SAMPLE_PERCENTS, refresh
 from gatherlake.sources.lease import LeaseLost, TableBusy, exclusive
 from gatherlake.sources.raw import RawTables
 from gatherlake.trace.storage import export_listing
-from tests.support import FIRST_LOAD, add_rows, land_file, record, run_sql, settings, tuples
+from tests.awkward import awkward_tables
+from tests.support import (
+    FIRST_LOAD,
+    add_rows,
+    assert_same_rows,
+    land_file,
+    record,
+    run_sql,
+    settings,
+    tuples,
+)
 
 RUNS = [datetime(2026, 2, 1) + timedelta(minutes=15 * step) for step in range(4)]
 
@@ -134,14 +145,33 @@ def test_memberships_are_merged_without_opening_the_files_of_earlier_runs(lake):
     assert lake.rows(MEMBERSHIPS, "group_id", "member_name") == [(1, "a"), (2, "b")]
 
 
-def test_a_replaced_raw_table_is_merged_in_full(lake):
+def test_a_replaced_raw_table_is_merged_in_full_and_its_old_rows_no_longer_compete(lake):
     raw = RawTables(lake.spark, str(lake.folder))
-    for run_at, name, landed in ((RUNS[0], "first", RUNS[0]), (RUNS[1], "redone", FIRST_LOAD)):
-        group = record("groups", group_id=1, group_name=name)
-        land_file(lake.folder / "groups.csv.gz", [group], landed)
-        load_raw(lake.spark, raw.root, raw.root, datasets=["groups"])
+    loads = [((1, 2), "first", RUNS[0]), ((1,), "redone", FIRST_LOAD), ((2,), "added", FIRST_LOAD)]
+    for run_at, (ids, name, landed) in zip(RUNS, loads):
+        groups = [record("groups", group_id=number, group_name=name) for number in ids]
+        land_file(lake.folder / "groups.csv.gz", groups, landed)
+        load_raw(lake.spark, raw.root, raw.root, datasets=["groups"], append=name == "added")
         refresh(raw, lake.marts_dir, run_at, marts=[GROUPS])
-    assert lake.rows(GROUPS, "group_name") == [("redone",)]
+    assert lake.rows(GROUPS, "group_id", "group_name") == [(1, "redone"), (2, "added")]
+
+
+@pytest.mark.parametrize("mart", [EVENTS, BRIDGE], ids=lambda mart: mart.name)
+def test_loads_in_any_order_merge_as_if_all_raw_rows_were_staged_again(lake, mart):
+    tables, expected = awkward_tables(seed=2), {}
+    for number, run_at in enumerate(RUNS[:3]):
+        brought = {name: tables[name][number::3] for name in mart.datasets}
+        brought["groups"] = [g for g in tables["groups"] if (g["group_id"] or 0) % 3 == number]
+        raw = RawTables(lake.spark, add_rows(lake.folder, **brought))
+        refresh(raw, lake.marts_dir, run_at, marts=[mart])
+
+        key_of = itemgetter(*mart.keys)
+        renewed = set(map(key_of, brought[mart.source]))
+        for row in mart.rebuilt(raw, run_at).collect():
+            stored = expected.setdefault(key_of(row), row.asDict())
+            if key_of(row) in renewed:
+                stored |= {name: row[name] for name in (*mart.updated, "processed_at")}
+    assert_same_rows(lake.rows(mart), [tuple(row.values()) for row in expected.values()])
 
 
 def test_a_writer_that_has_lost_its_lease_publishes_nothing(lake):
