@@ -7,7 +7,7 @@ whereas a factor model would have to score every member against every group.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherlake.entities import MEMBERSHIP, membership_spans
@@ -91,9 +91,13 @@ def _follow_on_groups(members: DataFrame, picks: int, small_basket: int) -> Data
     scored = lookup(directed, momentum, ["next_group"]).selectExpr(
         "group_id", "next_group", f"shared / (size + {SHRINKAGE}) * momentum AS score"
     )
-    order = Window.partitionBy("group_id").orderBy(*latest("score"), *smallest("next_group"))
-    page = F.floor((F.row_number().over(order) - 1) / _PAGE)
-    return materialize(scored.withColumn("page", page), "follow-on-groups")
+    # A large group's list may name every other, so it is ranked in bands of similar scores.
+    scored = materialize(scored, "follow-on-groups")
+    ordered = scored.selectExpr("*", "struct(-score AS cost, next_group) AS order", "1 AS one")
+    band = F.floor(-8 * F.log(F.col("score") + 1e-30))
+    ranked = running_sums(ordered, ["group_id"], "order", band, place="one")
+    paged = ranked.selectExpr(*scored.columns, f"(place - 1) DIV {_PAGE} AS page")
+    return materialize(paged, "follow-on-pages")
 
 
 def _list_tops(members: DataFrame, lists: DataFrame, picks: int) -> DataFrame:
