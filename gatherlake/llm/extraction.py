@@ -7,7 +7,7 @@ job is one pass without a shuffle.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -43,9 +43,11 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    elements, blocks = read_page(html)
-    blocks = _without_furniture(elements, blocks)
-    if not blocks:
+    elements, everything = read_page(html)
+    for wrappers in _page_wrappers(elements, everything):
+        if blocks := _without_furniture(elements, everything, wrappers):
+            break
+    else:
         return ""
     page = _ScoredPage(elements, blocks)
     tops, kept = page.article_parts(), set()
@@ -67,20 +69,33 @@ def _totals(
     return totals
 
 
-def _without_furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> list[Block]:
-    """Drop what the markup itself calls furniture, except for an article's own headline.
+def _page_wrappers(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[set[Element]]:
+    """The elements that may just wrap the page, even if they are forms or suspiciously named.
 
-    A form or a suspiciously named element is spared if it wraps the page: it then holds most of the
-    text, and a title or the article.
+    First those that hold most of the text and a title or the article. Then, in case that leaves no
+    text at all, any around something that seems to be content.
     """
+
+    def around(is_sought: Callable[[Element], bool]) -> set[Element]:
+        found = set()
+        for element in reversed(elements[1:]):
+            if element in found or is_sought(element):
+                found |= {element, element.parent}
+        return found
+
     chars = _totals(elements, blocks, lambda block: len(block.text))
-    around_landmark, dropped, own_headers = set(), set(), set()
-    for element in reversed(elements):
-        if element in around_landmark or element.tag in ("article", "main", "h1"):
-            around_landmark.add(element.parent)
+    landmarks = around(lambda element: element.tag in ("article", "main", "h1"))
+    yield {element for element in landmarks if 2 * chars[element] > chars[elements[0]]}
+    yield around(lambda element: element.seems_content)
+
+
+def _without_furniture(
+    elements: Sequence[Element], blocks: Sequence[Block], wrappers: set[Element]
+) -> list[Block]:
+    """Drop what the markup itself calls furniture, except for an article's own headline."""
+    dropped, own_headers = set(), set()
     for element in elements[1:]:
-        wraps = element in around_landmark and 2 * chars[element] > chars[elements[0]]
-        marked = element.is_furniture or element.seems_furniture and not wraps
+        marked = element.is_furniture or element.seems_furniture and element not in wrappers
         if marked or element.parent in dropped:
             dropped.add(element)
             opens = element.is_header and element.article and element.parent not in dropped

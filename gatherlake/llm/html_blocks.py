@@ -63,6 +63,8 @@ class Element:
 
     def __init__(self, tag: str, parent: "Element | None", style: str, names: frozenset[str]):
         self.tag, self.parent, self.style = tag, parent, style
+        # A heading or a table row may well be called a header.
+        names = names - {"header"} if tag in PROSE_TAGS else names
         self.is_furniture = tag in _FURNITURE_TAGS or bool(names & _DISCUSSION_NAMES)
         self.seems_furniture = tag == "form" or bool(names & _FURNITURE_NAMES)
         self.seems_content = tag in ("article", "main") or bool(names & _CONTENT_NAMES)

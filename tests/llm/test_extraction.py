@@ -42,6 +42,10 @@ PAGES = {
         f'<form><div class="has-sidebar"><div class="nav-open"><article>{STORY}</article>'
         "<button>Print</button></div></div></form>"
     ),
+    "a wrapper around nothing but a named box": (
+        f'<div class="layout-sidebar"><div class="post">{STORY}</div><div class="sidebar">'
+        f"{CHATTER}</div></div>"
+    ),
     "open tags": f"<head><title>x</title><article><p><b>{ONE}<br><p>Short.</b><p>{TWO}</i></div>",
 }
 
@@ -53,7 +57,8 @@ def test_the_article_is_all_that_stays(page):
 
 def test_every_kind_of_block_in_the_article_stays_in_order():
     html = f"""<article><header><h1>Flood</h1><p>Share</p></header>
-        <section><h2 id="related-work">Then</h2><p>{ONE}</p><ul><li>one<li>two</ul></section>
+        <section><h2 id="related-work" class="header">Then</h2><p>{ONE}</p>
+        <ul><li>one<li>two</ul></section>
         <section><blockquote>Oh.</blockquote><table><tr><th>a<td>b</table>
         <pre>x  = 1 <span class="comment"># why</span></pre>
         <p><a href="/m">A map</a> <a href="/p">and photos</a></p>loose</section></article>"""
