@@ -47,7 +47,8 @@ def label_words(examples: DataFrame) -> DataFrame:
         return [word_spans(words, _carries(words, cues))]
 
     marked = annotate(examples, "text", spans, f"spans {SPANS}")
-    return marked.selectExpr("text", "IF(label = 1, spans, NULL) AS spans")
+    # Stored, because a task that ran this and the next Python step would need a worker for each.
+    return materialize(marked.selectExpr("text", "IF(label = 1, spans, NULL) AS spans"), "spans")
 
 
 def word_spans(words: Words, inside: np.ndarray) -> pa.ListArray:

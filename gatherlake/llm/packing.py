@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gatherlake.llm.tasks import Batches, text_slices
+from gatherlake.llm.tasks import BATCH_BYTES, Batches, text_slices, use_small_batches
 from gatherlake.llm.tokenizer import Tokenizer, read_ranks
 
 _SEQUENCES = (
@@ -25,7 +25,6 @@ _SEQUENCES = (
     " doc_offsets array<long>"
 )
 _TOKENS_PER_BATCH = 2**19
-_TEXT_BYTES_AT_A_TIME = 2**23
 
 
 class _Piece(NamedTuple):
@@ -115,6 +114,7 @@ def pack_documents(
                 ]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return texts.mapInArrow(pack, schema)
 
@@ -148,7 +148,7 @@ def _piece_pools(
 
 def _encoded(batches: Batches, tokenizer: Tokenizer) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
-        for part in text_slices(batch["text"], _TEXT_BYTES_AT_A_TIME):
+        for part in text_slices(batch["text"], 2 * BATCH_BYTES):
             yield from zip(batch["doc_id"][part].to_pylist(), tokenizer.encode(batch["text"][part]))
 
 

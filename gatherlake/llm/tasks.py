@@ -7,18 +7,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from gatherlake.session import apply_defaults
+
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 2**21
 # Small enough for the arrays made from a chunk to stay in the processor's cache.
 CHUNK_BYTES = 2**18
 FAN_IN = 8
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    Batches lie outside the JVM's heap on both sides, where an executor has the least room.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a run of items into slices that exceed ``limit`` by one item's size at most."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1, dtype=np.int64) // limit)) + 1
@@ -44,6 +55,7 @@ def annotate(
     Only that column travels to Python, and it does so once however the results are filtered.
     Existing columns named like a new one are replaced.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
@@ -78,6 +90,7 @@ def sum_over_tasks(
     def merge(batches: Batches) -> Batches:
         return as_row(add(part.as_py() for batch in batches for part in batch["total"]))
 
+    use_small_batches(rows.sparkSession)
     totals = rows.mapInArrow(lambda batches: as_row(summarise(batches)), "total binary")
     tasks = rows.rdd.getNumPartitions()
     while tasks > FAN_IN:
