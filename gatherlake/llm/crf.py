@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gatherlake.llm.tasks import FAN_IN, Batches, sum_over_tasks, text_chunks
+from gatherlake.llm.tasks import FAN_IN, Batches, decodable, sum_over_tasks, text_chunks
 from gatherlake.llm.training import Evaluation, minimise
 from gatherlake.llm.words import Words
 
@@ -88,7 +88,7 @@ def fit_crf(examples: DataFrame, penalty: float = 0.1, steps: int = 15) -> np.nd
     model tags nothing. ``penalty`` weighs the squared weights, and ``steps`` bounds the optimiser.
     """
     chunks = (
-        examples.select("text", "spans")
+        examples.select(decodable("text"), "spans")
         .repartition(min(FAN_IN, examples.sparkSession.sparkContext.defaultParallelism))
         .mapInArrow(_labelled_chunks, "features binary, follows binary, tags binary, inside long")
         .persist()

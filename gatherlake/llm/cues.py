@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherlake.llm.crf import PREFIXES
-from gatherlake.llm.tasks import Batches, annotate, text_chunks
+from gatherlake.llm.tasks import Batches, annotate, decodable, text_chunks
 from gatherlake.llm.words import Words, scramble
 from gatherlake.operators.dedup import top_per_key
 from gatherlake.operators.frames import spread
@@ -81,7 +81,7 @@ def _thin_copies(examples: DataFrame) -> DataFrame:
         signed = signed.withColumn(name, F.coalesce(name, F.xxhash64("text")))
         order = [F.xxhash64("text")]
         signed = top_per_key(signed, ["label", name], order, _MIN_DOCUMENTS - 1, "place")
-    return signed.select("text", "label")
+    return signed.select(decodable("text"), "label")
 
 
 def _find_cues(examples: DataFrame, known: np.ndarray) -> np.ndarray:

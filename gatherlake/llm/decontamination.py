@@ -92,9 +92,11 @@ def common_subsequence(sought: Sequence[int], words: Sequence[int]) -> int:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    answer = "string(answer)" if "answer" in benchmark.columns else "NULL"
+    answer = "make_valid_utf8(string(answer))" if "answer" in benchmark.columns else "NULL"
     items = benchmark.where(r"text RLIKE '[\\p{L}\\p{N}]'").selectExpr(
-        "bigint(item_id) AS item_id", "string(text) AS text", f"coalesce({answer}, '') AS answer"
+        "bigint(item_id) AS item_id",
+        "make_valid_utf8(text) AS text",
+        f"coalesce({answer}, '') AS answer",
     )
     items = store_sized(items.distinct(), "benchmark", F.expr("64 + octet_length(text || answer)"))
     texts = docs.select(identity(), "text")

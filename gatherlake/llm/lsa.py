@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherlake.llm.draws import uniform
-from gatherlake.llm.tasks import FAN_IN, Batches, flat_lists, ranges, sum_over_tasks, text_chunks
+from gatherlake.llm.tasks import (
+    FAN_IN,
+    Batches,
+    decodable,
+    flat_lists,
+    ranges,
+    sum_over_tasks,
+    text_chunks,
+)
 from gatherlake.llm.words import Words
 from gatherlake.scratch import materialize
 
@@ -102,7 +110,7 @@ class CorpusModel:
     """
 
     def __init__(self, docs: DataFrame, sample_size: int):
-        texts = docs.selectExpr("string(text) AS text")
+        texts = docs.select(decodable("text"))
         frequencies = sum_over_tasks(texts, _count_passages, TERMS, np.int64)
         total = int(frequencies[0])
         self.idf = np.log((total + 2) / (frequencies + 1)).astype(np.float32) + 1

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gatherlake.llm.tasks import BATCH_BYTES, Batches, text_slices, use_small_batches
+from gatherlake.llm.tasks import BATCH_BYTES, Batches, decodable, text_slices, use_small_batches
 from gatherlake.llm.tokenizer import Tokenizer, read_ranks
 
 _SEQUENCES = (
@@ -115,7 +115,7 @@ def pack_documents(
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     use_small_batches(docs.sparkSession)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = docs.select(docs["doc_id"].cast("long"), decodable("text"))
     return texts.mapInArrow(pack, schema)
 
 

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -30,6 +30,11 @@ def use_small_batches(spark: SparkSession) -> None:
     apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
+def decodable(column: str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a run of items into slices that exceed ``limit`` by one item's size at most."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1, dtype=np.int64) // limit)) + 1
@@ -68,7 +73,7 @@ def annotate(
         chunks = [as_structs(chunk) for chunk in text_chunks(texts)]
         return pa.chunked_array(chunks, pa.struct(fields)).combine_chunks()
 
-    results = described(F.col(column).cast("string"))
+    results = described(decodable(column))
     return rows.drop(*schema.names).select("*", F.inline(F.array(results)))
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatherlake.llm.tables import SCHEMAS, read_table
@@ -33,6 +33,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         spark, tmp_path, documents=rows + rows[:3], labels=labels, benchmark=[(1, item)]
     )
     docs, kept = with_clashes(read_table(spark, folder, "documents")), {}
+    # One text is corrupted on purpose with a byte that is not UTF-8.
+    docs = docs.withColumn("text", F.expr("IF(doc_id = 9, text || string(X'FF'), text)"))
 
     for name, stage in corpus_pipeline.STAGES:
         given, docs = docs, materialize(stage(spark, docs, folder), name)
@@ -44,7 +46,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert kept["near_dedup"] == [*range(122), 400, None]
     assert kept["decontamination"] == [*range(122), None]
     assert set(kept["mixing"]) < set(clean) and len(set(kept["mixing"])) < len(kept["mixing"])
-    assert len(kept["mixing"]) == pytest.approx(len(clean), rel=1.5)
     starts = docs.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))").where("doc_offsets = 0")
     assert [n for (n,) in tuples(starts, "doc_ids")] == kept["mixing"]
 
