@@ -49,9 +49,13 @@ class Mart(ABC):
         """Add the columns that come from other tables or from the date."""
         return chosen
 
-    def revived(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame | None:
-        """Old candidates that :meth:`choose` left out until the rows in ``added`` came."""
-        return None
+    def challengers(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame:
+        """The keys that ``added`` rows concern, each with its best new candidate, if it has one.
+
+        That is its ``challenger``; ``renews`` tells whether a stored row of the key is matched.
+        """
+        best = self._best_of(self.clean(self._arrivals(raw, added)), raw)
+        return best.withColumn("renews", F.lit(True))
 
     @property
     def schema(self) -> StructType:
@@ -81,11 +85,14 @@ class Mart(ABC):
         """Open the stored mart."""
         return StoredMart(spark, self, marts_dir, guard)
 
-    def contest(self, candidates: DataFrame, raw: RawTables, as_of: datetime) -> DataFrame:
+    def contest(
+        self, candidates: DataFrame, raw: RawTables, as_of: datetime, *carried: str
+    ) -> DataFrame:
         """Each key's typed row, with its ``misfit``, its ``winner`` and whether it is ``ready``."""
-        winner = f"struct({', '.join(candidates.columns)}) AS {WINNER}"
-        enriched = self.enrich(self.choose(candidates, raw).selectExpr("*", winner), raw, as_of)
-        return conform(enriched, self.columns, WINNER, f"{self.ready} AS {READY}")
+        own = ", ".join(name for name in candidates.columns if name not in carried)
+        chosen = self.choose(candidates, raw).selectExpr("*", f"struct({own}) AS {WINNER}")
+        extra = (WINNER, f"{self.ready} AS {READY}", *carried)
+        return conform(self.enrich(chosen, raw, as_of), self.columns, *extra)
 
     def stage(self, raw: RawTables, as_of: datetime, rows: DataFrame | None = None) -> DataFrame:
         """One row per key of the source table or just its ``rows``, checked for ``misfit``."""
@@ -96,6 +103,13 @@ class Mart(ABC):
         """The rows that a first run at ``run_at`` would store; writes nothing."""
         return stamped(self.stage(raw, run_at), run_at)
 
+    def _arrivals(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame:
+        return added[self.source] if self.source in added else raw[self.source].limit(0)
+
+    def _best_of(self, candidates: DataFrame, raw: RawTables) -> DataFrame:
+        challenger = f"struct({', '.join(candidates.columns)}) AS challenger"
+        return self.choose(candidates, raw).selectExpr(*self.keys, challenger)
+
 
 def stamped(staged: DataFrame, run_at: datetime) -> DataFrame:
     """The staged rows that fit, as a run at ``run_at`` would insert them."""

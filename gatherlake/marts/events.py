@@ -91,13 +91,14 @@ class EventMart(Mart):
             }
         )
 
-    def revived(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame | None:
-        """The versions that name a group which has only now arrived."""
-        if "groups" not in added:
-            return None
-        versions = [rows.groupBy("group_id").count() for rows in (added["groups"], raw["groups"])]
-        new_groups = versions[0].join(versions[1], ["group_id", "count"], "left_semi")
-        if new_groups.isEmpty():
-            return None
-        suspects = self.clean(narrowed(raw[self.source], new_groups, ["group_id"]))
-        return lookup(suspects, new_groups, ["group_id"], "left_semi")
+    def challengers(self, raw: RawTables, added: Mapping[str, DataFrame]) -> DataFrame:
+        """Even an unusable row renews its event, and a new group brings back its old versions."""
+        arrived = versions = self._arrivals(raw, added)
+        if "groups" in added:
+            new, whole = (rows["groups"].groupBy("group_id").count() for rows in (added, raw))
+            newcomers = new.join(whole, ["group_id", "count"], "left_semi")
+            suspects = narrowed(raw[self.source], newcomers, ["group_id"])
+            versions = arrived.union(lookup(suspects, newcomers, ["group_id"], "left_semi"))
+        renewed = arrived.selectExpr("event_id", "true AS renews").distinct()
+        best = self._best_of(self.clean(versions), raw)
+        return best.join(renewed, "event_id", "full").fillna({"renews": False})

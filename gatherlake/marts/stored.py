@@ -8,7 +8,7 @@ and winners of older ones no longer count, since their rows have left the raw ta
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import TYPE_CHECKING, Any
 
@@ -69,81 +69,79 @@ class StoredMart:
         """What was last noted under ``name``, if anything."""
         return self._table.note(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that readers no longer need, which a retention job may expire."""
+        return self._table.superseded_folders()
+
     def read(self) -> DataFrame:
         """The mart's current rows. A missing mart is empty."""
         return self._table.read().where(F.isnotnull(STAMP)).select(*self._mart.schema.names)
 
     def misfits(self) -> DataFrame:
         """The keys whose winning row is set aside, each with the value that does not fit."""
-        misfits = self._table.read().where(self._is_current).where(F.isnotnull(MISFIT))
-        return misfits.select(*self._keys, MISFIT)
-
-    def held_candidates(self) -> DataFrame:
-        """The winners that a change in another table might let in."""
-        held = self._table.read().where(F.isnull(STAMP) | F.isnotnull(MISFIT))
-        return self._winners(held)
+        current = self._table.read().where(F.col("generation") == self._generation)
+        return current.where(F.isnotnull(MISFIT)).select(*self._keys, MISFIT)
 
     def merge_all(
         self, raw: RawTables, run_at: datetime, drawn: Column | None = None, **notes: Any
     ) -> None:
         """Stage all raw rows, and merge every key or just those that are ``drawn``."""
-        mart = self._mart
-        staged = mart.contest(mart.clean(raw[mart.source]), raw, run_at)
+        mart, due = self._mart, F.lit(True) if drawn is None else drawn
         if drawn is None:
             notes["generation"] = self._table.next_run
-            self._merge(staged, self._table.read(), run_at, notes)
-        else:
-            staged = staged.withColumn("drawn", drawn)
-            stored = self._table.read().where(drawn)
-            self._merge(staged, stored, run_at, notes, due="drawn", remembered="drawn")
+        staged = mart.contest(mart.clean(raw[mart.source]), raw, run_at).withColumn("due", due)
+        paired = staged.join(self._packed(self._table.read().where(due)), self._keys, "left")
+        self._merge(paired, run_at, notes, remembered="due")
 
     def merge_arrivals(
         self,
         raw: RawTables,
-        arrived: DataFrame,
+        added: Mapping[str, DataFrame],
         run_at: datetime,
         *,
-        retried: DataFrame | None = None,
         as_of: datetime | None = None,
         withdraw: bool = False,
         **notes: Any,
     ) -> None:
-        """Merge the keys of the source rows that have ``arrived``, even if none of those wins.
+        """Merge the keys of the rows ``added`` to the source table, even if none of those wins.
 
-        ``retried`` candidates compete too, but only insert keys and never cause a match. A winner
+        Rows added to other tables give the keys that are held or set aside another chance. A winner
         that does not fit leaves the key's stored row alone, or takes it out with ``withdraw``.
         """
-        mart, keys = self._mart, self._keys
-        others = [] if retried is None else [retried]
-        renewed = arrived.select(*keys).distinct()
-        stored = self._table.matching(union_all(rows.select(*keys) for rows in [renewed, *others]))
-        if self.exists:
-            stored.persist()
-        try:
-            rivals = union_all([self._winners(stored), mart.clean(arrived), *others])
-            staged, due = mart.contest(rivals, raw, as_of or run_at), "true"
-            if others:
-                staged = staged.join(renewed.withColumn("renewed", F.lit(True)), keys, "left")
-                due = "renewed OR NOT present"
-            self._merge(staged, stored, run_at, notes, due=due, withdraw=withdraw)
-        finally:
-            stored.unpersist()
+        mart, keys, table = self._mart, self._keys, self._table
+        challengers = mart.challengers(raw, added)
+        if added.keys() & set(mart.lookups):
+            is_held = f"old.{STAMP} IS NULL OR old.{MISFIT} IS NOT NULL"
+            wanted = union_all([challengers, self._packed(table.read()).where(is_held)])
+            paired = challengers.join(self._packed(table.around(wanted, keys)), keys, "full")
+            paired = paired.where(f"renews IS NOT NULL OR {is_held}")
+        else:
+            paired = challengers.join(self._packed(table.around(challengers, keys)), keys, "left")
+        holder = f"IF(old.generation = {self._generation}, old.{WINNER}, NULL)"
+        rivals = paired.selectExpr(
+            "old",
+            f"renews OR old.{STAMP} IS NULL AS due",
+            f"explode(array({holder}, challenger)) AS rival",
+        )
+        candidates = rivals.where("rival IS NOT NULL").select("rival.*", "old", "due")
+        staged = mart.contest(candidates, raw, as_of or run_at, "old", "due")
+        self._merge(staged, run_at, notes, withdraw=withdraw)
 
     @property
-    def _is_current(self) -> Column:
-        return F.col("generation") == (self.note("generation") or 0)
+    def _generation(self) -> int:
+        return self.note("generation") or 0
 
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        return stored.where(self._is_current).select(f"{WINNER}.*")
+    def _packed(self, stored: DataFrame) -> DataFrame:
+        """The keys, and all else that is stored for them as ``old``."""
+        rest = [name for name in self._table.schema.names if name not in self._keys]
+        return stored.selectExpr(*self._keys, f"struct({', '.join(rest)}) AS old")
 
     def _merge(
         self,
         staged: DataFrame,
-        stored: DataFrame,
         run_at: datetime,
         notes: dict[str, Any],
         *,
-        due: str = "true",
         remembered: str = "true",
         withdraw: bool = False,
     ) -> None:
@@ -151,11 +149,10 @@ class StoredMart:
         mart, keys, counts = self._mart, self._keys, Observation()
         earlier = self._table.last_run.notes if self.exists else {"generation": 0}
         notes = earlier | notes | {"run_at": run_at.isoformat(), "rows_before": self.row_count}
-        rest = [name for name in self._table.schema.names if name not in keys]
         outcome = f"""CASE WHEN NOT {READY} THEN 'waiting'
                            WHEN {MISFIT} IS NOT NULL AND present AND {withdraw} THEN 'withdrawn'
                            WHEN {MISFIT} IS NOT NULL THEN 'rejected'
-                           WHEN {due} THEN IF(present, 'matched', 'inserted')
+                           WHEN due THEN IF(present, 'matched', 'inserted')
                            ELSE 'passed_over' END AS outcome"""
         merges = "outcome IN ('inserted', 'matched')"
         takes = dict.fromkeys(mart.updated, merges)
@@ -164,8 +161,7 @@ class StoredMart:
                          WHEN outcome != 'withdrawn' THEN old.{STAMP} END AS {STAMP}"""
         as_before = " AND ".join(f"{name} <=> old.{name}" for name in _BOOKKEEPING)
         changes = (
-            staged.join(stored.select(*keys, F.struct(*rest).alias("old")), keys, "left")
-            .selectExpr("*", f"old.{STAMP} IS NOT NULL AS present")
+            staged.selectExpr("*", f"old.{STAMP} IS NOT NULL AS present")
             .selectExpr("*", outcome, f"{notes['generation']}L AS generation")
             # Observed in the writing stage, where Spark counts a retried task only once.
             .observe(counts, *(F.expr(f"count_if(outcome = '{o}') AS `{o}`") for o in OUTCOMES))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatherlake.marts import ALL_MARTS, BRIDGE, Mart
 from gatherlake.marts.stored import StoredMart
-from gatherlake.operators.frames import small_frame, union_all
+from gatherlake.operators.frames import small_frame
 from gatherlake.operators.sampling import is_sampled
 from gatherlake.plans.concurrency import run_each
 from gatherlake.plans.export import export_stored
@@ -109,13 +109,8 @@ def _refresh_mart(
     added = raw.added_since(before) if before and mart.incremental and not full else None
     if added is None:
         table.merge_all(raw, run_at, consumed=consumed)
-        return
-    retried = None
-    if added.keys() & set(mart.lookups):
-        waiting = (table.held_candidates(), mart.revived(raw, added))
-        retried = union_all(rows for rows in waiting if rows is not None)
-    arrived = added[mart.source] if mart.source in added else raw[mart.source].limit(0)
-    table.merge_arrivals(raw, arrived, run_at, retried=retried, consumed=consumed)
+    else:
+        table.merge_arrivals(raw, added, run_at, consumed=consumed)
 
 
 def _report(mart: Mart, table: StoredMart, run_at: datetime) -> MergeReport:

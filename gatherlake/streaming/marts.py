@@ -53,7 +53,7 @@ class MartStream(TableStream):
             table = mart.table(self.spark, marts_dir, confirm)
             if table.note("batch") != batch.name:
                 options = {"as_of": self._as_of, "withdraw": True, "batch": batch.name}
-                table.merge_arrivals(self.raw, batch.rows, utc_now(), **options)
+                table.merge_arrivals(self.raw, {mart.source: batch.rows}, utc_now(), **options)
             if self._export_dir:
                 export_stored(self.spark, marts_dir, self._export_dir, [mart], guard=confirm)
 

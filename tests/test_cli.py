@@ -45,6 +45,9 @@ def test_the_chain_leads_from_files_to_marts_that_sql_can_read(run, tmp_path):
         ("events_analytics", 1, 5),
         ("fact_membership_engagement", 1, 3),
     ]
+    cli.main(["superseded", *map(str, stored[2:])])
+    published = run("publish", *stored[2:], "--tables", tmp_path / "tables")
+    assert set(tuples(published, "row_count")) == {(1,)}
     statement = "SELECT event_name, group_engagement_rate FROM events_analytics"
     assert tuples(run("sql", *stored, statement)) == [("Fête", 12.5)]
     listing = run("export", *stored[2:], "--exports", tmp_path / "exports")
