@@ -67,15 +67,22 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     whole. Sources without a rate are left out, and no documents give no rows.
     """
     tables = store_sized(_poisson_tables(rates), "poisson", 64 + 8 * F.size("cumulative"))
-    identity = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
-    keyed = docs.drop("copy_no", "shuffle_key").select(
-        F.struct("*").alias("row"),
-        _source_key(),
-        seeded_hash(seed, identity).alias("identity"),
-        uniform(seed, F.lit("count"), identity).alias("draw"),
+    names = docs.drop("copy_no", "shuffle_key").columns
+    # The documents' columns go by their numbers meanwhile, so that no name can clash.
+    own = {name: f"column_{number}" for number, name in enumerate(names)}
+    identity = F.coalesce(F.col(own["doc_id"]).cast("string"), F.col(own["text"]))
+    keyed = (
+        docs.drop("copy_no", "shuffle_key")
+        .toDF(*own.values())
+        .select(
+            "*",
+            _source_key(own["source"]),
+            seeded_hash(seed, identity).alias("identity"),
+            uniform(seed, F.lit("count"), identity).alias("draw"),
+        )
     )
     counted = tables.join_to(keyed, ["source_key"]).selectExpr(
-        "row", "identity", "least + size(filter(cumulative, p -> p < draw)) AS copies"
+        *own.values(), "identity", "least + size(filter(cumulative, p -> p < draw)) AS copies"
     )
     blocks = counted.selectExpr(
         "*", f"explode(IF(copies > 0, sequence(0L, copies - 1, {_BLOCK_COPIES}L), NULL)) AS start"
@@ -86,12 +93,13 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         "*", f"explode(sequence(start, least(start + {_BLOCK_COPIES}, copies) - 1)) AS copy_no"
     )
     shuffle_key = seeded_hash(seed, "identity", "copy_no").alias("shuffle_key")
-    return copies.select("row.*", "copy_no", shuffle_key).orderBy("shuffle_key")
+    shuffled = copies.select(*own.values(), "copy_no", shuffle_key).orderBy("shuffle_key")
+    return shuffled.toDF(*names, "copy_no", "shuffle_key")
 
 
-def _source_key() -> Column:
+def _source_key(column: str) -> Column:
     """The source in a form that also joins when it is null."""
-    return F.array("source").alias("source_key")
+    return F.array(column).alias("source_key")
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:
@@ -108,7 +116,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     log_mass = F.sum(F.expr("ln(rate / greatest(n, 1))")).over(so_far)
     return (
         rates.where("rate > 0")
-        .select(_source_key(), "rate", counts)
+        .select(_source_key("source"), "rate", counts)
         .withColumn("log_mass", log_mass)
         .withColumn("mass", F.exp(F.col("log_mass") - F.max("log_mass").over(source)))
         .withColumn("p", F.sum("mass").over(so_far) / F.sum("mass").over(source))
