@@ -42,7 +42,8 @@ def unique_links(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def named_links(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The links whose group and topic are both known, even if a name is too long for the bridge."""
-    return BRIDGE.enrich(unique_links(spark, raw_dir), RawTables(spark, raw_dir), AS_OF)
+    named = BRIDGE.enrich(unique_links(spark, raw_dir), RawTables(spark, raw_dir), AS_OF)
+    return named.where(BRIDGE.ready).drop("known_group", "known_topic")
 
 
 def events_with_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
