@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less to
 each further one. An ancestor's points are discounted by the share of its text that is links. The
-best container is kept, with those of its siblings that continue it. Pages are independent, so the
-job is one pass without a shuffle.
+best container is kept, with those of its siblings that continue it. No points leave an article or a
+post of a thread, so many teasers or comments cannot outvote one story. Pages are independent, so
+the job is one pass without a shuffle.
 """
 
 from collections import Counter
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from gatherlake.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, read_page
+from gatherlake.llm.html_threads import Threads
 from gatherlake.llm.tasks import annotate
 
 # The part of a paragraph's points that its container and each further ancestor receives.
@@ -19,7 +21,6 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_FACTOR, _CONTENT_BONUS = 1.5, 10
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _SIBLING_LINK_DENSITY, _MENU_LINK_DENSITY = 1 / 3, 0.75
-_LONG_PARAGRAPH = 80
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -49,7 +50,9 @@ def main_text(html: str) -> str:
             break
     else:
         return ""
-    page = _ScoredPage(elements, blocks)
+    threads = Threads(elements, blocks)
+    blocks = threads.without_discussion()
+    page = _ScoredPage(elements, blocks, threads.posts)
     tops, kept = page.article_parts(), set()
     for element in elements:
         if (element in tops or element.parent in kept) and not page.is_menu(element):
@@ -106,23 +109,26 @@ def _without_furniture(
 
 
 class _ScoredPage:
-    def __init__(self, elements: Sequence[Element], blocks: Sequence[Block]):
+    def __init__(self, elements: Sequence[Element], blocks: Sequence[Block], posts: set[Element]):
+        self._posts = posts
         self._elements = elements
         self._chars = _totals(elements, blocks, lambda block: len(block.text))
         self._link_chars = _totals(elements, blocks, lambda block: block.link_chars)
         self._links = _totals(elements, blocks, lambda block: block.links)
-        self._sentences = _totals(elements, blocks, _is_sentence)
+        self._sentences = _totals(elements, blocks, lambda block: block.is_sentence)
         self._points = Counter()
         containers = {}
         for element in elements:
-            containers[element] = containers[element.parent] if _is_prose(element) else element
+            inherits = _is_prose(element) and element not in posts
+            containers[element] = containers[element.parent] if inherits else element
         for block in blocks:
             commas = sum(map(block.text.count, ",，、،"))
             points = 1 + commas + min(len(block.text) / 100, 3)
             ancestor = containers[block.element]
             for share in _ANCESTOR_SHARES:
                 self._points[ancestor] += share * points
-                if not (ancestor := containers.get(ancestor.parent)):
+                stands_alone = ancestor.tag == "article" or ancestor in posts
+                if stands_alone or not (ancestor := containers.get(ancestor.parent)):
                     break
 
     def article_parts(self) -> set[Element]:
@@ -130,6 +136,8 @@ class _ScoredPage:
         best = max((e for e in self._elements if e in self._points), key=self._score)
         least = max(_SIBLING_POINTS, _SIBLING_SHARE * self._points[best])
         top = best.article or best
+        # Where a post beats everything else, its thread is the text.
+        top = top.parent if top in self._posts else top
         while top.parent and self._chars[top.parent] == self._chars[top]:
             top = top.parent
 
@@ -143,13 +151,15 @@ class _ScoredPage:
                 is_text = sibling.tag in PROSE_TAGS and self._sentences[sibling] > 0
                 return is_text or sibling.tag in HEADINGS
             # An author who marked the article has also said where it ends.
-            plausible = not best.article or sibling.seems_content
+            plausible = not best.article or sibling.seems_content and sibling.tag != "article"
             return plausible and self._points[sibling] >= least
 
         return {top, *(e for e in self._elements if e.parent is top.parent and continues(e))}
 
     def is_menu(self, element: Element) -> bool:
-        """Whether an element is a mere collection of links."""
+        """Whether an element is a mere collection of links, or a box around a single one."""
+        if element.tag == "div" and not element.is_divided and self._link_density(element) == 1:
+            return self._links[element] > 0
         if element.tag == "p" or self._links[element] < 2 or self._sentences[element]:
             return False
         return self._link_density(element) > _MENU_LINK_DENSITY
@@ -168,8 +178,3 @@ def _is_prose(element: Element) -> bool:
     """A ``div`` or a cell with nothing but one run of text in it serves as a paragraph."""
     bare = element.tag in ("div", "td") and not element.is_divided and not element.seems_content
     return bare or element.tag in PROSE_TAGS
-
-
-def _is_sentence(block: Block) -> bool:
-    mostly_plain = 2 * block.link_chars < len(block.text)
-    return mostly_plain and (len(block.text) > _LONG_PARAGRAPH or block.text[-1] in ".!?:。")

@@ -50,12 +50,21 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
-# Classes like "has-sidebar" or "tag-social" describe the page, not the element.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# "has-sidebar", "post-and-comments" or "comments-open" tell what goes with an element, not its use.
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*|[-_](?:and|has|with|without)[-_]\S*"
+    r"|comments[-_](?:open|closed|enabled|disabled)"
+)
+# Words for places and shapes that get glued to a name, as in "usercomments" or "sharebar".
+_AFFIX = re.compile(
+    r"^(?:bottom|left|main|page|reader|right|site|top|user)"
+    r"|(?:area|bar|block|box|buttons|container|links|panel|posts|section|slot|unit|wrap|wrapper)$"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Beyond any code point; thousands of digits would make the decoder raise.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_LONG_PARAGRAPH = 80
 
 
 class Element:
@@ -81,6 +90,16 @@ class Block(NamedTuple):
     links: int
     link_chars: int
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether most of the text lies outside links."""
+        return 2 * self.link_chars < len(self.text)
+
+    @property
+    def is_sentence(self) -> bool:
+        """Whether this reads like running text rather than a label."""
+        return self.is_plain and (len(self.text) > _LONG_PARAGRAPH or self.text[-1] in ".!?:。")
+
 
 class _Open(NamedTuple):
     tag: str
@@ -187,7 +206,8 @@ def _names(tag: str, attrs: dict[str, str]) -> frozenset[str]:
     # The id of a heading is made from its own words.
     sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
     text = _MODIFIER.sub("", " ".join(attrs.get(source, "") for source in sources))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(text))
+    words = [word.lower() for word in _NAME_WORD.findall(text)]
+    return frozenset([*words, *(_AFFIX.sub("", word) for word in words)])
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:

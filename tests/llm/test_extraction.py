@@ -12,7 +12,12 @@ ONE = "The river rose, slowly at first, and by noon the fields, all of them, wer
 TWO = "Nobody was hurt, the mayor said, although two barns, a shed and a bridge were swept away."
 STORY = f"<p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 TEXT = f"{ONE} Short. {TWO}"
-CHATTER = "<p>Well, well, well, what a story, I say, really, truly, and so on, at length.</p>" * 6
+OPINION = "Well, well, well, what a story, I say, really, truly, and so on, at length."
+REMARK = f"<p>{OPINION}</p>"
+CHATTER = REMARK * 6
+SIGNED = f'<div class="q9"><div><a href="/u">ann</a> 2 days ago</div>{REMARK}</div>'
+UNSIGNED = f"<div><b>ann</b>{REMARK}</div>"
+TEASER = f'<article><h2><a href="/other">Another story</a></h2>{REMARK}</article>'
 LINKS = "".join(f'<li><a href="/{n}">A story with a long title, no. {n}</a>' for n in range(9))
 
 PAGES = {
@@ -46,6 +51,21 @@ PAGES = {
         f'<div class="layout-sidebar"><div class="post">{STORY}</div><div class="sidebar">'
         f"{CHATTER}</div></div>"
     ),
+    "signed comments without a name": f"<div><div>{STORY}</div><div>{SIGNED * 12}</div></div>",
+    "signed comments in the story's box": f"<div>{STORY}{SIGNED * 4}</div>",
+    "signed comments under any title": f"<article>{STORY}<div><h3>Views</h3>{SIGNED * 4}</div>",
+    "many unsigned comments": f"<div><div>{STORY}</div><div>{UNSIGNED * 30}</div></div>",
+    "a titled discussion": f"<div>{STORY}<div><h3>1 comment</h3>{CHATTER}</div></div>",
+    "a long nested article": f"<article>{STORY}<section><article>{CHATTER}</article></section>",
+    "teasers": f"<main><article>{STORY}</article>{TEASER}<div>{TEASER * 9}</div></main>",
+    "glued names": (
+        f'<div id="maincontent">{STORY}<div class="sharebar">Share</div><div class="adbox">Buy'
+        f'</div><div id="usercomments">{CHATTER}</div><div><a href="#">Back to top</a></div></div>'
+    ),
+    "names that only mention comments": (
+        f'<div class="post-and-comments"><article class="comments-open">{STORY}</article>'
+        f'<div class="comments">{CHATTER}</div></div><div>Imprint</div>'
+    ),
     "open tags": f"<head><title>x</title><article><p><b>{ONE}<br><p>Short.</b><p>{TWO}</i></div>",
 }
 
@@ -65,6 +85,29 @@ def test_every_kind_of_block_in_the_article_stays_in_order():
     assert main_text(html) == f"Flood Then {ONE} one two Oh. a b x = 1 # why A map and photos loose"
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<div><div>Step</div>{REMARK}</div>" * 3, " ".join([f"Step {OPINION}"] * 3)),
+        (f"<section><h2>Comments</h2>{REMARK}</section>", f"Comments {OPINION}"),
+        (f"{SIGNED * 3}<p>{TWO}</p>", " ".join([*[f"ann 2 days ago {OPINION}"] * 3, TWO])),
+    ],
+    ids=["steps", "a chapter on comments", "quoted posts"],
+)
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_parts_of_the_story_that_resemble_comments_stay(box, html, text):
+    assert main_text(f"<{box}>{STORY}{html}</{box}>") == f"{TEXT} {text}"
+
+
+def test_a_body_nested_after_its_summary_stays():
+    assert TEXT in main_text(f"<article><p>In brief.</p><article>{STORY}</article></article>")
+
+
+def test_a_thread_without_a_story_is_the_text():
+    html = f"<div><ul>{LINKS}</ul></div><div>{SIGNED * 3}</div>"
+    assert main_text(html) == " ".join([f"ann 2 days ago {OPINION}"] * 3)
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     html = "<p> Caf&eacute; &amp;lt; &#x1F600;&#33;\n\t un<b>believ</b>able&nbsp;1 < 2 </p>"
     assert main_text(html) == "Café &lt; 😀! unbelievable 1 < 2"
@@ -76,6 +119,7 @@ def test_of_two_equal_containers_the_first_wins():
 
 
 MARKUP = ["<p>", "</p>", "<div>", "</div>", "<a href>", "<li>", "<td>", "<![x[", "<!--", "<", "a, "]
+MARKUP += [SIGNED * 3, "<h2>2 comments</h2>", "So."]
 
 
 @hypothesis.given(st.lists(st.sampled_from([*MARKUP, "<script>", "<article>", "&#" + "9" * 5000])))
