@@ -14,6 +14,7 @@ TURN_END = "</s>\n"
 
 # What follows "<" or "[" in a control string of this template or of instruction-tuned tokenizers.
 _CONTROL_TAIL = r"(?:\||/?s>|/?INST\]|/?SYS>>)"
+_PAGE = 1024
 
 
 def escape(text: Column) -> Column:
@@ -42,9 +43,20 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """The original text under a loss mask, with nothing between its spans."""
+    """The original text under a loss mask, with nothing between its spans.
 
-    def original(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    Finding a code point means scanning up to it, so the text is cut into pages once and each span
+    reads only its own. Otherwise a conversation would cost its length times its turns.
+    """
 
-    return F.array_join(F.transform(spans, original), "")
+    def originals(pages: Column) -> Column:
+        def original(span: Column) -> Column:
+            first, last = (F.floor(span[edge] / _PAGE).cast("int") for edge in ("start", "end"))
+            own = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            length = span["end"] - span["start"]
+            return unescape(F.substring(own, span["start"] % _PAGE + 1, length))
+
+        return F.array_join(F.transform(spans, original), "")
+
+    pages = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    return F.transform(F.array(pages), originals)[0]

@@ -91,3 +91,16 @@ def test_plain_turns_keep_every_row_in_order(spark):
     turns = frame(spark, TURNS, [(1, *turn) for turn in reversed(ordered)])
     (branch,) = read_back(format_reply_trees(chain_turns(with_clashes(turns))))
     assert branch[2] == [turn[1:] for turn in ordered]
+
+
+def test_the_mask_is_read_across_pages_of_a_very_long_conversation(spark):
+    text = "é😀 a\n" * 200_000
+    edges = [(start, start + start % 41) for start in range(0, len(text) - 41, 50)]
+    edges += [(0, 1024), (1024, 1024), (1000, 9000), (len(text) - 3, len(text))]
+    spans = [{"start": start, "end": end} for start, end in edges]
+    rows = [(1, text, spans), (2, "", [])]
+    masks = frame(spark, "id int, text string, spans array<struct<start: int, end: int>>", rows)
+
+    read = masks.select("id", masked_text(F.col("text"), F.col("spans")))
+
+    assert tuples(read) == [(1, "".join(text[start:end] for start, end in edges)), (2, "")]
