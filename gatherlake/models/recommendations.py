@@ -14,13 +14,13 @@ from gatherlake.entities import MEMBERSHIP, membership_spans
 from gatherlake.functions.ordering import latest, smallest
 from gatherlake.functions.times import days_until, timestamp
 from gatherlake.operators.dedup import top_per_key
-from gatherlake.operators.frames import union_all
+from gatherlake.operators.frames import spread, union_all
 from gatherlake.operators.joins import lookup
 from gatherlake.operators.overlaps import overlaps
 from gatherlake.operators.running import running_sums
 from gatherlake.operators.sets import SMALL_SET, set_sizes
 from gatherlake.periods import QUARTER_START
-from gatherlake.scratch import materialize
+from gatherlake.scratch import materialize, scratch_dir, write_measured
 from gatherlake.sources.raw import RawTables
 
 HALF_LIFE_DAYS = 120
@@ -30,6 +30,8 @@ SHRINKAGE = 10
 
 _BLOCK = 10_000
 _PAGE = 16
+# A person's candidates are ranked in one lot for every so many groups that they are in.
+_LOT = 100
 
 
 def group_recommendations(
@@ -46,23 +48,35 @@ def group_recommendations(
     """
     spans = membership_spans(RawTables(spark, raw_dir)).where(F.col("started") < timestamp(cutoff))
     recency = F.pow(0.5, days_until("started", cutoff) / HALF_LIFE_DAYS).alias("recency")
-    members = materialize(spans.select(*MEMBERSHIP, recency), "memberships")
+    members, seen = write_measured(
+        spans.select(*MEMBERSHIP, recency),
+        scratch_dir(spark, "memberships"),
+        count=F.count("*"),
+        people=F.approx_count_distinct("member_id"),
+    )
+    places = seen["count"] + picks * seen["people"]
 
-    suggested = _list_tops(members, _follow_on_groups(members, picks, small_basket), picks)
+    suggested, listed = _list_tops(members, _follow_on_groups(members, picks, small_basket), picks)
     candidates = union_all(
         [
-            suggested.selectExpr("member_id", "next_group AS group_id", "score"),
-            _popular_groups(members, picks),
-            members.selectExpr(*MEMBERSHIP, "true AS joined"),
+            suggested.selectExpr("member_id", "next_group AS group_id", "size", "score"),
+            _popular_groups(members, picks, places),
+            _with_sizes(members).selectExpr(*MEMBERSHIP, "size", "true AS joined"),
         ]
     )
+    # Candidates far outnumber memberships, so they are dealt out before any task has to hold them.
+    lot = ["member_id", "lot"]
+    dealt = candidates.withColumn("lot", F.expr(f"pmod(xxhash64(group_id), ceil(size / {_LOT}))"))
     scored = (
-        candidates.groupBy(*MEMBERSHIP)
+        spread(dealt.drop("size"), *lot, work=listed + places + seen["count"])
+        .groupBy(*lot, "group_id")
         .agg(F.max("score").alias("score"), F.max("joined").alias("joined"))
         .where("joined IS NULL")
     )
     order = latest("score") + smallest("group_id")
-    ranked = top_per_key(scored, ["member_id"], order, picks, "pick_rank")
+    best = top_per_key(scored, lot, order, picks, "pick_rank").select(*MEMBERSHIP, "score")
+    best = spread(best, "member_id", work=places)
+    ranked = top_per_key(best, ["member_id"], order, picks, "pick_rank")
     return ranked.select("member_id", "pick_rank", "group_id", "score")
 
 
@@ -100,18 +114,34 @@ def _follow_on_groups(members: DataFrame, picks: int, small_basket: int) -> Data
     return materialize(paged, "follow-on-pages")
 
 
-def _list_tops(members: DataFrame, lists: DataFrame, picks: int) -> DataFrame:
-    """For each membership, enough of its group's list to hold ``picks`` that are new."""
+def _with_sizes(members: DataFrame) -> DataFrame:
+    return lookup(members, set_sizes(members, "member_id"), ["member_id"])
+
+
+def _list_tops(members: DataFrame, lists: DataFrame, picks: int) -> tuple[DataFrame, int]:
+    """For each membership, enough of its group's list to hold ``picks`` that are new.
+
+    Also returns how many rows that makes at most.
+    """
     lengths = lists.groupBy("group_id").agg(F.max("page").alias("last_page"))
-    sized = lookup(members, set_sizes(members, "member_id"), ["member_id"])
+    groups = lengths.join(set_sizes(members, "group_id", "people"), "group_id")
     needed = f"least(last_page, (size + {picks:d} - 1) DIV {_PAGE})"
-    pages = lookup(sized, lengths, ["group_id"]).selectExpr(
-        *MEMBERSHIP, f"explode(sequence(0L, {needed})) AS page"
+    # The people of a large group read its list in blocks, each with its own copy of the pages.
+    pages = lookup(_with_sizes(members), groups, ["group_id"]).selectExpr(
+        *MEMBERSHIP,
+        "size",
+        f"pmod(xxhash64(member_id), ceil(people / {_BLOCK})) AS block",
+        f"explode(sequence(0L, {needed})) AS page",
     )
-    return lookup(pages, lists, ["group_id", "page"])
+    folder = scratch_dir(members.sparkSession, "wanted-pages")
+    pages, seen = write_measured(pages, folder, count=F.count("*"))
+    copy, listed = ["group_id", "page", "block"], _PAGE * seen["count"]
+    entries = lookup(pages.select(*copy).distinct(), lists, ["group_id", "page"])
+    pages, entries = (spread(side, *copy, work=listed) for side in (pages, entries))
+    return pages.join(entries, copy), listed
 
 
-def _popular_groups(members: DataFrame, picks: int) -> DataFrame:
+def _popular_groups(members: DataFrame, picks: int, work: int) -> DataFrame:
     """Enough of the largest groups to fill each list even if the person is in some of them."""
     # Many groups have the same size, so those are ordered and bucketed by a hash.
     bucket = F.expr("struct(-size AS size, pmod(xxhash64(group_id), 64) AS lot)")
@@ -122,9 +152,10 @@ def _popular_groups(members: DataFrame, picks: int) -> DataFrame:
     # Spread in blocks, because one person may be in any number of groups.
     places = (
         set_sizes(members, "member_id")
-        .selectExpr("member_id", f"size + {picks:d} AS needed")
+        .selectExpr("*", f"size + {picks:d} AS needed")
         .selectExpr("*", f"explode(sequence(1, needed, {_BLOCK})) AS start")
-        .repartition("member_id", "start")
+        .transform(spread, "member_id", "start", work=work)
         .selectExpr("*", f"explode(sequence(start, least(start + {_BLOCK - 1}, needed))) AS place")
     )
-    return lookup(places, ranking, ["place"]).selectExpr(*MEMBERSHIP, "1e-6 / place AS score")
+    popular = lookup(places, ranking, ["place"])
+    return popular.selectExpr(*MEMBERSHIP, "size", "1e-6 / place AS score")

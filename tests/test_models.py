@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and their behaviour when there is little to learn from."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import product
@@ -15,8 +16,9 @@ from gatherlake.models.recommendations import HALF_LIFE_DAYS, SHRINKAGE, group_r
 from gatherlake.models.returns import member_return_model
 from gatherlake.models.rsvp import rsvp_forecast
 from gatherlake.models.segments import member_interest_segments
+from gatherlake.operators.frames import TASK_ROWS_SETTING
 from gatherlake.periods import QUARTER_START
-from tests.support import add_rows, run_sql, tuples
+from tests.support import add_rows, plan_text, run_sql, settings, tuples
 
 LABELLED_EVENTS = """
     SELECT event_id, event_time >= TIMESTAMP '2026-07-01',
@@ -183,6 +185,27 @@ def test_recommendations_equal_brute_force_whoever_counts_as_very_active(spark,
         assert tuples(picks.drop("score")) == expected
 
 
+def test_candidates_are_dealt_out_by_number_before_they_are_held(spark, tmp_path, monkeypatch):
+    draw, joined = random.Random(7), QUARTER_START - timedelta(9)
+    members = [
+        {"member_id": member, "group_id": group, "joined": joined}
+        for member in range(100)
+        for group in draw.sample(range(30), 6)
+    ]
+    folder = add_rows(tmp_path, members=members)
+    expected = tuples(group_recommendations(spark, folder))
+
+    monkeypatch.setattr("gatherlake.models.recommendations._BLOCK", 7)
+    monkeypatch.setattr("gatherlake.models.recommendations._LOT", 2)
+    with settings(spark, {TASK_ROWS_SETTING: "400"}):
+        picks = group_recommendations(spark, folder)
+
+    above_candidates = plan_text(picks).partition("Union")[0].splitlines()[-2]
+    tasks = re.search(r"Exchange hashpartitioning\(member_id.*, (\d+)\)", above_candidates)
+    assert int(tasks[1]) >= len(members) * 16 / 400
+    assert tuples(picks) == expected and len(expected) == 1000
+
+
 def test_the_category_model_keeps_a_rare_term_among_very_many_others(spark, tmp_path):
     old = datetime(2024, 1, 1)
     words = " ".join(map("".join, product("abcdefghijklmnopqrstuvw", repeat=4)))
