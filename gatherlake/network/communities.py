@@ -6,22 +6,29 @@ person's best one is known, and the other way round, so groups are never compare
 the Louvain method, merges of whole communities alternate with moves of single groups.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatherlake.entities import stored_memberships
 from gatherlake.operators.dedup import keep_first
 from gatherlake.operators.joins import lookup
-from gatherlake.operators.sets import set_sizes
+from gatherlake.operators.sets import SMALL_SET, set_sizes
 from gatherlake.scratch import LoopState, materialize
 from gatherlake.sources.raw import RawTables
 
 # While merges still move more than this share of the groups, moving single ones gains little.
 _COARSENING = 0.5
 
+_PEOPLE_PER_ROW = 1000
+
 
 def group_communities(
-    spark: SparkSession, raw_dir: str, *, min_gain: float = 0.001, max_passes: int = 200
+    spark: SparkSession,
+    raw_dir: str,
+    *,
+    min_gain: float = 0.001,
+    max_passes: int = 200,
+    small_basket: int = SMALL_SET,
 ) -> DataFrame:
     """Split the groups into communities whose members overlap more than chance would have it.
 
@@ -29,79 +36,123 @@ def group_communities(
     ``community_groups`` and ``community_members`` count its groups and distinct people. The search
     ends once a pass raises the modularity by no more than ``min_gain``, and raises an error if that
     takes more than ``max_passes``.
+
+    The groups of people in more than ``small_basket`` are not brought together in one task, which
+    changes no result.
     """
     members = stored_memberships(RawTables(spark, raw_dir))
     # Someone in a single group simply follows it, and would only hold it back.
     connectors = set_sizes(members, "member_id", "degree").where("degree > 1")
     ties = materialize(lookup(members, connectors, ["member_id"]), "ties")
     merges, counts = LoopState(spark, "merges"), LoopState(spark, "homes")
+    sums = LoopState(spark, "volumes")
     alone = set_sizes(ties, "group_id", "volume").withColumn("community", F.col("group_id"))
     labels, total = materialize(alone, "communities"), ties.count()
     if not total:
         return _describe(members, labels)
+    rosters = _rosters(ties.where(F.col("degree") <= small_basket), labels)
+    active = ties.where(F.col("degree") > small_basket)
+    active = None if active.isEmpty() else materialize(active, "active-ties")
 
     def homes_by(labels: DataFrame, *columns: str) -> DataFrame:
-        return counts.advance(_with_homes(ties, labels, total).groupBy(*columns, "home").count())[0]
+        homes = _with_homes(rosters, active, labels, total)
+        return counts.advance(homes.groupBy(*columns, "home").count())[0]
 
     before, reached = labels, -1.0
+    excess = F.expr(f"sum(inside - of_groups / {total} * of_people)")
     for _ in range(max_passes):
         flows = homes_by(labels, "community")
-        if (modularity := _modularity(flows, total)) <= reached + min_gain:
+        volumes, seen = sums.advance(_volumes(flows), excess=excess)
+        if (modularity := seen["excess"] / total) <= reached + min_gain:
             return _describe(members, labels if modularity > reached else before)
         before, reached = labels, modularity
-        labels, seen = merges.advance(_merge(flows, labels, total), moved=F.avg("moved"))
+        labels, seen = merges.advance(_merge(flows, volumes, labels, total), moved=F.avg("moved"))
         if seen["moved"] <= _COARSENING:
-            labels = _move_groups(homes_by(labels, "group_id", "volume"), total)
+            options = homes_by(labels, "group_id", "volume")
+            masses, _ = sums.advance(options.groupBy("home").agg(F.sum("count").alias("mass")))
+            labels = _move_groups(options, masses, total)
         labels = materialize(labels, "communities")
     raise RuntimeError(f"The modularity still rises after {max_passes} passes")
 
 
-def _modularity(flows: DataFrame, total: int) -> float:
+def _rosters(ties: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each group's ``people`` in arrays of bounded size, which are cheap to join in every pass."""
+    part = F.expr(f"pmod(xxhash64(member_id), ceil(volume / {_PEOPLE_PER_ROW}))")
+    people = F.sort_array(F.collect_list("member_id")).alias("people")
+    packed = lookup(ties, labels, ["group_id"]).groupBy("group_id", part).agg(people)
+    return materialize(packed.select("group_id", "people"), "rosters")
+
+
+def _volumes(flows: DataFrame) -> DataFrame:
+    """The memberships of each community's groups, those of its people, and those ``inside`` it."""
     sides = flows.selectExpr(
         "stack(2, community, count, 0L, IF(community = home, count, 0), home, 0L, count, 0L)"
         " AS (community, of_groups, of_people, inside)"
     )
-    excess = f"sum(inside) - sum(of_groups) / {total} * sum(of_people) AS excess"
-    return sides.groupBy("community").agg(F.expr(excess)).agg(F.sum("excess")).first()[0] / total
+    return sides.groupBy("community").agg(*(F.sum(c).alias(c) for c in sides.columns[1:]))
 
 
-def _with_homes(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """Each membership with its group's ``community`` and its person's best one, the ``home``."""
-    weights = labels.groupBy("community").agg((F.sum("volume") / total).alias("weight"))
-    labelled = lookup(ties, lookup(labels, weights, ["community"]), ["group_id"])
-    options = labelled.groupBy("member_id", "degree", "community", "weight").count()
-    order = [F.expr("count - degree * weight").desc(), F.xxhash64("member_id", "community")]
-    homes = keep_first(options, ["member_id"], order).selectExpr("member_id", "community AS home")
-    return lookup(labelled, homes, ["member_id"])
+def _with_homes(
+    rosters: DataFrame, active: DataFrame | None, labels: DataFrame, total: int
+) -> DataFrame:
+    """Each membership with its group's ``community`` and its person's best one, the ``home``.
+
+    One shuffle by person settles everyone on the ``rosters``. The ``active`` memberships are those
+    of people in too many groups for that; they are counted first and joined back.
+    """
+    masses = labels.groupBy("community").agg(F.sum("volume").alias("mass"))
+    weighted = lookup(labels, masses, ["community"])
+    shortfall = F.expr(f"degree * (mass / {total}) - count")
+    best = F.min_by("community", F.struct(shortfall, F.xxhash64("member_id", "community")))
+    in_order = Window.partitionBy("member_id").orderBy("community")
+    person = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    alike = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    settled = (
+        lookup(rosters, weighted, ["group_id"])
+        .select(*weighted.columns, F.explode("people").alias("member_id"))
+        .withColumns({"degree": F.count("*").over(person), "count": F.count("*").over(alike)})
+        .select(*labels.columns, best.over(person).alias("home"))
+    )
+    if active is None:
+        return settled
+    labelled = lookup(active, weighted, ["group_id"])
+    options = labelled.groupBy("member_id", "degree", "community", "mass").count()
+    homes = options.groupBy("member_id").agg(best.alias("home"))
+    return settled.union(lookup(labelled, homes, ["member_id"]).select(*settled.columns))
 
 
-def _move_groups(options: DataFrame, total: int) -> DataFrame:
+def _move_groups(options: DataFrame, masses: DataFrame, total: int) -> DataFrame:
     """Move each group to where most of its people are at home, beyond those expected."""
-    weights = options.groupBy("home").agg((F.sum("count") / total).alias("weight"))
-    order = [F.expr("count - volume * weight").desc(), F.col("home")]
-    best = keep_first(lookup(options, weights, ["home"]), ["group_id"], order)
+    order = [F.expr(f"count - volume * (mass / {total})").desc(), F.col("home")]
+    best = keep_first(lookup(options, masses, ["home"]), ["group_id"], order)
     return best.selectExpr("group_id", "volume", "home AS community")
 
 
-def _merge(flows: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+def _merge(flows: DataFrame, volumes: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """Merge each community into its best partner if that is larger, so that no two swap names."""
-    both_ways = flows.selectExpr(
-        "stack(2, community, home, count, 0L, home, community, 0L, count)"
-        " AS (community, partner, of_groups, of_people)"
-    )
-    sums = F.struct(F.sum("of_groups").alias("groups"), F.sum("of_people").alias("people"))
-    volumes = both_ways.groupBy("community").agg(sums.alias("own"))
+    # A border is the same from both sides, so it travels as one row until its gain is known.
     borders = (
-        both_ways.groupBy("community", "partner")
-        .agg(F.expr("sum(IF(community = partner, 0, of_groups + of_people)) AS crossing"))
-        .transform(lookup, volumes, ["community"])
-        .transform(lookup, volumes.toDF("partner", "other"), ["partner"])
+        flows.where("community != home")
+        .selectExpr("least(community, home) AS a", "greatest(community, home) AS b", "count")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("crossing"))
+    )
+    for side in "ab":
+        own = volumes.drop("inside").toDF(side, f"groups_{side}", f"people_{side}")
+        borders = lookup(borders, own, [side])
+    a, b = (f"{s}, struct(groups_{s} AS groups, people_{s} AS people)" for s in "ab")
+    both_ways = borders.selectExpr(
+        "crossing", f"stack(2, {a}, {b}, {b}, {a}) AS (community, own, partner, other)"
     )
     expected = f"own.groups / {total} * other.people + own.people / {total} * other.groups"
-    gain = F.expr(f"crossing - ({expected})")
-    best = keep_first(borders, ["community"], [gain.desc(), F.col("partner")])
-    merges = best.where((gain > 0) & F.expr("(other.groups, partner) > (own.groups, community)"))
-    return lookup(labels, merges, ["community"], "left").selectExpr(
+    gains = both_ways.selectExpr(
+        "community",
+        "partner",
+        f"crossing - ({expected}) AS gain",
+        "(other.groups, partner) > (own.groups, community) AS larger",
+    )
+    best = keep_first(gains.where("gain > 0"), ["community"], [F.desc("gain"), F.col("partner")])
+    return lookup(labels, best.where("larger"), ["community"], "left").selectExpr(
         "group_id",
         "volume",
         "coalesce(partner, community) AS community",

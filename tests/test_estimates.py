@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from gatherlake.definitions import definition
 from gatherlake.network.centrality import group_influence
 from gatherlake.network.communities import group_communities
 from gatherlake.periods import QUARTER_START
+from gatherlake.scratch import LoopState
 from gatherlake.sketches.audience import (
     approx_audience_cube,
     approx_rolling_visitors,
@@ -20,7 +22,7 @@ from gatherlake.sketches.audience import (
 )
 from gatherlake.sketches.distributions import JOIN_KEYS, approx_hot_keys, approx_tenure_quantiles
 from gatherlake.sources.raw import RawTables
-from tests.support import FIRST_LOAD, add_rows, run_sql, tuples
+from tests.support import FIRST_LOAD, add_rows, plan_text, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +158,24 @@ def test_communities_of_realistic_tables_have_high_modularity(spark, sample_dir)
     inside = sum(n * (n - 1) / (own.total() - 1) for own in connectors for n in own.values())
     expected = sum(volume**2 for volume in volumes.values()) / volumes.total()
     assert (inside - expected) / volumes.total() > 0.4
+
+
+def test_homes_take_one_shuffle_by_person_and_are_the_same_for_the_very_active(
+    spark, tmp_path, monkeypatch
+):
+    chance = random.Random(2)
+    members = [
+        {"member_id": member, "group_id": 4 * (member % 3) + group}
+        for member in range(60)
+        for group in chance.sample(range(5), chance.randint(1, 4))
+    ]
+    folder, plans, advance = add_rows(tmp_path, members=members), [], LoopState.advance
+    expected = tuples(group_communities(spark, folder, small_basket=2))
+
+    def recorded(state, rows, **measures):
+        plans.append(plan_text(rows))
+        return advance(state, rows, **measures)
+
+    monkeypatch.setattr(LoopState, "advance", recorded)
+    assert tuples(group_communities(spark, folder)) == expected
+    assert max(len(re.findall(r"Exchange .*member_id", plan)) for plan in plans) == 1
