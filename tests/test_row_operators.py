@@ -119,3 +119,10 @@ def test_excluding_keys_is_exact_with_or_without_the_filter(spark, min_bytes):
         rest = without_keys(spark.range(1000), spark.range(100), ["id"])
     assert tuples(rest) == [(key,) for key in range(100, 1000)]
     assert ("bit_or" in plan_text(rest)) == (min_bytes == "0")
+
+
+def test_a_key_filter_broadcasts_far_fewer_rows_than_it_has_keys(spark):
+    wanted = KeyFilter(spark.range(600_000).selectExpr("id DIV 3 AS id"), ["id"])
+    assert wanted._table.count() <= 200_000 / 6
+    assert wanted.stopped(spark.range(200_000)).isEmpty()
+    assert wanted.passed(spark.range(-100_000, 0)).count() <= 5000
