@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherlake.llm.crf import PREFIXES
-from gatherlake.llm.tasks import Batches, annotate, decodable, text_chunks
+from gatherlake.llm.tasks import Batches, annotate, decodable, in_few_tasks, text_chunks
 from gatherlake.llm.words import Words, scramble
 from gatherlake.operators.dedup import top_per_key
 from gatherlake.operators.frames import spread
@@ -37,7 +37,7 @@ def label_words(examples: DataFrame) -> DataFrame:
     A second look at the documents in which the first found nothing picks up the cues of small
     groups, such as a rare language. The cues are collected, so the examples must be bounded.
     """
-    examples = materialize(spread(_thin_copies(examples)), "examples")
+    examples = materialize(in_few_tasks(spread(_thin_copies(examples))), "examples")
     cues = np.empty(0, np.int64)
     for _ in range(2):
         cues = np.union1d(cues, _find_cues(examples, cues))
@@ -76,11 +76,13 @@ def _thin_copies(examples: DataFrame) -> DataFrame:
         return [pa.array(row.view(np.int64), mask=words.counts < 3) for row in lowest]
 
     names = [f"signature_{number}" for number in range(_SIGNATURES)]
-    signed = annotate(spread(examples), "text", min_hashes, ", ".join(f"{n} long" for n in names))
+    dealt = in_few_tasks(spread(examples))
+    signed = annotate(dealt, "text", min_hashes, ", ".join(f"{n} long" for n in names))
     for name in names:
         signed = signed.withColumn(name, F.coalesce(name, F.xxhash64("text")))
         order = [F.xxhash64("text")]
         signed = top_per_key(signed, ["label", name], order, _MIN_DOCUMENTS - 1, "place")
+        signed = in_few_tasks(signed)
     return signed.select(decodable("text"), "label")
 
 
@@ -94,7 +96,7 @@ def _find_cues(examples: DataFrame, known: np.ndarray) -> np.ndarray:
 
     described = annotate(examples, "text", describe, "explained boolean, uses long")
     remaining = materialize(described.where("label = 0 OR NOT explained"), "unexplained")
-    uses = dict(remaining.groupBy("label").sum("uses").collect())
+    uses = dict(in_few_tasks(remaining.groupBy("label").sum("uses")).collect())
     if not (uses.get(0) and uses.get(1)):
         return np.empty(0, np.int64)
     share = uses[1] / (uses[0] + uses[1])
@@ -111,7 +113,7 @@ def _find_cues(examples: DataFrame, known: np.ndarray) -> np.ndarray:
         & (F.col("hits") / uses[1] >= _MIN_RATIO * F.col("misses") / uses[0])
         & (evidence >= math.log(uses[1] / _FALSE_CUE_RATE))
     )
-    found = cues.collect()
+    found = in_few_tasks(cues).collect()
     # "los" is no cue if nearly all its hits go on to "lose"; other words would share the blame.
     continued = {row.shorter: row.hits for row in sorted(found, key=lambda row: row.hits)}
     own = [row.cue for row in found if continued.get(row.cue, 0) < _DOMINANT_SHARE * row.hits]

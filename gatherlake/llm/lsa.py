@@ -20,6 +20,7 @@ from gatherlake.llm.tasks import (
     Batches,
     decodable,
     flat_lists,
+    in_few_tasks,
     ranges,
     sum_over_tasks,
     text_chunks,
@@ -115,7 +116,8 @@ class CorpusModel:
         total = int(frequencies[0])
         self.idf = np.log((total + 2) / (frequencies + 1)).astype(np.float32) + 1
         self.idf[0] = 0
-        drawn = _passage_rows(texts.where(uniform(0, "text") * total < sample_size).distinct())
+        chosen = texts.where(uniform(0, "text") * total < sample_size).distinct()
+        drawn = _passage_rows(in_few_tasks(chosen))
         bounded = drawn.orderBy(F.xxhash64("terms")).limit(2 * sample_size)
         self._sample = materialize(bounded, "passage-sample")
 

@@ -30,6 +30,15 @@ def use_small_batches(spark: SparkSession) -> None:
     apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Run the steps since the last shuffle of a bounded sample in about one task per core.
+
+    The session's shuffle partitions suit the whole corpus. Spark keeps track of every task and of
+    every file that one writes, however few rows they hold.
+    """
+    return rows.coalesce(max(FAN_IN, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def decodable(column: str) -> Column:
     """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
@@ -83,7 +92,10 @@ def sum_over_tasks(
     shape: int | tuple[int, ...],
     dtype: type = np.float64,
 ) -> np.ndarray:
-    """Add up one array per task in a tree, so that no machine receives more than a few."""
+    """Add up one array per task in a tree, so that no task receives more than a few.
+
+    Only the total is collected, because collecting an array makes several copies of it.
+    """
 
     def as_row(total: np.ndarray) -> Batches:
         yield pa.record_batch({"total": [total.astype(dtype, copy=False).tobytes()]})
@@ -98,9 +110,11 @@ def sum_over_tasks(
     use_small_batches(rows.sparkSession)
     totals = rows.mapInArrow(lambda batches: as_row(summarise(batches)), "total binary")
     tasks = rows.rdd.getNumPartitions()
-    while tasks > FAN_IN:
+    while tasks > 1:
         tasks = math.ceil(tasks / FAN_IN)
-        totals = totals.repartition(tasks).mapInArrow(merge, "total binary")
+        # Sorted, so that rounding does not depend on which array arrives first.
+        parts = totals.withColumn("task", F.spark_partition_id()).repartition(tasks)
+        totals = parts.sortWithinPartitions("task").mapInArrow(merge, "total binary")
     return add(row.total for row in totals.collect())
 
 

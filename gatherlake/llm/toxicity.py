@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatherlake.llm.crf import fit_crf, word_marginals
 from gatherlake.llm.cues import SPANS, label_words, word_spans
-from gatherlake.llm.tasks import annotate, flat_lists
+from gatherlake.llm.tasks import annotate, flat_lists, in_few_tasks
 from gatherlake.llm.training import Evaluation, labelled_sample, minimise
 from gatherlake.llm.words import Words
 from gatherlake.operators.dedup import keep_first
@@ -42,12 +42,13 @@ def span_examples(
     are not used, and of rows that share an id only one is.
     """
     sample = labelled_sample(docs.select("doc_id", "text").where("text != ''"), labels, per_class)
-    sample = materialize(keep_first(sample, ["doc_id"], [F.col("text")]), "toxicity-sample")
+    sample = in_few_tasks(keep_first(sample, ["doc_id"], [F.col("text")]))
+    sample = materialize(sample, "toxicity-sample")
     so_far = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
     sizes = sample.select("doc_id", "label", F.length("text").alias("chars"))
     before = sizes.withColumn("before", F.sum("chars").over(so_far) - F.col("chars"))
-    within = before.where(F.col("before") < chars_per_class)
-    return label_words(sample.join(within, "doc_id", "left_semi"))
+    within = in_few_tasks(before.where(F.col("before") < chars_per_class))
+    return label_words(in_few_tasks(sample.join(within, "doc_id", "left_semi")))
 
 
 def fit_toxicity(examples: DataFrame) -> ToxicityModel:
@@ -61,7 +62,7 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     # Rounding bounds the distinct cases, however many examples there are.
     described = annotate(examples, "text", describe, "highest array<double>")
     counts = [F.count("*"), F.count_if(F.size("spans") > 0)]
-    cases = described.groupBy("highest").agg(*counts).toArrow()
+    cases = in_few_tasks(described.groupBy("highest").agg(*counts)).toArrow()
     highest = flat_lists(cases[0])[0].reshape(-1, _VOTERS)
     return ToxicityModel(tagger, _fit_vote(highest, cases[1].to_numpy(), cases[2].to_numpy()))
 

@@ -12,7 +12,7 @@ from gatherlake.llm.cues import SPANS
 from gatherlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, span_examples
 from gatherlake.llm.words import Words
 from tests.llm.support import documents, prose, with_clashes
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 # Made-up insults: two fixed words, and a stem that takes any ending.
 INSULT = re.compile(r"\b(?:zork|blarg|grumx\w+)\b", re.IGNORECASE)
@@ -113,3 +113,14 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zork")])
     untrained = fit_toxicity(span_examples(docs, frame(spark, "doc_id long, label int", [])))
     assert tuples(drop_toxic(docs, untrained)) == [(1, "zork")]
+
+
+def test_the_bounded_examples_are_stored_in_few_files_whatever_the_partitions(spark, tmp_path):
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
+    few = max(8, spark.sparkContext.defaultParallelism)
+    wide = {"spark.sql.shuffle.partitions": str(4 * few)}
+    with settings(spark, wide), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gatherlake.scratch._shared_root", lambda spark: str(tmp_path))
+        assert span_examples(docs, labels).count() == 400
+    assert max(len(list(table.glob("*.parquet"))) for table in tmp_path.glob("*/*")) <= few

@@ -38,3 +38,19 @@ def test_arrays_of_many_tasks_add_up(spark):
         return sum((np.bincount(b["id"].to_numpy() % 3, minlength=3) for b in batches), np.zeros(3))
 
     assert sum_over_tasks(spark.range(0, 10, 1, 20), remainders, 3).tolist() == [4, 3, 3]
+
+
+def test_only_the_total_of_the_tasks_arrays_is_collected(spark, monkeypatch):
+    def total(batches):
+        return np.array([sum(batch["id"].to_numpy().sum() for batch in batches)])
+
+    rows = spark.range(0, 12, 1, 6)
+    collected, collect = [], type(rows).collect
+
+    def recorded(frame):
+        collected.extend(found := collect(frame))
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", recorded)
+    assert sum_over_tasks(rows, total, 1).tolist() == [66]
+    assert len(collected) == 1
